@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from monthfold.functions.dates import days_in_month
-from monthfold.functions.sql import ColumnLike, identifier
-from monthfold.spec import MONTH, SLOTS
+from monthfold.functions.sql import ColumnLike, identifier, named
+from monthfold.spec import MONTH, SLOTS, Metric
 
 
 def zeros(dtype: str, length: int | Column = SLOTS) -> Column:
@@ -25,6 +25,12 @@ def array_total(values: ColumnLike, dtype: str) -> Column:
     return F.aggregate(values, F.lit(0).cast(dtype), lambda total, value: (total + value).cast(dtype))
 
 
+def month_total(metric: Metric) -> Column:
+    """The total of a metric's array, under the metric's name."""
+    add = f"(total, value) -> cast(total + value AS {metric.dtype})"
+    return named(f"aggregate({identifier(metric.array)}, cast(0 AS {metric.dtype}), {add})", metric.name)
+
+
 def array_mean(values: ColumnLike) -> Column:
     """The mean of an array without nulls; null if it is empty."""
     return F.try_divide(array_total(values, "double"), F.size(values))
@@ -92,4 +98,4 @@ def slotwise_sum(array: str) -> Column:
     needs only 31 numbers of memory.
     """
     sums = ", ".join(f"sum({identifier(array)}[{slot}])" for slot in range(SLOTS))
-    return F.expr(f"array({sums})").alias(array)
+    return named(f"array({sums})", array)

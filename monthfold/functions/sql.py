@@ -1,4 +1,8 @@
-"""Small conveniences for mixing column names, columns and SQL text."""
+"""Small conveniences for mixing column names, columns and SQL text.
+
+Every Column method costs a dozen round trips to the JVM. Expressions that repeat for each metric or slot are
+therefore written as SQL text, which makes the plans of wide tables several times quicker to build.
+"""
 
 from __future__ import annotations
 
@@ -33,5 +37,10 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def named(expression: str, name: str) -> Column:
+    """A SQL expression as a column of that name."""
+    return F.expr(f"{expression} AS {identifier(name)}")
+
+
 def string_literal(text: str | None) -> str:
     return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

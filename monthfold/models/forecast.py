@@ -60,12 +60,15 @@ def _month_before(month: date) -> date:
 def _forecast(settings: Settings) -> Column:
     """The median of a Poisson count, which has the least absolute error, at the expected rate."""
     level = f"last_{settings.lookback} / least(age, {settings.lookback})"
-    rhythm = f"(on_weekday + {settings.prior_events}) / (total / {WEEK} + {settings.prior_events})"
+    rhythm = f"(on_weekday + {settings.prior_events}) / (if_flat + {settings.prior_events})"
     return F.expr(f"double(floor({level} * {rhythm} + 1 / 3))")
 
 
 def _days_to_forecast(compact: DataFrame, spec: FactSpec, month: date) -> DataFrame:
-    """One row per entity and day of ``month``: sums over the entity's past, and the day's actual count."""
+    """One row per entity and day of ``month``: sums over the entity's past, and the day's actual count.
+
+    ``on_weekday`` is the past total on the day's weekday, and ``if_flat`` what it would be without a rhythm.
+    """
     count, days_ago = F.col(spec.count.name), F.col("days_ago")
     past = expand(compact.where(F.col(MONTH) < month), spec.only()).withColumns(
         {"days_ago": F.datediff(F.lit(month), spec.date), "weekday": F.weekday(spec.date)}
@@ -83,6 +86,7 @@ def _days_to_forecast(compact: DataFrame, spec: FactSpec, month: date) -> DataFr
         *(events_where(days_ago <= days).alias(f"last_{days}") for days in LOOKBACKS),
     )
     outcomes = compact.where(F.col(MONTH) == month).select(*spec.keys, spec.count.array)
+    day_of_week = (F.dayofmonth(spec.date) - 1) % WEEK
     return (
         histories.where(F.col("latest_month") == _month_before(month))
         .join(outcomes, list(spec.keys), "left")
@@ -90,7 +94,8 @@ def _days_to_forecast(compact: DataFrame, spec: FactSpec, month: date) -> DataFr
         .withColumns(
             {
                 "on_weekday": F.col("by_weekday")[F.weekday(spec.date)],
-                "baseline": F.col("last_week")[(F.dayofmonth(spec.date) - 1) % WEEK],
+                "if_flat": F.col("total") * F.floor((F.col("age") + day_of_week) / WEEK) / F.col("age"),
+                "baseline": F.col("last_week")[day_of_week],
                 "actual": or_zeros(spec.count.array, spec.count.dtype)[slot_of(spec.date)],
             }
         )

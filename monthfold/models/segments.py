@@ -35,7 +35,8 @@ def segment_by_weekday(
         return profiles.withColumns({"segment": F.lit(0), "segment_centre": F.col(SHARES)})
 
     points = profiles.withColumn("features", array_to_vector(SHARES))
-    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=200, tol=1e-3)
+    # The default block solver fails when there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=200, tol=1e-3, solver="row")
     models = (kmeans.setSeed(seed + start).fit(points) for start in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = F.array(*(F.lit(centre.tolist()) for centre in best.clusterCenters()))

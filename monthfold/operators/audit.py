@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthfold.functions.arrays import array_total
-from monthfold.functions.dates import day_of, month_of
+from monthfold.functions.arrays import array_total, flags_of
+from monthfold.functions.dates import day_of, days_in_month, month_of
 from monthfold.functions.sql import any_of, none_null
 from monthfold.operators.expand import expand
 from monthfold.operators.rollup import attributable, daily_rollup
 from monthfold.operators.summaries import monthly_totals
 from monthfold.sources.files import scan_table
-from monthfold.spec import MASK, MONTH, FactSpec, Metric
+from monthfold.spec import FLAGS, MASK, MONTH, SLOTS, FactSpec, Metric
 
 SIDES = ("raw", "daily", "compact")
 
@@ -68,6 +68,37 @@ def unexplained(report: DataFrame, spec: FactSpec) -> DataFrame:
     return report.where(F.col("status") != expected)
 
 
+def check_layout(compact: DataFrame, spec: FactSpec) -> DataFrame:
+    """Per month, the compact rows that break each rule of the layout. This needs no other table.
+
+    Reports trust these rules, so run it on tables that other tools have written or changed.
+    """
+    arrays = [F.col(name) for name in spec.columns[len(spec.row_keys) :]]
+    counts = F.col(spec.count.array)
+
+    def some_slot(is_wrong: Callable[[Column, Column], Column]) -> Column:
+        return any_of(F.size(F.filter(array, is_wrong)) > 0 for array in arrays)
+
+    rules = {
+        "mid_month_keys": F.dayofmonth(MONTH) != 1,
+        "wrong_lengths": any_of(~F.size(array).eqNullSafe(SLOTS) for array in arrays),
+        "null_slots": some_slot(lambda value, _: value.isNull()),
+        "filled_padding": some_slot(lambda value, slot: (slot >= F.col("_days")) & (value != 0)),
+        "values_on_idle_days": some_slot(lambda value, slot: (value != 0) & (F.get(counts, slot) <= 0)),
+        "wrong_flags": F.col(FLAGS) != flags_of(counts) if spec.flags else F.lit(False),
+    }
+    per_key = (
+        compact.withColumn("_days", days_in_month(MONTH))
+        .groupBy(spec.row_keys)
+        .agg(F.count("*").alias("_rows"), *(F.count_if(broken).alias(name) for name, broken in rules.items()))
+    )
+    return per_key.groupBy(month_of(MONTH).alias(MONTH)).agg(
+        F.sum("_rows").alias("compact_rows"),
+        F.sum(F.col("_rows") - 1).alias("repeated_keys"),
+        *(F.sum(name).alias(name) for name in rules),
+    )
+
+
 def control_totals(compact: DataFrame, daily: DataFrame, raw: DataFrame, spec: FactSpec) -> DataFrame:
     """Per month, the rows of each table and the events that the two facts account for."""
     in_daily, in_compact = f"daily_{spec.count.label}", f"compact_{spec.count.label}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.dates import date_of_slot, days_in_month
-from monthfold.functions.sql import identifier
+from monthfold.functions.sql import identifier, named
 from monthfold.spec import MONTH, SLOT, SLOTS, FactSpec
 
 Days = Literal["active", "calendar", "slots"]
@@ -17,7 +17,7 @@ Days = Literal["active", "calendar", "slots"]
 def explode_slots(compact: DataFrame, spec: FactSpec) -> DataFrame:
     """One row per slot, with its index and each metric's value."""
     slots = compact.select(*spec.row_keys, F.posexplode(F.arrays_zip(*spec.arrays)).alias(SLOT, "_day"))
-    return slots.select(*spec.row_keys, SLOT, *(F.col("_day")[m.array].alias(m.name) for m in spec.metrics))
+    return slots.select(*spec.row_keys, SLOT, *(named(f"_day.{identifier(m.array)}", m.name) for m in spec.metrics))
 
 
 def restore_date(slots: DataFrame, spec: FactSpec) -> DataFrame:
@@ -48,4 +48,4 @@ def expand(compact: DataFrame, spec: FactSpec, days: Days = "active") -> DataFra
 def pivot_day_columns(compact: DataFrame, spec: FactSpec, metric: str | None = None) -> DataFrame:
     """One metric as the columns ``day_0`` to ``day_30``, in slot order."""
     array = identifier(spec.metric(metric).array)
-    return compact.select(*spec.row_keys, *(F.expr(f"{array}[{slot}] AS day_{slot}") for slot in range(SLOTS)))
+    return compact.select(*spec.row_keys, *(named(f"{array}[{slot}]", f"day_{slot}") for slot in range(SLOTS)))

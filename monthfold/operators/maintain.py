@@ -35,14 +35,14 @@ def backfill_month(table: Table, raw: DataFrame, spec: FactSpec, month: date, nu
 
 def expire_before(table: Table, spec: FactSpec, keep_from: date) -> Table:
     """Enforce a retention date: drop the older months and blank the older days of the month it cuts."""
-    affected = table.partitions_of(table.read().where(F.col(MONTH) < keep_from))
+    affected = table.partitions_where(F.col(MONTH) < keep_from)
     return table.rewrite(affected, lambda stored: revise.expire_days(stored, spec, keep_from))
 
 
 def add_metric(table: Table, raw: DataFrame, spec: FactSpec, metric: Metric, nulls: Nulls = "blank") -> Table:
     """Extend the table by one array and fill it for all history. Only that metric is read from the raw events."""
     packed = compact_monthly(raw, spec.only().plus(metric), nulls)
-    if history := table.partitions_of(table.read()):
+    if history := table.partitions_where(F.lit(True)):
         return table.rewrite(history, lambda stored: revise.add_array(stored, packed, spec, metric))
     no_rows = table.spark.createDataFrame([], table.read().schema)
     return table.replace(revise.add_array(no_rows, packed, spec, metric))

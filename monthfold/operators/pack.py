@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import flags_of
 from monthfold.functions.dates import month_of, slot_of
-from monthfold.functions.sql import none_null
+from monthfold.functions.sql import identifier, named, none_null
 from monthfold.operators.rollup import daily_rollup
 from monthfold.spec import FLAGS, MONTH, SLOT, SLOTS, FactSpec, Metric
 
@@ -53,7 +53,7 @@ def compact_daily(daily: DataFrame, spec: FactSpec, nulls: Nulls = "blank", also
 
 def slot_value(metric: Metric) -> Column:
     """A daily figure as an array element: cast after summing, and 0 instead of null."""
-    return F.coalesce(metric.daily, F.lit(0)).cast(metric.dtype)
+    return F.expr(f"cast(coalesce({identifier(metric.daily)}, 0) AS {metric.dtype})")
 
 
 def with_flags(compact: DataFrame, spec: FactSpec) -> DataFrame:
@@ -81,20 +81,24 @@ def pack_slots(
     The result is partitioned by entity alone, so later windows, totals and dimension joins per entity need
     no shuffle of their own. That is safe because the calendar bounds the number of an entity's cells.
     """
-    cell = F.when(F.col(SLOT).isNotNull(), F.struct(F.col(SLOT).alias("_slot"), F.struct(*values).alias("_value")))
-    rows = cells.repartition(*keys).groupBy(*keys, period).agg(F.collect_list(cell).alias("_cells"), *also)
-    further = rows.columns[len(keys) + 2 :]
-
-    filler = F.struct(*(F.lit(fill).cast(cells.schema[name].dataType).alias(name) for name in values))
-    idle = {
-        "_slot": F.array_except(F.sequence(F.lit(0), F.lit(width - 1)), "_cells._slot"),
-        "_value": F.array_repeat(filler, width - F.size("_cells")),
-    }
-    ordered = F.when(
-        F.size("_slot") + F.size("_cells") == width, F.sort_array(F.concat("_cells", F.arrays_zip(*idle)))
-    ).otherwise(F.raise_error("cannot pack: a slot is out of range or has more than one row"))
-    return (
-        rows.withColumns(idle)
-        .withColumn("_slots", ordered["_value"])
-        .select(*keys, period, *(F.col("_slots")[name].alias(name) for name in values), *further)
+    dtypes = dict(cells.dtypes)
+    fields = ", ".join(map(identifier, values))
+    filler = ", ".join(f"cast({'NULL' if fill is None else fill} AS {dtypes[v]}) AS {identifier(v)}" for v in values)
+
+    collected = f"collect_list(if({SLOT} IS NULL, NULL, struct({SLOT} AS _slot, struct({fields}) AS _value)))"
+    rows = cells.repartition(*keys).groupBy(*keys, period).agg(named(collected, "_cells"), *also)
+    with_idle_cells = rows.selectExpr(
+        "*",
+        f"array_except(sequence(0, {width - 1}), _cells._slot) AS _slot",
+        f"array_repeat(struct({filler}), {width} - size(_cells)) AS _value",
     )
+    ordered = with_idle_cells.selectExpr(
+        "*",
+        f"""if(
+            size(_slot) + size(_cells) = {width},
+            sort_array(concat(_cells, arrays_zip(_slot, _value)))._value,
+            raise_error('cannot pack: a slot is out of range or has more than one row')
+        ) AS _slots""",
+    )
+    arrays = (named(f"_slots.{identifier(name)}", name) for name in values)
+    return ordered.select(*keys, period, *arrays, *rows.columns[len(keys) + 2 :])

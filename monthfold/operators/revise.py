@@ -8,26 +8,24 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.functions.arrays import is_active, keep_slots, or_zeros
+from monthfold.functions.arrays import is_active, keep_slots
 from monthfold.functions.dates import date_of_slot, month_of, slot_of
+from monthfold.functions.sql import identifier, named
 from monthfold.operators.joins import pair_rows
 from monthfold.operators.pack import pack_slots, slot_value, with_flags
-from monthfold.spec import MONTH, SLOT, FactSpec, Metric
+from monthfold.spec import MONTH, SLOT, SLOTS, FactSpec, Metric
 
 LAST_LOAD = "last_load_date"
 RESTATED_DAYS = "restated_days"
 
 
-def _old(metric: Metric) -> Column:
-    return or_zeros(F.col("old")[metric.array], metric.dtype)
+def _side(side: str, metric: Metric) -> str:
+    """SQL for a metric's array in the ``old`` or ``new`` one of paired rows; zeros if that row is absent."""
+    return f"coalesce({side}.{identifier(metric.array)}, array_repeat(cast(0 AS {metric.dtype}), {SLOTS}))"
 
 
-def _new(metric: Metric) -> Column:
-    return or_zeros(F.col("new")[metric.array], metric.dtype)
-
-
-def _added(first: Column, second: Column, metric: Metric) -> Column:
-    return F.zip_with(first, second, lambda a, b: (a + b).cast(metric.dtype)).alias(metric.array)
+def _added(first: str, second: str, metric: Metric) -> Column:
+    return named(f"zip_with({first}, {second}, (a, b) -> cast(a + b AS {metric.dtype}))", metric.array)
 
 
 def add_compact(
@@ -41,7 +39,7 @@ def add_compact(
     ``also`` says how to combine further columns; a value is null where its table lacks the row.
     """
     further = [combine(F.col("old")[name], F.col("new")[name]).alias(name) for name, combine in (also or {}).items()]
-    arrays = [_added(_old(metric), _new(metric), metric) for metric in spec.metrics]
+    arrays = [_added(_side("old", metric), _side("new", metric), metric) for metric in spec.metrics]
     return with_flags(pair_rows(stored, delta, spec.row_keys).select(*spec.row_keys, *arrays, *further), spec)
 
 
@@ -57,14 +55,17 @@ def set_day(stored: DataFrame, loaded: DataFrame, spec: FactSpec, day: date) ->
     The slot is replaced rather than added to, so loading a day again is harmless. ``last_load_date`` is the
     latest day whose load brought the row any events.
     """
+    the_slot = f"datediff(last_day({MONTH}), DATE '{day}')"
+    is_the_day = f"{MONTH} = DATE '{day.replace(day=1)}' AND slot = {the_slot}"
 
-    def is_another_day(slot: Column) -> Column:
-        return (F.col(MONTH) != day.replace(day=1)) | (slot != slot_of(F.lit(day)))
+    def reloaded(metric: Metric) -> Column:
+        cleared = f"transform({_side('old', metric)}, (value, slot) -> if({is_the_day}, 0, value))"
+        return _added(cleared, _side("new", metric), metric)
 
     earlier_load = F.col("old")[LAST_LOAD] if LAST_LOAD in stored.columns else F.lit(None)
     rows = pair_rows(stored, loaded, spec.row_keys).select(
         *spec.row_keys,
-        *(_added(keep_slots(_old(metric), is_another_day), _new(metric), metric) for metric in spec.metrics),
+        *map(reloaded, spec.metrics),
         F.greatest(earlier_load, F.when(F.col("new").isNotNull(), day)).alias(LAST_LOAD),
     )
     return with_flags(rows.where(is_active(spec.count.array)), spec)
@@ -82,8 +83,8 @@ def restate_days(stored: DataFrame, daily: DataFrame, spec: FactSpec) -> DataFra
     patches = pack_slots(cells, spec.keys, MONTH, spec.arrays, fill=None, also=[tally])
 
     def patched(metric: Metric) -> Column:
-        overlaid = F.zip_with(F.col("new")[metric.array], _old(metric), lambda new, old: F.coalesce(new, old))
-        return F.coalesce(overlaid, _old(metric)).alias(metric.array)
+        patch = f"coalesce(new.{identifier(metric.array)}, array())"
+        return named(f"zip_with({patch}, {_side('old', metric)}, (stated, was) -> coalesce(stated, was))", metric.array)
 
     rows = pair_rows(stored, patches, spec.row_keys).select(
         *spec.row_keys,
@@ -105,7 +106,15 @@ def expire_days(compact: DataFrame, spec: FactSpec, keep_from: date) -> DataFram
 def add_array(stored: DataFrame, packed: DataFrame, spec: FactSpec, metric: Metric) -> DataFrame:
     """Give every stored row the array of ``metric`` from ``packed``, or zeros. No row is added or lost."""
     pairs = pair_rows(stored.drop(metric.array), packed.select(*spec.row_keys, metric.array), spec.row_keys)
-    return pairs.where(F.col("old").isNotNull()).select("old.*", _new(metric).alias(metric.array))
+    return pairs.where(F.col("old").isNotNull()).select("old.*", named(_side("new", metric), metric.array))
+
+
+def fill_history(current: DataFrame, archived: DataFrame, spec: FactSpec) -> DataFrame:
+    """The rows of both tables with their ``origin``. Where both have an entity-month, the current row stands."""
+    only_archived = archived.join(current, spec.row_keys, "left_anti")
+    return current.select(*spec.columns, F.lit("current").alias("origin")).unionByName(
+        only_archived.select(*spec.columns, F.lit("archive").alias("origin"))
+    )
 
 
 def diff_compact(old: DataFrame, new: DataFrame, spec: FactSpec) -> DataFrame:
@@ -113,12 +122,9 @@ def diff_compact(old: DataFrame, new: DataFrame, spec: FactSpec) -> DataFrame:
 
     Rows are compared whole first, so only changed months are expanded.
     """
-    sides = {
-        f"{side}_{metric.label}": values(metric)
-        for metric in spec.metrics
-        for side, values in (("old", _old), ("new", _new))
-    }
-    changed = pair_rows(old, new, spec.row_keys).where(_old(spec.count) != _new(spec.count)).withColumns(sides)
+    sides = {f"{side}_{m.label}": F.expr(_side(side, m)) for m in spec.metrics for side in ("old", "new")}
+    counts_differ = f"{_side('old', spec.count)} != {_side('new', spec.count)}"
+    changed = pair_rows(old, new, spec.row_keys).where(counts_differ).withColumns(sides)
     slots = changed.select(*spec.row_keys, F.posexplode(F.arrays_zip(*sides)).alias(SLOT, "_day"))
     before, after = F.col("_day")[f"old_{spec.count.label}"], F.col("_day")[f"new_{spec.count.label}"]
     return slots.where(before != after).select(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.dates import day_of, month_of, slot_of
-from monthfold.functions.sql import none_null
+from monthfold.functions.sql import identifier, named, none_null
 from monthfold.spec import MONTH, SLOT, YEAR, FactSpec
 
 
@@ -46,9 +46,9 @@ def daily_rollup(raw: DataFrame, spec: FactSpec, *also: Column) -> DataFrame:
     Nothing is cleaned. A null key or date is a value like any other, and a sum is null if all of its
     inputs are. The month is given as midnight on its first day.
     """
-    days = raw.groupBy(*spec.keys, day_of(spec.time).alias(spec.date)).agg(
-        F.count("*").alias(spec.count.daily), *(F.sum(m.source).alias(m.daily) for m in spec.measures), *also
-    )
+    sums = [named(f"sum({identifier(measure.source)})", measure.daily) for measure in spec.measures]
+    days = raw.groupBy(*spec.keys, day_of(spec.time).alias(spec.date))
+    days = days.agg(named("count(*)", spec.count.daily), *sums, *also)
     month = month_of(spec.date).cast("timestamp_ntz").alias(MONTH)
     return days.select(*spec.keys, month, *days.columns[len(spec.keys) :])
 

@@ -7,24 +7,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthfold.functions.arrays import array_total, count_active_days, in_date_order, keep_slots, running_totals
+from monthfold.functions.arrays import count_active_days, in_date_order, month_total, running_totals
 from monthfold.functions.dates import days_in_month
+from monthfold.functions.sql import identifier, named
 from monthfold.operators.expand import expand
 from monthfold.operators.layouts import ACTIVITY_YEAR
 from monthfold.spec import MONTH, FactSpec
 
 
-def _totals(spec: FactSpec) -> list[Column]:
-    return [array_total(metric.array, metric.dtype).alias(metric.name) for metric in spec.metrics]
-
-
 def _sums(spec: FactSpec) -> list[Column]:
-    return [F.sum(metric.name).alias(metric.name) for metric in spec.metrics]
+    return [named(f"sum({identifier(metric.name)})", metric.name) for metric in spec.metrics]
 
 
 def monthly_totals(compact: DataFrame, spec: FactSpec) -> DataFrame:
     """Each row's keys and the total of each metric."""
-    return compact.select(*spec.row_keys, *_totals(spec))
+    return compact.select(*spec.row_keys, *map(month_total, spec.metrics))
 
 
 def monthly_overview(compact: DataFrame, spec: FactSpec) -> DataFrame:
@@ -33,17 +30,19 @@ def monthly_overview(compact: DataFrame, spec: FactSpec) -> DataFrame:
         *spec.row_keys,
         days_in_month(MONTH).alias("days_in_month"),
         count_active_days(spec.count.array).alias("active_days"),
-        *_totals(spec),
+        *map(month_total, spec.metrics),
     )
     return overview.withColumn(f"{spec.count.label}_per_day", F.col(spec.count.name) / F.col("days_in_month"))
 
 
 def range_totals(compact: DataFrame, spec: FactSpec, first: date, last: date) -> DataFrame:
     """Active days and totals from ``first`` through ``last``, for each entity that has events then."""
-    newest_slot, oldest_slot = (F.datediff(F.last_day(MONTH), F.lit(day)) for day in (last, first))
+    if first > last:
+        raise ValueError(f"the range ends on {last}, before it begins on {first}")
+    newest_slot, oldest_slot = (F.greatest(F.datediff(F.last_day(MONTH), F.lit(day)), F.lit(0)) for day in (last, first))
     months = compact.where(F.col(MONTH).between(first.replace(day=1), last))
     clipped = months.withColumns({"_newest": newest_slot, "_oldest": oldest_slot}).withColumns(
-        {a: keep_slots(a, lambda slot: slot.between(F.col("_newest"), F.col("_oldest"))) for a in spec.arrays}
+        {array: F.expr(f"slice({identifier(array)}, _newest + 1, _oldest - _newest + 1)") for array in spec.arrays}
     )
     return (
         monthly_overview(clipped, spec)

@@ -8,13 +8,20 @@ space. The folder ``sql`` states in plain SQL what each job with an exact answer
 from monthfold.plans.audience import approx_site_visitors, site_active_visitors, visitor_retention
 from monthfold.plans.audits import (
     audit_trip_quality,
+    check_compact_layout,
     compaction_density,
     estimate_compaction_gain,
     reconcile_three_tables,
     spot_check_sample,
     table_footprint,
 )
-from monthfold.plans.exchange import decode_day_strings, encode_day_strings, pivot_day_columns, validate_day_strings
+from monthfold.plans.exchange import (
+    decode_day_strings,
+    encode_day_strings,
+    full_vendor_history,
+    pivot_day_columns,
+    validate_day_strings,
+)
 from monthfold.plans.layouts import (
     approx_fare_quantiles,
     compact_device_gauges,
@@ -88,6 +95,7 @@ from monthfold.plans.rollups import (
 from monthfold.plans.stages import (
     collect_ordered_days,
     dense_day_grid,
+    filter_entity_month,
     indexed_daily_rollup,
     preview_indexed_days,
     split_metric_arrays,
@@ -112,6 +120,7 @@ __all__ = [
     "backfill_month",
     "build_compact_fact",
     "build_daily_fact",
+    "check_compact_layout",
     "clipped_baselines",
     "cluster_vendor_weeks",
     "collect_ordered_days",
@@ -141,8 +150,10 @@ __all__ = [
     "expand_all_slots",
     "expand_calendar_days",
     "expire_old_days",
+    "filter_entity_month",
     "fleet_class_subtotals",
     "forecast_daily_trips",
+    "full_vendor_history",
     "indexed_daily_rollup",
     "ingest_trips",
     "join_vendor_dimension",

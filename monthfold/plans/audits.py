@@ -36,6 +36,11 @@ def spot_check_sample(
     return audit.spot_check(compact, read_source(spark, data_dir, "trips"), TRIP_FARES, rate, seed)
 
 
+def check_compact_layout(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per month, the rows of the stored compact fact with repeated keys, bad lengths, padding or flags."""
+    return audit.check_layout(stored_compact(spark, data_dir, warehouse).read(), TRIPS)
+
+
 def table_footprint(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rows and stored size of the raw, daily and compact tables."""
     if warehouse:

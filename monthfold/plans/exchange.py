@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthfold.operators import expand, strings
+from monthfold.operators import expand, revise, strings
 from monthfold.plans.inputs import read_compact_fact
 from monthfold.presets import TRIP_FARES, TRIPS
 from monthfold.sources.files import read_source
@@ -50,3 +50,9 @@ def decode_day_strings(spark: SparkSession, data_dir: str, warehouse: Warehouse
     quarantine.replace(checked.where(F.col(strings.FLAW).isNotNull()))
     decoded = strings.decode_day_strings(checked, TRIP_FARES, TEXT_COLUMNS, "line_id")
     return warehouse.table("fact_vendor_fares_archive", TRIPS.keys).replace(decoded).read()
+
+
+def full_vendor_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Each vendor's whole history of trips and fares: the compact fact, with its gaps filled from the archive."""
+    archived = strings.decode_day_strings(_checked_archive(spark, data_dir), TRIP_FARES, TEXT_COLUMNS, "line_id")
+    return revise.fill_history(read_compact_fact(spark, data_dir, warehouse, TRIP_FARES), archived, TRIP_FARES)

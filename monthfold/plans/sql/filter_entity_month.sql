@@ -1,0 +1,27 @@
+-- The 31 slots of vendor 2 in January 2009, with nulls where there are no trips.
+WITH days AS (
+    SELECT
+        vendor_id,
+        date_trunc('month', pickup_datetime)::DATE AS activity_month,
+        (day(last_day(pickup_datetime)) - day(pickup_datetime))::INT AS reverse_day_index,
+        count(*) AS trip_count,
+        sum(passenger_count)::BIGINT AS total_passenger_count,
+        sum(trip_distance) AS total_trip_distance,
+        sum(fare_amount) AS total_fare_amount,
+        sum(extra) AS total_extra,
+        sum(mta_tax) AS total_mta_tax,
+        sum(tip_amount) AS total_tip_amount,
+        sum(tolls_amount) AS total_tolls_amount,
+        sum(total_amount) AS total_total_amount
+    FROM trips
+    WHERE vendor_id = 2 AND date_trunc('month', pickup_datetime) = DATE '2009-01-01'
+    GROUP BY ALL
+),
+grid AS (
+    SELECT *, unnest(range(31))::INT AS reverse_day_index
+    FROM (SELECT DISTINCT vendor_id, activity_month FROM days)
+)
+SELECT *
+FROM grid
+LEFT JOIN days USING (vendor_id, activity_month, reverse_day_index)
+ORDER BY reverse_day_index

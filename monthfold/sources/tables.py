@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,7 +50,8 @@ class _Manifest:
     schema: dict
     applied: dict[str, int] = field(default_factory=dict)
     staged_path: str | None = None
-    staged_partitions: list[str | None] = field(default_factory=list)
+    to_fill: list[str | None] = field(default_factory=list)
+    to_empty: list[str | None] = field(default_factory=list)
 
     @property
     def struct(self) -> StructType:
@@ -137,6 +138,11 @@ class Table:
         values = self._with_partition(rows).select(self.partition_by).distinct()
         return {value for (value,) in values.select(F.col(self.partition_by).cast("string")).collect()}
 
+    def partitions_where(self, condition: Column) -> set[str | None]:
+        """For a writer about to change the table: the partitions with stored rows that meet ``condition``."""
+        self.recover()
+        return self.partitions_of(self.read().where(condition))
+
     def replace(self, rows: DataFrame, change: Change | None = None, *, gather: bool = True) -> Table:
         """Create the table or replace all of its contents.
 
@@ -186,10 +192,11 @@ class Table:
         rows = self._with_partition(revise(self.read(partitions)))
         self._require_stored_columns(rows, manifest.struct)
         staging = OwnFolder(self.spark, f"{self.warehouse.location}/_staging")
-        manifest.schema = rows.schema.jsonValue()
-        manifest.staged_path = f"{staging.path}/rows"
-        manifest.staged_partitions = list(partitions)
-        self._gathered(rows).write.parquet(manifest.staged_path)
+        try:
+            self._stage(rows, partitions, f"{staging.path}/rows", manifest)
+        except Exception:
+            staging.remove()
+            raise
         self._save_manifest(manifest)
         self._publish(manifest)
         staging.remove()
@@ -201,6 +208,15 @@ class Table:
         if manifest and manifest.staged_path:
             self._publish(self._open())
 
+    def _stage(self, rows: DataFrame, partitions: Partitions, path: str, manifest: _Manifest) -> None:
+        """Write the partitions' new rows aside, and describe them in ``manifest``."""
+        self._gathered(rows).write.parquet(path)
+        filled = self.partitions_of(self.spark.read.schema(rows.schema).parquet(path))
+        if strays := filled.difference(partitions):
+            raise ValueError(f"the change has rows outside the partitions of {self.name} that it names: {strays}")
+        manifest.schema, manifest.staged_path = rows.schema.jsonValue(), path
+        manifest.to_fill, manifest.to_empty = list(filled), list(set(partitions) - filled)
+
     def _publish(self, manifest: _Manifest) -> None:
         """Copy staged partitions into the table. Every step can be repeated."""
         staged = self.spark.read.schema(manifest.struct).parquet(manifest.staged_path)
@@ -209,16 +225,19 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({StructType(added).toDDL()})")
 
         self._writer(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        filled = self.partitions_of(staged)
-        emptied = set(manifest.staged_partitions) - filled
-        no_rows = f"SELECT {', '.join(['NULL'] * (len(manifest.struct) - 1))} WHERE false"
-        for value in emptied:
-            self.spark.sql(f"INSERT OVERWRITE {self.sql_name} {self._partition_clauses([value])} {no_rows}")
-        if self.warehouse.table_format in FILE_FORMATS and filled:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {self._partition_clauses(filled)}")
+        self._empty_partitions(manifest.to_empty)
+        if self.warehouse.table_format in FILE_FORMATS and manifest.to_fill:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {self._partition_clauses(manifest.to_fill)}")
         self._save_manifest(_Manifest(manifest.schema, manifest.applied))
         self.spark.catalog.refreshTable(self.sql_name)
 
+    def _empty_partitions(self, partitions: Partitions) -> None:
+        """A dynamic overwrite passes over partitions that get no rows, so these are overwritten by name."""
+        for value in partitions:
+            columns = len(scan_table(self.spark, self.sql_name).columns) - 1
+            no_rows = f"SELECT {', '.join(['NULL'] * columns)} WHERE false"
+            self.spark.sql(f"INSERT OVERWRITE {self.sql_name} {self._partition_clauses([value])} {no_rows}")
+
     def _open(self) -> _Manifest:
         """The manifest. Registers the table first where the catalog is newer than the table's files."""
         manifest = self._load_manifest()

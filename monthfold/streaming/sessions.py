@@ -46,11 +46,10 @@ def maintain_sessions(
 
 def _months_in_reach(table: Table, spans: DataFrame, gap: timedelta) -> Partitions:
     """The spans' months, and those in which a stored session began that comes within ``gap`` of them."""
-    table.recover()
     months = table.partitions_of(spans)
     listed = F.lit(sorted(months)).cast("array<date>")
     first, last = month_of(F.col(START) - gap_interval(gap)), month_of(F.col(END) + gap_interval(gap))
-    # The first filter is implied by the second, but it lets the scan skip the files of older months.
-    recent = table.read().where(F.col(END) >= F.array_min(listed).cast(spans.schema[END].dataType) - gap_interval(gap))
-    crossing = recent.where((first != last) & F.exists(listed, lambda month: month.between(first, last)))
-    return months | table.partitions_of(crossing)
+    reaches_over = (first != last) & F.exists(listed, lambda month: month.between(first, last))
+    # This follows from the above, but is simple enough for the scan to rule out older sessions.
+    is_recent = F.col(END) >= F.array_min(listed).cast(spans.schema[END].dataType) - gap_interval(gap)
+    return months | table.partitions_where(is_recent & reaches_over)
