@@ -28,7 +28,9 @@ SIGNALS = {
 HEALTH = replace(
     READINGS,
     measures=tuple(
-        Metric.sum(f"{signal}_{part}", f"daily_{signal}_{part}_array") for signal in SIGNALS for part in ("sums", "counts")
+        Metric.sum(f"{signal}_{part}", f"daily_{signal}_{part}_array")
+        for signal in SIGNALS
+        for part in ("sums", "counts")
     ),
     flags=False,
 )
@@ -41,7 +43,8 @@ def compact_health(readings: DataFrame) -> DataFrame:
         is_plausible = F.col(column).between(lowest, highest)
         parts[f"{signal}_sums"] = F.when(is_plausible, F.log1p(column) if signal == "energy" else F.col(column))
         parts[f"{signal}_counts"] = is_plausible.cast("int")
-    once = drop_copies(readings, "reading_id", [*HEALTH.keys, HEALTH.time, *(column for column, *_ in SIGNALS.values())])
+    measured = [column for column, *_ in SIGNALS.values()]
+    once = drop_copies(readings, "reading_id", [*HEALTH.keys, HEALTH.time, *measured])
     return compact_monthly(once.withColumns(parts), HEALTH, "drop")
 
 

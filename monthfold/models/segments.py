@@ -40,4 +40,4 @@ def segment_by_weekday(
     models = (kmeans.setSeed(seed + start).fit(points) for start in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = F.array(*(F.lit(centre.tolist()) for centre in best.clusterCenters()))
-    return best.transform(points).select(*profiles.columns, "segment", centres[F.col("segment")].alias("segment_centre"))
+    return best.transform(points).drop("features").withColumn("segment_centre", centres[F.col("segment")])

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import array_mean, array_stddev, count_active_days, without_padding
@@ -22,7 +22,6 @@ from monthfold.sources.folders import materialize
 from monthfold.spec import MONTH
 
 SCORE = "unusual_score"
-SCORE_DECIMALS = 3
 # A normal month scores about 1. Months above this are left out when the model is fitted a second time.
 NORMAL_SCORE_LIMIT = 2.0
 # Added to the diagonal of the correlations, so that traits that move in lockstep can still be inverted.
@@ -39,20 +38,20 @@ class NormalMonth:
     whitening: np.ndarray
 
     def score(self, months: DataFrame) -> DataFrame:
-        """Add the score, and the trait that lies the most standard deviations from its mean."""
-        deviations = ", ".join(
-            f"coalesce(({trait} - {mean:.17e}) / {spread:.17e}, 0)"
+        """Add the score, to four significant digits, and the trait with the greatest z-score."""
+        deviations = {
+            f"{trait}_z": F.expr(f"coalesce(({trait} - {mean:.17e}) * {1 / spread:.17e}, 0)")
             for trait, mean, spread in zip(self.traits, self.means, self.spreads)
-        )
-        axes = (" + ".join(f"{w:.17e} * _z[{i}]" for i, w in enumerate(row) if w) for row in self.whitening)
-        distance = F.sqrt(array_mean(F.transform(F.expr(f"array({', '.join(axes)})"), lambda x: x * x)))
-        sizes = F.transform("_z", lambda z: F.abs(z))
+        }
+        axes = [" + ".join(f"{w:.17e} * {z}" for w, z in zip(row, deviations) if w) for row in self.whitening]
+        distance = F.expr(f"sqrt(({' + '.join(f'pow({axis}, 2)' for axis in axes)}) / {len(axes)})")
+        sizes = F.array(*map(F.abs, deviations))
         leading = F.array_position(sizes, F.array_max(sizes)).cast("int") - 1
-        return months.withColumn("_z", F.expr(f"array({deviations})")).withColumns(
+        return months.withColumns(deviations).withColumns(
             {
-                SCORE: F.round(distance, SCORE_DECIMALS),
+                SCORE: F.format_string("%.3e", F.round(distance, 3)).cast("double"),
                 "main_trait": F.lit(self.traits)[leading],
-                "main_trait_z": F.round(F.col("_z")[leading], SCORE_DECIMALS),
+                "main_trait_z": F.round(F.array(*deviations)[leading], 3),
             }
         )
 
@@ -103,7 +102,7 @@ def fit(months: DataFrame, traits: list[str], min_spreads: np.ndarray | float =
 def _with_rank(scored: DataFrame) -> DataFrame:
     """Rank without sorting the months: count them per rounded score, and add up the counts above each score.
 
-    Squared scores average about 1, so even a trillion months have only a few million distinct ones.
+    With four significant digits there are at most 9,000 scores per power of ten, however many months there are.
     """
     higher = Window.orderBy(F.desc(SCORE)).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1

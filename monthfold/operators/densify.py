@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import activity_flag
+from monthfold.functions.sql import none_null
 from monthfold.operators.pack import slot_value
 from monthfold.spec import FLAGS, SLOT, SLOTS, FactSpec
 
@@ -29,7 +30,12 @@ def day_grid(months: DataFrame) -> DataFrame:
 
 def densify_days(indexed_daily: DataFrame, spec: FactSpec) -> DataFrame:
     """31 rows per entity-month. Metrics are null on idle days, in padding, and for a null entity or month."""
-    return day_grid(entity_months(indexed_daily, spec)).join(indexed_daily, [*spec.row_keys, SLOT], "left")
+    day = F.struct(SLOT, F.struct(*(metric.daily for metric in spec.metrics)))
+    by_slot = F.map_from_entries(F.collect_list(F.when(none_null(*spec.row_keys), day)))
+    # Gaps are filled after the shuffle, so only active days pass through it.
+    months = indexed_daily.repartition(*spec.keys).groupBy(spec.row_keys).agg(by_slot.alias("_by_slot"))
+    slots = day_grid(months).withColumn("_day", F.try_element_at("_by_slot", SLOT))
+    return slots.select(*spec.row_keys, SLOT, "_day.*")
 
 
 def zero_fill(dense: DataFrame, spec: FactSpec) -> DataFrame:

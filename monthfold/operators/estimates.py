@@ -7,16 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.functions.dates import day_of, month_of, slot_of
+from monthfold.functions.dates import day_of, month_of
 from monthfold.functions.sql import none_null
 from monthfold.operators.pack import pack_slots
-from monthfold.operators.rollup import attributable
-from monthfold.spec import MONTH, SLOT, FactSpec
+from monthfold.operators.rollup import attributable, with_slots
+from monthfold.spec import MONTH, FactSpec
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch is exact up to this many values. Beyond, ranks are within 0.3% with 99% confidence.
+QUANTILE_ITEMS = 1000
 
 
 def daily_sketches(raw: DataFrame, spec: FactSpec, member: str) -> DataFrame:
@@ -28,9 +28,7 @@ def daily_sketches(raw: DataFrame, spec: FactSpec, member: str) -> DataFrame:
 def compact_sketches(sketches: DataFrame, spec: FactSpec, label: str) -> DataFrame:
     """Pack the days' estimates, and estimate each month's distinct members from the union of its sketches."""
     array, monthly = f"daily_{label}_array", f"monthly_{label}"
-    cells = sketches.withColumns(
-        {MONTH: month_of(spec.date), SLOT: slot_of(spec.date), array: F.hll_sketch_estimate("sketch")}
-    )
+    cells = with_slots(sketches, spec).withColumn(array, F.hll_sketch_estimate("sketch"))
     per_month = [
         F.count("*").cast("int").alias("active_days"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(monthly),
@@ -42,26 +40,28 @@ def compact_sketches(sketches: DataFrame, spec: FactSpec, label: str) -> DataFra
 def compact_quantiles(raw: DataFrame, spec: FactSpec, metric: str) -> DataFrame:
     """A measure's approximate monthly median and 95th percentile, and its daily medians as an array.
 
-    Null and NaN values are left out. One scan summarizes both the days and the whole month.
+    Null and NaN values are left out. Each day gets a KLL sketch, and the month's is merged from those.
     """
     chosen = spec.metric(metric)
-    label, value = chosen.label, F.col(chosen.source)
+    label, value = chosen.label, F.col(chosen.source).cast("double")
     array = f"daily_median_{label}s_array"
     values = attributable(raw, spec).where(value.isNotNull() & ~F.isnan(value))
-    day, month = [*spec.row_keys, SLOT], spec.row_keys
-    cells = (
-        values.withColumns({MONTH: month_of(spec.time), SLOT: slot_of(spec.time)})
-        .groupingSets([day, month], *day)
-        .agg(F.count("*").alias("_count"), F.percentile_approx(value, [0.5, 0.95], QUANTILE_ACCURACY).alias("_at"))
-        .withColumn(array, F.col("_at")[0])
+    days = values.groupBy(*spec.keys, day_of(spec.time).alias(spec.date)).agg(
+        F.count("*").alias("_count"), F.kll_sketch_agg_double(value, QUANTILE_ITEMS).alias("_sketch")
     )
-    of_month = {
-        f"{label}_count": F.col("_count"),
-        f"month_median_{label}": F.col("_at")[0],
-        f"month_p95_{label}": F.col("_at")[1],
+
+    def quantile(sketch: Column, rank: float) -> Column:
+        return F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
+
+    merged = F.kll_merge_agg_double("_sketch", QUANTILE_ITEMS)
+    per_month = {
+        f"{label}_count": F.sum("_count"),
+        f"month_median_{label}": quantile(merged, 0.5),
+        f"month_p95_{label}": quantile(merged, 0.95),
     }
-    also = [F.max(F.when(F.col(SLOT).isNull(), figure)).alias(name) for name, figure in of_month.items()]
-    return pack_slots(cells, spec.keys, MONTH, [array], fill=None, also=also).select(*month, *of_month, array)
+    cells = with_slots(days, spec).withColumn(array, quantile(F.col("_sketch"), 0.5))
+    also = [figure.alias(name) for name, figure in per_month.items()]
+    return pack_slots(cells, spec.keys, MONTH, [array], fill=None, also=also).select(*spec.row_keys, *per_month, array)
 
 
 def estimate_gain(raw: DataFrame, time: str, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -69,20 +69,22 @@ def estimate_gain(raw: DataFrame, time: str, candidates: Mapping[str, Sequence[s
 
     All candidates share one scan, and each task shuffles only its sketches.
     """
+    grains = {"daily_rows": day_of(time), "compact_rows": month_of(time)}
+    hashes = raw.select(
+        *(
+            F.when(none_null(*keys, time), F.xxhash64(*keys, period)).alias(f"{grain}_{number}")
+            for number, keys in enumerate(candidates.values())
+            for grain, period in grains.items()
+        )
+    )
 
-    def figures(name: str, keys: Sequence[str]) -> Column:
-        usable = none_null(*keys, time)
-
-        def distinct(period: Column) -> Column:
-            return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(usable, F.xxhash64(*keys, period)), SKETCH_BITS))
-
+    def figures(number: int, name: str) -> Column:
         return F.struct(
             F.lit(name).alias("candidate_key"),
-            F.count_if(usable).alias("raw_rows"),
-            distinct(F.col("_day")).alias("daily_rows"),
-            distinct(F.col("_month")).alias("compact_rows"),
+            F.count(f"daily_rows_{number}").alias("raw_rows"),
+            *(F.hll_sketch_estimate(F.hll_sketch_agg(f"{g}_{number}", SKETCH_BITS)).alias(g) for g in grains),
         )
 
-    dated = raw.withColumns({"_day": day_of(time), "_month": month_of(time)})
-    estimates = dated.agg(F.array(*(figures(name, keys) for name, keys in candidates.items())).alias("_all"))
-    return estimates.select(F.inline_outer("_all")).withColumn("row_reduction", F.try_divide("daily_rows", "compact_rows"))
+    estimates = hashes.agg(F.array(*(figures(*candidate) for candidate in enumerate(candidates))).alias("_all"))
+    reduction = F.try_divide("daily_rows", "compact_rows")
+    return estimates.select(F.inline_outer("_all")).withColumn("row_reduction", reduction)

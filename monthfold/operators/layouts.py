@@ -7,16 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.functions.dates import date_of_slot, day_of, month_of, slot_of
+from monthfold.functions.arrays import without_padding, zeros
+from monthfold.functions.dates import date_of_slot, day_of, days_in_month, month_of, slot_of
 from monthfold.functions.sql import none_null
-from monthfold.operators.expand import expand
 from monthfold.operators.pack import pack_slots, slot_value, with_flags
-from monthfold.operators.rollup import attributable, daily_rollup, indexed_daily_rollup
-from monthfold.spec import MASK, MONTH, SLOT, SLOTS, FactSpec, Metric
+from monthfold.operators.rollup import attributable, daily_rollup, indexed_daily_rollup, with_slots
+from monthfold.spec import ACTIVITY_YEAR, MASK, MONTH, SLOT, SLOTS, FactSpec, Metric
 
 HOUR_SLOTS = 24
 YEAR_SLOTS = 366
-ACTIVITY_YEAR = "activity_year"
 
 
 def compact_hourly(raw: DataFrame, spec: FactSpec) -> DataFrame:
@@ -29,14 +28,22 @@ def compact_hourly(raw: DataFrame, spec: FactSpec) -> DataFrame:
 
 def repack_yearly(compact: DataFrame, spec: FactSpec) -> DataFrame:
     """One row per entity and year with 366 slots; slot i is December 31 minus i days."""
-    year_end = F.last_day(F.add_months(F.trunc(spec.date, "year"), 11))
-    cells = expand(compact, spec).select(
+    months = compact.select(
         *spec.keys,
-        F.year(spec.date).alias(ACTIVITY_YEAR),
-        F.datediff(year_end, spec.date).alias(SLOT),
-        *(F.col(metric.name).alias(metric.array) for metric in spec.metrics),
+        F.trunc(MONTH, "year").alias("_january"),
+        (12 - F.month(MONTH)).alias(SLOT),
+        *(without_padding(array).alias(array) for array in spec.arrays),
     )
-    return pack_slots(cells, spec.keys, ACTIVITY_YEAR, spec.arrays, width=YEAR_SLOTS)
+
+    def end_to_end(metric: Metric) -> Column:
+        def or_idle(days: Column, slot: Column) -> Column:
+            return F.coalesce(days, zeros(metric.dtype, days_in_month(F.add_months("_january", 11 - slot))))
+
+        year = F.flatten(F.transform(metric.array, or_idle))
+        return F.slice(F.concat(year, zeros(metric.dtype, 1)), 1, YEAR_SLOTS).alias(metric.array)
+
+    years = pack_slots(months, spec.keys, "_january", spec.arrays, width=12, fill=None)
+    return years.select(*spec.keys, F.year("_january").alias(ACTIVITY_YEAR), *map(end_to_end, spec.metrics))
 
 
 def compact_gauges(raw: DataFrame, spec: FactSpec, gauges: Mapping[str, Column]) -> DataFrame:
@@ -46,8 +53,7 @@ def compact_gauges(raw: DataFrame, spec: FactSpec, gauges: Mapping[str, Column])
     """
     days = attributable(raw, spec).groupBy(*spec.keys, day_of(spec.time).alias(spec.date))
     cells = days.agg(*(gauge.alias(name) for name, gauge in gauges.items()))
-    cells = cells.withColumns({MONTH: month_of(spec.date), SLOT: slot_of(spec.date)})
-    return pack_slots(cells, spec.keys, MONTH, list(gauges), fill=None)
+    return pack_slots(with_slots(cells, spec), spec.keys, MONTH, list(gauges), fill=None)
 
 
 def _bit(slot: Column) -> Column:

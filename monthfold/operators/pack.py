@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import flags_of
-from monthfold.functions.dates import month_of, slot_of
 from monthfold.functions.sql import identifier, named, none_null
-from monthfold.operators.rollup import daily_rollup
+from monthfold.operators.rollup import daily_rollup, with_slots
 from monthfold.spec import FLAGS, MONTH, SLOT, SLOTS, FactSpec, Metric
 
 Nulls = Literal["blank", "keep", "drop"]
@@ -40,17 +39,17 @@ def compact_daily(daily: DataFrame, spec: FactSpec, nulls: Nulls = "blank", also
     required = {"blank": [], "keep": [spec.date], "drop": [*spec.keys, spec.date]}
     if nulls not in required:
         raise ValueError(f"nulls must be one of {list(required)}, not {nulls!r}")
-    slot = slot_of(spec.date)
-    cells = daily.where(none_null(*required[nulls])).withColumns(
-        {
-            MONTH: month_of(spec.date),
-            SLOT: F.when(none_null(*spec.keys), slot) if nulls == "blank" else slot,
-            **{metric.array: slot_value(metric) for metric in spec.metrics},
-        }
-    )
+    cells = day_cells(daily.where(none_null(*required[nulls])), spec)
+    if nulls == "blank":
+        cells = cells.withColumn(SLOT, F.when(none_null(*spec.keys), F.col(SLOT)))
     return with_flags(pack_slots(cells, spec.keys, MONTH, spec.arrays, also=also), spec)
 
 
+def day_cells(daily: DataFrame, spec: FactSpec) -> DataFrame:
+    """Daily rows as the cells of :func:`pack_slots`: each with its month, its slot and a value per array."""
+    return with_slots(daily, spec).withColumns({metric.array: slot_value(metric) for metric in spec.metrics})
+
+
 def slot_value(metric: Metric) -> Column:
     """A daily figure as an array element: cast after summing, and 0 instead of null."""
     return F.expr(f"cast(coalesce({identifier(metric.daily)}, 0) AS {metric.dtype})")

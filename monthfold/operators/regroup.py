@@ -103,8 +103,9 @@ def split_by_history(
 
     values, counts = F.col("_values"), F.col(spec.count.array)
     unchanged = F.array_repeat(F.col("_periods")[0]["value"], SLOTS)
+    per_slot = F.when(F.size("_periods") == 1, unchanged).otherwise(F.transform(counts, in_force))
     return (
-        months.withColumn("_values", F.when(F.size("_periods") == 1, unchanged).otherwise(F.transform(counts, in_force)))
+        months.withColumn("_values", per_slot)
         .withColumn(attribute, F.explode(F.array_distinct(F.filter(values, lambda _, slot: counts[slot] > 0))))
         .select(
             *spec.row_keys,

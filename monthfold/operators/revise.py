@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import is_active, keep_slots
-from monthfold.functions.dates import date_of_slot, month_of, slot_of
+from monthfold.functions.dates import date_of_slot
 from monthfold.functions.sql import identifier, named
 from monthfold.operators.joins import pair_rows
-from monthfold.operators.pack import pack_slots, slot_value, with_flags
+from monthfold.operators.pack import day_cells, pack_slots, with_flags
 from monthfold.spec import MONTH, SLOT, SLOTS, FactSpec, Metric
 
 LAST_LOAD = "last_load_date"
@@ -76,11 +76,8 @@ def restate_days(stored: DataFrame, daily: DataFrame, spec: FactSpec) -> DataFra
 
     Months are inserted and deleted as needed. ``restated_days`` counts the replaced slots of a row.
     """
-    cells = daily.withColumns(
-        {MONTH: month_of(spec.date), SLOT: slot_of(spec.date), **{m.array: slot_value(m) for m in spec.metrics}}
-    )
     tally = F.count("*").cast("int").alias(RESTATED_DAYS)
-    patches = pack_slots(cells, spec.keys, MONTH, spec.arrays, fill=None, also=[tally])
+    patches = pack_slots(day_cells(daily, spec), spec.keys, MONTH, spec.arrays, fill=None, also=[tally])
 
     def patched(metric: Metric) -> Column:
         patch = f"coalesce(new.{identifier(metric.array)}, array())"

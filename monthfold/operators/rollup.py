@@ -53,11 +53,11 @@ def daily_rollup(raw: DataFrame, spec: FactSpec, *also: Column) -> DataFrame:
     return days.select(*spec.keys, month, *days.columns[len(spec.keys) :])
 
 
+def with_slots(daily: DataFrame, spec: FactSpec) -> DataFrame:
+    """Give daily rows the month and slot of their date."""
+    return daily.withColumns({MONTH: month_of(spec.date), SLOT: slot_of(spec.date)})
+
+
 def indexed_daily_rollup(raw: DataFrame, spec: FactSpec) -> DataFrame:
     """The daily fact with each date given as its month and slot."""
-    return daily_rollup(raw, spec).select(
-        *spec.keys,
-        month_of(spec.date).alias(MONTH),
-        slot_of(spec.date).alias(SLOT),
-        *(metric.daily for metric in spec.metrics),
-    )
+    return with_slots(daily_rollup(raw, spec), spec).select(*spec.row_keys, SLOT, *(m.daily for m in spec.metrics))

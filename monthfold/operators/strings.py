@@ -39,13 +39,15 @@ def find_flaws(lines: DataFrame, spec: FactSpec, texts: Mapping[str, str]) -> Da
     )
 
 
-def judge_lines(checked: DataFrame, spec: FactSpec, line_id: str) -> DataFrame:
+def line_verdicts(checked: DataFrame, spec: FactSpec, line_id: str) -> DataFrame:
     """Give each line from :func:`find_flaws` a ``verdict``: its flaw, ``superseded`` or ``ok``.
 
     The winners are joined back by their unique id, so a month exported any number of times is no hot key.
+    Both sides of that join start from the same shuffle, which Spark reuses, so the text is checked once.
     """
-    winners = checked.where(F.col(FLAW).isNull()).groupBy(spec.row_keys).agg(F.max(line_id).alias(line_id))
-    return checked.join(winners.select(line_id, F.lit("ok").alias("_won")), line_id, "left").select(
+    lines = checked.select(line_id, *spec.row_keys, FLAW).repartition(line_id)
+    winners = lines.groupBy(spec.row_keys).agg(F.max(F.when(F.col(FLAW).isNull(), F.col(line_id))).alias(line_id))
+    return lines.join(winners.select(line_id, F.lit("ok").alias("_won")), line_id, "left").select(
         line_id, *spec.row_keys, F.coalesce(FLAW, "_won", F.lit("superseded")).alias("verdict")
     )
 

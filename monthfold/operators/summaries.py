@@ -11,8 +11,7 @@ from monthfold.functions.arrays import count_active_days, in_date_order, month_t
 from monthfold.functions.dates import days_in_month
 from monthfold.functions.sql import identifier, named
 from monthfold.operators.expand import expand
-from monthfold.operators.layouts import ACTIVITY_YEAR
-from monthfold.spec import MONTH, FactSpec
+from monthfold.spec import ACTIVITY_YEAR, MONTH, FactSpec
 
 
 def _sums(spec: FactSpec) -> list[Column]:
@@ -39,9 +38,12 @@ def range_totals(compact: DataFrame, spec: FactSpec, first: date, last: date) ->
     """Active days and totals from ``first`` through ``last``, for each entity that has events then."""
     if first > last:
         raise ValueError(f"the range ends on {last}, before it begins on {first}")
-    newest_slot, oldest_slot = (F.greatest(F.datediff(F.last_day(MONTH), F.lit(day)), F.lit(0)) for day in (last, first))
+    edge_slots = {
+        "_newest": F.greatest(F.datediff(F.last_day(MONTH), F.lit(last)), F.lit(0)),
+        "_oldest": F.datediff(F.last_day(MONTH), F.lit(first)),
+    }
     months = compact.where(F.col(MONTH).between(first.replace(day=1), last))
-    clipped = months.withColumns({"_newest": newest_slot, "_oldest": oldest_slot}).withColumns(
+    clipped = months.withColumns(edge_slots).withColumns(
         {array: F.expr(f"slice({identifier(array)}, _newest + 1, _oldest - _newest + 1)") for array in spec.arrays}
     )
     return (

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from monthfold.functions.arrays import array_total, without_padding, zeros
+from monthfold.functions.arrays import without_padding, zeros
 from monthfold.functions.dates import date_of_slot, days_in_month, month_number
 from monthfold.operators.expand import expand
 from monthfold.operators.summaries import monthly_totals
@@ -43,6 +43,7 @@ def daily_trend(compact: DataFrame, spec: FactSpec, metric: str | None = None, d
 
     history = [earlier_month(back + 1) for back in range(math.ceil(days / SHORTEST_MONTH))]
     series, slot = F.col("_series"), F.col(SLOT)
+    trailing_sum = F.expr(" + ".join(f"_series[{SLOT} + {back}]" for back in range(days)))
     return (
         _numbered(compact.select(*spec.row_keys, without_padding(chosen.array).alias("_days")))
         .select(*spec.row_keys, F.concat("_days", *history).alias("_series"))
@@ -51,7 +52,7 @@ def daily_trend(compact: DataFrame, spec: FactSpec, metric: str | None = None, d
             *spec.keys,
             date_of_slot(MONTH, slot).alias(spec.date),
             series[slot].alias(chosen.name),
-            (array_total(F.slice(series, slot + 1, days), chosen.dtype) / days).alias("trailing_mean"),
+            (trailing_sum / days).alias("trailing_mean"),
             (series[slot] - series[slot + 1]).alias("day_change"),
         )
     )
@@ -88,8 +89,8 @@ def churn(compact: DataFrame, spec: FactSpec) -> DataFrame:
         .alias("state"),
         F.when(~F.lead(MONTH).over(in_order).eqNullSafe(next_month), "lost").alias("next_state"),
     )
-    this_and_next = F.array(F.struct(MONTH, "state"), F.struct(next_month.alias(MONTH), months.next_state.alias("state")))
-    states = months.select(F.inline(this_and_next)).where(F.col("state").isNotNull())
+    afterwards = F.struct(next_month.alias(MONTH), F.col("next_state").alias("state"))
+    states = months.select(F.inline(F.array(F.struct(MONTH, "state"), afterwards))).where(F.col("state").isNotNull())
     return states.groupBy(MONTH).agg(
         F.count_if(F.col("state") != "lost").alias(f"active_{spec.entity}s"),
         *(

@@ -94,7 +94,9 @@ from monthfold.plans.rollups import (
 )
 from monthfold.plans.stages import (
     collect_ordered_days,
+    day_grid,
     dense_day_grid,
+    entity_months,
     filter_entity_month,
     indexed_daily_rollup,
     preview_indexed_days,
@@ -138,6 +140,7 @@ __all__ = [
     "daily_market_share",
     "daily_trend",
     "date_range_totals",
+    "day_grid",
     "decode_day_strings",
     "dense_day_grid",
     "device_uptime_by_model",
@@ -145,6 +148,7 @@ __all__ = [
     "district_rollup_arrays",
     "drill_down_month",
     "encode_day_strings",
+    "entity_months",
     "estimate_compaction_gain",
     "expand_active_days",
     "expand_all_slots",

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from monthfold.operators import audit, trip_rules
 from monthfold.operators.estimates import estimate_gain
 from monthfold.operators.layouts import compact_masks
-from monthfold.plans.load import load_all, stored_compact, stored_daily, stored_raw
+from monthfold.operators.pack import compact_daily
+from monthfold.plans.load import compact_table, load_all, stored_compact, stored_daily, stored_raw
 from monthfold.presets import READINGS, TRIP_FARES, TRIPS, VISITOR_HITS
 from monthfold.sources.files import read_source
 from monthfold.sources.tables import Warehouse
@@ -24,8 +25,10 @@ def reconcile_three_tables(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Check every vendor-day of the stored compact fact against the stored daily fact and the raw trips."""
     warehouse = warehouse or Warehouse(spark)
     daily = stored_daily(spark, data_dir, warehouse).read()
-    compact = stored_compact(spark, data_dir, warehouse).read()
-    return audit.reconcile(compact, daily, read_source(spark, data_dir, "trips"), TRIPS)
+    compact = compact_table(warehouse)
+    if not compact.exists():
+        compact.replace(compact_daily(daily, TRIPS))
+    return audit.reconcile(compact.read(), daily, read_source(spark, data_dir, "trips"), TRIPS)
 
 
 def spot_check_sample(

@@ -39,7 +39,7 @@ def _checked_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_day_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for every archived line: the rule it breaks, ``superseded`` or ``ok``."""
-    return strings.judge_lines(_checked_archive(spark, data_dir), TRIP_FARES, "line_id")
+    return strings.line_verdicts(_checked_archive(spark, data_dir), TRIP_FARES, "line_id")
 
 
 def decode_day_strings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -17,8 +17,9 @@ from monthfold.spec import MONTH
 
 def join_vendor_dimension(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every compact row, arrays whole, with its vendor's name, fleet class and licence date."""
-    vendors = read_source(spark, data_dir, "dim_vendor").select("vendor_id", "vendor_name", "fleet_class", "licensed_on")
-    return join_dimension(read_compact_fact(spark, data_dir, warehouse, TRIPS, blank_rows=True), TRIPS, vendors)
+    compact = read_compact_fact(spark, data_dir, warehouse, TRIPS, blank_rows=True)
+    vendors = read_source(spark, data_dir, "dim_vendor")
+    return join_dimension(compact, TRIPS, vendors.select("vendor_id", "vendor_name", "fleet_class", "licensed_on"))
 
 
 def monthly_overview(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ ZONE_COUNTS = TRIP_COUNTS.per("zone", "zone_id").without_flags()
 
 def _zone_counts(trips: DataFrame, end: str) -> DataFrame:
     """Compact counts per zone of one end of the trips, ``pickup`` or ``dropoff``."""
-    ends = trips.select(F.col(f"{end}_zone_id").alias(ZONE_COUNTS.key), F.col(f"{end}_datetime").alias(ZONE_COUNTS.time))
+    ends = trips.select(f"{end}_zone_id", f"{end}_datetime").toDF(ZONE_COUNTS.key, ZONE_COUNTS.time)
     return compact_monthly(ends, ZONE_COUNTS, "drop")
 
 

@@ -27,6 +27,16 @@ def preview_indexed_days(spark: SparkSession, data_dir: str, limit: int = 50) ->
     return lookup.preview(indexed_daily_rollup(spark, data_dir), limit, [*TRIPS.row_keys, SLOT])
 
 
+def entity_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor-months that occur in the trips, which are the keys that the compact fact must have."""
+    return densify.entity_months(trip_calendar_keys(spark, data_dir), TRIPS)
+
+
+def day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 31 slots of every observed vendor-month, as a spine to which other daily data can be joined."""
+    return densify.day_grid(entity_months(spark, data_dir))
+
+
 def dense_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """31 indexed rows per observed vendor-month, in which days without trips show as nulls."""
     return densify.densify_days(indexed_daily_rollup(spark, data_dir), TRIPS)

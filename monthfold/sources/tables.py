@@ -8,6 +8,7 @@ Each table must have one writer at a time.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import json
 from collections.abc import Callable, Collection, Sequence
@@ -62,7 +63,11 @@ class Warehouse:
     """A folder of tables, and the catalog database through which SQL reads them by name."""
 
     def __init__(
-        self, spark: SparkSession, location: str | None = None, table_format: str = "parquet", database: str | None = None
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        table_format: str = "parquet",
+        database: str | None = None,
     ) -> None:
         """Without a ``location`` the tables go to scratch space and last as long as the application."""
         self.spark = spark
@@ -70,6 +75,13 @@ class Warehouse:
         self.table_format = table_format
         self.database = database or f"monthfold_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {string_literal(self.location)}")
+        if location is None and database is None and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._drop_scratch_database)
+
+    def _drop_scratch_database(self) -> None:
+        """Scratch folders vanish with the application, so a lasting catalog should not go on listing them."""
+        if self.spark.sparkContext._jsc is not None:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {identifier(self.database)} CASCADE")
 
     def name_of(self, table: str) -> str:
         """The name by which SQL finds a table."""
@@ -77,18 +89,23 @@ class Warehouse:
 
     def attach(self, name: str, path: str) -> str:
         """Register Parquet files under a name without copying them, and return the name for SQL."""
-        sql_name = self.name_of(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {sql_name} AS SELECT * FROM parquet.{identifier(qualified(self.spark, path))}")
+        sql_name, files = self.name_of(name), identifier(qualified(self.spark, path))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {sql_name} AS SELECT * FROM parquet.{files}")
         return sql_name
 
     def table(
-        self, name: str, sort_by: Sequence[str] = (), *, partition_by: str | None = MONTH, by_month_of: str | None = None
+        self,
+        name: str,
+        sort_by: Sequence[str] = (),
+        *,
+        partition_by: str = MONTH,
+        by_month_of: str | None = None,
     ) -> Table:
         """A handle on a table, which need not exist yet.
 
         Args:
             sort_by: the order of rows within a file, which lets lookups skip row groups.
-            partition_by: the partition column, or None for a single folder.
+            partition_by: the partition column.
             by_month_of: instead, partition by the month of this date or timestamp column.
         """
         return Table(self, name, tuple(sort_by), DERIVED_MONTH if by_month_of else partition_by, by_month_of)
@@ -98,7 +115,7 @@ class Table:
     """One table of a :class:`Warehouse`."""
 
     def __init__(
-        self, warehouse: Warehouse, name: str, sort_by: tuple[str, ...], partition_by: str | None, by_month_of: str | None
+        self, warehouse: Warehouse, name: str, sort_by: tuple[str, ...], partition_by: str, by_month_of: str | None
     ) -> None:
         self.spark = warehouse.spark
         self.warehouse = warehouse
@@ -244,12 +261,12 @@ class Table:
         if manifest is None:
             raise FileNotFoundError(f"no complete table at {self.path}")
         if not self.spark.catalog.tableExists(self.sql_name):
-            partitioning = f"PARTITIONED BY ({identifier(self.partition_by)})" if self.partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE {self.sql_name} ({manifest.struct.toDDL()}) USING {self.warehouse.table_format} "
-                f"OPTIONS (partitionOverwriteMode 'static') {partitioning} LOCATION {string_literal(self.path)}"
+                f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({identifier(self.partition_by)}) "
+                f"LOCATION {string_literal(self.path)}"
             )
-            if self.partition_by and self.warehouse.table_format in FILE_FORMATS:
+            if self.warehouse.table_format in FILE_FORMATS:
                 self.spark.catalog.recoverPartitions(self.sql_name)
         return manifest
 
@@ -273,12 +290,10 @@ class Table:
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Unlike a repartition, a rebalance splits a large month over as many tasks as its size needs."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        return rows.hint("rebalance", self.partition_by)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        order = [name for name in (self.partition_by, *self._sort_by) if name]
-        return rows.sortWithinPartitions(order) if order else rows
+        return rows.sortWithinPartitions(self.partition_by, *self._sort_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._sorted(rows).write.format(self.warehouse.table_format)
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+        return self._sorted(rows).write.format(self.warehouse.table_format).partitionBy(self.partition_by)

@@ -80,8 +80,8 @@ def first_deliveries(batch: DataFrame, table: Table, event_id: str, time: str, c
 
     with cached(fresh):
         yield fresh
-        ids = fresh.select(event_id, F.lit(change.version).cast("bigint").alias("batch_id"), month_of(time).alias(MONTH))
+        ids = fresh.select(event_id, F.lit(change.version).alias("batch_id"), month_of(time).alias(MONTH))
         if change.version > 0:
             ledger.append(ids)
         else:
-            ledger.replace(ids)
+            ledger.replace(ids, gather=False)

@@ -56,7 +56,8 @@ def test_reconcile_compares_every_measure(spark):
 def test_reconcile_notices_a_doubled_compact_row(spark):
     raw = frame(spark, "trips", [trip(1, "2019-02-01")])
     compact = compact_monthly(raw, TRIP_FARES)
-    assert reconcile(compact.union(compact), daily_rollup(raw, TRIP_FARES), raw, TRIP_FARES).first().status == "mismatch"
+    report = reconcile(compact.union(compact), daily_rollup(raw, TRIP_FARES), raw, TRIP_FARES)
+    assert report.first().status == "mismatch"
 
 
 def test_layout_check_counts_each_broken_rule(spark):
@@ -80,7 +81,8 @@ def test_layout_check_counts_each_broken_rule(spark):
 
 @pytest.fixture(scope="module")
 def many_months(spark):
-    rows = [trip(vendor, f"2019-{month:02}-{day:02}") for vendor in range(200) for month in range(1, 11) for day in (1, 9)]
+    days = [f"2019-{month:02}-{day:02}" for month in range(1, 11) for day in (1, 9)]
+    rows = [trip(vendor_id, day) for vendor_id in range(200) for day in days]
     return frame(spark, "trips", [*rows, trip(None, "2019-01-01"), trip(1, None)])
 
 

@@ -77,7 +77,8 @@ def test_fare_quantiles_have_the_right_rank(spark, tmp_path, trips):
         month = sum(days, [])
         assert row.fare_count == len(month)
         assert is_quantile(row.month_median_fare, month, 0.5) and is_quantile(row.month_p95_fare, month, 0.95)
-        assert all(is_quantile(median, day, 0.5) for median, day in zip(row.daily_median_fares_array, days, strict=True))
+        for median, day in zip(row.daily_median_fares_array, days, strict=True):
+            assert is_quantile(median, day, 0.5)
 
 
 def test_estimated_row_counts_are_close(spark, tmp_path, trips):

@@ -75,10 +75,8 @@ def test_deliveries_add_up(spark, warehouse, data_dir, tmp_path):
     plans.merge_late_trips(spark, data_dir, warehouse)
     later = write_source(tmp_path / "later", "trips", [trip(1, "2019-09-30", **LATE), trip(3, "2019-09-30", **LATE)])
     september = plans.merge_late_trips(spark, later, warehouse).where("activity_month = DATE '2019-09-01'")
-    assert sorted(september.selectExpr("vendor_id", "daily_trip_counts_array[0]", "late_trips", "merge_action").collect()) == [
-        (1, 3, 2, "updated"),
-        (3, 1, 2, "inserted"),
-    ]
+    rows = september.selectExpr("vendor_id", "daily_trip_counts_array[0]", "late_trips", "merge_action").collect()
+    assert sorted(rows) == [(1, 3, 2, "updated"), (3, 1, 2, "inserted")]
 
 
 def test_an_older_restatement_in_a_later_delivery_does_not_win(spark, warehouse, tmp_path):

@@ -128,7 +128,8 @@ def test_any_keys_metrics_and_clock(spark):
 
 def test_camel_case_files_give_the_same_facts(trips):
     raw = trips.select(TRIPS.sources).toDF(*CAMEL_CASE_TRIPS.sources)
-    assert daily_rollup(raw, CAMEL_CASE_TRIPS).columns[3:6] == ["trip_count", "total_passengerCount", "total_tripDistance"]
+    daily = daily_rollup(raw, CAMEL_CASE_TRIPS)
+    assert daily.columns[3:6] == ["trip_count", "total_passengerCount", "total_tripDistance"]
     packed = compact_monthly(raw, CAMEL_CASE_TRIPS)
     assert_same_rows(packed.withColumnRenamed("vendorID", "vendor_id"), compact_monthly(trips, TRIPS))
 

@@ -35,7 +35,8 @@ def test_the_best_partners_do_not_depend_on_blocks(spark, block_size):
     }
     expected = []
     for vendor_id, own in series.items():
-        scores = [(-round(statistics.correlation(own, series[other]), 6), other) for other in series if other != vendor_id]
+        others = series.keys() - {vendor_id}
+        scores = [(-round(statistics.correlation(own, series[other]), 6), other) for other in others]
         best = enumerate(sorted(scores)[:3], start=1)
         expected += [(vendor_id, rank, other, -score) for rank, (score, other) in best if score < 0]
 

@@ -19,7 +19,7 @@ from tests.rows import filled_slots, frame, trip
 HITS = "site string, visitor_id bigint, hit_at timestamp_ntz"
 
 
-@pytest.mark.parametrize("days", [1, 29, 90])
+@pytest.mark.parametrize("days", [1, 29, 90, 365])
 def test_trailing_means_reach_across_several_months(spark, days):
     rng = random.Random(days)
     dates = [date(2019, rng.choice([1, 2, 3, 5, 6]), rng.randint(1, 28)) for _ in range(80)] + [date(2019, 1, 31)]
