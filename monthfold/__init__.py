@@ -3,6 +3,7 @@
 from monthfold.operators.audit import reconcile
 from monthfold.operators.expand import expand
 from monthfold.operators.pack import compact_daily, compact_monthly
+from monthfold.operators.rebuild import FactTables, rebuild
 from monthfold.operators.rollup import daily_rollup
 from monthfold.sources.tables import Change, Table, Warehouse
 from monthfold.spec import FactSpec, Metric
@@ -10,6 +11,7 @@ from monthfold.spec import FactSpec, Metric
 __all__ = [
     "Change",
     "FactSpec",
+    "FactTables",
     "Metric",
     "Table",
     "Warehouse",
@@ -17,5 +19,6 @@ __all__ = [
     "compact_monthly",
     "daily_rollup",
     "expand",
+    "rebuild",
     "reconcile",
 ]

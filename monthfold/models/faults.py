@@ -42,7 +42,7 @@ def predict_faults(health: DataFrame, tickets: DataFrame, month: date) -> DataFr
     vector = array_to_vector(F.array(*(F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(names, means))))
     regression = LogisticRegression(labelCol="failed", regParam=REGULARIZATION)
     model = regression.fit(training.withColumn("features", vector))
-    risk = F.round(vector_to_array(F.col("probability"))[1], 8)
+    risk = F.round(vector_to_array(F.col("probability"))[1], 6)
     return model.transform(scored.withColumn("features", vector)).select(HEALTH.key, risk.alias("fault_risk"), "failed")
 
 

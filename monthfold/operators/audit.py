@@ -26,13 +26,18 @@ def _stack(*tables: DataFrame) -> DataFrame:
 
 
 def reconcile(
-    compact: DataFrame, daily: DataFrame, raw: DataFrame, spec: FactSpec, tolerance: float = 0.005
+    compact: DataFrame,
+    daily: DataFrame,
+    raw: DataFrame,
+    spec: FactSpec,
+    tolerance: float = 0.005,
+    relative_tolerance: float = 0.0,
 ) -> DataFrame:
     """Compare every metric of every entity-day across the three tables.
 
     Returns each table's count, null where it lacks the day, and a ``status``: ``missing`` if the compact
     table lacks the day, ``unexpected`` if another does, ``mismatch`` if the counts differ or any sum differs
-    by more than ``tolerance``, and else ``match``. A null sum counts as 0, and NaN equals NaN.
+    by more than both tolerances, and else ``match``. A null sum counts as 0, and NaN equals NaN.
     """
     day = [*spec.keys, spec.date]
 
@@ -50,7 +55,10 @@ def reconcile(
     def differs(metric: Metric) -> Column:
         values = [F.coalesce(f"{name}_{metric.label}", F.lit(0)) for name in SIDES]
         high, low = F.greatest(*values), F.least(*values)
-        return (high != low) & (high - low > (0 if metric is spec.count else tolerance))
+        if metric.is_integral:
+            return high != low
+        share = F.try_divide(high - low, F.greatest(high, -low))
+        return (high != low) & (high - low > tolerance) & (share > relative_tolerance)
 
     in_raw, in_daily, in_compact = (F.col(f"{name}_{spec.count.label}") for name in SIDES)
     status = (

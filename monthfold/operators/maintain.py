@@ -28,9 +28,14 @@ def load_day(table: Table, raw: DataFrame, spec: FactSpec, day: date) -> Table:
 
 
 def backfill_month(table: Table, raw: DataFrame, spec: FactSpec, month: date, nulls: Nulls = "drop") -> Table:
-    """Replace one month by rows made afresh from its raw events."""
+    """Replace one month by rows made afresh from its raw events. Notes of earlier loads become null."""
     fresh = compact_monthly(filter_days(raw, spec, *month_bounds(month)), spec, nulls)
-    return table.rewrite(month_partition(month), lambda _: fresh)
+
+    def replacement(stored: DataFrame) -> DataFrame:
+        notes = {name: dtype for name, dtype in stored.drop(*spec.columns).dtypes if not dtype.startswith("array")}
+        return fresh.withColumns({name: F.lit(None).cast(dtype) for name, dtype in notes.items()})
+
+    return table.rewrite(month_partition(month), replacement)
 
 
 def expire_before(table: Table, spec: FactSpec, keep_from: date) -> Table:

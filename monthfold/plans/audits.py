@@ -8,7 +8,8 @@ from monthfold.operators import audit, trip_rules
 from monthfold.operators.estimates import estimate_gain
 from monthfold.operators.layouts import compact_masks
 from monthfold.operators.pack import compact_daily
-from monthfold.plans.load import compact_table, load_all, stored_compact, stored_daily, stored_raw
+from monthfold.operators.rebuild import FactTables, rebuild
+from monthfold.plans.inputs import stored_compact, stored_daily, stored_raw
 from monthfold.presets import READINGS, TRIP_FARES, TRIPS, VISITOR_HITS
 from monthfold.sources.files import read_source
 from monthfold.sources.tables import Warehouse
@@ -25,7 +26,7 @@ def reconcile_three_tables(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Check every vendor-day of the stored compact fact against the stored daily fact and the raw trips."""
     warehouse = warehouse or Warehouse(spark)
     daily = stored_daily(spark, data_dir, warehouse).read()
-    compact = compact_table(warehouse)
+    compact = FactTables.of(warehouse, TRIPS).compact
     if not compact.exists():
         compact.replace(compact_daily(daily, TRIPS))
     return audit.reconcile(compact.read(), daily, read_source(spark, data_dir, "trips"), TRIPS)
@@ -49,7 +50,7 @@ def table_footprint(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     if warehouse:
         raw, daily, compact = (find(spark, data_dir, warehouse) for find in (stored_raw, stored_daily, stored_compact))
     else:
-        raw, daily, compact = load_all(data_dir, Warehouse(spark))
+        raw, daily, compact = rebuild(Warehouse(spark), read_source(spark, data_dir, "trips"), TRIPS)
     return audit.table_footprint(spark, {table.name: table.sql_name for table in (raw, daily, compact)}, daily.name)
 
 

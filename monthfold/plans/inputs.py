@@ -1,4 +1,4 @@
-"""The compact rows that reports start from."""
+"""The tables that lookups, audits and reports start from."""
 
 from __future__ import annotations
 
@@ -6,13 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthfold.functions.sql import none_null
 from monthfold.operators.pack import compact_monthly
-from monthfold.plans.load import stored_compact
+from monthfold.operators.rebuild import FactTables
+from monthfold.plans.load import build_compact_fact, build_daily_fact, ingest_trips
+from monthfold.presets import TRIPS
 from monthfold.sources.files import read_source
 from monthfold.sources.folders import materialize
-from monthfold.sources.tables import Warehouse
+from monthfold.sources.tables import Table, Warehouse
 from monthfold.spec import FactSpec
 
 
+def stored_raw(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
+    """The warehouse's raw table, loaded first if it has none."""
+    table = FactTables.of(warehouse or Warehouse(spark), TRIPS).raw
+    if not table.exists():
+        ingest_trips(spark, data_dir, table.warehouse)
+    return table
+
+
+def stored_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
+    """The warehouse's daily fact, built first if it has none."""
+    table = FactTables.of(warehouse or Warehouse(spark), TRIPS).daily
+    if not table.exists():
+        build_daily_fact(spark, data_dir, table.warehouse)
+    return table
+
+
+def stored_compact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
+    """The warehouse's compact fact, built first if it has none."""
+    table = FactTables.of(warehouse or Warehouse(spark), TRIPS).compact
+    if not table.exists():
+        build_compact_fact(spark, data_dir, table.warehouse)
+    return table
+
+
 def read_compact_fact(
     spark: SparkSession,
     data_dir: str,

@@ -4,94 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthfold.operators import audit, trip_rules
+from monthfold.operators import trip_rules
 from monthfold.operators.pack import compact_daily, compact_monthly
-from monthfold.operators.rollup import add_year, daily_rollup, drop_copies
+from monthfold.operators.rebuild import FactTables, ingest, rebuild, verified_totals
+from monthfold.operators.rollup import daily_rollup, drop_copies
 from monthfold.operators.sessions import compact_sessions
 from monthfold.presets import READINGS, SITE_HITS, TRIP_FARES, TRIPS
 from monthfold.sources.files import read_source, scan_table, source_path
 from monthfold.sources.schemas import FEED_SCHEMAS, require_columns
-from monthfold.sources.tables import Change, Table, Warehouse
-from monthfold.spec import YEAR
+from monthfold.sources.tables import Warehouse
 
 
-def raw_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("trips", TRIPS.keys, partition_by=YEAR)
-
-
-def daily_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("fact_vendor_daily_activity", TRIPS.keys, by_month_of=TRIPS.date)
-
-
-def compact_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("fact_vendor_activity", TRIPS.keys)
-
-
-def device_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("fact_device_activity", READINGS.keys)
-
-
-def _trips_by_name(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The source files under the catalog name ``source_trips``, which spares a fact-only build their copy."""
-    return scan_table(warehouse.spark, warehouse.attach("source_trips", source_path(data_dir, "trips")))
+def _trips_by_name(warehouse: Warehouse, data_dir: str, raw_table: str | None) -> DataFrame:
+    """A catalog table of trips, or else the source files, registered as ``source_trips`` without a copy."""
+    return scan_table(warehouse.spark, raw_table or warehouse.attach("source_trips", source_path(data_dir, "trips")))
 
 
 def ingest_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the trip files, uncleaned, into the table ``trips``, partitioned by pickup year."""
-    trips = add_year(read_source(spark, data_dir, "trips"), TRIPS)
-    return raw_table(warehouse or Warehouse(spark)).replace(trips, gather=False).read()
+    table = FactTables.of(warehouse or Warehouse(spark), TRIPS).raw
+    return ingest(table, read_source(spark, data_dir, "trips"), TRIPS).read()
 
 
-def build_daily_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace ``fact_vendor_daily_activity``: the trip count and eight sums per vendor and day."""
-    warehouse = warehouse or Warehouse(spark)
-    return daily_table(warehouse).replace(daily_rollup(_trips_by_name(warehouse, data_dir), TRIPS)).read()
-
+def build_daily_fact(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, raw_table: str | None = None
+) -> DataFrame:
+    """Replace ``fact_vendor_daily_activity``: the trip count and eight sums per vendor and day.
 
-def build_compact_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace ``fact_vendor_activity``: one row of ten 31-slot arrays per vendor and month."""
+    ``raw_table`` names a catalog table to read in place of the source files.
+    """
     warehouse = warehouse or Warehouse(spark)
-    return compact_table(warehouse).replace(compact_monthly(_trips_by_name(warehouse, data_dir), TRIPS)).read()
-
-
-def stored_raw(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
-    """The warehouse's raw table, loaded first if it has none."""
-    table = raw_table(warehouse or Warehouse(spark))
-    if not table.exists():
-        ingest_trips(spark, data_dir, table.warehouse)
-    return table
-
+    days = daily_rollup(_trips_by_name(warehouse, data_dir, raw_table), TRIPS)
+    return FactTables.of(warehouse, TRIPS).daily.replace(days).read()
 
-def stored_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
-    """The warehouse's daily fact, built first if it has none."""
-    table = daily_table(warehouse or Warehouse(spark))
-    if not table.exists():
-        build_daily_fact(spark, data_dir, table.warehouse)
-    return table
 
+def build_compact_fact(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, raw_table: str | None = None
+) -> DataFrame:
+    """Replace ``fact_vendor_activity``: one row of ten 31-slot arrays per vendor and month.
 
-def stored_compact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
-    """The warehouse's compact fact, built first if it has none."""
-    table = compact_table(warehouse or Warehouse(spark))
-    if not table.exists():
-        build_compact_fact(spark, data_dir, table.warehouse)
-    return table
-
-
-def load_all(data_dir: str, warehouse: Warehouse, run_id: str | None = None) -> tuple[Table, Table, Table]:
-    """Replace the raw, daily and compact tables, each from the one before, so the trips are summed only once.
-
-    Tables that were already finished under the same ``run_id`` are kept.
+    ``raw_table`` names a catalog table to read in place of the source files.
     """
-    run = Change(f"load {run_id}") if run_id else None
-    raw, daily, compact = raw_table(warehouse), daily_table(warehouse), compact_table(warehouse)
-    if stale := not raw.has(run):
-        raw.replace(add_year(read_source(warehouse.spark, data_dir, "trips"), TRIPS), run, gather=False)
-    if stale := stale or not daily.has(run):
-        daily.replace(daily_rollup(raw.read(), TRIPS), run)
-    if stale or not compact.has(run):
-        compact.replace(compact_daily(daily.read(), TRIPS), run)
-    return raw, daily, compact
+    warehouse = warehouse or Warehouse(spark)
+    months = compact_monthly(_trips_by_name(warehouse, data_dir, raw_table), TRIPS)
+    return FactTables.of(warehouse, TRIPS).compact.replace(months).read()
 
 
 def rebuild_all_tables(
@@ -107,18 +63,17 @@ def rebuild_all_tables(
     Every step replaces its table, so a stopped load is simply run again. Given the same ``run_id``, it
     resumes after the last table it finished.
     """
-    tables = load_all(data_dir, Warehouse(spark, target, table_format, database), run_id)
-    raw, daily, compact = (table.read() for table in tables)
-    if examples := audit.unexplained(audit.reconcile(compact, daily, raw, TRIPS), TRIPS).head(5):
-        raise RuntimeError(f"the rebuilt tables disagree, for example on {examples}")
-    return audit.control_totals(compact, daily, raw, TRIPS)
+    warehouse = Warehouse(spark, target, table_format, database)
+    return verified_totals(rebuild(warehouse, read_source(spark, data_dir, "trips"), TRIPS, run_id), TRIPS)
 
 
 def compact_from_daily_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Convert the stored daily fact to the compact layout, keeping the values of the unknown vendor."""
+    """Convert the stored daily fact into ``fact_vendor_activity_converted``, keeping the unknown vendor's values."""
     warehouse = warehouse or Warehouse(spark)
-    packed = compact_daily(stored_daily(spark, data_dir, warehouse).read(), TRIPS, "keep")
-    return warehouse.table("fact_vendor_activity_converted", TRIPS.keys).replace(packed).read()
+    daily = FactTables.of(warehouse, TRIPS).daily
+    days = daily.read() if daily.exists() else build_daily_fact(spark, data_dir, warehouse)
+    table = warehouse.table("fact_vendor_activity_converted", TRIPS.keys)
+    return table.replace(compact_daily(days, TRIPS, "keep")).read()
 
 
 def compact_validated_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -133,11 +88,12 @@ def compact_validated_trips(spark: SparkSession, data_dir: str, warehouse: Wareh
 def compact_telemetry(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace ``fact_device_activity``: each device's month of daily reading counts and energy sums."""
     readings = drop_copies(read_source(spark, data_dir, "device_readings"), "reading_id", READINGS.sources)
-    return device_table(warehouse or Warehouse(spark)).replace(compact_monthly(readings, READINGS, "drop")).read()
+    table = FactTables.of(warehouse or Warehouse(spark), READINGS).compact
+    return table.replace(compact_monthly(readings, READINGS, "drop")).read()
 
 
 def compact_web_activity(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace ``fact_site_activity``: each site's month of daily event and session counts."""
     hits = drop_copies(read_source(spark, data_dir, "web_hits"), "hit_id", [*SITE_HITS.sources, "visitor_id"])
-    table = (warehouse or Warehouse(spark)).table("fact_site_activity", SITE_HITS.keys)
+    table = FactTables.of(warehouse or Warehouse(spark), SITE_HITS).compact
     return table.replace(compact_sessions(hits, SITE_HITS, user="visitor_id")).read()

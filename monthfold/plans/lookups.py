@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthfold.operators import lookup
 from monthfold.operators.expand import expand
-from monthfold.plans.load import stored_compact, stored_daily, stored_raw
+from monthfold.plans.inputs import stored_compact, stored_daily, stored_raw
 from monthfold.presets import TRIPS
 from monthfold.sources.tables import Warehouse, month_partition
 

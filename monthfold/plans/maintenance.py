@@ -1,6 +1,8 @@
 """Jobs that change a stored compact table in place.
 
 Each one first creates its table if the warehouse does not have it yet, and can then be run again and again.
+Where a job takes ``existing_table``, it works on that compact vendor table instead, whichever arrays it has.
+The months it rewrites then keep no row of zeros for the unknown vendor.
 """
 
 from __future__ import annotations
@@ -13,11 +15,12 @@ from pyspark.sql import functions as F
 from monthfold.functions.dates import day_of
 from monthfold.operators import maintain, revise, trip_rules
 from monthfold.operators.pack import compact_monthly
-from monthfold.plans.load import stored_compact
+from monthfold.plans.inputs import stored_compact
 from monthfold.presets import SURCHARGE, TRIP_FARES, TRIPS
 from monthfold.sources.files import read_source
 from monthfold.sources.folders import qualified
 from monthfold.sources.tables import Table, Warehouse
+from monthfold.spec import FactSpec
 
 
 def _vendor_table(spark: SparkSession, warehouse: Warehouse | None, name: str) -> Table:
@@ -28,24 +31,31 @@ def _packed_fares(trips: DataFrame) -> DataFrame:
     return compact_monthly(trips, TRIP_FARES, "drop")
 
 
+def _stored_spec(table: Table) -> FactSpec:
+    table.recover()
+    return TRIPS.plus(SURCHARGE).within(table.read().columns)
+
+
 def append_nightly_slots(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
     load_date: date = date(2020, 3, 31),
     days: int = 3,
+    existing_table: str | None = None,
 ) -> DataFrame:
     """Load finished days one by one into ``fact_vendor_fares_nightly``, starting with ``load_date``.
 
     A new table starts with all trips picked up before that date.
     """
     trips = read_source(spark, data_dir, "trips")
-    table = _vendor_table(spark, warehouse, "fact_vendor_fares_nightly")
-    if not table.exists():
+    table = _vendor_table(spark, warehouse, existing_table or "fact_vendor_fares_nightly")
+    if not (existing_table or table.exists()):
         history = _packed_fares(trips.where(day_of(TRIPS.time) < load_date))
         table.replace(history.withColumn(revise.LAST_LOAD, F.lit(None).cast("date")))
+    spec = _stored_spec(table)
     for offset in range(days):
-        maintain.load_day(table, trips, TRIP_FARES, load_date + timedelta(days=offset))
+        maintain.load_day(table, trips, spec, load_date + timedelta(days=offset))
     return table.read()
 
 
@@ -87,27 +97,35 @@ def upsert_day_restatements(spark: SparkSession, data_dir: str, warehouse: Wareh
 
 
 def backfill_month(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, month: date = date(2019, 9, 1)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    month: date = date(2019, 9, 1),
+    existing_table: str | None = None,
 ) -> DataFrame:
     """Recompute one month of ``fact_vendor_fares`` from all its trips, and leave the other months as they are.
 
     A new table starts with the trips that came on time.
     """
     trips = read_source(spark, data_dir, "trips")
-    table = _vendor_table(spark, warehouse, "fact_vendor_fares")
-    if not table.exists():
+    table = _vendor_table(spark, warehouse, existing_table or "fact_vendor_fares")
+    if not (existing_table or table.exists()):
         table.replace(_packed_fares(trips.where(~trip_rules.is_late())))
-    return maintain.backfill_month(table, trips, TRIP_FARES, month).read()
+    return maintain.backfill_month(table, trips, _stored_spec(table), month).read()
 
 
 def expire_old_days(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, keep_from: date = date(2019, 2, 15)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    keep_from: date = date(2019, 2, 15),
+    existing_table: str | None = None,
 ) -> DataFrame:
     """Remove all days before a retention date from ``fact_vendor_fares``. A new table starts with all trips."""
-    table = _vendor_table(spark, warehouse, "fact_vendor_fares")
-    if not table.exists():
+    table = _vendor_table(spark, warehouse, existing_table or "fact_vendor_fares")
+    if not (existing_table or table.exists()):
         table.replace(_packed_fares(read_source(spark, data_dir, "trips")))
-    return maintain.expire_before(table, TRIP_FARES, keep_from).read()
+    return maintain.expire_before(table, _stored_spec(table), keep_from).read()
 
 
 def add_metric_array(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -9,10 +9,10 @@ from monthfold.operators import regroup
 from monthfold.operators.hierarchy import group_rollup
 from monthfold.operators.joins import join_dimension
 from monthfold.operators.pack import compact_monthly
+from monthfold.operators.rebuild import FactTables
 from monthfold.operators.similarity import similar_entities
 from monthfold.operators.summaries import monthly_totals, subtotals
 from monthfold.plans.inputs import read_compact_fact
-from monthfold.plans.load import device_table
 from monthfold.presets import READINGS, TRIP_COUNTS, TRIP_FARES, TRIPS, ZONE_TRIPS
 from monthfold.sources.files import read_source
 from monthfold.sources.folders import materialize
@@ -86,8 +86,8 @@ def owner_group_rollup(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def device_uptime_by_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per device model, the devices that report each day and the month's uptime."""
     spec = READINGS.only()
-    if warehouse and device_table(warehouse).exists():
-        compact = device_table(warehouse).read()
+    if warehouse and (table := FactTables.of(warehouse, READINGS).compact).exists():
+        compact = table.read()
     else:
         # Only whether a day has readings matters here, so copies need not be removed.
         compact = compact_monthly(read_source(spark, data_dir, "device_readings"), spec, "drop")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthfold.operators.rebuild import FactTables
 from monthfold.operators.sessions import START
-from monthfold.plans.load import compact_table, daily_table
 from monthfold.presets import READINGS, SITE_VISITOR_HITS, TRIPS
 from monthfold.sources.files import scan_table, stream_source
 from monthfold.sources.tables import Warehouse
@@ -47,7 +47,7 @@ def stream_daily_fact(
     every: str | None = None,
 ) -> DataFrame:
     """Keep ``fact_vendor_daily_activity`` current, correcting earlier days as late trips arrive."""
-    table = daily_table(warehouse or Warehouse(spark))
+    table = FactTables.of(warehouse or Warehouse(spark), TRIPS).daily
     trips = stream_source(spark, data_dir, "trips", files_per_batch)
     facts.maintain_daily(trips, TRIPS, table, every=every).awaitTermination()
     return table.read()
@@ -61,7 +61,7 @@ def stream_compact_fact(
     every: str | None = None,
 ) -> DataFrame:
     """Keep ``fact_vendor_activity`` current, updating the slots of open and past months."""
-    table = compact_table(warehouse or Warehouse(spark))
+    table = FactTables.of(warehouse or Warehouse(spark), TRIPS).compact
     trips = stream_source(spark, data_dir, "trips", files_per_batch)
     facts.maintain_compact(trips, TRIPS, table, every=every).awaitTermination()
     return table.read()

@@ -11,6 +11,8 @@ from __future__ import annotations
 import atexit
 import hashlib
 import json
+import logging
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -22,12 +24,14 @@ from pyspark.sql.types import StructType
 
 from monthfold.functions.dates import month_of
 from monthfold.functions.sql import identifier, string_literal
+from monthfold.sources.catalog import CatalogEntry
 from monthfold.sources.files import scan_table
 from monthfold.sources.folders import ControlFile, OwnFolder, qualified, scratch_folder
 from monthfold.spec import MONTH
 
+logger = logging.getLogger(__name__)
+
 DERIVED_MONTH = "partition_month"
-FILE_FORMATS = ("parquet", "orc")
 
 Partitions = Collection[str | None]
 
@@ -46,12 +50,19 @@ class Change(NamedTuple):
 
 @dataclass
 class _Manifest:
-    """Present in a table's folder once it is completely written."""
+    """Present in a table's folder once the table is completely written.
+
+    Attributes:
+        applied: the latest version of each source of changes.
+        revision: changes whenever the files do.
+        staged_path: the rows of a change that is noted but not yet published, if there is one.
+        to_empty: the partitions that this change leaves without rows.
+    """
 
     schema: dict
-    applied: dict[str, int] = field(default_factory=dict)
+    applied: dict[str, int]
+    revision: str = field(default_factory=lambda: uuid.uuid4().hex)
     staged_path: str | None = None
-    to_fill: list[str | None] = field(default_factory=list)
     to_empty: list[str | None] = field(default_factory=list)
 
     @property
@@ -78,11 +89,6 @@ class Warehouse:
         if location is None and database is None and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(self._drop_scratch_database)
 
-    def _drop_scratch_database(self) -> None:
-        """Scratch folders vanish with the application, so a lasting catalog should not go on listing them."""
-        if self.spark.sparkContext._jsc is not None:
-            self.spark.sql(f"DROP DATABASE IF EXISTS {identifier(self.database)} CASCADE")
-
     def name_of(self, table: str) -> str:
         """The name by which SQL finds a table."""
         return f"{identifier(self.database)}.{identifier(table)}"
@@ -94,12 +100,7 @@ class Warehouse:
         return sql_name
 
     def table(
-        self,
-        name: str,
-        sort_by: Sequence[str] = (),
-        *,
-        partition_by: str = MONTH,
-        by_month_of: str | None = None,
+        self, name: str, sort_by: Sequence[str] = (), *, partition_by: str = MONTH, by_month_of: str | None = None
     ) -> Table:
         """A handle on a table, which need not exist yet.
 
@@ -108,8 +109,15 @@ class Warehouse:
             partition_by: the partition column.
             by_month_of: instead, partition by the month of this date or timestamp column.
         """
+        if not name.isidentifier():
+            raise ValueError(f"a table's name is also its folder's and must be a plain word, not {name!r}")
         return Table(self, name, tuple(sort_by), DERIVED_MONTH if by_month_of else partition_by, by_month_of)
 
+    def _drop_scratch_database(self) -> None:
+        """Scratch folders vanish with the application, so a lasting catalog should not go on listing them."""
+        if self.spark.sparkContext._jsc is not None:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {identifier(self.database)} CASCADE")
+
 
 class Table:
     """One table of a :class:`Warehouse`."""
@@ -125,7 +133,9 @@ class Table:
         self.partition_by = partition_by
         self._sort_by = sort_by
         self._by_month_of = by_month_of
+        self._entry = CatalogEntry(self.spark, self.sql_name, self.path, warehouse.table_format, partition_by)
         self._manifest_file = ControlFile(self.spark, f"{self.path}/_manifest.json")
+        self._opened_revision: str | None = None
 
     def exists(self) -> bool:
         return self._load_manifest() is not None
@@ -141,14 +151,13 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """Read the table, or some partitions of it, by name and in the column order it was written with."""
-        manifest = self._open()
-        rows = scan_table(self.spark, self.sql_name)
+        schema = self._open().struct
+        rows = scan_table(self.spark, self.sql_name).selectExpr(*map(identifier, schema.names))
         if partitions is not None:
-            column = F.col(self.partition_by)
-            dtype = manifest.struct[self.partition_by].dataType
+            column, dtype = F.col(self.partition_by), schema[self.partition_by].dataType
             listed = column.isin([F.lit(value).cast(dtype) for value in partitions if value is not None])
             rows = rows.where(listed | column.isNull() if None in partitions else listed)
-        return rows.select([identifier(name) for name in manifest.struct.names if name != DERIVED_MONTH])
+        return rows.drop(DERIVED_MONTH) if self._by_month_of else rows
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions that ``rows`` fall into. The calendar bounds their number, not the data."""
@@ -166,20 +175,22 @@ class Table:
         ``gather`` shuffles each partition's rows into files of even size. Turn it off for bulk data that
         arrives roughly in partition order anyway.
         """
+        logger.info("replacing %s", self.path)
         rows = self._with_partition(rows)
         writer = self._writer(self._gathered(rows) if gather else rows).mode("overwrite")
         writer.options(path=self.path, partitionOverwriteMode="static").saveAsTable(self.sql_name)
-        self._save_manifest(_Manifest(rows.schema.jsonValue(), dict([change]) if change else {}))
-        self.spark.catalog.refreshTable(self.sql_name)
+        manifest = _Manifest(rows.schema.jsonValue(), dict([change]) if change else {})
+        self._entry.mark(manifest.revision)
+        self._save_manifest(manifest)
         return self
 
     def append(self, rows: DataFrame) -> Table:
         """Add rows to an existing table. A repeated call adds them again."""
-        self._open()
-        columns = scan_table(self.spark, self.sql_name).columns
-        self._sorted(self._gathered(self._with_partition(rows))).select(columns).write.insertInto(self.sql_name)
-        self.spark.catalog.refreshTable(self.sql_name)
-        return self
+        self.recover()
+        manifest, rows = self._open(), self._with_partition(rows)
+        self._require_stored_columns(rows, manifest.struct)
+        self._writer(self._gathered(rows)).mode("append").save(self.path)
+        return self._announce(manifest)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: Change | None = None
@@ -187,7 +198,8 @@ class Table:
         """Store ``combine(stored, rows)`` in the partitions that ``rows`` touch; create the table if need be."""
         if not self.exists():
             return self.replace(rows, change)
-        return self.rewrite(self.partitions_of(rows), lambda stored: combine(stored, rows), change)
+        touched = [] if self.has(change) else self.partitions_of(rows)
+        return self.rewrite(touched, lambda stored: combine(stored, rows), change)
 
     def rewrite(
         self, partitions: Partitions, revise: Callable[[DataFrame], DataFrame], change: Change | None = None
@@ -199,6 +211,7 @@ class Table:
         """
         self.recover()
         if self.has(change):
+            logger.info("%s already has %s", self.path, change)
             return self
         manifest = self._open()
         manifest.applied.update([change] if change else [])
@@ -206,6 +219,7 @@ class Table:
             self._save_manifest(manifest)
             return self
 
+        logger.info("rewriting %d partitions of %s", len(partitions), self.path)
         rows = self._with_partition(revise(self.read(partitions)))
         self._require_stored_columns(rows, manifest.struct)
         staging = OwnFolder(self.spark, f"{self.warehouse.location}/_staging")
@@ -223,6 +237,7 @@ class Table:
         """Finish the change that a stopped job left half published, if there is one."""
         manifest = self._load_manifest()
         if manifest and manifest.staged_path:
+            logger.warning("finishing an interrupted change of %s from %s", self.path, manifest.staged_path)
             self._publish(self._open())
 
     def _stage(self, rows: DataFrame, partitions: Partitions, path: str, manifest: _Manifest) -> None:
@@ -231,43 +246,34 @@ class Table:
         filled = self.partitions_of(self.spark.read.schema(rows.schema).parquet(path))
         if strays := filled.difference(partitions):
             raise ValueError(f"the change has rows outside the partitions of {self.name} that it names: {strays}")
-        manifest.schema, manifest.staged_path = rows.schema.jsonValue(), path
-        manifest.to_fill, manifest.to_empty = list(filled), list(set(partitions) - filled)
+        manifest.schema = rows.schema.jsonValue()
+        manifest.staged_path = path
+        manifest.to_empty = list(set(partitions) - filled)
 
     def _publish(self, manifest: _Manifest) -> None:
         """Copy staged partitions into the table. Every step can be repeated."""
         staged = self.spark.read.schema(manifest.struct).parquet(manifest.staged_path)
-        known = scan_table(self.spark, self.sql_name).columns
-        if added := [column for column in manifest.struct if column.name not in known]:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({StructType(added).toDDL()})")
-
         self._writer(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        self._empty_partitions(manifest.to_empty)
-        if self.warehouse.table_format in FILE_FORMATS and manifest.to_fill:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {self._partition_clauses(manifest.to_fill)}")
-        self._save_manifest(_Manifest(manifest.schema, manifest.applied))
-        self.spark.catalog.refreshTable(self.sql_name)
+        for value in manifest.to_empty:
+            self._entry.empty_partition(value)
+        self._announce(manifest)
 
-    def _empty_partitions(self, partitions: Partitions) -> None:
-        """A dynamic overwrite passes over partitions that get no rows, so these are overwritten by name."""
-        for value in partitions:
-            columns = len(scan_table(self.spark, self.sql_name).columns) - 1
-            no_rows = f"SELECT {', '.join(['NULL'] * columns)} WHERE false"
-            self.spark.sql(f"INSERT OVERWRITE {self.sql_name} {self._partition_clauses([value])} {no_rows}")
+    def _announce(self, manifest: _Manifest) -> Table:
+        """Record that the files have changed, and bring the catalog up to date for readers in SQL."""
+        self._save_manifest(_Manifest(manifest.schema, manifest.applied))
+        self._open()
+        return self
 
     def _open(self) -> _Manifest:
-        """The manifest. Registers the table first where the catalog is newer than the table's files."""
+        """The manifest, after making sure that this session sees the files it speaks of, whoever wrote them."""
         manifest = self._load_manifest()
         if manifest is None:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        if not self.spark.catalog.tableExists(self.sql_name):
-            self.spark.sql(
-                f"CREATE TABLE {self.sql_name} ({manifest.struct.toDDL()}) USING {self.warehouse.table_format} "
-                f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({identifier(self.partition_by)}) "
-                f"LOCATION {string_literal(self.path)}"
-            )
-            if self.warehouse.table_format in FILE_FORMATS:
-                self.spark.catalog.recoverPartitions(self.sql_name)
+        if manifest.revision != self._opened_revision:
+            if not self._entry.describes(manifest.revision):
+                self._entry.update(manifest.struct, manifest.revision)
+            self.spark.catalog.refreshTable(self.sql_name)
+            self._opened_revision = manifest.revision
         return manifest
 
     def _load_manifest(self) -> _Manifest | None:
@@ -282,9 +288,6 @@ class Table:
         if lost := [column.name for column in stored if offered.get(column.name) != column.dataType.simpleString()]:
             raise ValueError(f"the change would drop or retype columns of {self.name}: {lost}")
 
-    def _partition_clauses(self, values: Partitions) -> str:
-        return " ".join(f"PARTITION ({identifier(self.partition_by)} = {string_literal(value)})" for value in values)
-
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DERIVED_MONTH, month_of(self._by_month_of)) if self._by_month_of else rows
 
@@ -292,8 +295,6 @@ class Table:
         """Unlike a repartition, a rebalance splits a large month over as many tasks as its size needs."""
         return rows.hint("rebalance", self.partition_by)
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.partition_by, *self._sort_by)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._sorted(rows).write.format(self.warehouse.table_format).partitionBy(self.partition_by)
+        in_order = rows.sortWithinPartitions(self.partition_by, *self._sort_by)
+        return in_order.write.format(self.warehouse.table_format).partitionBy(self.partition_by)

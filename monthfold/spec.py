@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 SLOTS = 31
@@ -121,6 +122,10 @@ class FactSpec:
         """The same facts with the count and just these measures, so that no others are read or packed."""
         return replace(self, measures=tuple(self.metric(name) for name in names if name != self.count.name))
 
+    def within(self, columns: Collection[str]) -> FactSpec:
+        """The same facts with just the measures whose arrays are among a table's columns."""
+        return self.only(*(measure.name for measure in self.measures if measure.array in columns))
+
     def plus(self, measure: Metric) -> FactSpec:
         return replace(self, measures=(*self.measures, measure))
 

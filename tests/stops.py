@@ -25,7 +25,8 @@ def stopped_at(step: str, table_name: str) -> Iterator[None]:
         if step in ("noted", "half published"):
             save_manifest(table, manifest)
         if step == "half published":
-            table._empty_partitions(manifest.to_fill)
+            for value in table.partitions_of(table.spark.read.parquet(manifest.staged_path)):
+                table._entry.empty_partition(value)
         raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):

@@ -16,10 +16,10 @@ from tests.rows import frame, trip
 NAN, INF = float("nan"), float("inf")
 
 
-def statuses(spark, raw, daily, compact, spec=TRIP_FARES) -> dict:
+def statuses(spark, raw, daily, compact, spec=TRIP_FARES, **options) -> dict:
     """Reconcile three tables, each made from its own list of trips."""
     raw, daily, compact = (frame(spark, "trips", rows) for rows in (raw, daily, compact))
-    report = reconcile(compact_monthly(compact, spec), daily_rollup(daily, spec), raw, spec)
+    report = reconcile(compact_monthly(compact, spec), daily_rollup(daily, spec), raw, spec, **options)
     return {row.vendor_id: row.status for row in report.collect()}
 
 
@@ -47,6 +47,13 @@ def test_reconcile_tells_kinds_of_damage_apart(spark):
     assert statuses(spark, *tables) == {vendor_id: case[-1] for vendor_id, case in enumerate(cases)}
 
 
+def test_a_relative_tolerance_forgives_only_rounding(spark):
+    pairs = [(1e12, 1e12 + 0.5), (-1e12, -1e12 - 0.5), (1e12, 1.001e12), (10.0, 10.5), (INF, 1.0), (INF, -INF)]
+    sound, other = ([trip(n, "2019-02-01", pair[side]) for n, pair in enumerate(pairs)] for side in (0, 1))
+    found = statuses(spark, sound, sound, other, relative_tolerance=1e-9)
+    assert [found[n] for n in range(len(pairs))] == ["match"] * 2 + ["mismatch"] * 4
+
+
 def test_reconcile_compares_every_measure(spark):
     sound = [trip(vendor_id, "2019-02-01") for vendor_id in range(len(TRIPS.measures))]
     damaged = [{**row, measure.source: 1} for row, measure in zip(sound, TRIPS.measures)]

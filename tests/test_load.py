@@ -9,12 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthfold import Table, Warehouse, plans
-from monthfold.operators import lookup
-from monthfold.plans import load
+from monthfold.operators import lookup, rebuild
 from monthfold.plans.sql import expected_results
-from monthfold.presets import TRIPS
+from monthfold.presets import CAMEL_CASE_TRIPS, TRIPS
 from monthfold.sources.files import read_source
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import frame, physical_plan, trip, write_source
 
 TRIP_ROWS = [
@@ -37,7 +36,7 @@ def data_dir(tmp_path_factory):
 def loaded(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("loaded")
     warehouse = Warehouse(spark, str(folder))
-    load.load_all(data_dir, warehouse)
+    rebuild.rebuild(warehouse, read_source(spark, data_dir, "trips"), TRIPS)
     return warehouse, folder
 
 
@@ -89,6 +88,23 @@ def test_footprint_agrees_with_the_file_system(spark, loaded, data_dir):
         assert (row.size_mb, row.size_gb) == (round(row.size_bytes / 2**20, 2), 0.0)
 
 
+def test_facts_can_be_built_from_the_loaded_table(spark, loaded, data_dir):
+    daily = plans.build_daily_fact(spark, "no source is needed", raw_table=loaded[0].name_of("trips"))
+    assert_matches_sql(daily, expected_results()["build_daily_fact"], data_dir)
+
+
+def test_camel_case_files_go_through_the_whole_load(spark, loaded, data_dir, warehouse):
+    events = read_source(spark, data_dir, "trips").select(TRIPS.sources).toDF(*CAMEL_CASE_TRIPS.sources)
+    tables = rebuild.rebuild(warehouse, events, CAMEL_CASE_TRIPS)
+    totals = rebuild.verified_totals(tables, CAMEL_CASE_TRIPS)
+    assert_matches_sql(totals, expected_results()["rebuild_all_tables"], data_dir)
+
+    days = lookup.drill_down(tables.compact.read(), CAMEL_CASE_TRIPS, 2, date(2019, 9, 1))
+    assert_same_rows(days.withColumnRenamed("vendorID", "vendor_id"), plans.drill_down_month(spark, "", loaded[0]))
+    september = f"FROM {tables.daily.sql_name} WHERE vendorID = 2 AND activity_month = '2019-09-01'"
+    assert spark.sql(f"SELECT sum(total_fareAmount) {september}").first() == (80.0,)
+
+
 def test_a_stopped_rebuild_resumes_after_its_last_table(spark, data_dir, tmp_path, monkeypatch):
     replace, written = Table.replace, []
 
@@ -110,8 +126,8 @@ def test_a_stopped_rebuild_resumes_after_its_last_table(spark, data_dir, tmp_pat
 
 
 def test_a_rebuild_fails_if_the_tables_disagree(spark, data_dir, monkeypatch):
-    pack = load.compact_daily
-    monkeypatch.setattr(load, "compact_daily", lambda daily, spec: pack(daily.where("vendor_id != 3"), spec))
+    pack = rebuild.compact_daily
+    monkeypatch.setattr(rebuild, "compact_daily", lambda daily, spec: pack(daily.where("vendor_id != 3"), spec))
     with pytest.raises(RuntimeError, match="disagree.*vendor_id=3"):
         plans.rebuild_all_tables(spark, data_dir)
 

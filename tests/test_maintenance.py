@@ -97,3 +97,16 @@ def test_expiry_needs_no_trips_and_removes_the_files(spark, warehouse, data_dir,
     table = plans.expire_old_days(spark, "no source is needed", warehouse, keep_from=date(2020, 3, 31))
     assert counts_by_row(table) == {(1, date(2020, 3, 1)): {0: 1}, (2, date(2020, 4, 1)): {28: 1}}
     assert not list(tmp_path.glob("warehouse/fact_vendor_fares/activity_month=2019*/*.parquet"))
+
+
+def test_the_main_fact_table_takes_one_kind_of_change_after_another(spark, warehouse, tmp_path):
+    known = [row for row in TRIP_ROWS if row["vendor_id"]]
+    early = write_source(tmp_path / "early", "trips", [row for row in known if row["delivered_on"] < date(2020, 4, 1)])
+    everything = write_source(tmp_path / "everything", "trips", known)
+    plans.add_metric_array(spark, early, warehouse)
+    for job in (plans.append_nightly_slots, plans.backfill_month, plans.expire_old_days):
+        table = job(spark, everything, warehouse, existing_table="fact_vendor_activity")
+
+    retained = [row for row in known if row["pickup_datetime"] >= datetime(2019, 2, 15)]
+    expected = expected_results()["add_metric_array"]
+    assert_matches_sql(table.drop("last_load_date"), expected, write_source(tmp_path / "retained", "trips", retained))

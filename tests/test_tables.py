@@ -59,6 +59,15 @@ def test_a_new_catalog_finds_and_changes_the_tables(spark, tmp_path, table_forma
     assert set(reopened.read().collect()) == {(1, JANUARY, 1), (1, FEBRUARY, 2), (None, None, 13), (2, MARCH, 5)}
 
 
+def test_writers_with_separate_catalogs_can_take_turns(spark, table):
+    other = Warehouse(spark, table.warehouse.location, database="other_writer").table("totals")
+    for writer in (table, other, table):
+        writer.read().count()
+    for writer in (other, table, other):
+        writer.merge(frame(spark, SCHEMA, [(2, MARCH, 5)]), add_trips)
+    assert set(table.read().collect()) == ROWS | {(2, MARCH, 15)}
+
+
 def test_a_change_leaves_other_months_files_alone(spark, table, tmp_path):
     def january_files():
         return {path: path.stat().st_mtime_ns for path in tmp_path.glob("warehouse/totals/*=2020-01-01/*.parquet")}
@@ -106,6 +115,18 @@ def test_a_table_that_was_never_finished_cannot_be_read(warehouse):
         warehouse.table("totals").read()
 
 
+def test_a_table_name_cannot_leave_the_warehouse(warehouse):
+    with pytest.raises(ValueError, match="plain word"):
+        warehouse.table("../elsewhere")
+
+
+def test_a_scratch_database_can_be_dropped_with_its_tables(spark):
+    scratch = Warehouse(spark)
+    scratch.table("totals").replace(frame(spark, SCHEMA, ROWS))
+    scratch._drop_scratch_database()
+    assert not spark.catalog.databaseExists(scratch.database)
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     file, *_ = materialize(spark.range(3)).inputFiles()
     assert Path(urlparse(file).path).is_relative_to(urlparse(checkpoint_root(spark)).path)
