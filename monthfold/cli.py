@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -17,27 +18,25 @@ Job = Callable[..., DataFrame]
 
 
 def _add_job(commands: argparse._SubParsersAction, job: Job) -> None:
-    """A job's own parameters become its options."""
+    """A job's own parameters become its options. Dates must be given, lest a default one expire the wrong days."""
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
     command.set_defaults(job=job)
-    command.add_argument("--data", required=True, help="folder of the source files")
+    command.add_argument("--data", default=".", help="folder of the source files; default: the current one")
     command.add_argument("--output", help="new folder to write the result to as Parquet; default: show its first rows")
 
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        if name == "warehouse":
-            command.add_argument("--warehouse", help="folder of the stored tables; default: scratch space")
+        option = "--" + name.replace("_", "-")
+        kind, *_ = typing.get_args(hints[name]) or [hints[name]]
+        if kind is Warehouse:
+            command.add_argument(option, help="folder of the stored tables; default: scratch space")
             command.add_argument("--table-format", default="parquet", help="default: %(default)s")
             command.add_argument("--database", help="catalog database of the stored tables")
+        elif kind is date:
+            command.add_argument(option, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
         else:
-            kind, *_ = typing.get_args(hints[name]) or [hints[name]]
-            command.add_argument(
-                "--" + name.replace("_", "-"),
-                type=date.fromisoformat if kind is date else kind,
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+            command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -51,6 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, output = (options.pop(name) for name in ("job", "data", "output"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("monthfold").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"monthfold {job.__name__}").config("spark.ui.enabled", "false").getOrCreate()
     if "warehouse" in options:
         location, table_format, database = (options.pop(name) for name in ("warehouse", "table_format", "database"))

@@ -51,7 +51,7 @@ def table_footprint(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
         raw, daily, compact = (find(spark, data_dir, warehouse) for find in (stored_raw, stored_daily, stored_compact))
     else:
         raw, daily, compact = rebuild(Warehouse(spark), read_source(spark, data_dir, "trips"), TRIPS)
-    return audit.table_footprint(spark, {table.name: table.sql_name for table in (raw, daily, compact)}, daily.name)
+    return audit.table_footprint(spark, {table.name: table.register() for table in (raw, daily, compact)}, daily.name)
 
 
 def audit_trip_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ class _Manifest:
     """Present in a table's folder once the table is completely written.
 
     Attributes:
+        layout: the format and the partition column, with which every later handle must agree.
         applied: the latest version of each source of changes.
         revision: changes whenever the files do.
         staged_path: the rows of a change that is noted but not yet published, if there is one.
@@ -60,6 +61,7 @@ class _Manifest:
     """
 
     schema: dict
+    layout: str
     applied: dict[str, int]
     revision: str = field(default_factory=lambda: uuid.uuid4().hex)
     staged_path: str | None = None
@@ -133,6 +135,7 @@ class Table:
         self.partition_by = partition_by
         self._sort_by = sort_by
         self._by_month_of = by_month_of
+        self._layout = f"{warehouse.table_format} partitioned by {partition_by}"
         self._entry = CatalogEntry(self.spark, self.sql_name, self.path, warehouse.table_format, partition_by)
         self._manifest_file = ControlFile(self.spark, f"{self.path}/_manifest.json")
         self._opened_revision: str | None = None
@@ -149,6 +152,11 @@ class Table:
         version = self.applied_version(change.source) if change else None
         return version is not None and version >= change.version
 
+    def register(self) -> str:
+        """Make sure that this session's catalog knows the table as it is now, and return its name for SQL."""
+        self._open()
+        return self.sql_name
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """Read the table, or some partitions of it, by name and in the column order it was written with."""
         schema = self._open().struct
@@ -179,7 +187,7 @@ class Table:
         rows = self._with_partition(rows)
         writer = self._writer(self._gathered(rows) if gather else rows).mode("overwrite")
         writer.options(path=self.path, partitionOverwriteMode="static").saveAsTable(self.sql_name)
-        manifest = _Manifest(rows.schema.jsonValue(), dict([change]) if change else {})
+        manifest = _Manifest(rows.schema.jsonValue(), self._layout, dict([change]) if change else {})
         self._entry.mark(manifest.revision)
         self._save_manifest(manifest)
         return self
@@ -260,7 +268,7 @@ class Table:
 
     def _announce(self, manifest: _Manifest) -> Table:
         """Record that the files have changed, and bring the catalog up to date for readers in SQL."""
-        self._save_manifest(_Manifest(manifest.schema, manifest.applied))
+        self._save_manifest(_Manifest(manifest.schema, manifest.layout, manifest.applied))
         self._open()
         return self
 
@@ -269,6 +277,8 @@ class Table:
         manifest = self._load_manifest()
         if manifest is None:
             raise FileNotFoundError(f"no complete table at {self.path}")
+        if manifest.layout != self._layout:
+            raise ValueError(f"{self.path} holds {manifest.layout}, not {self._layout}")
         if manifest.revision != self._opened_revision:
             if not self._entry.describes(manifest.revision):
                 self._entry.update(manifest.struct, manifest.revision)

@@ -17,11 +17,17 @@ def test_help_lists_every_job(capsys):
     assert set(plans.__all__) <= set(capsys.readouterr().out.split())
 
 
+def test_a_retention_date_must_be_given(capsys):
+    with pytest.raises(SystemExit):
+        main(["expire_old_days"])
+    assert "required: --keep-from" in capsys.readouterr().err
+
+
 def test_a_report_reads_the_table_that_an_earlier_command_built(spark, tmp_path, capsys):
     data_dir = write_source(tmp_path / "data", "trips", [trip(7, "2021-05-31"), trip(7, "2021-06-01")])
     warehouse, output = ["--warehouse", str(tmp_path / "tables")], str(tmp_path / "result")
     main(["build_compact_fact", "--data", data_dir, *warehouse])
     assert "daily_trip_counts_array" in capsys.readouterr().out
 
-    main(["drill_down_month", "--data", "gone", *warehouse, "--vendor-id=7", "--month=2021-05-01", "--output", output])
+    main(["drill_down_month", *warehouse, "--vendor-id=7", "--month=2021-05-01", "--output", output])
     assert [row.trip_date for row in spark.read.parquet(output).collect()] == [date(2021, 5, 31)]

@@ -76,7 +76,8 @@ def test_a_number_finds_its_text_key_among_words(spark):
 
 
 def test_footprint_agrees_with_the_file_system(spark, loaded, data_dir):
-    warehouse, folder = loaded
+    _, folder = loaded
+    warehouse = Warehouse(spark, str(folder), database="footprint_in_a_new_catalog")
     report = {row.table_name: row for row in plans.table_footprint(spark, data_dir, warehouse).collect()}
     assert {name: (row.row_count, row.row_reduction) for name, row in report.items()} == {
         "trips": (14, 10 / 14),

@@ -115,6 +115,11 @@ def test_a_table_that_was_never_finished_cannot_be_read(warehouse):
         warehouse.table("totals").read()
 
 
+def test_a_table_cannot_be_opened_in_another_format(spark, table):
+    with pytest.raises(ValueError, match="holds parquet partitioned by activity_month, not orc"):
+        Warehouse(spark, table.warehouse.location, "orc").table("totals").read()
+
+
 def test_a_table_name_cannot_leave_the_warehouse(warehouse):
     with pytest.raises(ValueError, match="plain word"):
         warehouse.table("../elsewhere")
