@@ -7,12 +7,13 @@ beyond the 1st of a short month are padding.
 from __future__ import annotations
 
 import calendar
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from monthfold.functions.sql import ColumnLike, as_column
+from monthfold.functions.sql import ColumnLike, as_column, identifier
 
 
 def day_of(time: ColumnLike) -> Column:
@@ -50,6 +51,19 @@ def month_number(day: ColumnLike) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def touches_months(start: str, end: str, months: Iterable[str], margin_days: int = 0) -> Column:
+    """True if the stretch between two date or timestamp columns comes within ``margin_days`` of any month.
+
+    It compares the plain columns with constants, so that a scan can skip row groups by their statistics.
+    """
+    tests = [
+        f"{identifier(end)} >= date_sub(DATE '{month}', {margin_days}) "
+        f"AND {identifier(start)} < date_add(last_day(DATE '{month}'), {margin_days + 1})"
+        for month in months
+    ]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def month_bounds(day: date) -> tuple[date, date]:
     """The first and last day of the month that ``day`` lies in."""
     return day.replace(day=1), day.replace(day=calendar.monthrange(day.year, day.month)[1])

@@ -10,7 +10,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -33,6 +33,11 @@ def none_null(*columns: ColumnLike) -> Column:
     return all_of(as_column(column).isNotNull() for column in columns)
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, matched by column name, with nulls where a table lacks a column."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -38,6 +38,7 @@ def has_all_fields(text: ColumnLike) -> Column:
 
 
 def has_plain_numbers(text: ColumnLike, integral: bool) -> Column:
+    """True if there is exactly one field per slot and each is a plain count or amount."""
     field = f" *+{COUNT_FIELD if integral else AMOUNT_FIELD} *+"
     return as_column(text).rlike(rf"\A{field}(?:,{field}){{{SLOTS - 1}}}\z")
 

@@ -1,16 +1,19 @@
-"""Checks that the raw, daily and compact tables agree, and measures of what compaction saves."""
+"""Checks that the raw, daily and compact tables agree, and measures of what compaction saves.
+
+Tables are compared by stacking and grouping them, which lines them up like a null-safe outer join but in one
+shuffle and with partial sums before it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import array_total, flags_of
 from monthfold.functions.dates import day_of, days_in_month, month_of
-from monthfold.functions.sql import any_of, none_null
+from monthfold.functions.sql import any_of, none_null, stack
 from monthfold.operators.expand import expand
 from monthfold.operators.rollup import attributable, daily_rollup
 from monthfold.operators.summaries import monthly_totals
@@ -20,11 +23,6 @@ from monthfold.spec import FLAGS, MASK, MONTH, SLOTS, FactSpec, Metric
 SIDES = ("raw", "daily", "compact")
 
 
-def _stack(*tables: DataFrame) -> DataFrame:
-    """Grouping stacked tables lines them up like a null-safe outer join, but in one shuffle."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
 def reconcile(
     compact: DataFrame,
     daily: DataFrame,
@@ -45,7 +43,7 @@ def reconcile(
         return rows.select(*day, *columns).toDF(*day, *(f"{name}_{metric.label}" for metric in spec.metrics))
 
     as_daily = [metric.daily for metric in spec.metrics]
-    stacked = _stack(
+    stacked = stack(
         side("raw", daily_rollup(raw, spec), as_daily),
         side("daily", daily, as_daily),
         side("compact", expand(compact, spec), [metric.name for metric in spec.metrics]),
@@ -111,7 +109,7 @@ def control_totals(compact: DataFrame, daily: DataFrame, raw: DataFrame, spec: F
     """Per month, the rows of each table and the events that the two facts account for."""
     in_daily, in_compact = f"daily_{spec.count.label}", f"compact_{spec.count.label}"
     one = F.lit(1)
-    stacked = _stack(
+    stacked = stack(
         raw.select(day_of(spec.time).alias("_day"), one.alias("raw_rows")),
         daily.select(F.col(spec.date).alias("_day"), one.alias("daily_rows"), F.col(spec.count.daily).alias(in_daily)),
         compact.select(
@@ -138,7 +136,7 @@ def spot_check(compact: DataFrame, raw: DataFrame, spec: FactSpec, rate: float =
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *spec.row_keys), 11) < int(rate * 2**53)
     packed = monthly_totals(compact.where(none_null(*spec.row_keys) & drawn), spec)
     events = attributable(raw, spec).withColumn(MONTH, month_of(spec.time)).where(drawn)
-    stacked = _stack(
+    stacked = stack(
         packed.withColumnsRenamed({metric.name: f"compact_{metric.label}" for metric in spec.metrics}),
         events.select(
             *spec.row_keys,
@@ -164,7 +162,7 @@ def table_footprint(spark: SparkSession, tables: Mapping[str, str], baseline: st
             F.coalesce(F.sum("file_size"), F.lit(0)).alias("size_bytes"),
         )
 
-    sizes = _stack(*(measure(label, name) for label, name in tables.items())).agg(
+    sizes = stack(*(measure(label, name) for label, name in tables.items())).agg(
         F.collect_list(F.struct("*")).alias("_tables"),
         F.max(F.when(F.col("table_name") == baseline, F.col("row_count"))).alias("_baseline_rows"),
     )
@@ -186,7 +184,7 @@ def density(masks: Mapping[str, DataFrame]) -> DataFrame:
     ]
     per_kind = Window.partitionBy("entity_kind")
     return (
-        _stack(*kinds)
+        stack(*kinds)
         .groupBy("entity_kind", "active_days")
         .agg(F.count("*").alias("compact_rows"), F.sum("active_days").alias("daily_rows"))
         .withColumn("row_reduction", F.sum("daily_rows").over(per_kind) / F.sum("compact_rows").over(per_kind))

@@ -69,11 +69,6 @@ def compact_masks(raw: DataFrame, spec: FactSpec) -> DataFrame:
     return months.agg(F.bit_or(_bit(slot_of(spec.time))).alias(MASK))
 
 
-def unite_masks(first: DataFrame, second: DataFrame, spec: FactSpec) -> DataFrame:
-    """The masks of the days that are active in either table."""
-    return first.unionByName(second).groupBy(spec.row_keys).agg(F.bit_or(MASK).alias(MASK))
-
-
 def expand_masks(masks: DataFrame, spec: FactSpec) -> DataFrame:
     """One row per set bit, with its date in place of the month and the mask."""
     slots = masks.withColumn(SLOT, F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))

@@ -1,7 +1,8 @@
 """Keeping a stored compact table current.
 
 Each function rewrites only the months it touches, and can be stopped at any point and run again. The spec
-must name every array that the table holds.
+must name every array that the table holds. Changes of different kinds take effect in the order they are made:
+a backfill, for one, undoes the restatements of its month until that month is restated again.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def backfill_month(table: Table, raw: DataFrame, spec: FactSpec, month: date, nu
     fresh = compact_monthly(filter_days(raw, spec, *month_bounds(month)), spec, nulls)
 
     def replacement(stored: DataFrame) -> DataFrame:
-        notes = {name: dtype for name, dtype in stored.drop(*spec.columns).dtypes if not dtype.startswith("array")}
+        notes = revise.notes_of(stored, spec)
         return fresh.withColumns({name: F.lit(None).cast(dtype) for name, dtype in notes.items()})
 
     return table.rewrite(month_partition(month), replacement)
@@ -69,9 +70,9 @@ def merge_late_events(table: Table, late: DataFrame, spec: FactSpec, delivery: s
     """Add late events to their slots, once per ``delivery`` name.
 
     Each row counts its late events, and ``merge_action`` says whether they inserted it, updated it or left
-    it unchanged. Prepare the table's first rows with :func:`track_lateness`.
+    it unchanged. Both are null in months that no delivery has touched, unless :func:`track_lateness` set them.
     """
-    tally = {f"late_{spec.count.label}": lambda old, new: F.coalesce(old + new, old, new)}
+    tally = {f"late_{spec.count.label}": lambda old, new: F.coalesce(old + new, old, new, F.lit(0))}
     return table.merge(
         track_lateness(compact_monthly(late, spec, "drop"), spec, late=True),
         lambda stored, delta: _with_merge_action(revise.add_compact(stored, delta, spec, tally), spec),

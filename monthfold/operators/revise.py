@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import is_active, keep_slots
 from monthfold.functions.dates import date_of_slot
-from monthfold.functions.sql import identifier, named
+from monthfold.functions.sql import identifier, named, stack
 from monthfold.operators.joins import pair_rows
 from monthfold.operators.pack import day_cells, pack_slots, with_flags
 from monthfold.spec import MONTH, SLOT, SLOTS, FactSpec, Metric
@@ -18,6 +18,9 @@ from monthfold.spec import MONTH, SLOT, SLOTS, FactSpec, Metric
 LAST_LOAD = "last_load_date"
 RESTATED_DAYS = "restated_days"
 
+# How a note's stored and incoming values combine. Either is null where its table lacks the row.
+NoteRules = Mapping[str, Callable[[Column, Column], Column]]
+
 
 def _side(side: str, metric: Metric) -> str:
     """SQL for a metric's array in the ``old`` or ``new`` one of paired rows; zeros if that row is absent."""
@@ -28,19 +31,26 @@ def _added(first: str, second: str, metric: Metric) -> Column:
     return named(f"zip_with({first}, {second}, (a, b) -> cast(a + b AS {metric.dtype}))", metric.array)
 
 
-def add_compact(
-    stored: DataFrame,
-    delta: DataFrame,
-    spec: FactSpec,
-    also: Mapping[str, Callable[[Column, Column], Column]] | None = None,
+def _combined(
+    stored: DataFrame, incoming: DataFrame, spec: FactSpec, array: Callable[[Metric], Column], notes: NoteRules
 ) -> DataFrame:
-    """Add two compact tables slot by slot.
+    """One row per key of either table, with each metric's ``array``. Notes without a rule keep their stored value."""
+    values = {name: F.col("old")[name] for name in notes_of(stored, spec)}
+    values |= {name: rule(values.get(name, F.lit(None)), F.col("new")[name]) for name, rule in notes.items()}
+    rows = pair_rows(stored, incoming, spec.row_keys).select(
+        *spec.row_keys, *map(array, spec.metrics), *(value.alias(name) for name, value in values.items())
+    )
+    return with_flags(rows, spec)
+
+
+def notes_of(compact: DataFrame, spec: FactSpec) -> dict[str, str]:
+    """The names and types of a compact table's *notes*: its columns that are neither keys nor arrays."""
+    return {name: dtype for name, dtype in compact.drop(*spec.row_keys).dtypes if not dtype.startswith("array")}
 
-    ``also`` says how to combine further columns; a value is null where its table lacks the row.
-    """
-    further = [combine(F.col("old")[name], F.col("new")[name]).alias(name) for name, combine in (also or {}).items()]
-    arrays = [_added(_side("old", metric), _side("new", metric), metric) for metric in spec.metrics]
-    return with_flags(pair_rows(stored, delta, spec.row_keys).select(*spec.row_keys, *arrays, *further), spec)
+
+def add_compact(stored: DataFrame, delta: DataFrame, spec: FactSpec, notes: NoteRules | None = None) -> DataFrame:
+    """Add two compact tables slot by slot."""
+    return _combined(stored, delta, spec, lambda m: _added(_side("old", m), _side("new", m), m), notes or {})
 
 
 def add_daily(stored: DataFrame, delta: DataFrame, spec: FactSpec) -> DataFrame:
@@ -62,13 +72,8 @@ def set_day(stored: DataFrame, loaded: DataFrame, spec: FactSpec, day: date) ->
         cleared = f"transform({_side('old', metric)}, (value, slot) -> if({is_the_day}, 0, value))"
         return _added(cleared, _side("new", metric), metric)
 
-    earlier_load = F.col("old")[LAST_LOAD] if LAST_LOAD in stored.columns else F.lit(None)
-    rows = pair_rows(stored, loaded, spec.row_keys).select(
-        *spec.row_keys,
-        *map(reloaded, spec.metrics),
-        F.greatest(earlier_load, F.when(F.col("new").isNotNull(), day)).alias(LAST_LOAD),
-    )
-    return with_flags(rows.where(is_active(spec.count.array)), spec)
+    rows = _combined(stored, loaded.withColumn(LAST_LOAD, F.lit(day)), spec, reloaded, {LAST_LOAD: F.greatest})
+    return rows.where(is_active(spec.count.array))
 
 
 def restate_days(stored: DataFrame, daily: DataFrame, spec: FactSpec) -> DataFrame:
@@ -83,12 +88,8 @@ def restate_days(stored: DataFrame, daily: DataFrame, spec: FactSpec) -> DataFra
         patch = f"coalesce(new.{identifier(metric.array)}, array())"
         return named(f"zip_with({patch}, {_side('old', metric)}, (stated, was) -> coalesce(stated, was))", metric.array)
 
-    rows = pair_rows(stored, patches, spec.row_keys).select(
-        *spec.row_keys,
-        *map(patched, spec.metrics),
-        F.coalesce(F.col("new")[RESTATED_DAYS], F.lit(0)).alias(RESTATED_DAYS),
-    )
-    return with_flags(rows.where(is_active(spec.count.array)), spec)
+    rows = _combined(stored, patches, spec, patched, {RESTATED_DAYS: lambda _, new: F.coalesce(new, F.lit(0))})
+    return rows.where(is_active(spec.count.array))
 
 
 def expire_days(compact: DataFrame, spec: FactSpec, keep_from: date) -> DataFrame:
@@ -109,9 +110,8 @@ def add_array(stored: DataFrame, packed: DataFrame, spec: FactSpec, metric: Metr
 def fill_history(current: DataFrame, archived: DataFrame, spec: FactSpec) -> DataFrame:
     """The rows of both tables with their ``origin``. Where both have an entity-month, the current row stands."""
     only_archived = archived.join(current, spec.row_keys, "left_anti")
-    return current.select(*spec.columns, F.lit("current").alias("origin")).unionByName(
-        only_archived.select(*spec.columns, F.lit("archive").alias("origin"))
-    )
+    origins = {"current": current, "archive": only_archived}
+    return stack(*(rows.select(*spec.columns, F.lit(origin).alias("origin")) for origin, rows in origins.items()))
 
 
 def diff_compact(old: DataFrame, new: DataFrame, spec: FactSpec) -> DataFrame:

@@ -32,6 +32,11 @@ def attributable(raw: DataFrame, spec: FactSpec) -> DataFrame:
     return raw.where(none_null(*spec.keys, spec.time))
 
 
+def months_of(rows: DataFrame, time: str) -> list[str]:
+    """The first days of the months in which ``time`` falls. The calendar bounds their number, not the data."""
+    return rows.agg(F.collect_set(month_of(time)).cast("array<string>")).first()[0]
+
+
 def drop_copies(events: DataFrame, event_id: str, columns: Sequence[str]) -> DataFrame:
     """One row per ``event_id`` with the given columns, where rows that share an id are exact copies.
 

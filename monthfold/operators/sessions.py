@@ -25,10 +25,6 @@ SESSIONS = Metric.sum("session_count", "daily_session_counts_array", dtype="bigi
 DEFAULT_GAP = timedelta(minutes=30)
 
 
-def gap_interval(gap: timedelta) -> Column:
-    return F.make_dt_interval(secs=F.lit(gap.total_seconds()))
-
-
 def event_spans(events: DataFrame, spec: FactSpec, gap: timedelta = DEFAULT_GAP) -> DataFrame:
     """Pieces of sessions: the first time, last time and number of events per entity and stretch of the clock."""
     stretch = F.window(spec.time, f"{gap // timedelta(microseconds=1)} microseconds")["start"]
@@ -43,7 +39,8 @@ def event_spans(events: DataFrame, spec: FactSpec, gap: timedelta = DEFAULT_GAP)
 def _opens_session(spec: FactSpec, gap: timedelta) -> Column:
     """True for a span that begins more than ``gap`` after all earlier spans of its entity have ended."""
     earlier = Window.partitionBy(*spec.keys).orderBy(START, END).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.col(START) > F.max(END).over(earlier) + gap_interval(gap), F.lit(True))
+    deadline = F.max(END).over(earlier) + F.make_dt_interval(secs=F.lit(gap.total_seconds()))
+    return F.coalesce(F.col(START) > deadline, F.lit(True))
 
 
 def merge_spans(spans: DataFrame, spec: FactSpec, gap: timedelta = DEFAULT_GAP) -> DataFrame:

@@ -63,34 +63,47 @@ def similar_entities(compact: DataFrame, spec: FactSpec, top: int = 3, block_siz
     ).where(F.col("similarity_rank") <= top)
 
 
-def _best_in_tile(tile: pd.DataFrame, days: int, top: int) -> pd.DataFrame:
-    """Each entity's best partners from the tile's other block, or from its own in a tile of one block."""
-    ids, first_rows, positions = np.unique(tile["entity"].to_numpy(), return_index=True, return_inverse=True)
-    scores = _correlations(tile, positions, len(ids), days)
-    block, other = (tile[name].to_numpy()[first_rows] for name in ("block", "other"))
-    scores[other[:, None] != block[None, :]] = 0
-    np.fill_diagonal(scores, 0)
-
-    partners = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-    best = pd.DataFrame(
-        {
-            "entity": np.repeat(ids, partners.shape[1]),
-            "partner": ids[partners.ravel()],
-            "correlation": np.take_along_axis(scores, partners, axis=1).ravel(),
-        }
-    )
-    return best[best["correlation"] > 0]
+class _Block:
+    """The series of one block's entities, in key order. They stay split by month, as idle months add nothing."""
 
+    def __init__(self, rows: pd.DataFrame, days: int) -> None:
+        self.ids, positions = np.unique(rows["entity"].to_numpy(), return_inverse=True)
+        counts = np.stack(rows["counts"].to_numpy()).astype(float)
+        self.months = {month: (positions[at], counts[at]) for month, at in rows.groupby("month").indices.items()}
+        self.totals = np.bincount(positions, counts.sum(axis=1))
+        squares = np.bincount(positions, (counts**2).sum(axis=1))
+        is_constant = self.totals == days * pd.Series(counts.max(axis=1)).groupby(positions).max().to_numpy()
+        self.spreads = np.sqrt(np.where(is_constant, np.inf, days * squares - self.totals**2))
 
-def _correlations(tile: pd.DataFrame, positions: np.ndarray, entities: int, days: int) -> np.ndarray:
-    """Rounded correlations, 0 for a constant series. Summed month by month, as idle days add nothing."""
-    counts = np.stack(tile["counts"].to_numpy()).astype(float)
-    products = np.zeros((entities, entities))
-    for rows in tile.groupby("month").indices.values():
-        products[np.ix_(positions[rows], positions[rows])] += counts[rows] @ counts[rows].T
-    totals = np.bincount(positions, counts.sum(axis=1))
-    peaks = pd.Series(counts.max(axis=1)).groupby(positions).max().to_numpy()
 
-    covariances = days * products - np.outer(totals, totals)
-    variances = np.where(totals == days * peaks, np.inf, covariances.diagonal())
-    return np.floor(covariances / np.sqrt(np.outer(variances, variances)) * 10**DECIMALS + 0.5) / 10**DECIMALS
+def _best_in_tile(tile: pd.DataFrame, days: int, top: int) -> pd.DataFrame:
+    """Each entity's best partners from the tile's other block, or from its own in a tile of one block."""
+    low, high = (tile[tile["block"] == tile[side]] for side in ("low", "high"))
+    if low.empty or high.empty:
+        return pd.DataFrame()
+    left, right = _Block(low, days), _Block(high, days)
+    scores = _correlations(left, right, days)
+    if len(low) == len(tile):
+        np.fill_diagonal(scores, 0)
+        return _best(scores, left.ids, right.ids, top)
+    return pd.concat([_best(scores, left.ids, right.ids, top), _best(scores.T, right.ids, left.ids, top)])
+
+
+def _correlations(left: _Block, right: _Block, days: int) -> np.ndarray:
+    """Rounded correlations; 0 where either series is constant."""
+    products = np.zeros((len(left.ids), len(right.ids)))
+    for month in left.months.keys() & right.months.keys():
+        (rows, row_counts), (columns, column_counts) = left.months[month], right.months[month]
+        products[np.ix_(rows, columns)] += row_counts @ column_counts.T
+    exact = (days * products - np.outer(left.totals, right.totals)) / np.outer(left.spreads, right.spreads)
+    return np.floor(exact * 10**DECIMALS + 0.5) / 10**DECIMALS
+
+
+def _best(scores: np.ndarray, entities: np.ndarray, partners: np.ndarray, top: int) -> pd.DataFrame:
+    """The highest positive scores of each row. Of equal ones the first, with the lowest key, is taken first."""
+    remaining, rows, places = scores.copy(), np.arange(len(entities)), []
+    for _ in range(top):
+        best = remaining.argmax(axis=1)
+        places.append({"entity": entities, "partner": partners[best], "correlation": remaining[rows, best]})
+        remaining[rows, best] = 0
+    return pd.concat(map(pd.DataFrame, places)).query("correlation > 0")

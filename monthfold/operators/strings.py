@@ -30,12 +30,13 @@ def encode_day_strings(compact: DataFrame, spec: FactSpec, texts: Mapping[str, s
 def find_flaws(lines: DataFrame, spec: FactSpec, texts: Mapping[str, str]) -> DataFrame:
     """Add ``flaw``: the first rule of the layout that a line breaks, or null if it breaks none."""
     fields = [(texts[metric.array], metric.is_integral) for metric in spec.metrics]
+    bad_padding = F.when(~all_of(text.has_zero_padding(name, MONTH) for name, _ in fields), "bad_padding")
     return lines.withColumn(
         FLAW,
         F.when(~none_null(*spec.row_keys) | (F.dayofmonth(MONTH) != 1), "bad_key")
-        .when(~all_of(text.has_all_fields(name) for name, _ in fields), "bad_length")
-        .when(~all_of(text.has_plain_numbers(name, integral) for name, integral in fields), "bad_number")
-        .when(~all_of(text.has_zero_padding(name, MONTH) for name, _ in fields), "bad_padding"),
+        .when(all_of(text.has_plain_numbers(name, integral) for name, integral in fields), bad_padding)
+        .when(all_of(text.has_all_fields(name) for name, _ in fields), "bad_number")
+        .otherwise("bad_length"),
     )
 
 

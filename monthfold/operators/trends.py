@@ -17,6 +17,8 @@ from monthfold.operators.summaries import monthly_totals
 from monthfold.spec import MONTH, SLOT, FactSpec
 
 SHORTEST_MONTH = 28
+FIRST_SILENT = "first_silent_date"
+LAST_SILENT = "last_silent_date"
 
 
 def _month_order(spec: FactSpec) -> WindowSpec:
@@ -120,12 +122,17 @@ def activity_streaks(compact: DataFrame, spec: FactSpec) -> DataFrame:
     return streaks.drop("_streak")
 
 
-def silences(active_days: DataFrame, spec: FactSpec, min_days: int = 3) -> DataFrame:
-    """The runs of at least ``min_days`` silent dates between two active dates of an entity."""
+def silences(active_days: DataFrame, spec: FactSpec, min_days: int = 3, only_before: Column | None = None) -> DataFrame:
+    """The runs of at least ``min_days`` silent dates between two active dates of an entity.
+
+    ``only_before`` is a condition on the active day that ends a run.
+    """
+    if min_days < 1:
+        raise ValueError("min_days must be at least 1")
     gaps = active_days.withColumn("silent_days", _idle_days_before(spec)).where(F.col("silent_days") >= min_days)
-    return gaps.select(
+    return (gaps if only_before is None else gaps.where(only_before)).select(
         *spec.keys,
-        F.date_sub(spec.date, "silent_days").alias("first_silent_date"),
-        F.date_sub(spec.date, 1).alias("last_silent_date"),
+        F.date_sub(spec.date, "silent_days").alias(FIRST_SILENT),
+        F.date_sub(spec.date, 1).alias(LAST_SILENT),
         "silent_days",
     )

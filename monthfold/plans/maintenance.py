@@ -2,11 +2,12 @@
 
 Each one first creates its table if the warehouse does not have it yet, and can then be run again and again.
 Where a job takes ``existing_table``, it works on that compact vendor table instead, whichever arrays it has.
-The months it rewrites then keep no row of zeros for the unknown vendor.
+The months it rewrites may then lose their row of zeros for the unknown vendor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,26 +15,33 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.dates import day_of
 from monthfold.operators import maintain, revise, trip_rules
+from monthfold.operators.lookup import filter_days
 from monthfold.operators.pack import compact_monthly
 from monthfold.plans.inputs import stored_compact
 from monthfold.presets import SURCHARGE, TRIP_FARES, TRIPS
 from monthfold.sources.files import read_source
-from monthfold.sources.folders import qualified
+from monthfold.sources.folders import qualified, set_aside
 from monthfold.sources.tables import Table, Warehouse
 from monthfold.spec import FactSpec
 
 
-def _vendor_table(spark: SparkSession, warehouse: Warehouse | None, name: str) -> Table:
-    return (warehouse or Warehouse(spark)).table(name, TRIPS.keys)
-
-
 def _packed_fares(trips: DataFrame) -> DataFrame:
     return compact_monthly(trips, TRIP_FARES, "drop")
 
 
-def _stored_spec(table: Table) -> FactSpec:
+def _table_to_change(
+    warehouse: Warehouse,
+    existing_table: str | None,
+    own_table: str,
+    data_dir: str,
+    first_rows: Callable[[DataFrame], DataFrame],
+) -> tuple[Table, FactSpec]:
+    """The named table, or else the job's own, begun with ``first_rows`` of the trips; and the spec of its arrays."""
+    table = warehouse.table(existing_table or own_table, TRIPS.keys)
+    if not (existing_table or table.exists()):
+        table.replace(first_rows(read_source(warehouse.spark, data_dir, "trips")))
     table.recover()
-    return TRIPS.plus(SURCHARGE).within(table.read().columns)
+    return table, TRIPS.plus(SURCHARGE).within(table.read().columns)
 
 
 def append_nightly_slots(
@@ -48,52 +56,68 @@ def append_nightly_slots(
 
     A new table starts with all trips picked up before that date.
     """
-    trips = read_source(spark, data_dir, "trips")
-    table = _vendor_table(spark, warehouse, existing_table or "fact_vendor_fares_nightly")
-    if not (existing_table or table.exists()):
-        history = _packed_fares(trips.where(day_of(TRIPS.time) < load_date))
-        table.replace(history.withColumn(revise.LAST_LOAD, F.lit(None).cast("date")))
-    spec = _stored_spec(table)
-    for offset in range(days):
-        maintain.load_day(table, trips, spec, load_date + timedelta(days=offset))
+
+    def history(trips: DataFrame) -> DataFrame:
+        packed = _packed_fares(trips.where(day_of(TRIPS.time) < load_date))
+        return packed.withColumn(revise.LAST_LOAD, F.lit(None).cast("date"))
+
+    warehouse = warehouse or Warehouse(spark)
+    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares_nightly", data_dir, history)
+    last_date = load_date + timedelta(days=days - 1)
+    due = filter_days(read_source(spark, data_dir, "trips"), spec, load_date, last_date)
+    with set_aside(due.select(spec.sources)) as trips:
+        for offset in range(days):
+            maintain.load_day(table, trips, spec, load_date + timedelta(days=offset))
     return table.read()
 
 
 def merge_late_trips(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, delivery: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    delivery: str | None = None,
+    existing_table: str | None = None,
 ) -> DataFrame:
     """Add a delivery's late trips to their slots in ``fact_vendor_activity_merged``, exactly once.
 
     A new table starts with the trips that came on time. ``delivery`` names the delivery, by default after
     its folder; a name that the table has seen before is skipped.
     """
-    trips = read_source(spark, data_dir, "trips")
-    table = _vendor_table(spark, warehouse, "fact_vendor_activity_merged")
-    if not table.exists():
-        on_time = compact_monthly(trips.where(~trip_rules.is_late()), TRIPS, "drop")
-        table.replace(maintain.track_lateness(on_time, TRIPS, late=False))
-    late = trips.where(trip_rules.is_late())
-    return maintain.merge_late_events(table, late, TRIPS, delivery or qualified(spark, data_dir)).read()
 
+    def on_time(trips: DataFrame) -> DataFrame:
+        packed = compact_monthly(trips.where(~trip_rules.is_late()), TRIPS, "drop")
+        return maintain.track_lateness(packed, TRIPS, late=False)
 
-def upsert_day_restatements(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    warehouse = warehouse or Warehouse(spark)
+    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_activity_merged", data_dir, on_time)
+    late = read_source(spark, data_dir, "trips").where(trip_rules.is_late())
+    return maintain.merge_late_events(table, late, spec, delivery or qualified(spark, data_dir)).read()
+
+
+def upsert_day_restatements(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, existing_table: str | None = None
+) -> DataFrame:
     """Apply vendors' corrections of single days to ``fact_vendor_fares_restated``; the latest one wins.
 
-    Invalid corrections are kept in ``quarantined_restatements``.
+    A new table starts with all trips. Invalid corrections are kept in ``quarantined_restatements``.
     """
+
+    def as_reported(trips: DataFrame) -> DataFrame:
+        return _packed_fares(trips).withColumn(revise.RESTATED_DAYS, F.lit(0))
+
     warehouse = warehouse or Warehouse(spark)
-    table = _vendor_table(spark, warehouse, "fact_vendor_fares_restated")
-    if not table.exists():
-        table.replace(_packed_fares(read_source(spark, data_dir, "trips")).withColumn(revise.RESTATED_DAYS, F.lit(0)))
+    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares_restated", data_dir, as_reported)
+    if spec != TRIP_FARES:
+        raise ValueError(f"corrections state only trips and fares, but {table.name} holds {spec.arrays}")
 
     restatements = read_source(spark, data_dir, "day_restatements")
     quarantine = warehouse.table("quarantined_restatements", by_month_of="issued_at")
     quarantine.merge(
         trip_rules.invalid_restatements(restatements).distinct(), lambda stored, new: stored.union(new).distinct()
     )
-    log = warehouse.table("winning_restatements", TRIPS.keys, by_month_of=TRIPS.date)
+    log = warehouse.table(f"{table.name}_corrections", TRIPS.keys, by_month_of=TRIPS.date)
     corrections = trip_rules.restated_days(restatements)
-    return maintain.apply_restatements(table, log, corrections, TRIP_FARES, ["issued_at", "restatement_id"]).read()
+    return maintain.apply_restatements(table, log, corrections, spec, ["issued_at", "restatement_id"]).read()
 
 
 def backfill_month(
@@ -107,11 +131,13 @@ def backfill_month(
 
     A new table starts with the trips that came on time.
     """
-    trips = read_source(spark, data_dir, "trips")
-    table = _vendor_table(spark, warehouse, existing_table or "fact_vendor_fares")
-    if not (existing_table or table.exists()):
-        table.replace(_packed_fares(trips.where(~trip_rules.is_late())))
-    return maintain.backfill_month(table, trips, _stored_spec(table), month).read()
+
+    def on_time(trips: DataFrame) -> DataFrame:
+        return _packed_fares(trips.where(~trip_rules.is_late()))
+
+    warehouse = warehouse or Warehouse(spark)
+    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares", data_dir, on_time)
+    return maintain.backfill_month(table, read_source(spark, data_dir, "trips"), spec, month).read()
 
 
 def expire_old_days(
@@ -122,10 +148,9 @@ def expire_old_days(
     existing_table: str | None = None,
 ) -> DataFrame:
     """Remove all days before a retention date from ``fact_vendor_fares``. A new table starts with all trips."""
-    table = _vendor_table(spark, warehouse, existing_table or "fact_vendor_fares")
-    if not (existing_table or table.exists()):
-        table.replace(_packed_fares(read_source(spark, data_dir, "trips")))
-    return maintain.expire_before(table, _stored_spec(table), keep_from).read()
+    warehouse = warehouse or Warehouse(spark)
+    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares", data_dir, _packed_fares)
+    return maintain.expire_before(table, spec, keep_from).read()
 
 
 def add_metric_array(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -148,8 +173,8 @@ def diff_compact_versions(
     """
     warehouse = warehouse or Warehouse(spark)
     trips = read_source(spark, data_dir, "trips")
-    old = _vendor_table(spark, warehouse, "fact_vendor_fares_old_version")
-    new = _vendor_table(spark, warehouse, "fact_vendor_fares_new_version")
+    old = warehouse.table("fact_vendor_fares_old_version", TRIPS.keys)
+    new = warehouse.table("fact_vendor_fares_new_version", TRIPS.keys)
     old.replace(_packed_fares(trips.where(F.col(trip_rules.DELIVERED) < as_of)))
     new.replace(_packed_fares(trips.where(day_of(TRIPS.time) >= keep_from)))
     return revise.diff_compact(old.read(), new.read(), TRIP_FARES)

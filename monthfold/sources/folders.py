@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return file_system, file_system.makeQualified(location)
 
@@ -92,7 +94,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of any executor and tells the optimizer the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the enclosed block, so that a long-running stream piles nothing up."""
+    folder = OwnFolder(rows.sparkSession, checkpoint_root(rows.sparkSession))
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

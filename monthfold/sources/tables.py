@@ -84,7 +84,7 @@ class Warehouse:
     ) -> None:
         """Without a ``location`` the tables go to scratch space and last as long as the application."""
         self.spark = spark
-        self.location = scratch_folder(spark) if location is None else qualified(spark, str(location))
+        self.location = scratch_folder(spark) if location is None else qualified(spark, location)
         self.table_format = table_format
         self.database = database or f"monthfold_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {string_literal(self.location)}")
@@ -154,13 +154,14 @@ class Table:
 
     def register(self) -> str:
         """Make sure that this session's catalog knows the table as it is now, and return its name for SQL."""
-        self._open()
+        if self._open().staged_path:
+            raise RuntimeError(f"{self.path} is in the middle of a change; wait for its job, or run that job again")
         return self.sql_name
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """Read the table, or some partitions of it, by name and in the column order it was written with."""
         schema = self._open().struct
-        rows = scan_table(self.spark, self.sql_name).selectExpr(*map(identifier, schema.names))
+        rows = scan_table(self.spark, self.register()).selectExpr(*map(identifier, schema.names))
         if partitions is not None:
             column, dtype = F.col(self.partition_by), schema[self.partition_by].dataType
             listed = column.isin([F.lit(value).cast(dtype) for value in partitions if value is not None])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from monthfold.functions.dates import month_of
+from monthfold.sources.folders import set_aside
 from monthfold.sources.tables import Change, Table
 from monthfold.spec import MONTH
 
@@ -48,19 +49,10 @@ def start_batches(
 def merge_batch(
     table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: Change
 ) -> Table:
+    """Merge a micro-batch's rows into the table, or begin the table with those of the first."""
     return table.merge(rows, combine, change) if change.version > 0 else table.replace(rows, change)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` at hand for one micro-batch. Blocks lost with an executor are simply computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def first_deliveries(batch: DataFrame, table: Table, event_id: str, time: str, change: Change) -> Iterator[DataFrame]:
     """Yield the batch's events that no earlier batch held, each once, and then note their ids in a ledger.
@@ -78,9 +70,9 @@ def first_deliveries(batch: DataFrame, table: Table, event_id: str, time: str, c
         # Spark would move an anti join below the distinct and shuffle every copy of an id to one task.
         fresh = fresh.where(F.col("batch_id").isNull()).drop("batch_id")
 
-    with cached(fresh):
-        yield fresh
-        ids = fresh.select(event_id, F.lit(change.version).alias("batch_id"), month_of(time).alias(MONTH))
+    with set_aside(fresh) as events:
+        yield events
+        ids = events.select(event_id, F.lit(change.version).alias("batch_id"), month_of(time).alias(MONTH))
         if change.version > 0:
             ledger.append(ids)
         else:

@@ -1,54 +1,91 @@
-"""A table of outages, runs of silent days, fed by a stream of events."""
+"""A table of outages, runs of silent days, fed by a stream of events.
+
+A new active day can only cut a known outage, or open one before the entity's first or after its last active
+day. So the outages themselves and those two dates are all the state there is, and a batch never has to look
+at the entity's history.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from monthfold.operators.layouts import compact_masks, expand_masks, unite_masks
-from monthfold.operators.rollup import attributable
-from monthfold.operators.trends import silences
+from monthfold.functions.dates import day_of, touches_months
+from monthfold.functions.sql import stack
+from monthfold.operators.rollup import attributable, months_of
+from monthfold.operators.trends import FIRST_SILENT, LAST_SILENT, silences
+from monthfold.sources.folders import set_aside
 from monthfold.sources.tables import Change, Table
 from monthfold.spec import FactSpec
-from monthfold.streaming.batches import cached, merge_batch, start_batches
+from monthfold.streaming.batches import merge_batch, start_batches
+
+FIRST_ACTIVE = "first_active_date"
+LAST_ACTIVE = "last_active_date"
+LIFETIME_BUCKETS = 8
 
 
 def maintain_outages(
     events: DataFrame, spec: FactSpec, table: Table, min_days: int = 3, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to the outages among all events so far; late events shorten, split or cancel them.
-
-    The state is a side table with one day mask per entity and month. Each batch sets its bits, finds the
-    outages of the entities it mentions afresh, and rewrites only the months in which any have changed.
-    """
-    activity = table.warehouse.table(f"{table.name}_active_days", spec.keys)
-    keys = list(spec.keys)
+    """Keep ``table`` equal to the outages among all events so far; late events shorten, split or cancel them."""
+    lifetimes = table.warehouse.table(f"{table.name}_lifetimes", spec.keys, partition_by="bucket")
 
-    def outages(masks: DataFrame) -> DataFrame:
-        return silences(expand_masks(masks.repartition(*keys), spec), spec, min_days)
+    def update_outages(days: DataFrame, change: Change) -> None:
+        table.recover()
+        if table.has(change):
+            return
+        in_reach = table.read().where(touches_months(FIRST_SILENT, LAST_SILENT, months_of(days, spec.date)))
+        _exchange_rows(table, in_reach, _cut_outages(in_reach, lifetimes.read(), days, spec, min_days), change)
 
     def apply(batch: DataFrame, change: Change) -> None:
-        merge_batch(activity, compact_masks(batch, spec), lambda stored, new: unite_masks(stored, new, spec), change)
-        if change.version == 0:
-            table.replace(outages(activity.read()), change)
-            return
-        table.recover()
-        mentioned = batch.select(keys).distinct()
-        before = table.read().join(mentioned, keys, "left_semi")
-        _exchange_rows(table, before, outages(activity.read().join(mentioned, keys, "left_semi")), change)
+        with set_aside(batch.distinct()) as days:
+            if change.version == 0:
+                table.replace(silences(days, spec, min_days), change)
+            else:
+                update_outages(days, change)
+            # This comes last because the step above needs the lifetimes as they were before the batch.
+            spans = _widest(days.withColumns(dict.fromkeys([FIRST_ACTIVE, LAST_ACTIVE], F.col(spec.date))), spec)
+            merge_batch(lifetimes, spans, lambda stored, new: _widest(stack(stored, new), spec), change)
+
+    active_days = attributable(events, spec).select(*spec.keys, day_of(spec.time).alias(spec.date))
+    return start_batches(active_days, table, apply, every)
+
+
+def _widest(spans: DataFrame, spec: FactSpec) -> DataFrame:
+    lifetimes = spans.groupBy(*spec.keys).agg(
+        F.min(FIRST_ACTIVE).alias(FIRST_ACTIVE), F.max(LAST_ACTIVE).alias(LAST_ACTIVE)
+    )
+    return lifetimes.withColumn("bucket", F.pmod(F.xxhash64(*spec.keys), F.lit(LIFETIME_BUCKETS)))
 
-    return start_batches(attributable(events, spec).select(*keys, spec.time), table, apply, every)
+
+def _cut_outages(outages: DataFrame, lifetimes: DataFrame, days: DataFrame, spec: FactSpec, min_days: int) -> DataFrame:
+    """What is left of ``outages`` given the new active ``days``, and the outages that those days open.
+
+    The days on either side of an outage and at the ends of a lifetime are active too. A gap between any two
+    of these active days is an outage if it was silent before: within an outage, or outside the lifetime.
+    """
+    day = F.col(spec.date)
+    known = stack(
+        days,
+        outages.select(*spec.keys, F.date_sub(FIRST_SILENT, 1).alias(spec.date), LAST_SILENT),
+        outages.select(*spec.keys, F.date_add(LAST_SILENT, 1).alias(spec.date)),
+        lifetimes.withColumn(spec.date, F.explode(F.array(FIRST_ACTIVE, LAST_ACTIVE))),
+    )
+    entity = Window.partitionBy(*spec.keys)
+    earlier_days = entity.orderBy(F.unix_date(day)).rangeBetween(Window.unboundedPreceding, -1)
+    in_outage = F.max(LAST_SILENT).over(earlier_days) >= F.date_sub(day, 1)
+    in_lifetime = (day > F.min(FIRST_ACTIVE).over(entity)) & (day <= F.max(LAST_ACTIVE).over(entity))
+    marked = known.withColumn("_after_silence", in_outage | ~in_lifetime.eqNullSafe(True))
+    return silences(marked, spec, min_days, only_before=F.col("_after_silence"))
 
 
 def _exchange_rows(table: Table, before: DataFrame, after: DataFrame, change: Change) -> None:
     """Put the rows ``after`` in place of the stored rows ``before``, touching only the months that differ."""
     columns = before.columns
-    both = before.withColumn("_step", F.lit(-1)).unionByName(after.withColumn("_step", F.lit(1)))
-    with cached(both.groupBy(columns).agg(F.sum("_step").alias("_step")).where("_step != 0")) as steps:
+    both = stack(before.withColumn("_step", F.lit(-1)), after.withColumn("_step", F.lit(1)))
+    with set_aside(both.groupBy(columns).agg(F.sum("_step").alias("_step")).where("_step != 0")) as steps:
         withdrawn, found = steps.where("_step < 0"), steps.where("_step > 0").drop("_step")
         table.rewrite(
-            table.partitions_of(steps),
-            lambda stored: stored.join(withdrawn, columns, "left_anti").unionByName(found),
-            change,
+            table.partitions_of(steps), lambda stored: stack(stored.join(withdrawn, columns, "anti"), found), change
         )

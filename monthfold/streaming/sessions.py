@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from monthfold.functions.dates import month_of
+from monthfold.functions.dates import touches_months
 from monthfold.operators.rollup import attributable
-from monthfold.operators.sessions import DEFAULT_GAP, END, START, event_spans, gap_interval, merge_spans
+from monthfold.operators.sessions import DEFAULT_GAP, END, START, event_spans, merge_spans
 from monthfold.sources.tables import Change, Partitions, Table
 from monthfold.spec import FactSpec
 from monthfold.streaming.batches import first_deliveries, start_batches
@@ -45,11 +44,6 @@ def maintain_sessions(
 
 
 def _months_in_reach(table: Table, spans: DataFrame, gap: timedelta) -> Partitions:
-    """The spans' months, and those in which a stored session began that comes within ``gap`` of them."""
+    """The spans' months, and those in which a stored session began that may come within ``gap`` of them."""
     months = table.partitions_of(spans)
-    listed = F.lit(sorted(months)).cast("array<date>")
-    first, last = month_of(F.col(START) - gap_interval(gap)), month_of(F.col(END) + gap_interval(gap))
-    reaches_over = (first != last) & F.exists(listed, lambda month: month.between(first, last))
-    # This follows from the above, but is simple enough for the scan to rule out older sessions.
-    is_recent = F.col(END) >= F.array_min(listed).cast(spans.schema[END].dataType) - gap_interval(gap)
-    return months | table.partitions_where(is_recent & reaches_over)
+    return months | table.partitions_where(touches_months(START, END, months, margin_days=gap.days + 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,8 +11,10 @@ import pytest
 from monthfold import Warehouse, plans
 from monthfold.plans.sql import expected_results
 from tests.compare import assert_matches_sql
+from tests.rows import physical_plan
 
 EXPECTED = expected_results()
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|SinglePartition"
 READERS = [
     name
     for name in EXPECTED
@@ -23,8 +26,14 @@ READERS = [
 def run_side_by_side(request, test, run):
     """Start the selected cases of ``test`` together; on so little data a job mostly waits for the scheduler."""
     names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+
+    def checked_result(job):
+        rows = run(job)
+        assert not re.findall(UNSCALABLE_STEPS, physical_plan(rows))
+        return rows.toArrow()
+
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {name: pool.submit(lambda job: run(job).toArrow(), getattr(plans, name)) for name in names}
+    yield {name: pool.submit(checked_result, getattr(plans, name)) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from monthfold import plans
 from monthfold.plans.sql import expected_results
+from monthfold.presets import TRIPS
 from tests.compare import assert_matches_sql
 from tests.rows import filled_slots, trip, write_source
 from tests.stops import stopped_at
@@ -110,3 +111,26 @@ def test_the_main_fact_table_takes_one_kind_of_change_after_another(spark, wareh
     retained = [row for row in known if row["pickup_datetime"] >= datetime(2019, 2, 15)]
     expected = expected_results()["add_metric_array"]
     assert_matches_sql(table.drop("last_load_date"), expected, write_source(tmp_path / "retained", "trips", retained))
+
+
+def test_nightly_loads_and_late_merges_together_equal_a_rebuild(spark, warehouse, tmp_path):
+    deliveries = {
+        day: [trip(vendor, str(day - timedelta(days=age)), delivered_on=day) for vendor in (1, day.day) for age in ages]
+        for day, ages in {date(2020, 2, 29): (1, 1, 70), date(2020, 3, 1): (1, 2), date(2020, 3, 2): (1, 3, 40)}.items()
+    }
+    for day, rows in deliveries.items():
+        folder = write_source(tmp_path / str(day), "trips", rows)
+        if day == min(deliveries):
+            plans.build_compact_fact(spark, folder, warehouse)
+            continue
+        plans.append_nightly_slots(spark, folder, warehouse, day - timedelta(days=1), 1, "fact_vendor_activity")
+        table = plans.merge_late_trips(spark, folder, warehouse, existing_table="fact_vendor_activity")
+
+    everything = write_source(tmp_path / "everything", "trips", sum(deliveries.values(), []))
+    assert_matches_sql(table.select(TRIPS.columns), expected_results()["build_compact_fact"], everything)
+
+
+def test_corrections_are_refused_for_arrays_they_do_not_state(spark, warehouse, data_dir):
+    plans.build_compact_fact(spark, data_dir, warehouse)
+    with pytest.raises(ValueError, match="only trips and fares"):
+        plans.upsert_day_restatements(spark, data_dir, warehouse, existing_table="fact_vendor_activity")

@@ -59,12 +59,14 @@ def shuffled_feed(feed: str) -> list:
 )
 def test_a_stream_survives_a_stop_in_mid_batch(spark, warehouse, tmp_path, name, feed, table, step):
     job, rows = getattr(plans, name), shuffled_feed(feed)
-    for part in range(3):
+    for part in range(2):
         data_dir = land(tmp_path, feed, rows[part::3])
     with stopped_at(step, table):
         job(spark, data_dir, warehouse, files_per_batch=1)
+
     restarted = Warehouse(spark, warehouse.location, database=f"restarted_{name}")
-    assert_matches_sql(job(spark, data_dir, restarted, files_per_batch=1), expected_results()[name], data_dir)
+    assert_matches_sql(job(spark, data_dir, restarted), expected_results()[name], data_dir)
+    assert_matches_sql(job(spark, land(tmp_path, feed, rows[2::3]), restarted), expected_results()[name], data_dir)
 
 
 def test_each_trip_file_is_appended_once(spark, warehouse, tmp_path):
@@ -103,12 +105,28 @@ def test_late_readings_split_and_cancel_outages(spark, warehouse, tmp_path):
     assert outages_after("2020-01-30", "2020-02-03") == []
 
 
-def test_batches_without_new_events_change_nothing(spark, warehouse, tmp_path):
-    reading = (1, 1, datetime(2020, 1, 31), 2.5, None, None, RECEIVED)
-    undated = (2, 1, None, 2.5, None, None, RECEIVED)
-    for rows in ([undated], [reading], [undated], [reading]):
-        table = plans.stream_compact_telemetry(spark, land(tmp_path, "device_readings", rows), warehouse)
-    assert [(sum(row.daily_reading_counts_array), sum(row.daily_energy_array)) for row in table.collect()] == [(1, 2.5)]
+def test_outages_are_right_after_every_batch(spark, warehouse, tmp_path):
+    rng = random.Random(12)
+    for first_day, days in [(40, 20), (70, 10), (0, 25), (20, 70), (31, 2), (150, 5)]:
+        times = (datetime(2020, 1, 1) + timedelta(days=first_day + rng.randrange(days)) for _ in range(300))
+        data_dir = land(tmp_path, "device_readings", [(0, rng.randrange(120), time) for time in times])
+        outages = plans.stream_device_outages(spark, data_dir, warehouse)
+        assert_matches_sql(outages, expected_results()["stream_device_outages"], data_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "feed"),
+    [
+        ("stream_compact_telemetry", "device_readings"),
+        ("stream_device_outages", "device_readings"),
+        ("stream_web_sessions", "web_hits"),
+    ],
+)
+def test_batches_without_new_events_change_nothing(spark, warehouse, tmp_path, name, feed):
+    undated = [(-1,)]
+    for rows in (undated, shuffled_feed(feed), undated, shuffled_feed(feed)):
+        table = getattr(plans, name)(spark, land(tmp_path, feed, rows), warehouse)
+    assert_matches_sql(table, expected_results()[name], tmp_path)
 
 
 def test_a_stream_refuses_to_add_to_a_table_that_was_rebuilt(spark, warehouse, tmp_path):

@@ -90,6 +90,10 @@ def test_a_stopped_change_is_applied_exactly_once(spark, table, step):
     with stopped_at(step, "totals"):
         table.merge(delivery, add_trips, Change("monday"))
 
+    if step != "staged":
+        with pytest.raises(RuntimeError, match="middle of a change"):
+            table.read()
+
     restarted = Warehouse(spark, table.warehouse.location, database=f"after_{STEPS.index(step)}").table("totals")
     for _ in range(2):
         restarted.merge(delivery, add_trips, Change("monday"))
