@@ -1,7 +1,7 @@
 """Checks that the raw, daily and compact tables agree, and measures of what compaction saves.
 
-Tables are compared by stacking and grouping them, which lines them up like a null-safe outer join but in one
-shuffle and with partial sums before it.
+Tables are compared by stacking and grouping them, which lines them up like a null-safe outer join of any
+number of tables in one shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import array_total, flags_of
 from monthfold.functions.dates import day_of, days_in_month, month_of
-from monthfold.functions.sql import any_of, none_null, stack
+from monthfold.functions.sql import any_of, identifier, named, none_null, stack
 from monthfold.operators.expand import expand
 from monthfold.operators.rollup import attributable, daily_rollup
 from monthfold.operators.summaries import monthly_totals
@@ -40,7 +40,18 @@ def reconcile(
     day = [*spec.keys, spec.date]
 
     def side(name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
-        return rows.select(*day, *columns).toDF(*day, *(f"{name}_{metric.label}" for metric in spec.metrics))
+        values = (named(f"coalesce({identifier(column)}, 0)", m.name) for column, m in zip(columns, spec.metrics))
+        return rows.select(*day, F.lit(SIDES.index(name)).alias("_side"), *values)
+
+    def count_in(name: str) -> Column:
+        return F.sum(F.when(F.col("_side") == SIDES.index(name), F.col(spec.count.name)))
+
+    def differs(measure: Metric) -> Column:
+        high, low = F.max(measure.name), F.min(measure.name)
+        if measure.is_integral:
+            return high != low
+        share = F.try_divide(high - low, F.greatest(high, -low))
+        return (high != low) & (high - low > tolerance) & (share > relative_tolerance)
 
     as_daily = [metric.daily for metric in spec.metrics]
     stacked = stack(
@@ -48,24 +59,16 @@ def reconcile(
         side("daily", daily, as_daily),
         side("compact", expand(compact, spec), [metric.name for metric in spec.metrics]),
     )
-    days = stacked.groupBy(day).agg(*(F.sum(name).alias(name) for name in stacked.columns[len(day) :]))
-
-    def differs(metric: Metric) -> Column:
-        values = [F.coalesce(f"{name}_{metric.label}", F.lit(0)) for name in SIDES]
-        high, low = F.greatest(*values), F.least(*values)
-        if metric.is_integral:
-            return high != low
-        share = F.try_divide(high - low, F.greatest(high, -low))
-        return (high != low) & (high - low > tolerance) & (share > relative_tolerance)
-
-    in_raw, in_daily, in_compact = (F.col(f"{name}_{spec.count.label}") for name in SIDES)
+    in_raw, in_daily, in_compact = map(count_in, SIDES)
     status = (
         F.when(in_compact.isNull(), "missing")
         .when(in_raw.isNull() | in_daily.isNull(), "unexpected")
-        .when(any_of(map(differs, spec.metrics)), "mismatch")
+        .when(any_of([in_raw != in_daily, in_raw != in_compact, *map(differs, spec.measures)]), "mismatch")
         .otherwise("match")
     )
-    return days.select(*day, in_raw, in_daily, in_compact, status.alias("status"))
+    # Each table has a day only once, so there is nothing to combine before the shuffle.
+    days = stacked.repartition(*day).groupBy(day)
+    return days.agg(*(count_in(name).alias(f"{name}_{spec.count.label}") for name in SIDES), status.alias("status"))
 
 
 def unexplained(report: DataFrame, spec: FactSpec) -> DataFrame:

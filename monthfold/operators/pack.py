@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import flags_of
 from monthfold.functions.sql import identifier, named, none_null
-from monthfold.operators.rollup import daily_rollup, with_slots
+from monthfold.operators.rollup import add_calendar_keys, daily_rollup, with_slots
 from monthfold.spec import FLAGS, MONTH, SLOT, SLOTS, FactSpec, Metric
 
 Nulls = Literal["blank", "keep", "drop"]
@@ -31,23 +31,31 @@ def compact_monthly(raw: DataFrame, spec: FactSpec, nulls: Nulls = "blank") -> D
             ``"keep"`` treats a null key as an entity of its own and leaves out events without a time.
             ``"drop"`` leaves out both.
     """
-    return compact_daily(daily_rollup(raw, spec), spec, nulls)
+    if spec.measures:
+        return compact_daily(daily_rollup(raw, spec), spec, nulls)
+    # For counts alone, one counter per slot saves the second shuffle. With measures it would cost more than that.
+    counters = ", ".join(f"count(*) FILTER (WHERE {SLOT} = {slot})" for slot in range(SLOTS))
+    months = _placed(add_calendar_keys(raw, spec), spec, nulls).groupBy(spec.row_keys)
+    return with_flags(months.agg(named(f"array({counters})::array<{spec.count.dtype}>", spec.count.array)), spec)
 
 
 def compact_daily(daily: DataFrame, spec: FactSpec, nulls: Nulls = "blank", also: Sequence[Column] = ()) -> DataFrame:
     """Pack a daily fact as :func:`compact_monthly` does, adding the aggregates ``also`` over each row's days."""
-    required = {"blank": [], "keep": [spec.date], "drop": [*spec.keys, spec.date]}
-    if nulls not in required:
-        raise ValueError(f"nulls must be one of {list(required)}, not {nulls!r}")
-    cells = day_cells(daily.where(none_null(*required[nulls])), spec)
-    if nulls == "blank":
-        cells = cells.withColumn(SLOT, F.when(none_null(*spec.keys), F.col(SLOT)))
-    return with_flags(pack_slots(cells, spec.keys, MONTH, spec.arrays, also=also), spec)
+    return with_flags(pack_slots(day_cells(daily, spec, nulls), spec.keys, MONTH, spec.arrays, also=also), spec)
 
 
-def day_cells(daily: DataFrame, spec: FactSpec) -> DataFrame:
+def day_cells(daily: DataFrame, spec: FactSpec, nulls: Nulls) -> DataFrame:
     """Daily rows as the cells of :func:`pack_slots`: each with its month, its slot and a value per array."""
-    return with_slots(daily, spec).withColumns({metric.array: slot_value(metric) for metric in spec.metrics})
+    return _placed(daily, spec, nulls).withColumns({metric.array: slot_value(metric) for metric in spec.metrics})
+
+
+def _placed(dated: DataFrame, spec: FactSpec, nulls: Nulls) -> DataFrame:
+    """The rows that ``nulls`` admits, with their month and slot. Those whose values are to be lost get no slot."""
+    required = {"blank": [], "keep": [spec.date], "drop": [*spec.keys, spec.date]}
+    if nulls not in required:
+        raise ValueError(f"nulls must be one of {list(required)}, not {nulls!r}")
+    rows = with_slots(dated.where(none_null(*required[nulls])), spec)
+    return rows.withColumn(SLOT, F.when(none_null(*spec.keys), F.col(SLOT))) if nulls == "blank" else rows
 
 
 def slot_value(metric: Metric) -> Column:

@@ -82,7 +82,7 @@ def restate_days(stored: DataFrame, daily: DataFrame, spec: FactSpec) -> DataFra
     Months are inserted and deleted as needed. ``restated_days`` counts the replaced slots of a row.
     """
     tally = F.count("*").cast("int").alias(RESTATED_DAYS)
-    patches = pack_slots(day_cells(daily, spec), spec.keys, MONTH, spec.arrays, fill=None, also=[tally])
+    patches = pack_slots(day_cells(daily, spec, "keep"), spec.keys, MONTH, spec.arrays, fill=None, also=[tally])
 
     def patched(metric: Metric) -> Column:
         patch = f"coalesce(new.{identifier(metric.array)}, array())"

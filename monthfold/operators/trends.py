@@ -111,8 +111,8 @@ def activity_streaks(compact: DataFrame, spec: FactSpec) -> DataFrame:
     """Each entity's unbroken runs of active days, with their totals and the idle days that came before."""
     idle = F.col("idle_days_before")
     streak = F.count_if(idle > 0).over(Window.partitionBy(*spec.keys).orderBy(spec.date))
-    days = expand(compact, spec).withColumn("idle_days_before", _idle_days_before(spec)).withColumn("_streak", streak)
-    streaks = days.groupBy(*spec.keys, "_streak").agg(
+    days = expand(compact.repartition(*spec.keys), spec).withColumn("idle_days_before", _idle_days_before(spec))
+    streaks = days.withColumn("_streak", streak).groupBy(*spec.keys, "_streak").agg(
         F.min(spec.date).alias("start_date"),
         F.max(spec.date).alias("end_date"),
         F.count("*").cast("int").alias("streak_days"),

@@ -2,6 +2,8 @@
 
 Checkpoints lie in the warehouse, so running a job again on the same warehouse resumes it. With ``every``,
 such as ``"5 minutes"``, a job keeps running instead. ``files_per_batch`` splits a backlog into micro-batches.
+
+A job's first run reads its whole source folder and replaces its table, so that folder must hold all history.
 """
 
 from __future__ import annotations

@@ -41,18 +41,25 @@ class ControlFile:
     def write(self, text: str) -> None:
         """Write beside the file and rename over it, so that a stop leaves the old or the new text."""
         hadoop = self._spark._jvm.org.apache.hadoop.fs
+        uri, settings = self._path.toUri(), self._file_system.getConf()
+        if not settings.get(f"fs.AbstractFileSystem.{uri.getScheme()}.impl"):
+            # Such connectors cannot rename over a file, but their object stores swap an object in one step.
+            self._create(self._path, text)
+            return
         draft = self._path.suffix(".next")
-        # A local checksum file would be a second file to rename, and could fall out of step with the first.
-        is_local = self._file_system.getUri().getScheme() == "file"
-        stream = (self._file_system.getRawFileSystem() if is_local else self._file_system).create(draft, True)
+        self._create(draft, text)
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(uri, settings).rename(draft, self._path, options)
+
+    def _create(self, path, text: str) -> None:
+        # A local checksum file would be a second file to replace, and could fall out of step with the first.
+        is_local = path.toUri().getScheme() == "file"
+        stream = (self._file_system.getRawFileSystem() if is_local else self._file_system).create(path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        files = hadoop.FileContext.getFileContext(self._path.toUri(), self._file_system.getConf())
-        files.rename(draft, self._path, options)
 
 
 class OwnFolder:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from monthfold import FactSpec, Metric, compact_daily, compact_monthly, daily_rollup, expand
 from monthfold.operators import densify, layouts
 from monthfold.operators.rollup import indexed_daily_rollup
-from monthfold.presets import CAMEL_CASE_TRIPS, TRIP_FARES, TRIPS
+from monthfold.presets import CAMEL_CASE_TRIPS, TRIP_COUNTS, TRIP_FARES, TRIPS
 from monthfold.sources.files import read_source
 from tests.compare import assert_same_rows
 from tests.rows import filled_slots, frame, physical_plan, trip
@@ -62,6 +62,13 @@ def test_slots_count_back_from_the_last_day(trips, nulls, unknown_rows):
     assert all(len(array) == 31 and None not in array for row in rows for array in row[2:])
 
 
+@pytest.mark.parametrize("nulls", ["blank", "keep", "drop"])
+def test_counts_alone_pack_the_same_way_in_one_shuffle(trips, nulls):
+    counts = compact_monthly(trips, TRIP_COUNTS, nulls)
+    assert len(re.findall(r"^\(\d+\) Exchange", physical_plan(counts), re.MULTILINE)) == 1
+    assert_same_rows(counts, compact_monthly(trips, TRIPS, nulls).select(TRIP_COUNTS.columns))
+
+
 @pytest.mark.parametrize(("days", "rows"), [("active", 6), ("calendar", 149), ("slots", 186)])
 def test_expansion_chooses_days(trips, days, rows):
     assert expand(compact_monthly(trips, TRIP_FARES), TRIP_FARES, days).count() == rows

@@ -59,6 +59,18 @@ def test_a_new_catalog_finds_and_changes_the_tables(spark, tmp_path, table_forma
     assert set(reopened.read().collect()) == {(1, JANUARY, 1), (1, FEBRUARY, 2), (None, None, 13), (2, MARCH, 5)}
 
 
+@pytest.mark.parametrize("can_rename_over", [True, False])
+def test_a_warehouse_on_another_hadoop_file_system(spark, tmp_path, can_rename_over):
+    session, mount = spark.newSession(), f"store{int(can_rename_over)}"
+    session.conf.set(f"fs.viewfs.mounttable.{mount}.link./shared", tmp_path.as_uri())
+    if not can_rename_over:
+        session.conf.set("fs.AbstractFileSystem.viewfs.impl", "")
+    table = Warehouse(session, f"viewfs://{mount}/shared/tables").table("totals")
+    for _ in range(2):
+        table.merge(frame(session, SCHEMA, [(2, MARCH, 5)]), add_trips)
+    assert table.read().collect() == [(2, MARCH, 10)]
+
+
 def test_writers_with_separate_catalogs_can_take_turns(spark, table):
     other = Warehouse(spark, table.warehouse.location, database="other_writer").table("totals")
     for writer in (table, other, table):
