@@ -34,8 +34,9 @@ def reconcile(
     """Compare every metric of every entity-day across the three tables.
 
     Returns each table's count, null where it lacks the day, and a ``status``: ``missing`` if the compact
-    table lacks the day, ``unexpected`` if another does, ``mismatch`` if the counts differ or any sum differs
-    by more than both tolerances, and else ``match``. A null sum counts as 0, and NaN equals NaN.
+    table lacks the day, ``unexpected`` if another does, ``mismatch`` if a table has it twice, the counts
+    differ or any sum differs by more than both tolerances, and else ``match``. A null sum counts as 0, and
+    NaN equals NaN.
     """
     day = [*spec.keys, spec.date]
 
@@ -63,10 +64,11 @@ def reconcile(
     status = (
         F.when(in_compact.isNull(), "missing")
         .when(in_raw.isNull() | in_daily.isNull(), "unexpected")
-        .when(any_of([in_raw != in_daily, in_raw != in_compact, *map(differs, spec.measures)]), "mismatch")
+        .when((F.count("*") > len(SIDES)) | (in_raw != in_daily) | (in_raw != in_compact), "mismatch")
+        .when(any_of(map(differs, spec.measures)), "mismatch")
         .otherwise("match")
     )
-    # Each table has a day only once, so there is nothing to combine before the shuffle.
+    # A sound table has a day only once, so there is nothing to combine before the shuffle.
     days = stacked.repartition(*day).groupBy(day)
     return days.agg(*(count_in(name).alias(f"{name}_{spec.count.label}") for name in SIDES), status.alias("status"))
 

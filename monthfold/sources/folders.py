@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,39 +24,55 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 class ControlFile:
-    """A short text file on shared storage that is always replaced as a whole."""
+    """One line of text on shared storage. A stop while it is replaced leaves the old or the new line.
+
+    The new line is written to a draft first. Not every file system can then swap it in at one stroke, so a
+    whole draft stands in for a file that is missing or cut short.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._file_system, self._path = _locate(spark, path)
+        self._draft = self._path.suffix(".next")
 
     def read(self) -> str | None:
-        if not self._file_system.exists(self._path):
+        """The line, or None if none was ever written."""
+        text = self._contents(self._path)
+        if text is not None and text.endswith("\n"):
+            return text
+        draft = self._contents(self._draft)
+        if draft is not None and draft.endswith("\n"):
+            return draft
+        if text is not None:
+            raise OSError(f"{self._path.toString()} is damaged")
+        return None
+
+    def write(self, line: str) -> None:
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        uri, settings = self._path.toUri(), self._file_system.getConf()
+        self._create(self._draft, line + "\n")
+        if settings.get(f"fs.AbstractFileSystem.{uri.getScheme()}.impl"):
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(uri, settings).rename(self._draft, self._path, options)
+        else:
+            self._create(self._path, line + "\n")
+
+    def _contents(self, path) -> str | None:
+        if not self._file_system.exists(path):
             return None
-        stream = self._file_system.open(self._path)
+        stream = self._file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write(self, text: str) -> None:
-        """Write beside the file and rename over it, so that a stop leaves the old or the new text."""
-        hadoop = self._spark._jvm.org.apache.hadoop.fs
-        uri, settings = self._path.toUri(), self._file_system.getConf()
-        if not settings.get(f"fs.AbstractFileSystem.{uri.getScheme()}.impl"):
-            # Such connectors cannot rename over a file, but their object stores swap an object in one step.
-            self._create(self._path, text)
-            return
-        draft = self._path.suffix(".next")
-        self._create(draft, text)
-        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(uri, settings).rename(draft, self._path, options)
-
     def _create(self, path, text: str) -> None:
         # A local checksum file would be a second file to replace, and could fall out of step with the first.
-        is_local = path.toUri().getScheme() == "file"
-        stream = (self._file_system.getRawFileSystem() if is_local else self._file_system).create(path, True)
+        files = self._file_system
+        if is_instance_of(self._spark.sparkContext._gateway, files, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            files = files.getRawFileSystem()
+        stream = files.create(path, True)
         try:
             stream.write(text.encode())
         finally:

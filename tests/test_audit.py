@@ -60,11 +60,12 @@ def test_reconcile_compares_every_measure(spark):
     assert set(statuses(spark, sound, sound, damaged, TRIPS).values()) == {"mismatch"}
 
 
-def test_reconcile_notices_a_doubled_compact_row(spark):
-    raw = frame(spark, "trips", [trip(1, "2019-02-01")])
-    compact = compact_monthly(raw, TRIP_FARES)
-    report = reconcile(compact.union(compact), daily_rollup(raw, TRIP_FARES), raw, TRIP_FARES)
-    assert report.first().status == "mismatch"
+def test_reconcile_notices_a_day_that_a_table_has_twice(spark):
+    raw = frame(spark, "trips", [trip(1, "2019-02-01", 10.0)] * 2)
+    daily, compact = daily_rollup(raw, TRIP_FARES), compact_monthly(raw, TRIP_FARES)
+    assert reconcile(compact.union(compact), daily, raw, TRIP_FARES).first().status == "mismatch"
+    half_the_trips = daily.withColumn("trip_count", F.lit(1))
+    assert reconcile(compact, half_the_trips.union(half_the_trips), raw, TRIP_FARES).first().status == "mismatch"
 
 
 def test_layout_check_counts_each_broken_rule(spark):

@@ -112,6 +112,22 @@ def test_a_stopped_change_is_applied_exactly_once(spark, table, step):
         assert set(restarted.read().collect()) == {(1, JANUARY, 11), (1, FEBRUARY, 2), (None, None, 3), (2, MARCH, 5)}
 
 
+@pytest.mark.parametrize("left_behind", [None, "", '{"sche'])
+def test_a_stop_while_the_manifest_is_replaced_loses_nothing(spark, table, tmp_path, left_behind):
+    manifest = tmp_path / "warehouse" / "totals" / "_manifest.json"
+    manifest.rename(manifest.with_suffix(".json.next"))
+    if left_behind is not None:
+        manifest.write_text(left_behind)
+    table.merge(frame(spark, SCHEMA, [(2, MARCH, 5)]), add_trips)
+    assert set(table.read().collect()) == ROWS | {(2, MARCH, 5)}
+
+
+def test_a_damaged_manifest_is_not_taken_for_a_missing_table(table, tmp_path):
+    (tmp_path / "warehouse" / "totals" / "_manifest.json").write_text("")
+    with pytest.raises(OSError, match="damaged"):
+        table.exists()
+
+
 def test_a_change_may_not_lose_columns_or_stray_into_other_months(spark, table):
     with pytest.raises(ValueError, match="drop or retype"):
         table.rewrite(["2020-01-01"], lambda stored: stored.drop("trips"))
