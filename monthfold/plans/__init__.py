@@ -97,7 +97,6 @@ from monthfold.plans.stages import (
     day_grid,
     dense_day_grid,
     entity_months,
-    filter_entity_month,
     indexed_daily_rollup,
     preview_indexed_days,
     split_metric_arrays,
@@ -154,7 +153,6 @@ __all__ = [
     "expand_all_slots",
     "expand_calendar_days",
     "expire_old_days",
-    "filter_entity_month",
     "fleet_class_subtotals",
     "forecast_daily_trips",
     "full_vendor_history",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from monthfold.operators import densify, lookup, rollup
@@ -42,14 +40,6 @@ def dense_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return densify.densify_days(indexed_daily_rollup(spark, data_dir), TRIPS)
 
 
-def filter_entity_month(
-    spark: SparkSession, data_dir: str, vendor_id: int = 2, month: date = date(2009, 1, 1)
-) -> DataFrame:
-    """One vendor-month of the dense day grid in slot order, which shows what its compact row is made from."""
-    slots = lookup.filter_entity_month(dense_day_grid(spark, data_dir), TRIPS, vendor_id, month)
-    return lookup.sort_rows(slots, SLOT)
-
-
 def zero_filled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense day grid with an activity flag and typed zeros, for tools that cannot handle gaps."""
     return densify.zero_fill(dense_day_grid(spark, data_dir), TRIPS)

@@ -251,7 +251,7 @@ class Table:
 
     def _stage(self, rows: DataFrame, partitions: Partitions, path: str, manifest: _Manifest) -> None:
         """Write the partitions' new rows aside, and describe them in ``manifest``."""
-        self._gathered(rows).write.parquet(path)
+        (self._gathered(rows) if len(partitions) > 1 else rows).write.parquet(path)
         filled = self.partitions_of(self.spark.read.schema(rows.schema).parquet(path))
         if strays := filled.difference(partitions):
             raise ValueError(f"the change has rows outside the partitions of {self.name} that it names: {strays}")
