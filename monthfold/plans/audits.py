@@ -23,7 +23,11 @@ CANDIDATE_KEYS = {
 
 
 def reconcile_three_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Check every vendor-day of the stored compact fact against the stored daily fact and the raw trips."""
+    """Check every vendor-day of the stored compact fact against the stored daily fact and the raw trips.
+
+    Sound tables give ``match`` everywhere, except ``missing`` for trips without a vendor or a pickup time,
+    whose values the compact fact does not keep.
+    """
     warehouse = warehouse or Warehouse(spark)
     daily = stored_daily(spark, data_dir, warehouse).read()
     compact = FactTables.of(warehouse, TRIPS).compact
@@ -46,7 +50,10 @@ def check_compact_layout(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def table_footprint(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rows and stored size of the raw, daily and compact tables."""
+    """Rows and stored size of the raw, daily and compact tables.
+
+    ``row_reduction`` is the daily table's rows over each table's. Fewer rows need not mean fewer bytes.
+    """
     if warehouse:
         raw, daily, compact = (find(spark, data_dir, warehouse) for find in (stored_raw, stored_daily, stored_compact))
     else:

@@ -20,7 +20,10 @@ TEXT_COLUMNS = {
 
 
 def encode_day_strings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Each vendor-month's flags, trips, passengers and fares as comma-separated strings."""
+    """Each vendor-month's flags, trips, passengers and fares as comma-separated strings.
+
+    Every string has 31 fields in slot order. Fares have two decimals, or are empty if not finite.
+    """
     spec = TRIPS.only("passenger_count", "fare_amount")
     return strings.encode_day_strings(read_compact_fact(spark, data_dir, warehouse, spec), spec, TEXT_COLUMNS)
 
@@ -38,7 +41,11 @@ def _checked_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_day_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict for every archived line: the rule it breaks, ``superseded`` or ``ok``."""
+    """A verdict for every archived line: the rule it breaks, ``superseded`` or ``ok``.
+
+    A line needs a vendor and a month's first day, 31 plain numbers in each text, and zeros in the padding. Of
+    several sound lines for one vendor-month, the last exported stands.
+    """
     return strings.line_verdicts(_checked_archive(spark, data_dir), TRIP_FARES, "line_id")
 
 

@@ -20,7 +20,10 @@ from monthfold.sources.tables import Warehouse
 def forecast_daily_trips(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, month: date = date(2020, 3, 1)
 ) -> DataFrame:
-    """Forecast every active vendor's daily trips for a month, beside the actual trips and a naive baseline."""
+    """Forecast every active vendor's daily trips for a month, beside the actual trips and a naive baseline.
+
+    Only earlier months are learned from. The baseline repeats the last week before the month.
+    """
     spec = TRIP_COUNTS.without_flags()
     return forecast_month(read_compact_fact(spark, data_dir, warehouse, spec, reread=True), spec, month)
 
@@ -40,5 +43,9 @@ def predict_device_faults(spark: SparkSession, data_dir: str, month: date = date
 
 
 def score_unusual_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all device months by how unusual their daily readings, temperature, battery and energy are."""
+    """Rank all device months by how unusual their daily readings, temperature, battery and energy are.
+
+    A normal month scores about 1. ``main_trait`` names what stands out most, as a lead for whoever inspects the
+    device.
+    """
     return rank_unusual_months(compact_health(read_source(spark, data_dir, "device_readings")))

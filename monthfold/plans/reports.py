@@ -44,14 +44,20 @@ def month_to_date_arrays(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def weekday_profile(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Each vendor's weekly rhythm: mean trips and fares per weekday."""
+    """Each vendor's weekly rhythm: mean trips and fares per weekday.
+
+    Means run over all dates of that weekday in the months in which the vendor has trips.
+    """
     return summaries.weekday_profile(read_compact_fact(spark, data_dir, warehouse, TRIP_FARES), TRIP_FARES)
 
 
 def peak_days(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, metric: str = "trip_count"
 ) -> DataFrame:
-    """Each vendor-month's busiest, quietest and median day."""
+    """Each vendor-month's busiest, quietest and median day.
+
+    Idle days count, and of equal days the earliest is named.
+    """
     spec = TRIPS.only(metric)
     return summaries.peak_days(read_compact_fact(spark, data_dir, warehouse, spec), spec, metric)
 
@@ -68,7 +74,10 @@ def top_vendors_per_month(
 def daily_trend(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, metric: str = "trip_count", days: int = 7
 ) -> DataFrame:
-    """Each vendor's daily trips with a trailing mean and the day-over-day change, across month ends."""
+    """Each vendor's daily trips with a trailing mean and the day-over-day change, across month ends.
+
+    Every calendar day of a vendor's active months gets a row; days in other months count as 0.
+    """
     spec = TRIPS.only(metric)
     return trends.daily_trend(read_compact_fact(spark, data_dir, warehouse, spec), spec, metric, days)
 
@@ -76,13 +85,20 @@ def daily_trend(
 def monthly_growth(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, metric: str = "trip_count"
 ) -> DataFrame:
-    """Each vendor's monthly trips against the month before and the same month a year before."""
+    """Each vendor's monthly trips against the month before and the same month a year before.
+
+    A month without trips counts as 0, and growth from 0 is null.
+    """
     spec = TRIPS.only(metric)
     return trends.monthly_growth(read_compact_fact(spark, data_dir, warehouse, spec), spec, metric)
 
 
 def vendor_churn(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The number of vendors that are new, stay, return or drop out in each month."""
+    """The number of vendors that are new, stay, return or drop out in each month.
+
+    A vendor is new in its first month with trips, retained if it also had trips the month before, and otherwise
+    returned. It is lost in a month without trips that follows one with trips.
+    """
     return trends.churn(read_compact_fact(spark, data_dir, warehouse, TRIP_COUNTS), TRIP_COUNTS)
 
 
@@ -94,7 +110,10 @@ def vendor_activity_streaks(spark: SparkSession, data_dir: str, warehouse: Wareh
 def daily_anomalies(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, metric: str = "trip_count", z: float = 3.0
 ) -> DataFrame:
-    """The days that lie more than ``z`` standard deviations from their vendor's mean for the month."""
+    """The days that lie more than ``z`` standard deviations from their vendor's mean for the month.
+
+    Idle days count and can stand out themselves. A day exactly on the limit does not.
+    """
     spec = TRIPS.only(metric)
     return anomalies.daily_anomalies(read_compact_fact(spark, data_dir, warehouse, spec), spec, metric, z)
 
@@ -102,7 +121,11 @@ def daily_anomalies(
 def clipped_baselines(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, metric: str = "trip_count", z: float = 3.0
 ) -> DataFrame:
-    """Each vendor-month's normal daily volume, with outlying days removed repeatedly and listed."""
+    """Each vendor-month's normal daily volume, with outlying days removed repeatedly and listed.
+
+    A large spike inflates the deviation and hides smaller ones, so days beyond ``z`` deviations are removed
+    until none is left.
+    """
     spec = TRIPS.only(metric)
     return anomalies.clipped_baselines(read_compact_fact(spark, data_dir, warehouse, spec), spec, metric, z)
 
@@ -110,6 +133,10 @@ def clipped_baselines(
 def level_shifts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, min_days: int = 28, min_gain: float = 0.1
 ) -> DataFrame:
-    """The dates on which a vendor's daily trips moved to a lasting new level."""
+    """The dates on which a vendor's daily trips moved to a lasting new level.
+
+    Each level lasts at least ``min_days`` days, and a shift must explain more than the share ``min_gain`` of
+    the variation around it.
+    """
     compact = read_compact_fact(spark, data_dir, warehouse, TRIP_COUNTS)
     return shifts.level_shifts(compact, TRIP_COUNTS, min_days, min_gain)

@@ -28,7 +28,10 @@ def _zone_counts(trips: DataFrame, end: str) -> DataFrame:
 
 
 def district_rollup_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact pickup zones rolled up to their districts, slot by slot."""
+    """Compact pickup zones rolled up to their districts, slot by slot.
+
+    Unknown and unlisted zones, and zones without a district, form one null district.
+    """
     spec = ZONE_TRIPS.only("fare_amount")
     zones = compact_monthly(read_source(spark, data_dir, "trips"), spec, "keep")
     districts = read_source(spark, data_dir, "dim_zone").select(F.col("zone_id").alias(spec.key), "district")
@@ -36,13 +39,19 @@ def district_rollup_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's daily departures, arrivals and net inflow of cabs."""
+    """Each zone's daily departures, arrivals and net inflow of cabs.
+
+    Each end of a trip counts on its own date. A steady outflow shows where cabs have to return empty.
+    """
     trips = read_source(spark, data_dir, "trips")
     return regroup.net_flow(_zone_counts(trips, "pickup"), _zone_counts(trips, "dropoff"), ZONE_COUNTS)
 
 
 def similar_zones(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """For each pickup zone, the zones whose daily demand moves most like its own."""
+    """For each pickup zone, the zones whose daily demand moves most like its own.
+
+    Similarity is the correlation of daily trips, and only positive ones count.
+    """
     zones = materialize(_zone_counts(read_source(spark, data_dir, "trips"), "pickup"))
     return similar_entities(zones, ZONE_COUNTS, top)
 
@@ -54,7 +63,10 @@ def daily_market_share(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def tier_history_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Daily trips and fares per licence tier, each day credited to the tier its vendor then held."""
+    """Daily trips and fares per licence tier, each day credited to the tier its vendor then held.
+
+    A vendor that changes tier in mid-month counts in both. Days before its first tier form a null tier.
+    """
     spec = TRIP_FARES.without_flags()
     by_tier = regroup.split_by_history(
         read_compact_fact(spark, data_dir, warehouse, spec),
@@ -77,14 +89,20 @@ def fleet_class_subtotals(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 
 def owner_group_rollup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """For every vendor, the daily trips and fares of itself and all vendors it owns, at any depth."""
+    """For every vendor, the daily trips and fares of itself and all vendors it owns, at any depth.
+
+    Owners may form rings; a vendor still counts once in each group. Unlisted vendors are left out.
+    """
     spec = TRIP_FARES.without_flags()
     compact = read_compact_fact(spark, data_dir, warehouse, spec, reread=True)
     return group_rollup(compact, spec, read_source(spark, data_dir, "dim_vendor"), parent="parent_vendor_id")
 
 
 def device_uptime_by_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Per device model, the devices that report each day and the month's uptime."""
+    """Per device model, the devices that report each day and the month's uptime.
+
+    Uptime is the share of the month's days on which its reporting devices sent anything.
+    """
     spec = READINGS.only()
     if warehouse and (table := FactTables.of(warehouse, READINGS).compact).exists():
         compact = table.read()
