@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.llm.documents import KEY, Store, join_findings, keyed, scratch_tables, text_or_empty
+from monthfold.llm.documents import KEY, Store, join_findings, keyed, scratch_tables, text_or_empty, wrapped
 from monthfold.llm.tiling import greedy_tiles
 from monthfold.llm.words import covered, list_array, split_terms, text_slices, window_hashes
 from monthfold.operators.joins import join_hot_keys
@@ -63,7 +63,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, with all their columns."""
     leaks = materialize(_overlaps(docs, benchmark, min_match, min_coverage).select(KEY).distinct())
-    return join_findings(docs, leaks, "anti").select("row.*")
+    return join_findings(wrapped(docs), leaks, "anti").select("row.*")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:

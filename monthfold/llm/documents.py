@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthfold.functions.sql import named, stack
 from monthfold.sources.folders import set_aside
 
 # Findings travel back to their rows under this key. It is never null, and tells apart texts that share an id.
@@ -15,6 +16,9 @@ KEY = ["key_id", "key_hash"]
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# The most 64-bit words in the filter of :func:`sift`.
+SIEVE_WORDS = 1 << 19
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -38,9 +42,35 @@ def keyed(docs: DataFrame, *, repair: bool = False) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *key_columns(), text.alias("text"))
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join findings by key. The documents' columns are wrapped in the struct ``row``, where no name can clash."""
-    return docs.select(F.struct("*").alias("row"), *key_columns()).join(findings, KEY, how)
+def wrapped(docs: DataFrame) -> DataFrame:
+    """The key, and all columns in the struct ``row``, where their names cannot clash with any other."""
+    return docs.select(F.struct("*").alias("row"), *key_columns())
+
+
+def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, split rows into those that may match the stored table ``wanted`` and those that cannot.
+
+    What is broadcast is a Bloom filter of bounded size. If ``wanted`` would fill it up, all rows may match.
+    """
+    count = wanted.count()
+    if count > 32 * SIEVE_WORDS:
+        return rows, rows.limit(0)
+    hashed = f"xxhash64({', '.join(on)})"
+    word = f"pmod(shiftright({hashed}, 12), {min(count // 2 + 1, SIEVE_WORDS)})"
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
+    sieve = F.broadcast(wanted.groupBy(named(word, "_word")).agg(named(f"bit_or({bits})", "_bits")))
+    passes = F.expr(f"_word = {word} AND ~_bits & {bits} = 0")
+    return rows.join(sieve, passes, "semi"), rows.join(sieve, passes, "anti")
+
+
+def join_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join a stored table to rows by key, and shuffle only the rows that it may concern.
+
+    Findings grow with the corpus and are far larger in memory than in their files, so they are never broadcast.
+    """
+    concerned, others = sift(rows, findings, KEY)
+    joined = concerned.join(findings.hint("merge"), KEY, how)
+    return stack(joined, others) if how in ("left", "anti") else joined
 
 
 def text_bytes(docs: DataFrame) -> int:

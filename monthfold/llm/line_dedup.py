@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.llm.documents import KEY, WHITE_SPACE, join_findings, keyed, let, scratch_tables
+from monthfold.llm.documents import KEY, WHITE_SPACE, join_findings, keyed, let, scratch_tables, wrapped
 from monthfold.operators.joins import join_hot_keys
 from monthfold.sources.folders import materialize
 
@@ -23,7 +23,7 @@ def remove_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int
     with one id count once and share its right to keep a line, and rows without an id do not count but lose
     common lines. Other columns are ignored, and an empty table gives an empty result.
     """
-    marked = join_findings(docs.select("doc_id", "text"), _dropped_lines(docs, min_documents, min_length))
+    marked = join_findings(wrapped(docs.select("doc_id", "text")), _dropped_lines(docs, min_documents, min_length))
     breaks = F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n")))
     return marked.select(
         "row.doc_id",
@@ -35,7 +35,7 @@ def remove_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
     """Every row with all its columns, and with the ``text`` that :func:`remove_common_lines` leaves."""
-    marked = join_findings(docs, _dropped_lines(docs, min_documents, min_length))
+    marked = join_findings(wrapped(docs), _dropped_lines(docs, min_documents, min_length))
     return marked.select(F.col("row").withField("text", _remaining_text()).alias("row")).select("row.*")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from monthfold.llm.alignment import link_similar
 from monthfold.llm.components import connected_components
-from monthfold.llm.documents import KEY, Store, join_findings, keyed, scratch_tables
+from monthfold.llm.documents import KEY, Store, join_findings, keyed, scratch_tables, wrapped
 from monthfold.llm.order_minhash import SKETCHED, OrderMinHash
 from monthfold.sources.folders import materialize
 
@@ -51,9 +51,9 @@ def drop_near_duplicates(
     by_key = _classes(docs, threshold, sketcher, block_shingles).groupBy(KEY)
     verdicts = by_key.agg(F.bool_or("is_duplicate").alias("some_go"), F.bool_and("is_duplicate").alias("all_go"))
     duplicates = materialize(verdicts.where("some_go"))
-    kept, repeated = join_findings(docs, duplicates, "anti"), duplicates.where("NOT all_go")
+    kept, repeated = join_findings(wrapped(docs), duplicates, "anti"), duplicates.where("NOT all_go")
     if not repeated.isEmpty():
-        kept = kept.union(join_findings(docs, repeated, "semi").dropDuplicates(KEY))
+        kept = kept.union(join_findings(wrapped(docs), repeated, "semi").dropDuplicates(KEY))
     return kept.select("row.*")
 
 

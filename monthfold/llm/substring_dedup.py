@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.llm.documents import KEY, keyed, scratch_tables, text_bytes
+from monthfold.llm.documents import KEY, join_findings, keyed, scratch_tables, text_bytes
 from monthfold.llm.repeats import bucket_count, find_repeats, occurrences, occurs_in_earlier_document, occurs_twice
 from monthfold.llm.words import (
     SPANS,
@@ -64,11 +64,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, period: int = 7)
     buckets = bucket_count(text_bytes(texts))
     with scratch_tables(docs.sparkSession) as store:
         anchors = find_repeats(texts, partial(_anchors, window=window, period=period), occurs_twice, buckets)
-        anchored = texts.join(store(_per_document(anchors)), KEY)
+        anchored = join_findings(texts, store(_per_document(anchors)), "inner")
         extend = partial(_extensions, window=window, period=period)
         repeats = materialize(_per_document(find_repeats(anchored, extend, occurs_in_earlier_document, buckets)))
     schema = f"doc_id long, text string, n_words long, n_removed long, spans {SPANS}"
-    return rows.join(repeats, KEY, "left").mapInArrow(partial(_cut, window=window), schema)
+    return join_findings(rows, repeats).mapInArrow(partial(_cut, window=window), schema)
 
 
 def _per_document(found: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.sql import stack
-from monthfold.llm.documents import KEY, Store, keyed, scratch_tables, text_bytes
+from monthfold.llm.documents import KEY, Store, join_findings, keyed, scratch_tables, text_bytes
 from monthfold.llm.repeats import bucket_count, find_repeats, in_chunks, occurrences, occurs_twice
 from monthfold.llm.suffix_runs import front_code, merge_runs, read_run, sort_strings
 from monthfold.llm.words import (
@@ -92,10 +92,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_group: int = 5
             undecided = found[-1].where("NOT repeated")
             if reach == 1 or undecided.isEmpty():
                 break
-            searched = store(texts.join(_per_document(undecided), KEY).dropDuplicates(KEY))
+            searched = store(join_findings(texts, store(_per_document(undecided)), "inner").dropDuplicates(KEY))
             reach = max(reach // 10, 1)
         repeats = materialize(_per_document(stack(*found).where("repeated")))
-    return rows.join(repeats, KEY, "left").mapInArrow(_cut, f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
+    return join_findings(rows, repeats).mapInArrow(_cut, f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
 
 
 def _merged_suffixes(texts: DataFrame, search: _Search, max_group: int, store: Store) -> DataFrame:
@@ -109,7 +109,7 @@ def _merged_suffixes(texts: DataFrame, search: _Search, max_group: int, store: S
     anchor = F.struct("position", F.col("count").isNotNull().alias("crowded"))
     anchors = store(flagged.groupBy(KEY).agg(F.collect_set(anchor).alias("anchors")))
     # The order makes a task that is run again send each suffix to the same bucket as before.
-    runs = texts.join(anchors, KEY).sortWithinPartitions(KEY).mapInArrow(search.sorted_runs, _RUNS)
+    runs = join_findings(texts, anchors, "inner").sortWithinPartitions(KEY).mapInArrow(search.sorted_runs, _RUNS)
     return runs.groupBy("bucket").applyInArrow(lambda bucket: search.merge(bucket), _RANGES)
 
 
