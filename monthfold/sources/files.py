@@ -9,7 +9,7 @@ from monthfold.sources.schemas import FEED_SCHEMAS
 # A backlog is worked off in micro-batches of at most this size, so that a stop loses little work.
 BYTES_PER_BATCH = 256 * 1024**3
 # By default Spark silently skips files dated a week before the newest, as copied or restored ones can be.
-MAX_FILE_AGE = "3650d"
+ANY_FILE_AGE = f"{2**63 - 1}ms"
 
 
 def scan_parquet(spark: SparkSession, uri: str, **options: str) -> DataFrame:
@@ -36,6 +36,6 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_source(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a feed's present and future files as a stream, with its declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader = spark.readStream.schema(FEED_SCHEMAS[name]).options(maxFileAge=MAX_FILE_AGE, **limit)
+    reader = spark.readStream.schema(FEED_SCHEMAS[name]).options(maxFileAge=ANY_FILE_AGE, **limit)
     # A plain path would have to be a folder. As a glob it may also be a single file, or not exist yet.
     return reader.parquet(source_path(data_dir, "{" + name + "}"))
