@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import array_mean, array_stddev, count_active_days, without_padding
@@ -38,7 +38,7 @@ class NormalMonth:
     whitening: np.ndarray
 
     def score(self, months: DataFrame) -> DataFrame:
-        """Add the score, to four significant digits, and the trait with the greatest z-score."""
+        """Add the score and the trait with the greatest z-score."""
         deviations = {
             f"{trait}_z": F.expr(f"coalesce(({trait} - {mean:.17e}) * {1 / spread:.17e}, 0)")
             for trait, mean, spread in zip(self.traits, self.means, self.spreads)
@@ -49,7 +49,7 @@ class NormalMonth:
         leading = F.array_position(sizes, F.array_max(sizes)).cast("int") - 1
         return months.withColumns(deviations).withColumns(
             {
-                SCORE: F.format_string("%.3e", F.round(distance, 3)).cast("double"),
+                SCORE: distance,
                 "main_trait": F.lit(self.traits)[leading],
                 "main_trait_z": F.round(F.array(*deviations)[leading], 3),
             }
@@ -64,7 +64,7 @@ def rank_unusual_months(health: DataFrame) -> DataFrame:
     rough = fit(months, traits)
     model = fit(rough.score(months).where(F.col(SCORE) <= NORMAL_SCORE_LIMIT), traits, rough.spreads / 10)
     scored = model.score(months).select(*HEALTH.row_keys, "active_days", SCORE, "main_trait", "main_trait_z")
-    return _with_rank(scored).select("unusual_rank", *scored.columns)
+    return with_rank(scored).select("unusual_rank", *scored.columns)
 
 
 def month_traits(health: DataFrame) -> DataFrame:
@@ -99,12 +99,20 @@ def fit(months: DataFrame, traits: list[str], min_spreads: np.ndarray | float =
     return NormalMonth(traits, means, spreads, np.tril(np.linalg.inv(np.linalg.cholesky(correlation))))
 
 
-def _with_rank(scored: DataFrame) -> DataFrame:
-    """Rank without sorting the months: count them per rounded score, and add up the counts above each score.
+def with_rank(scored: DataFrame) -> DataFrame:
+    """Rank by the exact score without one sorted pass: count the months per score, and add up the counts above.
 
-    With four significant digits there are at most 9,000 scores per power of ten, however many months there are.
+    Scores are added up within bands of about a thousandth of their size, and only the bands' totals in one place.
     """
-    higher = Window.orderBy(F.desc(SCORE)).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    ranks = materialize(scored.groupBy(SCORE).count().select(SCORE, rank.alias("unusual_rank")))
+
+    def count_above(order: str, *within: str) -> Column:
+        higher = Window.partitionBy(*within).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("count").over(higher), F.lit(0))
+
+    scored = materialize(scored)
+    counts = scored.groupBy(SCORE).count().withColumn("_band", F.round(F.log1p(SCORE), 3))
+    totals = counts.groupBy("_band").agg(F.sum("count").alias("count"))
+    bands = totals.select("_band", count_above("_band").alias("_in_higher_bands"))
+    rank = F.col("_in_higher_bands") + count_above(SCORE, "_band") + 1
+    ranks = materialize(counts.join(bands, "_band").select(SCORE, rank.alias("unusual_rank")))
     return join_hot_keys(scored, ranks, SCORE, spread_by=HEALTH.row_keys, lookup_rows=ranks.count())

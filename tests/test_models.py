@@ -15,6 +15,7 @@ from monthfold.models.device_health import compact_health
 from monthfold.models.faults import predict_faults
 from monthfold.models.forecast import forecast_month
 from monthfold.models.segments import segment_by_weekday
+from monthfold.models.unusual import with_rank
 from monthfold.presets import TRIP_COUNTS
 from monthfold.sources.files import read_source
 from tests.compare import connect
@@ -133,3 +134,10 @@ def test_planted_months_rank_as_the_most_unusual(spark, tmp_path):
     leaders = {row.device_id: row.main_trait.split("_")[0] for row in rows[:3]}
     assert leaders.keys() == {1, 2, 3} and (leaders[1], leaders[2]) == ("temperature", "battery")
     assert all(row.unusual_rank == 1 + sum(other.unusual_score > row.unusual_score for other in rows) for row in rows)
+
+
+def test_scores_that_differ_in_the_fifth_digit_get_different_ranks(spark):
+    scores = [1.0001, 1.0002, 1.0002, 1.00000001, 1.0, 0.0, 7e12]
+    rows = [(device_id, date(2020, 1, 1), score) for device_id, score in enumerate(scores)]
+    ranked = with_rank(frame(spark, "device_id bigint, activity_month date, unusual_score double", rows))
+    assert [row.unusual_rank for row in ranked.orderBy("device_id").collect()] == [4, 2, 2, 5, 6, 7, 1]
