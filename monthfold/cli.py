@@ -12,13 +12,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from monthfold import plans
-from monthfold.sources.tables import Warehouse
+from monthfold.sources.tables import TABLE_FORMATS, Warehouse
 
 Job = Callable[..., DataFrame]
 
+_DEFAULT = "default: %(default)s"
+
+
+class _Pairs(argparse.Action):
+    """Collects ``NAME=VALUE`` arguments, from any number of uses of the option, into a dict."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if any("=" not in value for value in values):
+            parser.error(f"{option_string} takes NAME=VALUE")
+        pairs = dict(value.split("=", 1) for value in values)
+        setattr(namespace, self.dest, (getattr(namespace, self.dest) or {}) | pairs)
+
 
 def _add_job(commands: argparse._SubParsersAction, job: Job) -> None:
-    """A job's own parameters become its options. Dates must be given, lest a default one expire the wrong days."""
+    """A job's own parameters become its options. Dates have no defaults, lest one expire the wrong days."""
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
     command.set_defaults(job=job)
@@ -27,16 +39,23 @@ def _add_job(commands: argparse._SubParsersAction, job: Job) -> None:
 
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        option = "--" + name.replace("_", "-")
-        kind, *_ = typing.get_args(hints[name]) or [hints[name]]
+        option, members = "--" + name.replace("_", "-"), typing.get_args(hints[name])
+        kind, *_ = members or [hints[name]]
         if kind is Warehouse:
             command.add_argument(option, help="folder of the stored tables; default: scratch space")
-            command.add_argument("--table-format", default="parquet", help="default: %(default)s")
+            command.add_argument("--table-format", choices=TABLE_FORMATS, default="parquet", help=_DEFAULT)
             command.add_argument("--database", help="catalog database of the stored tables")
         elif kind is date:
-            command.add_argument(option, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+            required = parameter.default is not None
+            command.add_argument(option, type=date.fromisoformat, required=required, metavar="YYYY-MM-DD")
+        elif kind is bool:
+            command.add_argument(option, action="store_true")
+        elif typing.get_origin(kind) is dict:
+            command.add_argument(option, action=_Pairs, nargs="+", metavar="NAME=VALUE")
+        elif typing.get_origin(hints[name]) is typing.Literal:
+            command.add_argument(option, choices=members, default=parameter.default, help=_DEFAULT)
         else:
-            command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+            command.add_argument(option, type=kind, default=parameter.default, help=_DEFAULT)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -52,7 +52,7 @@ def month_number(day: ColumnLike) -> Column:
 
 
 def touches_months(start: str, end: str, months: Iterable[str], margin_days: int = 0) -> Column:
-    """True if the stretch between two date or timestamp columns comes within ``margin_days`` of any month.
+    """True if the stretch between two date columns comes within ``margin_days`` of any month.
 
     It compares the plain columns with constants, so that a scan can skip row groups by their statistics.
     """

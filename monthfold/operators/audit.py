@@ -7,20 +7,24 @@ number of tables in one shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import array_total, flags_of
-from monthfold.functions.dates import day_of, days_in_month, month_of
-from monthfold.functions.sql import any_of, identifier, named, none_null, stack
-from monthfold.operators.expand import expand
-from monthfold.operators.rollup import attributable, daily_rollup
+from monthfold.functions.dates import date_of_slot, day_of, days_in_month, month_of
+from monthfold.functions.sql import any_of, identifier, named, none_null, stack, string_literal
+from monthfold.operators.expand import expand, explode_slots
+from monthfold.operators.rollup import attributable, daily_rollup, with_slots
 from monthfold.operators.summaries import monthly_totals
 from monthfold.sources.files import scan_table
-from monthfold.spec import FLAGS, MASK, MONTH, SLOTS, FactSpec, Metric
+from monthfold.spec import FLAGS, MASK, MONTH, SLOT, SLOTS, FactSpec, Metric
 
 SIDES = ("raw", "daily", "compact")
+# Half a cent, and the share by which sums of billions of doubles depend on the order of addition.
+TOLERANCE = 0.005
+RELATIVE_TOLERANCE = 1e-9
 
 
 def reconcile(
@@ -28,49 +32,100 @@ def reconcile(
     daily: DataFrame,
     raw: DataFrame,
     spec: FactSpec,
-    tolerance: float = 0.005,
-    relative_tolerance: float = 0.0,
+    tolerance: float = TOLERANCE,
+    relative_tolerance: float = RELATIVE_TOLERANCE,
 ) -> DataFrame:
     """Compare every metric of every entity-day across the three tables.
 
     Returns each table's count, null where it lacks the day, and a ``status``: ``missing`` if the compact
     table lacks the day, ``unexpected`` if another does, ``mismatch`` if a table has it twice, the counts
-    differ or any sum differs by more than both tolerances, and else ``match``. A null sum counts as 0, and
-    NaN equals NaN.
+    differ or any sum differs by more than its allowance, and else ``match``. The allowance is ``tolerance`` plus
+    ``relative_tolerance`` times the sum of the day's absolute finite raw values. A null sum counts as 0; NaN and
+    each infinity equal only themselves.
     """
+    in_raw, in_daily, in_compact = counts = [f"{side}_{spec.count.label}" for side in SIDES]
+    status = (
+        F.when(F.isnull(in_compact), "missing")
+        .when(F.isnull(in_raw) | F.isnull(in_daily), "unexpected")
+        .when(F.col("differs"), "mismatch")
+        .otherwise("match")
+    )
+    days = compare_days(compact, daily, true_days(raw, spec, relative_tolerance), spec, tolerance)
+    return days.select(*spec.keys, spec.date, *counts, status.alias("status"))
+
+
+def true_days(raw: DataFrame, spec: FactSpec, relative_tolerance: float = RELATIVE_TOLERANCE) -> DataFrame:
+    """The daily fact of the raw events, with how far the order of addition may move each sum."""
+
+    def leeway(measure: Metric) -> Column:
+        size = f"abs(double({identifier(measure.source)}))"
+        return named(f"sum(if({size} < double('inf'), {size} * {relative_tolerance:.17e}, 0))", _leeway(measure))
+
+    return daily_rollup(raw, spec, *map(leeway, spec.measures))
+
+
+def _leeway(measure: Metric) -> str:
+    return f"_leeway_{measure.name}"
+
+
+def compare_days(
+    compact: DataFrame, daily: DataFrame, truth: DataFrame, spec: FactSpec, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Per entity-day: its count in :func:`true_days` and in both facts, and whether it ``differs`` where present."""
     day = [*spec.keys, spec.date]
 
-    def side(name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+    def side(name: str, rows: DataFrame, columns: list[str], *also: str) -> DataFrame:
         values = (named(f"coalesce({identifier(column)}, 0)", m.name) for column, m in zip(columns, spec.metrics))
-        return rows.select(*day, F.lit(SIDES.index(name)).alias("_side"), *values)
+        return rows.select(*day, F.lit(SIDES.index(name)).alias("_side"), *values, *also)
 
     def count_in(name: str) -> Column:
-        return F.sum(F.when(F.col("_side") == SIDES.index(name), F.col(spec.count.name)))
+        count = f"sum({identifier(spec.count.name)}) FILTER (WHERE _side = {SIDES.index(name)})"
+        return named(count, f"{name}_{spec.count.label}")
 
-    def differs(measure: Metric) -> Column:
-        high, low = F.max(measure.name), F.min(measure.name)
-        if measure.is_integral:
-            return high != low
-        share = F.try_divide(high - low, F.greatest(high, -low))
-        return (high != low) & (high - low > tolerance) & (share > relative_tolerance)
+    def differs(metric: Metric) -> str:
+        high, low = (f"{extreme}({identifier(metric.name)})" for extreme in ("max", "min"))
+        if metric == spec.count:
+            return f"{high} != {low}"
+        allowance = f"{tolerance:.17e} + coalesce(max({identifier(_leeway(metric))}), 0)"
+        return f"{high} != {low} AND double({high}) - {low} > {allowance}"
 
     as_daily = [metric.daily for metric in spec.metrics]
     stacked = stack(
-        side("raw", daily_rollup(raw, spec), as_daily),
+        side("raw", truth, as_daily, *map(_leeway, spec.measures)),
         side("daily", daily, as_daily),
         side("compact", expand(compact, spec), [metric.name for metric in spec.metrics]),
     )
-    in_raw, in_daily, in_compact = map(count_in, SIDES)
-    status = (
-        F.when(in_compact.isNull(), "missing")
-        .when(in_raw.isNull() | in_daily.isNull(), "unexpected")
-        .when((F.count("*") > len(SIDES)) | (in_raw != in_daily) | (in_raw != in_compact), "mismatch")
-        .when(any_of(map(differs, spec.measures)), "mismatch")
-        .otherwise("match")
-    )
+    stored_twice = "count(*) > bit_count(bit_or(shiftleft(1, _side)))"
     # A sound table has a day only once, so there is nothing to combine before the shuffle.
     days = stacked.repartition(*day).groupBy(day)
-    return days.agg(*(count_in(name).alias(f"{name}_{spec.count.label}") for name in SIDES), status.alias("status"))
+    return days.agg(*map(count_in, SIDES), named(" OR ".join([stored_twice, *map(differs, spec.metrics)]), "differs"))
+
+
+def trace_month(compact: DataFrame, daily: DataFrame, raw: DataFrame, spec: FactSpec, month: date) -> DataFrame:
+    """Given one entity-month of each table: a row per slot and metric with the three values side by side.
+
+    A value is null where its table has none. If no table has any row, neither has the result.
+    """
+
+    def side(name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+        pairs = (f"{string_literal(m.name)}, double({identifier(column)})" for m, column in zip(spec.metrics, columns))
+        values = f"stack({len(columns)}, {', '.join(pairs)}) AS (metric, {name}_value)"
+        return rows.selectExpr(SLOT, values, f"{name == 'raw'} AS _active")
+
+    as_daily = [metric.daily for metric in spec.metrics]
+    cells = stack(
+        side("raw", with_slots(daily_rollup(raw, spec), spec), as_daily),
+        side("daily", with_slots(daily, spec), as_daily),
+        side("compact", explode_slots(compact, spec), [metric.name for metric in spec.metrics]),
+    )
+    every_slot = cells.select("metric").distinct().withColumn(SLOT, F.explode(F.lit(list(range(SLOTS)))))
+    kind = F.when(F.col(SLOT) >= days_in_month(F.lit(month)), "padding").when(F.bool_or("_active"), "active")
+    slots = stack(cells, every_slot).groupBy(SLOT, "metric")
+    return slots.agg(
+        date_of_slot(F.lit(month), SLOT).alias(spec.date),
+        kind.otherwise("idle").alias("slot_kind"),
+        *(F.sum(f"{name}_value").alias(f"{name}_value") for name in SIDES),
+    )
 
 
 def unexplained(report: DataFrame, spec: FactSpec) -> DataFrame:
@@ -79,29 +134,35 @@ def unexplained(report: DataFrame, spec: FactSpec) -> DataFrame:
     return report.where(F.col("status") != expected)
 
 
-def check_layout(compact: DataFrame, spec: FactSpec) -> DataFrame:
-    """Per month, the compact rows that break each rule of the layout. This needs no other table.
-
-    Reports trust these rules, so run it on tables that other tools have written or changed.
-    """
+def layout_faults(spec: FactSpec) -> dict[str, Column]:
+    """For each rule of the layout, whether a compact row breaks it."""
     arrays = [F.col(name) for name in spec.columns[len(spec.row_keys) :]]
     counts = F.col(spec.count.array)
 
     def some_slot(is_wrong: Callable[[Column, Column], Column]) -> Column:
         return any_of(F.size(F.filter(array, is_wrong)) > 0 for array in arrays)
 
-    rules = {
+    def filled_padding(array: Column) -> Column:
+        return F.exists(F.slice(array, days_in_month(MONTH) + 1, F.size(array)), lambda value: value != 0)
+
+    return {
         "mid_month_keys": F.dayofmonth(MONTH) != 1,
         "wrong_lengths": any_of(~F.size(array).eqNullSafe(SLOTS) for array in arrays),
         "null_slots": some_slot(lambda value, _: value.isNull()),
-        "filled_padding": some_slot(lambda value, slot: (slot >= F.col("_days")) & (value != 0)),
+        "filled_padding": any_of(map(filled_padding, arrays)),
         "values_on_idle_days": some_slot(lambda value, slot: (value != 0) & (F.get(counts, slot) <= 0)),
         "wrong_flags": F.col(FLAGS) != flags_of(counts) if spec.flags else F.lit(False),
     }
-    per_key = (
-        compact.withColumn("_days", days_in_month(MONTH))
-        .groupBy(spec.row_keys)
-        .agg(F.count("*").alias("_rows"), *(F.count_if(broken).alias(name) for name, broken in rules.items()))
+
+
+def check_layout(compact: DataFrame, spec: FactSpec) -> DataFrame:
+    """Per month, the compact rows that break each rule of the layout. This needs no other table.
+
+    Reports trust these rules, so run it on tables that other tools have written or changed.
+    """
+    rules = layout_faults(spec)
+    per_key = compact.groupBy(spec.row_keys).agg(
+        F.count("*").alias("_rows"), *(F.count_if(broken).alias(name) for name, broken in rules.items())
     )
     return per_key.groupBy(month_of(MONTH).alias(MONTH)).agg(
         F.sum("_rows").alias("compact_rows"),
@@ -130,6 +191,20 @@ def control_totals(compact: DataFrame, daily: DataFrame, raw: DataFrame, spec: F
     return totals.withColumn(f"lost_{spec.count.label}", F.col("raw_rows") - F.col(in_compact))
 
 
+def entity_totals(
+    compact: DataFrame, daily: DataFrame, raw: DataFrame, spec: FactSpec, raw_sums: Mapping[str, Column]
+) -> DataFrame:
+    """Per entity and month: its raw rows and ``raw_sums`` over them, its daily rows, and its compact row's totals."""
+    one, further = F.lit(1), [value.alias(name) for name, value in raw_sums.items()]
+    stacked = stack(
+        raw.select(*spec.keys, month_of(spec.time).alias(MONTH), one.alias("raw_rows"), *further),
+        daily.select(*spec.keys, month_of(spec.date).alias(MONTH), one.alias("daily_rows")),
+        monthly_totals(compact, spec),
+    )
+    sums = (named(f"coalesce(sum({identifier(name)}), 0)", name) for name in stacked.columns[len(spec.row_keys) :])
+    return stacked.groupBy(spec.row_keys).agg(*sums)
+
+
 def spot_check(compact: DataFrame, raw: DataFrame, spec: FactSpec, rate: float = 0.1, seed: int = 0) -> DataFrame:
     """Totals from the compact row and from the raw events, for a repeatable random sample of entity-months.
 

@@ -1,4 +1,4 @@
-"""Fetching one entity's month. The filters are written so that they prune partitions and row groups."""
+"""Fetching one entity's month. Filters on keys, months and years prune partitions and row groups."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.dates import month_bounds
 from monthfold.functions.sql import all_of
-from monthfold.operators.expand import expand
+from monthfold.operators.expand import Days, expand
 from monthfold.spec import MONTH, YEAR, FactSpec
 
 
@@ -54,9 +54,9 @@ def lookup_compact(compact: DataFrame, spec: FactSpec, entity: object, month: da
     return filter_entity_month(compact, spec, entity, month)
 
 
-def drill_down(compact: DataFrame, spec: FactSpec, entity: object, month: date) -> DataFrame:
-    """The active days inside the entity's compact row, in date order."""
-    return sort_rows(expand(lookup_compact(compact, spec, entity, month), spec), spec.date)
+def drill_down(compact: DataFrame, spec: FactSpec, entity: object, month: date, days: Days = "active") -> DataFrame:
+    """The ``days`` inside the entity's compact row, in date order."""
+    return sort_rows(expand(lookup_compact(compact, spec, entity, month), spec, days), spec.date)
 
 
 def lookup_daily(daily: DataFrame, spec: FactSpec, entity: object, month: date) -> DataFrame:

@@ -1,8 +1,9 @@
 """Keeping a stored compact table current.
 
 Each function rewrites only the months it touches, and can be stopped at any point and run again. The spec
-must name every array that the table holds. Changes of different kinds take effect in the order they are made:
-a backfill, for one, undoes the restatements of its month until that month is restated again.
+must name every array that the table holds. Events without a key or a time are treated as they were when the
+table was packed. Changes of different kinds take effect in the order they are made: a backfill, for one, undoes
+the restatements of its month until that month is restated again.
 """
 
 from __future__ import annotations
@@ -17,41 +18,40 @@ from monthfold.functions.arrays import array_total
 from monthfold.functions.dates import month_bounds
 from monthfold.operators import revise
 from monthfold.operators.lookup import filter_days
-from monthfold.operators.pack import Nulls, compact_monthly
+from monthfold.operators.pack import compact_monthly, nulls_of
 from monthfold.sources.tables import Change, Table, month_partition
 from monthfold.spec import MONTH, FactSpec, Metric
 
 
 def load_day(table: Table, raw: DataFrame, spec: FactSpec, day: date) -> Table:
     """Set a finished day's slot from that day's raw events."""
-    loaded = compact_monthly(filter_days(raw, spec, day, day), spec, "drop")
-    return table.rewrite(month_partition(day), lambda stored: revise.set_day(stored, loaded, spec, day))
+    nulls = nulls_of(table.schema())
+    loaded = compact_monthly(filter_days(raw, spec, day, day), spec, nulls)
+    return table.rewrite(month_partition(day), lambda stored: revise.set_day(stored, loaded, spec, day, nulls))
 
 
-def backfill_month(table: Table, raw: DataFrame, spec: FactSpec, month: date, nulls: Nulls = "drop") -> Table:
+def backfill_month(table: Table, raw: DataFrame, spec: FactSpec, month: date) -> Table:
     """Replace one month by rows made afresh from its raw events. Notes of earlier loads become null."""
-    fresh = compact_monthly(filter_days(raw, spec, *month_bounds(month)), spec, nulls)
-
-    def replacement(stored: DataFrame) -> DataFrame:
-        notes = revise.notes_of(stored, spec)
-        return fresh.withColumns({name: F.lit(None).cast(dtype) for name, dtype in notes.items()})
-
-    return table.rewrite(month_partition(month), replacement)
+    fresh = compact_monthly(filter_days(raw, spec, *month_bounds(month)), spec, nulls_of(table.schema()))
+    return table.rewrite(month_partition(month), lambda stored: revise.with_null_notes(fresh, stored, spec))
 
 
 def expire_before(table: Table, spec: FactSpec, keep_from: date) -> Table:
     """Enforce a retention date: drop the older months and blank the older days of the month it cuts."""
-    affected = table.partitions_where(F.col(MONTH) < keep_from)
-    return table.rewrite(affected, lambda stored: revise.expire_days(stored, spec, keep_from))
+    affected = table.partitions_of(table.recover().read().where(F.col(MONTH) < keep_from))
+    nulls = nulls_of(table.schema())
+    return table.rewrite(affected, lambda stored: revise.expire_days(stored, spec, keep_from, nulls))
 
 
-def add_metric(table: Table, raw: DataFrame, spec: FactSpec, metric: Metric, nulls: Nulls = "blank") -> Table:
-    """Extend the table by one array and fill it for all history. Only that metric is read from the raw events."""
-    packed = compact_monthly(raw, spec.only().plus(metric), nulls)
-    if history := table.partitions_where(F.lit(True)):
-        return table.rewrite(history, lambda stored: revise.add_array(stored, packed, spec, metric))
-    no_rows = table.spark.createDataFrame([], table.read().schema)
-    return table.replace(revise.add_array(no_rows, packed, spec, metric))
+def add_metric(table: Table, raw: DataFrame, spec: FactSpec, metric: Metric, same_counts: bool = False) -> Table:
+    """Extend the table by one array and fill it for all history. Only that metric is read from the raw events.
+
+    ``same_counts`` refuses raw events that the table's rows do not hold yet, as these would later be added again.
+    """
+    packed = compact_monthly(raw, spec.only().plus(metric), nulls_of(table.schema()))
+    # Naming the null partition too lets a table without any rows gain the column.
+    history = {None, *table.partitions()}
+    return table.rewrite(history, lambda stored: revise.add_array(stored, packed, spec, metric, same_counts))
 
 
 def track_lateness(compact: DataFrame, spec: FactSpec, late: bool) -> DataFrame:
@@ -66,17 +66,18 @@ def _with_merge_action(compact: DataFrame, spec: FactSpec) -> DataFrame:
     return compact.withColumn("merge_action", action.otherwise("updated"))
 
 
-def merge_late_events(table: Table, late: DataFrame, spec: FactSpec, delivery: str) -> Table:
-    """Add late events to their slots, once per ``delivery`` name.
+def merge_late_events(table: Table, late: DataFrame, spec: FactSpec, change: Change) -> Table:
+    """Add late events to their slots, once per ``change``.
 
     Each row counts its late events, and ``merge_action`` says whether they inserted it, updated it or left
-    it unchanged. Both are null in months that no delivery has touched, unless :func:`track_lateness` set them.
+    it unchanged. Both may be null in rows that no delivery has touched, unless :func:`track_lateness` set them.
     """
     tally = {f"late_{spec.count.label}": lambda old, new: F.coalesce(old + new, old, new, F.lit(0))}
     return table.merge(
-        track_lateness(compact_monthly(late, spec, "drop"), spec, late=True),
+        track_lateness(compact_monthly(late, spec, nulls_of(table.schema())), spec, late=True),
         lambda stored, delta: _with_merge_action(revise.add_compact(stored, delta, spec, tally), spec),
-        Change(f"delivery {delivery}"),
+        change,
+        keys=spec.row_keys,
     )
 
 
@@ -94,6 +95,6 @@ def apply_restatements(
     def winners(rows: DataFrame) -> DataFrame:
         return rows.groupBy(day).agg(F.max(claim).alias("_claim")).select(*day, "_claim.*")
 
-    log.merge(winners(corrections), lambda stored, new: winners(stored.unionByName(new)))
-    months = log.partitions_of(corrections)
-    return table.rewrite(months, lambda stored: revise.restate_days(stored, log.read(months), spec))
+    log.merge(winners(corrections), lambda stored, new: winners(stored.unionByName(new)), keys=day)
+    months, nulls = log.partitions_of(corrections), nulls_of(table.schema())
+    return table.rewrite(months, lambda stored: revise.restate_days(stored, log.read(months), spec, nulls))

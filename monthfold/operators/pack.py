@@ -11,6 +11,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monthfold.functions.arrays import flags_of
 from monthfold.functions.sql import identifier, named, none_null
@@ -18,6 +19,8 @@ from monthfold.operators.rollup import add_calendar_keys, daily_rollup, with_slo
 from monthfold.spec import FLAGS, MONTH, SLOT, SLOTS, FactSpec, Metric
 
 Nulls = Literal["blank", "keep", "drop"]
+# Packed rows carry the choice in the metadata of their month column, so that later changes can follow it.
+_NULLS = "monthfold.nulls"
 
 
 def compact_monthly(raw: DataFrame, spec: FactSpec, nulls: Nulls = "blank") -> DataFrame:
@@ -36,12 +39,19 @@ def compact_monthly(raw: DataFrame, spec: FactSpec, nulls: Nulls = "blank") -> D
     # For counts alone, one counter per slot saves the second shuffle. With measures it would cost more than that.
     counters = ", ".join(f"count(*) FILTER (WHERE {SLOT} = {slot})" for slot in range(SLOTS))
     months = _placed(add_calendar_keys(raw, spec), spec, nulls).groupBy(spec.row_keys)
-    return with_flags(months.agg(named(f"array({counters})::array<{spec.count.dtype}>", spec.count.array)), spec)
+    packed = months.agg(named(f"array({counters})::array<{spec.count.dtype}>", spec.count.array))
+    return with_flags(packed, spec).withMetadata(MONTH, {_NULLS: nulls})
 
 
 def compact_daily(daily: DataFrame, spec: FactSpec, nulls: Nulls = "blank", also: Sequence[Column] = ()) -> DataFrame:
     """Pack a daily fact as :func:`compact_monthly` does, adding the aggregates ``also`` over each row's days."""
-    return with_flags(pack_slots(day_cells(daily, spec, nulls), spec.keys, MONTH, spec.arrays, also=also), spec)
+    packed = pack_slots(day_cells(daily, spec, nulls), spec.keys, MONTH, spec.arrays, also=also)
+    return with_flags(packed, spec).withMetadata(MONTH, {_NULLS: nulls})
+
+
+def nulls_of(schema: StructType) -> Nulls:
+    """How a compact table with this schema treats events without a key or a time."""
+    return schema[MONTH].metadata.get(_NULLS, "blank")
 
 
 def day_cells(daily: DataFrame, spec: FactSpec, nulls: Nulls) -> DataFrame:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from monthfold.operators import audit
+from monthfold.operators.lookup import filter_days
 from monthfold.operators.pack import compact_daily
 from monthfold.operators.rollup import add_year, daily_rollup
-from monthfold.sources.tables import Change, Table, Warehouse
+from monthfold.sources.deliveries import Deliveries
+from monthfold.sources.files import scan_table
+from monthfold.sources.folders import path_exists
+from monthfold.sources.tables import DERIVED_DAY, Change, Table, Warehouse
 from monthfold.spec import YEAR, FactSpec
 
-# Sums of billions of doubles depend on the order of addition by up to about this share.
-ROUNDING = 1e-9
+Period = tuple[date, date]
 
 
 class FactTables(NamedTuple):
@@ -24,40 +29,71 @@ class FactTables(NamedTuple):
     compact: Table
 
     @classmethod
-    def of(cls, warehouse: Warehouse, spec: FactSpec) -> FactTables:
-        """For trips per vendor: ``trips``, ``fact_vendor_daily_activity`` and ``fact_vendor_activity``."""
+    def of(
+        cls,
+        warehouse: Warehouse,
+        spec: FactSpec,
+        raw: str | None = None,
+        daily: str | None = None,
+        compact: str | None = None,
+    ) -> FactTables:
+        """By default, for trips per vendor: ``trips``, ``fact_vendor_daily_activity`` and ``fact_vendor_activity``."""
+        by_day = [DERIVED_DAY, *spec.keys]
         return cls(
-            warehouse.table(spec.count.label, spec.keys, partition_by=YEAR),
-            warehouse.table(f"fact_{spec.entity}_daily_activity", spec.keys, by_month_of=spec.date),
-            warehouse.table(f"fact_{spec.entity}_activity", spec.keys),
+            warehouse.table(raw or spec.count.label, by_day, partition_by=YEAR, with_day_of=spec.time),
+            warehouse.table(daily or f"fact_{spec.entity}_daily_activity", spec.keys, by_month_of=spec.date),
+            warehouse.table(compact or f"fact_{spec.entity}_activity", spec.keys),
         )
 
 
-def ingest(table: Table, events: DataFrame, spec: FactSpec, change: Change | None = None) -> Table:
+def read_raw(warehouse: Warehouse, spec: FactSpec, name: str, period: Period | None = None) -> DataFrame:
+    """The events in a warehouse's raw table, loaded in batch or by a stream, or else in that table of the catalog.
+
+    Given a first and a last day, only their years are read; of a batch load, only the row groups near those days.
+    """
+    table = FactTables.of(warehouse, spec, name).raw if name.isidentifier() else None
+    if table and table.exists():
+        events = table.read(where=F.col(DERIVED_DAY).between(*period) if period else None)
+    elif table and path_exists(warehouse.spark, f"{table.path}/_spark_metadata"):
+        events = warehouse.spark.read.format(warehouse.table_format).load(table.path)
+    else:
+        events = scan_table(warehouse.spark, name)
+    return filter_days(events, spec, *period) if period else events
+
+
+def ingest(table: Table, events: DataFrame, spec: FactSpec, *changes: Change | None) -> Table:
     """Replace a raw table by the events and their year. They are written as they are read, without a shuffle."""
-    return table.replace(add_year(events, spec), change, gather=False)
+    return table.replace(add_year(events, spec), *changes, gather=False)
 
 
-def rebuild(warehouse: Warehouse, events: DataFrame, spec: FactSpec, run_id: str | None = None) -> FactTables:
+def rebuild(
+    warehouse: Warehouse, events: DataFrame, spec: FactSpec, run_id: str | None = None, files: DataFrame | None = None
+) -> FactTables:
     """Replace all three tables, each from the one before, so that the events are summed only once.
 
-    Tables that were already finished under the same ``run_id`` are kept.
+    Tables that were already finished under the same ``run_id`` are kept. Given the fingerprints of the events'
+    ``files``, the raw and the compact table remember them and will not take those files in again.
     """
     run = Change(f"load {run_id}") if run_id else None
     raw, daily, compact = tables = FactTables.of(warehouse, spec)
-    if stale := not raw.has(run):
-        ingest(raw, events, spec, run)
-    if stale := stale or not daily.has(run):
+    if stale := not raw.recover().has(run):
+        ingest(raw, events, spec, run, Deliveries(raw).change_to(files))
+    if stale := stale or not daily.recover().has(run):
         daily.replace(daily_rollup(raw.read(), spec), run)
-    if stale or not compact.has(run):
-        compact.replace(compact_daily(daily.read(), spec), run)
+    if stale or not compact.recover().has(run):
+        compact.replace(compact_daily(daily.read(), spec), run, Deliveries(compact).change_to(Deliveries(raw).known()))
     return tables
 
 
-def verified_totals(tables: FactTables, spec: FactSpec) -> DataFrame:
-    """The tables' monthly control totals. Raises if they disagree on any metric of any day."""
+def verify(tables: FactTables, spec: FactSpec) -> None:
+    """Raise if the stored tables disagree on any metric of any day."""
     raw, daily, compact = (table.read() for table in tables)
-    report = audit.reconcile(compact, daily, raw, spec, relative_tolerance=ROUNDING)
+    report = audit.reconcile(compact, daily, raw, spec)
     if examples := audit.unexplained(report, spec).orderBy(*spec.keys, spec.date).head(5):
         raise RuntimeError(f"the tables disagree, for example on {examples}")
-    return audit.control_totals(compact, daily, raw, spec)
+
+
+def verified_totals(tables: FactTables, spec: FactSpec) -> DataFrame:
+    """The tables' monthly control totals, if they pass :func:`verify`."""
+    verify(tables, spec)
+    return audit.control_totals(tables.compact.read(), tables.daily.read(), tables.raw.read(), spec)

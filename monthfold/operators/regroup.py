@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthfold.functions.arrays import array_total, flags_of, keep_slots, or_zeros, slotwise_sum
+from monthfold.functions.arrays import array_total, count_active_days, flags_of, keep_slots, or_zeros, slotwise_sum
 from monthfold.functions.dates import days_in_month, month_number, month_of, slot_of
 from monthfold.functions.sql import none_null
 from monthfold.operators.joins import join_hot_keys, pair_rows
@@ -38,6 +38,30 @@ def uptime_by(compact: DataFrame, spec: FactSpec, attribute: str) -> DataFrame:
     )
 
 
+def compare_activity(members: DataFrame, member_spec: FactSpec, owners: DataFrame, spec: FactSpec) -> DataFrame:
+    """Set the daily activity of an owner's members, such as a vendor's devices, beside the owner's own events.
+
+    ``members`` are compact rows that also hold the owner's keys. Per owner and month with an active member, the
+    result has the members active each day, their summed measures and the owner's counts, and the number of days on
+    which only one side was active.
+    """
+    active, own = f"daily_active_{member_spec.entity}s_array", spec.count.array
+    arrays = [active, *(measure.array for measure in member_spec.measures)]
+    owned = members.where(none_null(*spec.keys)).withColumn(active, flags_of(member_spec.count.array))
+    totals = owned.groupBy(spec.row_keys).agg(*map(slotwise_sum, arrays))
+    paired = totals.join(owners.select(*spec.row_keys, own), spec.row_keys, "left")
+
+    def days_with_only(present: str, absent: str) -> Column:
+        return count_active_days(F.zip_with(present, absent, lambda some, none: F.when(none == 0, some)))
+
+    return paired.withColumn(own, or_zeros(own, spec.count.dtype)).withColumns(
+        {
+            f"days_without_{spec.count.label}": days_with_only(active, own),
+            f"days_without_{member_spec.count.label}": days_with_only(own, active),
+        }
+    )
+
+
 def net_flow(departures: DataFrame, arrivals: DataFrame, spec: FactSpec) -> DataFrame:
     """The daily counts of two compact tables side by side, and arrivals minus departures."""
     leaving, arriving = (or_zeros(F.col(side)[spec.count.array], spec.count.dtype) for side in ("old", "new"))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.arrays import is_active, keep_slots
 from monthfold.functions.dates import date_of_slot
-from monthfold.functions.sql import identifier, named, stack
+from monthfold.functions.sql import identifier, named, none_null, stack
 from monthfold.operators.joins import pair_rows
-from monthfold.operators.pack import day_cells, pack_slots, with_flags
+from monthfold.operators.pack import Nulls, day_cells, pack_slots, with_flags
 from monthfold.spec import MONTH, SLOT, SLOTS, FactSpec, Metric
 
 LAST_LOAD = "last_load_date"
@@ -43,11 +43,21 @@ def _combined(
     return with_flags(rows, spec)
 
 
+def _has_events(spec: FactSpec, nulls: Nulls) -> Column:
+    """False for rows that a change has emptied. A blank row stands for events although it holds only zeros."""
+    return is_active(spec.count.array) | (F.lit(nulls == "blank") & ~none_null(*spec.row_keys))
+
+
 def notes_of(compact: DataFrame, spec: FactSpec) -> dict[str, str]:
     """The names and types of a compact table's *notes*: its columns that are neither keys nor arrays."""
     return {name: dtype for name, dtype in compact.drop(*spec.row_keys).dtypes if not dtype.startswith("array")}
 
 
+def with_null_notes(fresh: DataFrame, stored: DataFrame, spec: FactSpec) -> DataFrame:
+    """Give freshly packed rows the notes of a stored table, all null."""
+    return fresh.withColumns({name: F.lit(None).cast(dtype) for name, dtype in notes_of(stored, spec).items()})
+
+
 def add_compact(stored: DataFrame, delta: DataFrame, spec: FactSpec, notes: NoteRules | None = None) -> DataFrame:
     """Add two compact tables slot by slot."""
     return _combined(stored, delta, spec, lambda m: _added(_side("old", m), _side("new", m), m), notes or {})
@@ -59,7 +69,7 @@ def add_daily(stored: DataFrame, delta: DataFrame, spec: FactSpec) -> DataFrame:
     return days.agg(*(F.sum(m.daily).cast(stored.schema[m.daily].dataType).alias(m.daily) for m in spec.metrics))
 
 
-def set_day(stored: DataFrame, loaded: DataFrame, spec: FactSpec, day: date) -> DataFrame:
+def set_day(stored: DataFrame, loaded: DataFrame, spec: FactSpec, day: date, nulls: Nulls = "blank") -> DataFrame:
     """Give one day's slot the values of ``loaded``, the compact rows of that day's events alone.
 
     The slot is replaced rather than added to, so loading a day again is harmless. ``last_load_date`` is the
@@ -73,10 +83,10 @@ def set_day(stored: DataFrame, loaded: DataFrame, spec: FactSpec, day: date) ->
         return _added(cleared, _side("new", metric), metric)
 
     rows = _combined(stored, loaded.withColumn(LAST_LOAD, F.lit(day)), spec, reloaded, {LAST_LOAD: F.greatest})
-    return rows.where(is_active(spec.count.array))
+    return rows.where(_has_events(spec, nulls))
 
 
-def restate_days(stored: DataFrame, daily: DataFrame, spec: FactSpec) -> DataFrame:
+def restate_days(stored: DataFrame, daily: DataFrame, spec: FactSpec, nulls: Nulls = "blank") -> DataFrame:
     """Replace the slots of the given daily rows; a row of zeros withdraws its day.
 
     Months are inserted and deleted as needed. ``restated_days`` counts the replaced slots of a row.
@@ -89,22 +99,33 @@ def restate_days(stored: DataFrame, daily: DataFrame, spec: FactSpec) -> DataFra
         return named(f"zip_with({patch}, {_side('old', metric)}, (stated, was) -> coalesce(stated, was))", metric.array)
 
     rows = _combined(stored, patches, spec, patched, {RESTATED_DAYS: lambda _, new: F.coalesce(new, F.lit(0))})
-    return rows.where(is_active(spec.count.array))
+    return rows.where(_has_events(spec, nulls))
 
 
-def expire_days(compact: DataFrame, spec: FactSpec, keep_from: date) -> DataFrame:
+def expire_days(compact: DataFrame, spec: FactSpec, keep_from: date, nulls: Nulls = "blank") -> DataFrame:
     """Blank the days before ``keep_from`` and drop the rows that are left without events."""
     oldest_slot = F.datediff(F.last_day(MONTH), F.lit(keep_from))
     kept = compact.where(F.col(MONTH) >= keep_from.replace(day=1)).withColumns(
         {array: keep_slots(array, lambda slot: slot <= oldest_slot) for array in spec.arrays}
     )
-    return with_flags(kept.where(is_active(spec.count.array)), spec)
+    return with_flags(kept.where(_has_events(spec, nulls)), spec)
 
 
-def add_array(stored: DataFrame, packed: DataFrame, spec: FactSpec, metric: Metric) -> DataFrame:
-    """Give every stored row the array of ``metric`` from ``packed``, or zeros. No row is added or lost."""
-    pairs = pair_rows(stored.drop(metric.array), packed.select(*spec.row_keys, metric.array), spec.row_keys)
-    return pairs.where(F.col("old").isNotNull()).select("old.*", named(_side("new", metric), metric.array))
+def add_array(
+    stored: DataFrame, packed: DataFrame, spec: FactSpec, metric: Metric, same_counts: bool = False
+) -> DataFrame:
+    """Give every stored row the array of ``metric`` from ``packed``, on its active days. No row is added or lost.
+
+    With ``same_counts``, the job fails if the two tables do not count the same events in a row.
+    """
+    incoming = packed.select(*spec.row_keys, spec.count.array, metric.array)
+    pairs = pair_rows(stored.drop(metric.array), incoming, spec.row_keys).where(F.col("old").isNotNull())
+    counts = _side("old", spec.count)
+    values = f"zip_with({_side('new', metric)}, {counts}, (value, events) -> if(events > 0, value, 0))"
+    if same_counts:
+        error = "raise_error('the table and the raw events are out of step; bring the table up to date first')"
+        values = f"if({counts} = {_side('new', spec.count)}, {values}, {error})"
+    return pairs.select("old.*", named(values, metric.array))
 
 
 def fill_history(current: DataFrame, archived: DataFrame, spec: FactSpec) -> DataFrame:

@@ -14,6 +14,7 @@ from monthfold.plans.audits import (
     reconcile_three_tables,
     spot_check_sample,
     table_footprint,
+    trace_vendor_month,
 )
 from monthfold.plans.exchange import (
     decode_day_strings,
@@ -46,6 +47,7 @@ from monthfold.plans.load import (
     compact_validated_trips,
     compact_web_activity,
     ingest_trips,
+    load_published_files,
     rebuild_all_tables,
 )
 from monthfold.plans.lookups import (
@@ -64,6 +66,7 @@ from monthfold.plans.maintenance import (
     diff_compact_versions,
     expire_old_days,
     merge_late_trips,
+    repair_stale_facts,
     upsert_day_restatements,
 )
 from monthfold.plans.reports import (
@@ -90,6 +93,7 @@ from monthfold.plans.rollups import (
     owner_group_rollup,
     similar_zones,
     tier_history_totals,
+    vendor_terminal_activity,
     zone_net_flow,
 )
 from monthfold.plans.stages import (
@@ -160,6 +164,7 @@ __all__ = [
     "ingest_trips",
     "join_vendor_dimension",
     "level_shifts",
+    "load_published_files",
     "lookup_compact_month",
     "lookup_daily_month",
     "lookup_raw_month",
@@ -175,6 +180,7 @@ __all__ = [
     "rebuild_all_tables",
     "reconcile_three_tables",
     "repack_yearly",
+    "repair_stale_facts",
     "score_unusual_months",
     "similar_zones",
     "site_active_visitors",
@@ -189,11 +195,13 @@ __all__ = [
     "table_footprint",
     "tier_history_totals",
     "top_vendors_per_month",
+    "trace_vendor_month",
     "trip_calendar_keys",
     "upsert_day_restatements",
     "validate_day_strings",
     "vendor_activity_streaks",
     "vendor_churn",
+    "vendor_terminal_activity",
     "visitor_retention",
     "weekday_profile",
     "widen_sparse_visitors",

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from monthfold.functions.dates import month_bounds
 from monthfold.operators import audit, trip_rules
 from monthfold.operators.estimates import estimate_gain
 from monthfold.operators.layouts import compact_masks
+from monthfold.operators.lookup import filter_entity
 from monthfold.operators.pack import compact_daily
-from monthfold.operators.rebuild import FactTables, rebuild
-from monthfold.plans.inputs import stored_compact, stored_daily, stored_raw
+from monthfold.operators.rebuild import FactTables, read_raw
+from monthfold.plans.inputs import raw_trips, stored_compact, stored_daily, stored_tables
 from monthfold.presets import READINGS, TRIP_FARES, TRIPS, VISITOR_HITS
 from monthfold.sources.files import read_source
-from monthfold.sources.tables import Warehouse
+from monthfold.sources.tables import Warehouse, month_partition
 
 CANDIDATE_KEYS = {
     "vendor": ["vendor_id"],
@@ -22,26 +26,63 @@ CANDIDATE_KEYS = {
 }
 
 
-def reconcile_three_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def reconcile_three_tables(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    vendor_id: int | None = None,
+    month: date | None = None,
+    raw_table: str | None = None,
+) -> DataFrame:
     """Check every vendor-day of the stored compact fact against the stored daily fact and the raw trips.
 
     Sound tables give ``match`` everywhere, except ``missing`` for trips without a vendor or a pickup time,
-    whose values the compact fact does not keep.
+    whose values the compact fact does not keep. ``vendor_id`` and ``month`` narrow the check, and what it reads.
+    ``raw_table`` is by default the warehouse's ``trips``, or ``source_trips``, the files, if it has none.
     """
-    warehouse = warehouse or Warehouse(spark)
-    daily = stored_daily(spark, data_dir, warehouse).read()
-    compact = FactTables.of(warehouse, TRIPS).compact
-    if not compact.exists():
-        compact.replace(compact_daily(daily, TRIPS))
-    return audit.reconcile(compact.read(), daily, read_source(spark, data_dir, "trips"), TRIPS)
+    daily = stored_daily(spark, data_dir, warehouse, raw_table)
+    if warehouse:
+        compact = stored_compact(spark, data_dir, warehouse, raw_table)
+    else:
+        compact = FactTables.of(daily.warehouse, TRIPS).compact.replace(compact_daily(daily.read(), TRIPS))
+    raw = raw_trips(spark, data_dir, warehouse, raw_table, month and month_bounds(month))
+    sides = [table.read(month and month_partition(month)) for table in (compact, daily)] + [raw]
+    if vendor_id is not None:
+        sides = [filter_entity(rows, TRIPS, vendor_id) for rows in sides]
+    return audit.reconcile(*sides, TRIPS)
+
+
+def trace_vendor_month(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    vendor_id: int = 2,
+    month: date = date(2019, 9, 1),
+) -> DataFrame:
+    """One vendor-month side by side from the stored raw, daily and compact tables, to see which of them is wrong.
+
+    There is a row for every metric in every slot, idle days and padding included.
+    """
+    raw, daily, compact = stored_tables(spark, data_dir, warehouse)
+    trips = read_raw(raw.warehouse, TRIPS, raw.name, month_bounds(month))
+    sides = compact.read(month_partition(month)), daily.read(month_partition(month)), trips
+    return audit.trace_month(*(filter_entity(rows, TRIPS, vendor_id) for rows in sides), TRIPS, month)
 
 
 def spot_check_sample(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rate: float = 0.1, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    rate: float = 0.1,
+    seed: int = 0,
+    raw_table: str | None = None,
 ) -> DataFrame:
-    """A cheap routine audit: trips and fares of a repeatable random sample of compact rows, beside the raw ones."""
-    compact = stored_compact(spark, data_dir, warehouse).read()
-    return audit.spot_check(compact, read_source(spark, data_dir, "trips"), TRIP_FARES, rate, seed)
+    """A cheap routine audit: trips and fares of a repeatable random sample of compact rows, beside the raw ones.
+
+    ``raw_table`` is by default the warehouse's ``trips``, or ``source_trips``, the files, if it has none.
+    """
+    compact = stored_compact(spark, data_dir, warehouse, raw_table).read()
+    return audit.spot_check(compact, raw_trips(spark, data_dir, warehouse, raw_table), TRIP_FARES, rate, seed)
 
 
 def check_compact_layout(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -54,11 +95,8 @@ def table_footprint(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
     ``row_reduction`` is the daily table's rows over each table's. Fewer rows need not mean fewer bytes.
     """
-    if warehouse:
-        raw, daily, compact = (find(spark, data_dir, warehouse) for find in (stored_raw, stored_daily, stored_compact))
-    else:
-        raw, daily, compact = rebuild(Warehouse(spark), read_source(spark, data_dir, "trips"), TRIPS)
-    return audit.table_footprint(spark, {table.name: table.register() for table in (raw, daily, compact)}, daily.name)
+    tables = stored_tables(spark, data_dir, warehouse)
+    return audit.table_footprint(spark, {table.name: table.register() for table in tables}, tables.daily.name)
 
 
 def audit_trip_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from monthfold.functions.sql import none_null
+from monthfold.operators.lookup import filter_days
 from monthfold.operators.pack import compact_monthly
-from monthfold.operators.rebuild import FactTables
-from monthfold.plans.load import build_compact_fact, build_daily_fact, ingest_trips
+from monthfold.operators.rebuild import FactTables, Period, ingest, read_raw, rebuild
+from monthfold.plans.load import SOURCE_TRIPS, build_compact_fact, build_daily_fact, ingest_trips
 from monthfold.presets import TRIPS
 from monthfold.sources.files import read_source
 from monthfold.sources.folders import materialize
@@ -18,27 +19,59 @@ from monthfold.spec import FactSpec
 def stored_raw(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
     """The warehouse's raw table, loaded first if it has none."""
     table = FactTables.of(warehouse or Warehouse(spark), TRIPS).raw
-    if not table.exists():
-        ingest_trips(spark, data_dir, table.warehouse)
+    if warehouse is None:
+        ingest(table, read_source(spark, data_dir, "trips"), TRIPS)
+    elif not table.exists():
+        ingest_trips(spark, data_dir, warehouse)
     return table
 
 
-def stored_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
+def default_raw_table(warehouse: Warehouse | None) -> str:
+    """The warehouse's table ``trips`` if it has one, and else the source files."""
+    raw = warehouse and FactTables.of(warehouse, TRIPS).raw
+    return raw.name if raw and raw.exists() else SOURCE_TRIPS
+
+
+def raw_trips(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, raw_table: str | None, period: Period | None = None
+) -> DataFrame:
+    """The trips of the named or the default raw table, or only those from a first through a last day."""
+    name = raw_table or default_raw_table(warehouse)
+    if name != SOURCE_TRIPS:
+        return read_raw(warehouse or Warehouse(spark), TRIPS, name, period)
+    trips = read_source(spark, data_dir, "trips")
+    return filter_days(trips, TRIPS, *period) if period else trips
+
+
+def stored_daily(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, raw_table: str | None = None
+) -> Table:
     """The warehouse's daily fact, built first if it has none."""
     table = FactTables.of(warehouse or Warehouse(spark), TRIPS).daily
     if not table.exists():
-        build_daily_fact(spark, data_dir, table.warehouse)
+        build_daily_fact(spark, data_dir, table.warehouse, raw_table or default_raw_table(warehouse))
     return table
 
 
-def stored_compact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Table:
+def stored_compact(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, raw_table: str | None = None
+) -> Table:
     """The warehouse's compact fact, built first if it has none."""
     table = FactTables.of(warehouse or Warehouse(spark), TRIPS).compact
-    if not table.exists():
-        build_compact_fact(spark, data_dir, table.warehouse)
+    if warehouse is None:
+        table.replace(compact_monthly(raw_trips(spark, data_dir, None, raw_table), TRIPS))
+    elif not table.exists():
+        build_compact_fact(spark, data_dir, warehouse, raw_table or default_raw_table(warehouse))
     return table
 
 
+def stored_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> FactTables:
+    """The warehouse's raw, daily and compact tables, of which those that it lacks are built first."""
+    if warehouse is None:
+        return rebuild(Warehouse(spark), read_source(spark, data_dir, "trips"), TRIPS)
+    return FactTables(*(find(spark, data_dir, warehouse) for find in (stored_raw, stored_daily, stored_compact)))
+
+
 def read_compact_fact(
     spark: SparkSession,
     data_dir: str,

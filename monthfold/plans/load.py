@@ -3,35 +3,62 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from monthfold.operators import trip_rules
+from monthfold.operators import audit, trip_rules
 from monthfold.operators.pack import compact_daily, compact_monthly
-from monthfold.operators.rebuild import FactTables, ingest, rebuild, verified_totals
-from monthfold.operators.rollup import daily_rollup, drop_copies
+from monthfold.operators.rebuild import FactTables, ingest, read_raw, rebuild, verified_totals, verify
+from monthfold.operators.rollup import add_year, daily_rollup, drop_copies
 from monthfold.operators.sessions import compact_sessions
-from monthfold.presets import READINGS, SITE_HITS, TRIP_FARES, TRIPS
-from monthfold.sources.files import read_source, scan_table, source_path
+from monthfold.presets import PUBLISHED_COLUMNS, READINGS, SITE_HITS, SURCHARGE, TRIP_FARES, TRIPS
+from monthfold.sources.deliveries import Deliveries, file_fingerprints
+from monthfold.sources.files import read_source, scan_parquet, source_path
 from monthfold.sources.schemas import FEED_SCHEMAS, require_columns
 from monthfold.sources.tables import Warehouse
 
+# The name under which the trip files stand in for a raw table.
+SOURCE_TRIPS = "source_trips"
 
-def _trips_by_name(warehouse: Warehouse, data_dir: str, raw_table: str | None) -> DataFrame:
-    """A catalog table of trips, or else the source files, registered as ``source_trips`` without a copy."""
-    return scan_table(warehouse.spark, raw_table or warehouse.attach("source_trips", source_path(data_dir, "trips")))
 
+def identifying_columns(trips: DataFrame) -> list[str]:
+    """The columns by whose values a file of trips is recognised."""
+    return [name for name in (*TRIPS.sources, trip_rules.DELIVERED) if name in trips.columns]
 
-def ingest_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the trip files, uncleaned, into the table ``trips``, partitioned by pickup year."""
-    table = FactTables.of(warehouse or Warehouse(spark), TRIPS).raw
-    return ingest(table, read_source(spark, data_dir, "trips"), TRIPS).read()
+
+def trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprints of the trip files. Only a table that outlasts its job needs them."""
+    trips = read_source(spark, data_dir, "trips")
+    return file_fingerprints(trips, identifying_columns(trips))
+
+
+def _trips_by_name(warehouse: Warehouse, data_dir: str, raw_table: str) -> DataFrame:
+    if raw_table == SOURCE_TRIPS:
+        raw_table = warehouse.attach(SOURCE_TRIPS, source_path(data_dir, "trips"))
+    return read_raw(warehouse, TRIPS, raw_table)
+
+
+def ingest_trips(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, append: bool = False
+) -> DataFrame:
+    """Load the trip files, uncleaned, into the table ``trips``, partitioned by pickup year.
+
+    The load replaces the one before, but only once it has succeeded. With ``append``, the files that the table
+    does not hold yet are added to it instead.
+    """
+    table, trips = FactTables.of(warehouse or Warehouse(spark), TRIPS).raw, read_source(spark, data_dir, "trips")
+    deliveries = Deliveries(table)
+    if append and table.exists():
+        columns = identifying_columns(trips)
+        return deliveries.take_in(trips, columns, lambda new, change: table.append(add_year(new, TRIPS), change)).read()
+    return ingest(table, trips, TRIPS, deliveries.change_to(warehouse and trip_files(spark, data_dir))).read()
 
 
 def build_daily_fact(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, raw_table: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, raw_table: str = SOURCE_TRIPS
 ) -> DataFrame:
     """Replace ``fact_vendor_daily_activity``: the trip count and eight sums per vendor and day.
 
-    ``raw_table`` names a catalog table to read in place of the source files.
+    ``raw_table`` names a table of the warehouse or the catalog to read in place of the source files.
     """
     warehouse = warehouse or Warehouse(spark)
     days = daily_rollup(_trips_by_name(warehouse, data_dir, raw_table), TRIPS)
@@ -39,15 +66,19 @@ def build_daily_fact(
 
 
 def build_compact_fact(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, raw_table: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, raw_table: str = SOURCE_TRIPS
 ) -> DataFrame:
     """Replace ``fact_vendor_activity``: one row of ten 31-slot arrays per vendor and month.
 
-    ``raw_table`` names a catalog table to read in place of the source files.
+    ``raw_table`` names a table of the warehouse or the catalog to read in place of the source files. The fact
+    remembers the files that it was built from, so that merging them later does not count them again.
     """
-    warehouse = warehouse or Warehouse(spark)
-    months = compact_monthly(_trips_by_name(warehouse, data_dir, raw_table), TRIPS)
-    return FactTables.of(warehouse, TRIPS).compact.replace(months).read()
+    raw, _, compact = FactTables.of(warehouse or Warehouse(spark), TRIPS)
+    files = Deliveries(raw).known() if raw_table in (raw.name, raw.sql_name) else None
+    if warehouse and raw_table == SOURCE_TRIPS:
+        files = trip_files(spark, data_dir)
+    months = compact_monthly(_trips_by_name(compact.warehouse, data_dir, raw_table), TRIPS)
+    return compact.replace(months, Deliveries(compact).change_to(files)).read()
 
 
 def rebuild_all_tables(
@@ -63,8 +94,38 @@ def rebuild_all_tables(
     Every step replaces its table, so a stopped load is simply run again. Given the same ``run_id``, it
     resumes after the last table it finished.
     """
-    warehouse = Warehouse(spark, target, table_format, database)
-    return verified_totals(rebuild(warehouse, read_source(spark, data_dir, "trips"), TRIPS, run_id), TRIPS)
+    warehouse, trips = Warehouse(spark, target, table_format, database), read_source(spark, data_dir, "trips")
+    files = trip_files(spark, data_dir) if target else None
+    return verified_totals(rebuild(warehouse, trips, TRIPS, run_id, files), TRIPS)
+
+
+def load_published_files(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    options: dict[str, str] | None = None,
+    columns: dict[str, str] | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Load any folder of published trip files into the three tables, check them, and total each vendor-month.
+
+    The folder itself holds the Parquet files. The raw table keeps every column of any file under its published
+    name, null where a file lacks it. ``options`` go to the reader and its file system. ``columns`` maps names such
+    as ``vendor_id`` to the files' own, where those are not the usual camel case.
+    """
+    names = PUBLISHED_COLUMNS | (columns or {})
+    if unknown := names.keys() - PUBLISHED_COLUMNS.keys():
+        raise ValueError(f"unknown columns {sorted(unknown)}; choose from {list(PUBLISHED_COLUMNS)}")
+    spec, trips = TRIPS.reading(names), scan_parquet(spark, data_dir, **{"mergeSchema": "true", **(options or {})})
+    if missing := [name for name in spec.sources if name.lower() not in map(str.lower, trips.columns)]:
+        raise ValueError(f"the files have no column {missing}; say what they call these among {trips.columns}")
+
+    tables = rebuild(warehouse or Warehouse(spark), trips, spec, run_id)
+    verify(tables, spec)
+    raw, daily, compact = (table.read() for table in tables)
+    surcharge = F.col(names[SURCHARGE.source]) if names[SURCHARGE.source] in raw.columns else F.lit(None)
+    totals = audit.entity_totals(compact, daily, raw, spec, {"raw_surcharge": surcharge.cast("double")})
+    return totals.select(F.col(spec.key).cast("string").alias("vendor_code"), *totals.columns[1:])
 
 
 def compact_from_daily_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

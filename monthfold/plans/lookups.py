@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthfold.functions.dates import month_bounds
 from monthfold.operators import lookup
-from monthfold.operators.expand import expand
+from monthfold.operators.expand import Days, expand
+from monthfold.operators.rebuild import read_raw
 from monthfold.plans.inputs import stored_compact, stored_daily, stored_raw
 from monthfold.presets import TRIPS
 from monthfold.sources.tables import Warehouse, month_partition
@@ -45,9 +47,13 @@ def drill_down_month(
     warehouse: Warehouse | None = None,
     vendor_id: int = 2,
     month: date = date(2019, 9, 1),
+    days: Days = "active",
 ) -> DataFrame:
-    """One vendor-month of the stored compact fact, opened into its active days in date order."""
-    return lookup.drill_down(stored_compact(spark, data_dir, warehouse).read(), TRIPS, vendor_id, month)
+    """One vendor-month of the stored compact fact, opened into its days in date order.
+
+    ``days`` chooses the ``active`` ones, all of the ``calendar``, or all 31 ``slots`` with the padding.
+    """
+    return lookup.drill_down(stored_compact(spark, data_dir, warehouse).read(), TRIPS, vendor_id, month, days)
 
 
 def lookup_daily_month(
@@ -70,4 +76,5 @@ def lookup_raw_month(
     month: date = date(2019, 9, 1),
 ) -> DataFrame:
     """One vendor's trips of one month from the year-partitioned table, in pickup order."""
-    return lookup.lookup_raw(stored_raw(spark, data_dir, warehouse).read(), TRIPS, vendor_id, month)
+    raw = stored_raw(spark, data_dir, warehouse)
+    return lookup.lookup_raw(read_raw(raw.warehouse, TRIPS, raw.name, month_bounds(month)), TRIPS, vendor_id, month)

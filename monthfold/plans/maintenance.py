@@ -2,7 +2,8 @@
 
 Each one first creates its table if the warehouse does not have it yet, and can then be run again and again.
 Where a job takes ``existing_table``, it works on that compact vendor table instead, whichever arrays it has.
-The months it rewrites may then lose their row of zeros for the unknown vendor.
+Where it takes ``raw_table``, it reads its trips from there: by default from the warehouse's ``trips``, or from
+``source_trips``, the files, if the warehouse has no such table.
 """
 
 from __future__ import annotations
@@ -13,35 +14,38 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthfold.functions.dates import day_of
-from monthfold.operators import maintain, revise, trip_rules
-from monthfold.operators.lookup import filter_days
+from monthfold.functions.dates import day_of, month_bounds
+from monthfold.functions.sql import none_null
+from monthfold.operators import maintain, repair, revise, trip_rules
 from monthfold.operators.pack import compact_monthly
-from monthfold.plans.inputs import stored_compact
+from monthfold.operators.rebuild import FactTables, read_raw
+from monthfold.plans.inputs import default_raw_table, raw_trips, stored_compact, stored_tables
+from monthfold.plans.load import SOURCE_TRIPS, identifying_columns
 from monthfold.presets import SURCHARGE, TRIP_FARES, TRIPS
+from monthfold.sources.deliveries import Deliveries
 from monthfold.sources.files import read_source
-from monthfold.sources.folders import qualified, set_aside
-from monthfold.sources.tables import Table, Warehouse
+from monthfold.sources.folders import set_aside
+from monthfold.sources.tables import Change, Table, Warehouse
 from monthfold.spec import FactSpec
+from monthfold.streaming.batches import is_streamed
 
 
 def _packed_fares(trips: DataFrame) -> DataFrame:
     return compact_monthly(trips, TRIP_FARES, "drop")
 
 
+def _spec_of(table: Table) -> FactSpec:
+    return TRIPS.plus(SURCHARGE).within(table.recover().schema().names)
+
+
 def _table_to_change(
-    warehouse: Warehouse,
-    existing_table: str | None,
-    own_table: str,
-    data_dir: str,
-    first_rows: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse, existing_table: str | None, own_table: str, first_rows: Callable[[], DataFrame]
 ) -> tuple[Table, FactSpec]:
-    """The named table, or else the job's own, begun with ``first_rows`` of the trips; and the spec of its arrays."""
+    """The named table, or else the job's own, begun with ``first_rows``; and the spec of its arrays."""
     table = warehouse.table(existing_table or own_table, TRIPS.keys)
     if not (existing_table or table.exists()):
-        table.replace(first_rows(read_source(warehouse.spark, data_dir, "trips")))
-    table.recover()
-    return table, TRIPS.plus(SURCHARGE).within(table.read().columns)
+        table.replace(first_rows())
+    return table, _spec_of(table)
 
 
 def append_nightly_slots(
@@ -51,47 +55,50 @@ def append_nightly_slots(
     load_date: date = date(2020, 3, 31),
     days: int = 3,
     existing_table: str | None = None,
+    raw_table: str | None = None,
 ) -> DataFrame:
     """Load finished days one by one into ``fact_vendor_fares_nightly``, starting with ``load_date``.
 
     A new table starts with all trips picked up before that date.
     """
 
-    def history(trips: DataFrame) -> DataFrame:
-        packed = _packed_fares(trips.where(day_of(TRIPS.time) < load_date))
+    def history() -> DataFrame:
+        packed = _packed_fares(raw_trips(spark, data_dir, warehouse, raw_table).where(day_of(TRIPS.time) < load_date))
         return packed.withColumn(revise.LAST_LOAD, F.lit(None).cast("date"))
 
     warehouse = warehouse or Warehouse(spark)
-    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares_nightly", data_dir, history)
-    last_date = load_date + timedelta(days=days - 1)
-    due = filter_days(read_source(spark, data_dir, "trips"), spec, load_date, last_date)
+    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares_nightly", history)
+    due = raw_trips(spark, data_dir, warehouse, raw_table, (load_date, load_date + timedelta(days=days - 1)))
     with set_aside(due.select(spec.sources)) as trips:
+        if not raw_table and default_raw_table(warehouse) != SOURCE_TRIPS and trips.isEmpty():
+            raise ValueError("the warehouse has no raw trips for these days; append them first, or name a raw table")
         for offset in range(days):
             maintain.load_day(table, trips, spec, load_date + timedelta(days=offset))
     return table.read()
 
 
 def merge_late_trips(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    delivery: str | None = None,
-    existing_table: str | None = None,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, existing_table: str | None = None
 ) -> DataFrame:
     """Add a delivery's late trips to their slots in ``fact_vendor_activity_merged``, exactly once.
 
-    A new table starts with the trips that came on time. ``delivery`` names the delivery, by default after
-    its folder; a name that the table has seen before is skipped.
+    A new table starts with the trips that came on time. Files are recognised by their content, under whatever
+    path: those that the table was built from or has merged before are skipped, and all others are merged.
     """
+    trips = read_source(spark, data_dir, "trips")
 
-    def on_time(trips: DataFrame) -> DataFrame:
+    def on_time() -> DataFrame:
         packed = compact_monthly(trips.where(~trip_rules.is_late()), TRIPS, "drop")
         return maintain.track_lateness(packed, TRIPS, late=False)
 
+    def merge(new: DataFrame, change: Change) -> None:
+        maintain.merge_late_events(table, new.where(trip_rules.is_late()), spec, change)
+
     warehouse = warehouse or Warehouse(spark)
-    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_activity_merged", data_dir, on_time)
-    late = read_source(spark, data_dir, "trips").where(trip_rules.is_late())
-    return maintain.merge_late_events(table, late, spec, delivery or qualified(spark, data_dir)).read()
+    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_activity_merged", on_time)
+    if is_streamed(table):
+        raise ValueError(f"a stream feeds {table.name} and counts late trips itself; put the files in its folder")
+    return Deliveries(table).take_in(trips, identifying_columns(trips), merge).read()
 
 
 def upsert_day_restatements(
@@ -102,11 +109,11 @@ def upsert_day_restatements(
     A new table starts with all trips. Invalid corrections are kept in ``quarantined_restatements``.
     """
 
-    def as_reported(trips: DataFrame) -> DataFrame:
-        return _packed_fares(trips).withColumn(revise.RESTATED_DAYS, F.lit(0))
+    def as_reported() -> DataFrame:
+        return _packed_fares(raw_trips(spark, data_dir, warehouse, None)).withColumn(revise.RESTATED_DAYS, F.lit(0))
 
     warehouse = warehouse or Warehouse(spark)
-    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares_restated", data_dir, as_reported)
+    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares_restated", as_reported)
     if spec != TRIP_FARES:
         raise ValueError(f"corrections state only trips and fares, but {table.name} holds {spec.arrays}")
 
@@ -126,18 +133,20 @@ def backfill_month(
     warehouse: Warehouse | None = None,
     month: date = date(2019, 9, 1),
     existing_table: str | None = None,
+    raw_table: str | None = None,
 ) -> DataFrame:
-    """Recompute one month of ``fact_vendor_fares`` from all its trips, and leave the other months as they are.
+    """Recompute one month of ``fact_vendor_fares_backfilled`` from all its trips, and leave the others as they are.
 
     A new table starts with the trips that came on time.
     """
 
-    def on_time(trips: DataFrame) -> DataFrame:
-        return _packed_fares(trips.where(~trip_rules.is_late()))
+    def on_time() -> DataFrame:
+        return _packed_fares(raw_trips(spark, data_dir, warehouse, raw_table).where(~trip_rules.is_late()))
 
     warehouse = warehouse or Warehouse(spark)
-    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares", data_dir, on_time)
-    return maintain.backfill_month(table, read_source(spark, data_dir, "trips"), spec, month).read()
+    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares_backfilled", on_time)
+    trips = raw_trips(spark, data_dir, warehouse, raw_table, month_bounds(month))
+    return maintain.backfill_month(table, trips, spec, month).read()
 
 
 def expire_old_days(
@@ -147,16 +156,50 @@ def expire_old_days(
     keep_from: date = date(2019, 2, 15),
     existing_table: str | None = None,
 ) -> DataFrame:
-    """Remove all days before a retention date from ``fact_vendor_fares``. A new table starts with all trips."""
+    """Remove all days before a retention date from ``fact_vendor_fares_retained``.
+
+    A new table starts with all trips.
+    """
+
+    def everything() -> DataFrame:
+        return _packed_fares(raw_trips(spark, data_dir, warehouse, None))
+
     warehouse = warehouse or Warehouse(spark)
-    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares", data_dir, _packed_fares)
+    table, spec = _table_to_change(warehouse, existing_table, "fact_vendor_fares_retained", everything)
     return maintain.expire_before(table, spec, keep_from).read()
 
 
-def add_metric_array(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Extend ``fact_vendor_activity`` by an array of daily surcharges, filled for all history."""
-    table = stored_compact(spark, data_dir, warehouse)
-    return maintain.add_metric(table, read_source(spark, data_dir, "trips"), TRIPS, SURCHARGE).read()
+def add_metric_array(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, raw_table: str | None = None
+) -> DataFrame:
+    """Extend ``fact_vendor_activity`` by an array of daily surcharges, filled for all history.
+
+    A stream that feeds the table must have caught up first, and keeps the new array current afterwards.
+    """
+    table = stored_compact(spark, data_dir, warehouse, raw_table)
+    trips = raw_trips(spark, data_dir, warehouse, raw_table)
+    return maintain.add_metric(table, trips, TRIPS, SURCHARGE, same_counts=is_streamed(table)).read()
+
+
+def repair_stale_facts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    raw_table: str = "trips",
+    daily_table: str = "fact_vendor_daily_activity",
+    compact_table: str = "fact_vendor_activity",
+) -> DataFrame:
+    """Rebuild just the vendor-months in which the stored facts no longer agree with the stored raw table.
+
+    It needs neither source files nor word of what changed, and the raw table may be one that a stream fills.
+    Returns every known vendor's months with what was done to them, and their counts and fares as now stored.
+    """
+    warehouse = warehouse or stored_tables(spark, data_dir, None).raw.warehouse
+    _, daily, compact = FactTables.of(warehouse, TRIPS, daily=daily_table, compact=compact_table)
+    repairs = repair.repair_facts(read_raw(warehouse, TRIPS, raw_table), daily, compact, _spec_of(compact))
+    stored, repaired = (rows.where(none_null(*TRIPS.row_keys)) for rows in (compact.read(), repairs))
+    months = stored.join(repaired.where("in_compact"), TRIPS.row_keys, "full").fillna("unchanged", [repair.ACTION])
+    return months.select(*TRIPS.row_keys, repair.ACTION, *TRIP_FARES.arrays)
 
 
 def diff_compact_versions(

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthfold.functions.arrays import array_total
 from monthfold.operators import regroup
 from monthfold.operators.hierarchy import group_rollup
 from monthfold.operators.joins import join_dimension
 from monthfold.operators.pack import compact_monthly
 from monthfold.operators.rebuild import FactTables
+from monthfold.operators.rollup import drop_copies
 from monthfold.operators.similarity import similar_entities
 from monthfold.operators.summaries import monthly_totals, subtotals
 from monthfold.plans.inputs import read_compact_fact
@@ -111,3 +113,20 @@ def device_uptime_by_model(spark: SparkSession, data_dir: str, warehouse: Wareho
         compact = compact_monthly(read_source(spark, data_dir, "device_readings"), spec, "drop")
     models = read_source(spark, data_dir, "dim_device").select("device_id", "device_model")
     return regroup.uptime_by(join_dimension(compact, spec, models), spec, "device_model")
+
+
+def vendor_terminal_activity(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Each vendor's terminals beside its trips, to find the days on which they ran but no trips were reported.
+
+    Devices without a known vendor are left out, and so are months without readings. No row is expanded into days.
+    """
+    if warehouse and (table := FactTables.of(warehouse, READINGS).compact).exists():
+        devices = table.read()
+    else:
+        readings = drop_copies(read_source(spark, data_dir, "device_readings"), "reading_id", READINGS.sources)
+        devices = compact_monthly(readings, READINGS, "drop")
+    owners = read_source(spark, data_dir, "dim_device").select("device_id", "vendor_id")
+    trips = read_compact_fact(spark, data_dir, warehouse, TRIP_COUNTS)
+    months = regroup.compare_activity(join_dimension(devices, READINGS, owners), READINGS, trips, TRIP_COUNTS)
+    energy, count = array_total(READINGS.metric("energy_wh").array, "double"), array_total(TRIPS.count.array, "bigint")
+    return months.withColumn("energy_per_trip", F.try_divide(energy, count))

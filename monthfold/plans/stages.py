@@ -1,23 +1,38 @@
-"""Jobs that show the steps between raw trips and compact rows."""
+"""Jobs that show the steps between raw trips and compact rows, for all trips or for one vendor or month."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from monthfold.functions.dates import month_bounds
 from monthfold.operators import densify, lookup, rollup
 from monthfold.presets import TRIPS
 from monthfold.sources.files import read_source
 from monthfold.spec import SLOT
 
 
-def trip_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trips(spark: SparkSession, data_dir: str, vendor_id: int | None, month: date | None) -> DataFrame:
+    trips = read_source(spark, data_dir, "trips")
+    if vendor_id is not None:
+        trips = lookup.filter_entity(trips, TRIPS, vendor_id)
+    return lookup.filter_days(trips, TRIPS, *month_bounds(month)) if month else trips
+
+
+def trip_calendar_keys(
+    spark: SparkSession, data_dir: str, vendor_id: int | None = None, month: date | None = None
+) -> DataFrame:
     """Every trip with its date, its month and the slot it falls into."""
-    return rollup.add_reverse_day_index(rollup.add_calendar_keys(read_source(spark, data_dir, "trips"), TRIPS), TRIPS)
+    trips = _trips(spark, data_dir, vendor_id, month)
+    return rollup.add_reverse_day_index(rollup.add_calendar_keys(trips, TRIPS), TRIPS)
 
 
-def indexed_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def indexed_daily_rollup(
+    spark: SparkSession, data_dir: str, vendor_id: int | None = None, month: date | None = None
+) -> DataFrame:
     """The trip count and eight sums per vendor, month and slot."""
-    return rollup.indexed_daily_rollup(read_source(spark, data_dir, "trips"), TRIPS)
+    return rollup.indexed_daily_rollup(_trips(spark, data_dir, vendor_id, month), TRIPS)
 
 
 def preview_indexed_days(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
@@ -35,14 +50,18 @@ def day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return densify.day_grid(entity_months(spark, data_dir))
 
 
-def dense_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_day_grid(
+    spark: SparkSession, data_dir: str, vendor_id: int | None = None, month: date | None = None
+) -> DataFrame:
     """31 indexed rows per observed vendor-month, in which days without trips show as nulls."""
-    return densify.densify_days(indexed_daily_rollup(spark, data_dir), TRIPS)
+    return densify.densify_days(indexed_daily_rollup(spark, data_dir, vendor_id, month), TRIPS)
 
 
-def zero_filled_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_filled_days(
+    spark: SparkSession, data_dir: str, vendor_id: int | None = None, month: date | None = None
+) -> DataFrame:
     """The dense day grid with an activity flag and typed zeros, for tools that cannot handle gaps."""
-    return densify.zero_fill(dense_day_grid(spark, data_dir), TRIPS)
+    return densify.zero_fill(dense_day_grid(spark, data_dir, vendor_id, month), TRIPS)
 
 
 def collect_ordered_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Checkpoints lie in the warehouse, so running a job again on the same warehouse resumes it. With ``every``,
 such as ``"5 minutes"``, a job keeps running instead. ``files_per_batch`` splits a backlog into micro-batches.
 
-A job's first run reads its whole source folder and replaces its table, so that folder must hold all history.
+A job's first run reads its whole source folder and begins its table from that. It refuses a table that is already
+there unless it is told to ``replace`` it, in which case the folder must hold all history.
 """
 
 from __future__ import annotations
@@ -12,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold.operators.rebuild import FactTables
-from monthfold.operators.sessions import START
-from monthfold.presets import READINGS, SITE_VISITOR_HITS, TRIPS
+from monthfold.presets import READINGS, SITE_VISITOR_HITS, SURCHARGE, TRIPS
 from monthfold.sources.files import scan_table, stream_source
 from monthfold.sources.tables import Warehouse
 from monthfold.spec import YEAR
 from monthfold.streaming import facts
 from monthfold.streaming.outages import maintain_outages
-from monthfold.streaming.sessions import maintain_sessions
+from monthfold.streaming.sessions import maintain_sessions, sessions_table
 
 
 def stream_ingest_trips(
@@ -29,7 +29,10 @@ def stream_ingest_trips(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Append arriving trip files to ``streamed_trips``, and return its control totals per year and delivery day."""
+    """Append arriving trip files to ``streamed_trips``, and return its control totals per year and delivery day.
+
+    Builds, audits and repairs read that table when it is given as their ``raw_table``.
+    """
     table = (warehouse or Warehouse(spark)).table("streamed_trips", partition_by=YEAR)
     facts.append_raw(stream_source(spark, data_dir, "trips", files_per_batch), TRIPS, table, every).awaitTermination()
     spark.catalog.refreshTable(table.sql_name)
@@ -47,11 +50,12 @@ def stream_daily_fact(
     warehouse: Warehouse | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Keep ``fact_vendor_daily_activity`` current, correcting earlier days as late trips arrive."""
     table = FactTables.of(warehouse or Warehouse(spark), TRIPS).daily
     trips = stream_source(spark, data_dir, "trips", files_per_batch)
-    facts.maintain_daily(trips, TRIPS, table, every=every).awaitTermination()
+    facts.maintain_daily(trips, TRIPS, table, every, replace).awaitTermination()
     return table.read()
 
 
@@ -61,11 +65,12 @@ def stream_compact_fact(
     warehouse: Warehouse | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Keep ``fact_vendor_activity`` current, updating the slots of open and past months."""
     table = FactTables.of(warehouse or Warehouse(spark), TRIPS).compact
     trips = stream_source(spark, data_dir, "trips", files_per_batch)
-    facts.maintain_compact(trips, TRIPS, table, every=every).awaitTermination()
+    facts.maintain_compact(trips, TRIPS, table, every=every, replace=replace, optional=[SURCHARGE]).awaitTermination()
     return table.read()
 
 
@@ -75,11 +80,13 @@ def stream_compact_telemetry(
     warehouse: Warehouse | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Keep ``streamed_device_activity`` current from readings of which some are delivered twice."""
     table = (warehouse or Warehouse(spark)).table("streamed_device_activity", READINGS.keys)
     readings = stream_source(spark, data_dir, "device_readings", files_per_batch)
-    facts.maintain_deduplicated(readings, READINGS.without_flags(), table, "reading_id", every=every).awaitTermination()
+    spec = READINGS.without_flags()
+    facts.maintain_deduplicated(readings, spec, table, "reading_id", every, replace).awaitTermination()
     return table.read()
 
 
@@ -89,11 +96,12 @@ def stream_web_sessions(
     warehouse: Warehouse | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Keep ``web_sessions`` current: each visitor's runs of hits on a site without a pause of over 30 minutes."""
-    table = (warehouse or Warehouse(spark)).table("web_sessions", SITE_VISITOR_HITS.keys, by_month_of=START)
+    table = sessions_table(warehouse or Warehouse(spark), "web_sessions", SITE_VISITOR_HITS)
     hits = stream_source(spark, data_dir, "web_hits", files_per_batch)
-    maintain_sessions(hits, SITE_VISITOR_HITS, table, "hit_id", every=every).awaitTermination()
+    maintain_sessions(hits, SITE_VISITOR_HITS, table, "hit_id", every=every, replace=replace).awaitTermination()
     return table.read()
 
 
@@ -103,9 +111,10 @@ def stream_device_outages(
     warehouse: Warehouse | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Keep ``device_outages`` current: each device's runs of three or more silent days."""
     table = (warehouse or Warehouse(spark)).table("device_outages", READINGS.keys, by_month_of="first_silent_date")
     readings = stream_source(spark, data_dir, "device_readings", files_per_batch)
-    maintain_outages(readings, READINGS, table, every=every).awaitTermination()
+    maintain_outages(readings, READINGS, table, every=every, replace=replace).awaitTermination()
     return table.read()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from monthfold.spec import FactSpec, Metric
 
 TRIPS = FactSpec(
@@ -30,18 +28,17 @@ ZONE_TRIPS = TRIPS.per("zone", "pickup_zone_id")
 SURCHARGE = Metric.sum("improvement_surcharge", "daily_surcharges_array")
 
 
-def _camel_case(name: str) -> str:
+def camel_case(name: str) -> str:
     first, *rest = name.split("_")
     return first + "".join(word.title() for word in rest)
 
 
-# The same facts over public taxi files whose columns are written in camel case.
-CAMEL_CASE_TRIPS = replace(
-    TRIPS,
-    keys=("vendorID",),
-    time="tpepPickupDateTime",
-    measures=tuple(Metric.sum(m.name, m.array, m.dtype, _camel_case(m.name), m.label) for m in TRIPS.measures),
-)
+# What published taxi files call the columns that the facts are made from.
+PUBLISHED_COLUMNS = {name: camel_case(name) for name in TRIPS.plus(SURCHARGE).sources} | {
+    "vendor_id": "vendorID",
+    "pickup_datetime": "tpepPickupDateTime",
+}
+CAMEL_CASE_TRIPS = TRIPS.reading(PUBLISHED_COLUMNS)
 
 READINGS = FactSpec(
     entity="device",

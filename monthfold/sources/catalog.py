@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
+from pyspark.errors import NumberFormatException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from monthfold.functions.sql import identifier, string_literal
 from monthfold.sources.files import scan_table
+from monthfold.sources.folders import path_exists
 
 REVISION = "monthfold.revision"
-# Formats whose partitions are listed by the catalog rather than by the format itself.
-FILE_FORMATS = ("parquet", "orc")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -33,22 +35,46 @@ class CatalogEntry:
     def mark(self, revision: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{REVISION}' = {string_literal(revision)})")
 
-    def update(self, schema: StructType, revision: str) -> None:
-        """Create the entry, or give it the columns and partitions that the files have gained."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}) USING {self.table_format} "
-            f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({identifier(self.partition_by)}) "
-            f"LOCATION {string_literal(self.path)}"
-        )
-        known = scan_table(self.spark, self.name).columns
-        if added := [column for column in schema if column.name not in known]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
-        if self.table_format in FILE_FORMATS:
+    def update(self, schema: StructType, revision: str, gained: Collection[str | None] | None = None) -> None:
+        """Create the entry, or give it the columns and partitions that the files now have.
+
+        Given the partitions ``gained`` since the entry was last right, the table's folder need not be listed.
+        """
+        if not self._has_columns(schema):
+            # The table is external, so its files stay.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}) USING {self.table_format} "
+                f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({identifier(self.partition_by)}) "
+                f"LOCATION {string_literal(self.path)}"
+            )
+            gained = None
+        if gained is None:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        elif gained:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._partition, gained))}")
         self.mark(revision)
 
     def empty_partition(self, value: str | None) -> None:
-        """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
+        """Let Spark overwrite one partition with no rows."""
         nulls = ", ".join("NULL" for name in scan_table(self.spark, self.name).columns if name != self.partition_by)
-        partition = f"{identifier(self.partition_by)} = {string_literal(value)}"
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false")
+        try:
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {self._partition(value)} SELECT {nulls} WHERE false")
+        except NumberFormatException:
+            # Spark does empty the null partition of a numeric column, but then fails to spell its name.
+            if value is not None or path_exists(self.spark, f"{self.path}/{self.partition_by}={NULL_PARTITION}"):
+                raise
+
+    def _has_columns(self, schema: StructType) -> bool:
+        """Whether the entry exists and has these columns, once those that it merely lacks have been added."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        known = dict(scan_table(self.spark, self.name).dtypes)
+        if not known.items() <= {(column.name, column.dataType.simpleString()) for column in schema}:
+            return False
+        if added := [column for column in schema if column.name not in known]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
+        return True
+
+    def _partition(self, value: str | None) -> str:
+        return f"PARTITION ({identifier(self.partition_by)} = {string_literal(value)})"

@@ -1,10 +1,10 @@
-"""Scratch space on the cluster's shared storage, and small control files."""
+"""Folders on the cluster's shared storage: scratch space, small control files, and moving finished output."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import is_instance_of
@@ -23,6 +23,36 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toString()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def files_and_bytes(spark: SparkSession, folder: str, names: Iterable[str]) -> tuple[int, int]:
+    """How many files these subfolders hold together, and how large they are."""
+    file_system, location = _locate(spark, folder)
+    summaries = [file_system.getContentSummary(location.suffix(f"/{name}")) for name in names]
+    return sum(summary.getFileCount() for summary in summaries), sum(summary.getLength() for summary in summaries)
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder into another, which need not exist. A stopped move can be repeated."""
+    file_system, origin = _locate(spark, source)
+    destination = spark._jvm.org.apache.hadoop.fs.Path(target)
+    moves = [(origin, destination)]
+    if file_system.exists(destination):
+        files = [entry.getPath() for entry in file_system.listStatus(origin)]
+        moves = [(file, destination.suffix(f"/{file.getName()}")) for file in files]
+    for old, new in moves:
+        if not file_system.rename(old, new):
+            raise OSError(f"could not move {old.toString()} to {new.toString()}")
+
+
 class ControlFile:
     """One line of text on shared storage. A stop while it is replaced leaves the old or the new line.
 

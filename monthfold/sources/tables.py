@@ -1,8 +1,8 @@
 """Stored tables: ordinary partitioned Spark tables that can be changed safely, a few months at a time.
 
-Plain files have no transactions, and a job that overwrites the months it reads can lose them if it stops
-half way. So a change first writes the new months aside, then notes them in the table's manifest, and only
-then overwrites. A stop before the note changes nothing; after it, the next writer finishes the overwrite.
+Plain files have no transactions, and a job that overwrites a table loses it if it fails half way. So new rows
+are first written aside, then noted in the table's manifest, and only then moved in, each partition after Spark
+has emptied it. A stop before the note changes nothing; after it, the next writer finishes the move.
 Each table must have one writer at a time.
 """
 
@@ -17,21 +17,39 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from monthfold.functions.dates import month_of
-from monthfold.functions.sql import identifier, string_literal
-from monthfold.sources.catalog import CatalogEntry
+from monthfold.functions.dates import day_of, month_of
+from monthfold.functions.sql import all_of, identifier, stack, string_literal
+from monthfold.sources.catalog import NULL_PARTITION, CatalogEntry
 from monthfold.sources.files import scan_table
-from monthfold.sources.folders import ControlFile, OwnFolder, qualified, scratch_folder
+from monthfold.sources.folders import (
+    ControlFile,
+    OwnFolder,
+    files_and_bytes,
+    move_files,
+    names_in,
+    qualified,
+    scratch_folder,
+    set_aside,
+)
 from monthfold.spec import MONTH
 
 logger = logging.getLogger(__name__)
 
+TABLE_FORMATS = ("parquet", "orc")
+# Columns that a table may store to let scans skip data. SQL shows them; `Table.read` does not.
 DERIVED_MONTH = "partition_month"
+DERIVED_DAY = "pruning_day"
+# A merge of up to this many rows broadcasts their keys.
+BROADCAST_KEYS = 500_000
+# Partitions are gathered into new files once they have more than their size calls for and this many each.
+FILE_BYTES = 32 * 1024**2
+SPARE_FILES = 4
 
 Partitions = Collection[str | None]
 
@@ -57,7 +75,7 @@ class _Manifest:
         applied: the latest version of each source of changes.
         revision: changes whenever the files do.
         staged_path: the rows of a change that is noted but not yet published, if there is one.
-        to_empty: the partitions that this change leaves without rows.
+        to_empty: the partitions whose old rows this change has yet to remove.
     """
 
     schema: dict
@@ -83,6 +101,8 @@ class Warehouse:
         database: str | None = None,
     ) -> None:
         """Without a ``location`` the tables go to scratch space and last as long as the application."""
+        if table_format not in TABLE_FORMATS:
+            raise ValueError(f"table_format must be one of {TABLE_FORMATS}, not {table_format!r}")
         self.spark = spark
         self.location = scratch_folder(spark) if location is None else qualified(spark, location)
         self.table_format = table_format
@@ -102,7 +122,13 @@ class Warehouse:
         return sql_name
 
     def table(
-        self, name: str, sort_by: Sequence[str] = (), *, partition_by: str = MONTH, by_month_of: str | None = None
+        self,
+        name: str,
+        sort_by: Sequence[str] = (),
+        *,
+        partition_by: str = MONTH,
+        by_month_of: str | None = None,
+        with_day_of: str | None = None,
     ) -> Table:
         """A handle on a table, which need not exist yet.
 
@@ -110,10 +136,14 @@ class Warehouse:
             sort_by: the order of rows within a file, which lets lookups skip row groups.
             partition_by: the partition column.
             by_month_of: instead, partition by the month of this date or timestamp column.
+            with_day_of: also store the date of this timestamp column as ``DERIVED_DAY``. Spark skips row groups
+                by a filter on a date, but not by one on a timestamp without a zone.
         """
         if not name.isidentifier():
             raise ValueError(f"a table's name is also its folder's and must be a plain word, not {name!r}")
-        return Table(self, name, tuple(sort_by), DERIVED_MONTH if by_month_of else partition_by, by_month_of)
+        sources = {DERIVED_MONTH: by_month_of, DERIVED_DAY: with_day_of}
+        derived = {column: source for column, source in sources.items() if source}
+        return Table(self, name, tuple(sort_by), DERIVED_MONTH if by_month_of else partition_by, derived)
 
     def _drop_scratch_database(self) -> None:
         """Scratch folders vanish with the application, so a lasting catalog should not go on listing them."""
@@ -125,7 +155,7 @@ class Table:
     """One table of a :class:`Warehouse`."""
 
     def __init__(
-        self, warehouse: Warehouse, name: str, sort_by: tuple[str, ...], partition_by: str, by_month_of: str | None
+        self, warehouse: Warehouse, name: str, sort_by: tuple[str, ...], partition_by: str, derived: dict[str, str]
     ) -> None:
         self.spark = warehouse.spark
         self.warehouse = warehouse
@@ -134,7 +164,7 @@ class Table:
         self.path = f"{warehouse.location}/{name}"
         self.partition_by = partition_by
         self._sort_by = sort_by
-        self._by_month_of = by_month_of
+        self._derived = derived
         self._layout = f"{warehouse.table_format} partitioned by {partition_by}"
         self._entry = CatalogEntry(self.spark, self.sql_name, self.path, warehouse.table_format, partition_by)
         self._manifest_file = ControlFile(self.spark, f"{self.path}/_manifest.json")
@@ -158,57 +188,91 @@ class Table:
             raise RuntimeError(f"{self.path} is in the middle of a change; wait for its job, or run that job again")
         return self.sql_name
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """Read the table, or some partitions of it, by name and in the column order it was written with."""
-        schema = self._open().struct
+    def schema(self) -> StructType:
+        """The stored columns, with the metadata that they were written with."""
+        return self._open().struct
+
+    def read(self, partitions: Partitions | None = None, where: Column | None = None) -> DataFrame:
+        """Read the table, or some partitions of it, by name and in the column order it was written with.
+
+        The condition ``where`` may use the derived columns too.
+        """
+        schema = self.schema()
         rows = scan_table(self.spark, self.register()).selectExpr(*map(identifier, schema.names))
         if partitions is not None:
             column, dtype = F.col(self.partition_by), schema[self.partition_by].dataType
             listed = column.isin([F.lit(value).cast(dtype) for value in partitions if value is not None])
             rows = rows.where(listed | column.isNull() if None in partitions else listed)
-        return rows.drop(DERIVED_MONTH) if self._by_month_of else rows
+        return (rows if where is None else rows.where(where)).drop(*self._derived)
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions that ``rows`` fall into. The calendar bounds their number, not the data."""
-        values = self._with_partition(rows).select(self.partition_by).distinct()
-        return {value for (value,) in values.select(F.col(self.partition_by).cast("string")).collect()}
+        return set(self._rows_per_partition(rows))
 
-    def partitions_where(self, condition: Column) -> set[str | None]:
-        """For a writer about to change the table: the partitions with stored rows that meet ``condition``."""
+    def partitions(self) -> set[str | None]:
+        """For a writer about to change the table: the partitions that it has."""
         self.recover()
-        return self.partitions_of(self.read().where(condition))
+        return set(self._partition_folders(self.path))
 
-    def replace(self, rows: DataFrame, change: Change | None = None, *, gather: bool = True) -> Table:
-        """Create the table or replace all of its contents.
+    def replace(self, rows: DataFrame, *changes: Change | None, gather: bool = True) -> Table:
+        """Create the table or replace all of its contents. If that fails, the old contents stay readable.
 
         ``gather`` shuffles each partition's rows into files of even size. Turn it off for bulk data that
         arrives roughly in partition order anyway.
         """
         logger.info("replacing %s", self.path)
-        rows = self._with_partition(rows)
-        writer = self._writer(self._gathered(rows) if gather else rows).mode("overwrite")
+        rows = self._gathered(rows) if gather else self._with_derived(rows)
+        manifest = _Manifest(rows.schema.jsonValue(), self._layout, dict(filter(None, changes)))
+        if self.exists():
+            self._open()
+            manifest.to_empty = list(self.partitions())
+            return self._commit(rows, manifest)
+        writer = self._writer(rows).mode("overwrite")
         writer.options(path=self.path, partitionOverwriteMode="static").saveAsTable(self.sql_name)
-        manifest = _Manifest(rows.schema.jsonValue(), self._layout, dict([change]) if change else {})
         self._entry.mark(manifest.revision)
         self._save_manifest(manifest)
         return self
 
-    def append(self, rows: DataFrame) -> Table:
-        """Add rows to an existing table. A repeated call adds them again."""
-        self.recover()
-        manifest, rows = self._open(), self._with_partition(rows)
-        self._require_stored_columns(rows, manifest.struct)
-        self._writer(self._gathered(rows)).mode("append").save(self.path)
-        return self._announce(manifest)
+    def append(self, rows: DataFrame, change: Change | None = None) -> Table:
+        """Add rows to an existing table. Without a ``change``, a repeated call adds them again."""
+        return self._change(change, lambda: self._gathered(rows))
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: Change | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        change: Change | None = None,
+        *,
+        keys: Sequence[str] = (),
+        also: Partitions = (),
     ) -> Table:
-        """Store ``combine(stored, rows)`` in the partitions that ``rows`` touch; create the table if need be."""
+        """Store ``combine(stored, rows)`` in the partitions that ``rows`` touch; create the table if need be.
+
+        ``rows`` are computed once. If ``combine`` leaves alone the stored rows that share their ``keys`` with none
+        of them, name those columns: unless the change is very large, such rows are then copied without a shuffle.
+        ``also`` lists further partitions that ``combine`` may change.
+        """
         if not self.exists():
             return self.replace(rows, change)
-        touched = [] if self.has(change) else self.partitions_of(rows)
-        return self.rewrite(touched, lambda stored: combine(stored, rows), change)
+        if self.has(change):
+            return self.recover()
+        with set_aside(rows) as delta:
+            sizes = self._rows_per_partition(delta)
+            partitions = {*sizes, *also}
+            if not keys or sum(sizes.values()) > BROADCAST_KEYS:
+                return self.rewrite(partitions, lambda stored: combine(stored, delta), change)
+
+            def merged() -> DataFrame:
+                stored, changed = self.read(partitions), F.broadcast(delta.select(*keys))
+                same_key = all_of(stored[key].eqNullSafe(changed[key]) for key in keys)
+                revised = combine(stored.join(changed, same_key, "semi"), delta)
+                self._require_stored_columns(revised, stored.schema)
+                untouched = stored.join(changed, same_key, "anti")
+                if self._is_fragmented(partitions):
+                    return self._gathered(stack(revised, untouched))
+                return stack(self._gathered(revised), self._with_derived(untouched))
+
+            return self._change(change, merged, partitions)
 
     def rewrite(
         self, partitions: Partitions, revise: Callable[[DataFrame], DataFrame], change: Change | None = None
@@ -218,61 +282,72 @@ class Table:
         ``revise`` may update, insert and delete rows of those partitions and may add columns. A named
         ``change`` takes effect exactly once, however often the job is stopped or repeated.
         """
-        self.recover()
-        if self.has(change):
+        arrange = self._gathered if len(partitions) > 1 else self._with_derived
+        return self._change(change, lambda: arrange(revise(self.read(partitions))), partitions)
+
+    def recover(self) -> Table:
+        """Finish the change that a stopped job left half published, if there is one."""
+        manifest = self._load_manifest()
+        if manifest and manifest.staged_path:
+            logger.warning("finishing an interrupted change of %s from %s", self.path, manifest.staged_path)
+            self._publish(self._open())
+            self._open()
+        return self
+
+    def _change(
+        self, change: Change | None, make: Callable[[], DataFrame], replaced: Partitions | None = None
+    ) -> Table:
+        """Unless the table has ``change``, store the rows that ``make`` gives in place of the ``replaced`` ones."""
+        if self.recover().has(change):
             logger.info("%s already has %s", self.path, change)
             return self
         manifest = self._open()
         manifest.applied.update([change] if change else [])
-        if not partitions:
+        if replaced is not None and not replaced:
             self._save_manifest(manifest)
             return self
 
-        logger.info("rewriting %d partitions of %s", len(partitions), self.path)
-        rows = self._with_partition(revise(self.read(partitions)))
-        self._require_stored_columns(rows, manifest.struct)
+        rows, stored = make(), manifest.struct
+        self._require_stored_columns(rows, stored)
+        columns = [stored[column.name] if column.name in stored.names else column for column in rows.schema]
+        manifest.schema = StructType(columns).jsonValue()
+        manifest.to_empty = list(self.partitions().intersection(replaced or ()))
+        return self._commit(rows, manifest, replaced)
+
+    def _commit(self, rows: DataFrame, manifest: _Manifest, allowed: Partitions | None = None) -> Table:
+        """Write the rows aside, already in their final form, note them in ``manifest`` and publish them."""
         staging = OwnFolder(self.spark, f"{self.warehouse.location}/_staging")
+        manifest.staged_path = f"{staging.path}/rows"
         try:
-            self._stage(rows, partitions, f"{staging.path}/rows", manifest)
+            self._writer(rows).save(manifest.staged_path)
+            filled = set(self._partition_folders(manifest.staged_path))
+            if allowed is not None and (strays := filled.difference(allowed)):
+                raise ValueError(f"the change has rows outside the partitions of {self.name} that it names: {strays}")
         except Exception:
             staging.remove()
             raise
+        logger.info("moving %d partitions into %s", len(filled), self.path)
         self._save_manifest(manifest)
-        self._publish(manifest)
+        self._entry.update(manifest.struct, self._publish(manifest), filled)
         staging.remove()
-        return self
-
-    def recover(self) -> None:
-        """Finish the change that a stopped job left half published, if there is one."""
-        manifest = self._load_manifest()
-        if manifest and manifest.staged_path:
-            logger.warning("finishing an interrupted change of %s from %s", self.path, manifest.staged_path)
-            self._publish(self._open())
-
-    def _stage(self, rows: DataFrame, partitions: Partitions, path: str, manifest: _Manifest) -> None:
-        """Write the partitions' new rows aside, and describe them in ``manifest``."""
-        (self._gathered(rows) if len(partitions) > 1 else rows).write.parquet(path)
-        filled = self.partitions_of(self.spark.read.schema(rows.schema).parquet(path))
-        if strays := filled.difference(partitions):
-            raise ValueError(f"the change has rows outside the partitions of {self.name} that it names: {strays}")
-        manifest.schema = rows.schema.jsonValue()
-        manifest.staged_path = path
-        manifest.to_empty = list(set(partitions) - filled)
-
-    def _publish(self, manifest: _Manifest) -> None:
-        """Copy staged partitions into the table. Every step can be repeated."""
-        staged = self.spark.read.schema(manifest.struct).parquet(manifest.staged_path)
-        self._writer(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        for value in manifest.to_empty:
-            self._entry.empty_partition(value)
-        self._announce(manifest)
-
-    def _announce(self, manifest: _Manifest) -> Table:
-        """Record that the files have changed, and bring the catalog up to date for readers in SQL."""
-        self._save_manifest(_Manifest(manifest.schema, manifest.layout, manifest.applied))
         self._open()
         return self
 
+    def _publish(self, manifest: _Manifest) -> str:
+        """Move the staged partitions into the table, and return its new revision. This can be repeated."""
+        staged = self._partition_folders(manifest.staged_path)
+        for value in {*staged, *manifest.to_empty}:
+            if value in manifest.to_empty:
+                self._entry.empty_partition(value)
+                # Noted before any new file arrives, so that none is ever taken for an old one.
+                manifest.to_empty.remove(value)
+                self._save_manifest(manifest)
+            if value in staged:
+                move_files(self.spark, f"{manifest.staged_path}/{staged[value]}", f"{self.path}/{staged[value]}")
+        finished = _Manifest(manifest.schema, manifest.layout, manifest.applied)
+        self._save_manifest(finished)
+        return finished.revision
+
     def _open(self) -> _Manifest:
         """The manifest, after making sure that this session sees the files it speaks of, whoever wrote them."""
         manifest = self._load_manifest()
@@ -299,12 +374,28 @@ class Table:
         if lost := [column.name for column in stored if offered.get(column.name) != column.dataType.simpleString()]:
             raise ValueError(f"the change would drop or retype columns of {self.name}: {lost}")
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(DERIVED_MONTH, month_of(self._by_month_of)) if self._by_month_of else rows
+    def _partition_folders(self, parent: str) -> dict[str | None, str]:
+        """The name of each partition's folder, by its value."""
+        prefix = f"{self.partition_by}="
+        names = [name for name in names_in(self.spark, parent) if name.startswith(prefix)]
+        values = (unquote(name.removeprefix(prefix)) for name in names)
+        return {None if value == NULL_PARTITION else value: name for value, name in zip(values, names)}
+
+    def _is_fragmented(self, partitions: Partitions) -> bool:
+        names = [name for value, name in self._partition_folders(self.path).items() if value in partitions]
+        files, size = files_and_bytes(self.spark, self.path, names)
+        return files > size / FILE_BYTES + SPARE_FILES * len(names)
+
+    def _rows_per_partition(self, rows: DataFrame) -> dict[str | None, int]:
+        return dict(self._with_derived(rows).groupBy(F.col(self.partition_by).cast("string")).count().collect())
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        rules = {DERIVED_MONTH: month_of, DERIVED_DAY: day_of}
+        return rows.withColumns({column: rules[column](source) for column, source in self._derived.items()})
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Unlike a repartition, a rebalance splits a large month over as many tasks as its size needs."""
-        return rows.hint("rebalance", self.partition_by)
+        return self._with_derived(rows).hint("rebalance", self.partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         in_order = rows.sortWithinPartitions(self.partition_by, *self._sort_by)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 SLOTS = 31
@@ -133,5 +133,14 @@ class FactSpec:
         """The same metrics for another entity."""
         return replace(self, entity=entity, keys=keys)
 
+    def reading(self, columns: Mapping[str, str]) -> FactSpec:
+        """The same facts from a source that has other names for some raw columns."""
+
+        def renamed(name: str) -> str:
+            return columns.get(name, name)
+
+        measures = tuple(Metric.sum(m.name, m.array, m.dtype, renamed(m.source), m.label) for m in self.measures)
+        return replace(self, keys=tuple(map(renamed, self.keys)), time=renamed(self.time), measures=measures)
+
     def without_flags(self) -> FactSpec:
         return replace(self, flags=False)

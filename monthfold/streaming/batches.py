@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -10,47 +10,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from monthfold.functions.dates import month_of
-from monthfold.sources.folders import set_aside
+from monthfold.sources.folders import path_exists, set_aside
 from monthfold.sources.tables import Change, Table
 from monthfold.spec import MONTH
 
 STREAM = "stream"
 
 
+def is_streamed(table: Table) -> bool:
+    """Whether a stream has written the table since it was last built in batch."""
+    return table.applied_version(STREAM) is not None
+
+
+def _checkpoint(table: Table) -> str:
+    return f"{table.warehouse.location}/_checkpoints/{table.name}"
+
+
 def stream_writer(events: DataFrame, table: Table, every: str | None) -> DataStreamWriter:
     """A writer whose checkpoint lies beside ``table``, so that a restart finds it.
 
     With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it works off what
     has arrived and ends.
     """
-    writer = events.writeStream.option("checkpointLocation", f"{table.warehouse.location}/_checkpoints/{table.name}")
+    writer = events.writeStream.option("checkpointLocation", _checkpoint(table))
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
 def start_batches(
-    events: DataFrame, table: Table, apply: Callable[[DataFrame, Change], object], every: str | None
+    events: DataFrame, table: Table, apply: Callable[[DataFrame, Change], object], every: str | None, replace: bool
 ) -> StreamingQuery:
     """Call ``apply`` for each micro-batch, with the change under which ``table`` must record it.
 
-    A new stream reads its source from the beginning, so its first batch, version 0, replaces the table.
+    A new stream reads its source from the beginning, so its first batch, version 0, begins the table afresh. It
+    refuses a table that it has not written itself, unless it is told to ``replace`` it.
     """
 
+    def require_no_table() -> None:
+        if table.exists() and not replace:
+            raise RuntimeError(f"{table.name} was not written by this stream; ask for replace to rebuild it")
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and table.applied_version(STREAM) not in (batch_id - 1, batch_id):
+        version = table.applied_version(STREAM)
+        if batch_id == 0 and version != 0:
+            require_no_table()
+        if batch_id > 0 and version not in (batch_id - 1, batch_id):
             raise RuntimeError(
                 f"{table.name} was replaced since this stream last wrote to it, so adding batch {batch_id} "
                 "could count events twice; start again from an empty checkpoint"
             )
         apply(batch, Change(STREAM, batch_id))
 
+    if not path_exists(table.spark, f"{_checkpoint(table)}/offsets"):
+        require_no_table()
     return stream_writer(events, table, every).foreachBatch(on_batch).start()
 
 
 def merge_batch(
-    table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: Change
+    table: Table,
+    rows: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    change: Change,
+    keys: Sequence[str],
 ) -> Table:
-    """Merge a micro-batch's rows into the table, or begin the table with those of the first."""
-    return table.merge(rows, combine, change) if change.version > 0 else table.replace(rows, change)
+    """Merge a micro-batch's rows into the stored ones with the same ``keys``, or begin the table with the first."""
+    return table.merge(rows, combine, change, keys=keys) if change.version > 0 else table.replace(rows, change)
 
 
 @contextmanager
@@ -65,7 +88,7 @@ def first_deliveries(batch: DataFrame, table: Table, event_id: str, time: str, c
     fresh = batch.distinct()
     if change.version > 0:
         months, lowest_id = batch.agg(F.collect_set(month_of(time)).cast("array<string>"), F.min(event_id)).first()
-        seen = ledger.read(months).where((F.col("batch_id") < change.version) & (F.col(event_id) >= lowest_id))
+        seen = ledger.recover().read(months, (F.col("batch_id") < change.version) & (F.col(event_id) >= lowest_id))
         fresh = fresh.join(seen.select(event_id, "batch_id"), event_id, "left")
         # Spark would move an anti join below the distinct and shuffle every copy of an id to one task.
         fresh = fresh.where(F.col("batch_id").isNull()).drop("batch_id")
@@ -74,6 +97,6 @@ def first_deliveries(batch: DataFrame, table: Table, event_id: str, time: str, c
         yield events
         ids = events.select(event_id, F.lit(change.version).alias("batch_id"), month_of(time).alias(MONTH))
         if change.version > 0:
-            ledger.append(ids)
+            ledger.append(ids, change)
         else:
             ledger.replace(ids, gather=False)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +13,7 @@ from monthfold.operators.pack import Nulls, compact_daily, compact_monthly
 from monthfold.operators.revise import add_compact, add_daily
 from monthfold.operators.rollup import add_year, attributable, daily_rollup
 from monthfold.sources.tables import Change, Table
-from monthfold.spec import YEAR, FactSpec
+from monthfold.spec import YEAR, FactSpec, Metric
 from monthfold.streaming.batches import first_deliveries, merge_batch, start_batches, stream_writer
 
 
@@ -24,29 +27,42 @@ def append_raw(events: DataFrame, spec: FactSpec, table: Table, every: str | Non
     return writer.toTable(table.sql_name, format=table.warehouse.table_format, partitionBy=YEAR, path=table.path)
 
 
-def maintain_daily(events: DataFrame, spec: FactSpec, table: Table, every: str | None = None) -> StreamingQuery:
+def maintain_daily(
+    events: DataFrame, spec: FactSpec, table: Table, every: str | None = None, replace: bool = False
+) -> StreamingQuery:
     """Keep a daily fact equal to the rollup of all events so far."""
 
     def apply(batch: DataFrame, change: Change) -> None:
-        merge_batch(table, daily_rollup(batch, spec), lambda stored, new: add_daily(stored, new, spec), change)
+        merge_batch(table, daily_rollup(batch, spec), partial(add_daily, spec=spec), change, [*spec.keys, spec.date])
 
-    return start_batches(events.select(spec.sources), table, apply, every)
+    return start_batches(events.select(spec.sources), table, apply, every, replace)
 
 
 def maintain_compact(
-    events: DataFrame, spec: FactSpec, table: Table, nulls: Nulls = "blank", every: str | None = None
+    events: DataFrame,
+    spec: FactSpec,
+    table: Table,
+    nulls: Nulls = "blank",
+    every: str | None = None,
+    replace: bool = False,
+    optional: Sequence[Metric] = (),
 ) -> StreamingQuery:
-    """Keep a compact fact equal to the packing of all events so far."""
+    """Keep a compact fact equal to the packing of all events so far.
+
+    Those of the ``optional`` metrics whose arrays have been added to the table are kept current too.
+    """
+    widest = reduce(FactSpec.plus, optional, spec)
 
     def apply(batch: DataFrame, change: Change) -> None:
-        packed = compact_monthly(batch, spec, nulls)
-        merge_batch(table, packed, lambda stored, new: add_compact(stored, new, spec), change)
+        stored = widest.within(table.schema().names) if change.version > 0 else spec
+        packed = compact_monthly(batch, stored, nulls)
+        merge_batch(table, packed, partial(add_compact, spec=stored), change, spec.row_keys)
 
-    return start_batches(events.select(spec.sources), table, apply, every)
+    return start_batches(events.select(widest.sources), table, apply, every, replace)
 
 
 def maintain_deduplicated(
-    events: DataFrame, spec: FactSpec, table: Table, event_id: str, every: str | None = None
+    events: DataFrame, spec: FactSpec, table: Table, event_id: str, every: str | None = None, replace: bool = False
 ) -> StreamingQuery:
     """Keep a compact fact current from a feed that may deliver an event again at any time.
 
@@ -60,6 +76,7 @@ def maintain_deduplicated(
     def apply(batch: DataFrame, change: Change) -> None:
         with first_deliveries(batch, table, event_id, spec.time, change) as fresh:
             daily = daily_rollup(fresh, spec, F.max(spec.time).alias(latest))
-            merge_batch(table, compact_daily(daily, spec, "drop", [F.max(latest).alias(latest)]), combine, change)
+            packed = compact_daily(daily, spec, "drop", [F.max(latest).alias(latest)])
+            merge_batch(table, packed, combine, change, spec.row_keys)
 
-    return start_batches(attributable(events, spec).select(event_id, *spec.sources), table, apply, every)
+    return start_batches(attributable(events, spec).select(event_id, *spec.sources), table, apply, every, replace)

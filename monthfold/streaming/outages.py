@@ -2,7 +2,7 @@
 
 A new active day can only cut a known outage, or open one before the entity's first or after its last active
 day. So the outages themselves and those two dates are all the state there is, and a batch never has to look
-at the entity's history.
+at the entity's history, nor at other entities.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from monthfold.functions.sql import stack
 from monthfold.operators.rollup import attributable, months_of
 from monthfold.operators.trends import FIRST_SILENT, LAST_SILENT, silences
 from monthfold.sources.folders import set_aside
-from monthfold.sources.tables import Change, Table
+from monthfold.sources.tables import DERIVED_MONTH, Change, Table
 from monthfold.spec import FactSpec
 from monthfold.streaming.batches import merge_batch, start_batches
 
@@ -26,30 +26,31 @@ LIFETIME_BUCKETS = 8
 
 
 def maintain_outages(
-    events: DataFrame, spec: FactSpec, table: Table, min_days: int = 3, every: str | None = None
+    events: DataFrame, spec: FactSpec, table: Table, min_days: int = 3, every: str | None = None, replace: bool = False
 ) -> StreamingQuery:
     """Keep ``table`` equal to the outages among all events so far; late events shorten, split or cancel them."""
     lifetimes = table.warehouse.table(f"{table.name}_lifetimes", spec.keys, partition_by="bucket")
 
-    def update_outages(days: DataFrame, change: Change) -> None:
-        table.recover()
-        if table.has(change):
+    def update_outages(days: DataFrame, spans: DataFrame, change: Change) -> None:
+        if table.recover().has(change):
             return
-        in_reach = table.read().where(touches_months(FIRST_SILENT, LAST_SILENT, months_of(days, spec.date)))
-        _exchange_rows(table, in_reach, _cut_outages(in_reach, lifetimes.read(), days, spec, min_days), change)
+        near = table.read(where=touches_months(DERIVED_MONTH, LAST_SILENT, months_of(days, spec.date)))
+        stored = (near, lifetimes.read(lifetimes.partitions_of(spans)))
+        outages, known = (rows.join(spans, list(spec.keys), "semi") for rows in stored)
+        _exchange_rows(table, outages, _cut_outages(outages, known, days, spec, min_days), spec, change)
 
     def apply(batch: DataFrame, change: Change) -> None:
-        with set_aside(batch.distinct()) as days:
+        as_span = dict.fromkeys([FIRST_ACTIVE, LAST_ACTIVE], F.col(spec.date))
+        with set_aside(batch.distinct()) as days, set_aside(_widest(days.withColumns(as_span), spec)) as spans:
             if change.version == 0:
                 table.replace(silences(days, spec, min_days), change)
             else:
-                update_outages(days, change)
+                update_outages(days, spans, change)
             # This comes last because the step above needs the lifetimes as they were before the batch.
-            spans = _widest(days.withColumns(dict.fromkeys([FIRST_ACTIVE, LAST_ACTIVE], F.col(spec.date))), spec)
-            merge_batch(lifetimes, spans, lambda stored, new: _widest(stack(stored, new), spec), change)
+            merge_batch(lifetimes, spans, lambda stored, new: _widest(stack(stored, new), spec), change, spec.keys)
 
     active_days = attributable(events, spec).select(*spec.keys, day_of(spec.time).alias(spec.date))
-    return start_batches(active_days, table, apply, every)
+    return start_batches(active_days, table, apply, every, replace)
 
 
 def _widest(spans: DataFrame, spec: FactSpec) -> DataFrame:
@@ -80,12 +81,13 @@ def _cut_outages(outages: DataFrame, lifetimes: DataFrame, days: DataFrame, spec
     return silences(marked, spec, min_days, only_before=F.col("_after_silence"))
 
 
-def _exchange_rows(table: Table, before: DataFrame, after: DataFrame, change: Change) -> None:
+def _exchange_rows(table: Table, before: DataFrame, after: DataFrame, spec: FactSpec, change: Change) -> None:
     """Put the rows ``after`` in place of the stored rows ``before``, touching only the months that differ."""
     columns = before.columns
+
+    def exchange(stored: DataFrame, steps: DataFrame) -> DataFrame:
+        return stack(stored.join(steps.where("_step < 0"), columns, "anti"), steps.where("_step > 0").drop("_step"))
+
     both = stack(before.withColumn("_step", F.lit(-1)), after.withColumn("_step", F.lit(1)))
-    with set_aside(both.groupBy(columns).agg(F.sum("_step").alias("_step")).where("_step != 0")) as steps:
-        withdrawn, found = steps.where("_step < 0"), steps.where("_step > 0").drop("_step")
-        table.rewrite(
-            table.partitions_of(steps), lambda stored: stack(stored.join(withdrawn, columns, "anti"), found), change
-        )
+    differences = both.groupBy(columns).agg(F.sum("_step").alias("_step")).where("_step != 0")
+    table.merge(differences, exchange, change, keys=spec.keys)

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from monthfold.functions.dates import touches_months
-from monthfold.operators.rollup import attributable
+from monthfold.operators.rollup import attributable, months_of
 from monthfold.operators.sessions import DEFAULT_GAP, END, START, event_spans, merge_spans
-from monthfold.sources.tables import Change, Partitions, Table
+from monthfold.sources.tables import DERIVED_DAY, DERIVED_MONTH, Change, Partitions, Table, Warehouse
 from monthfold.spec import FactSpec
 from monthfold.streaming.batches import first_deliveries, start_batches
 
 
+def sessions_table(warehouse: Warehouse, name: str, spec: FactSpec) -> Table:
+    """A table partitioned by the month in which a session starts, which also stores the day on which it ends."""
+    return warehouse.table(name, spec.keys, by_month_of=START, with_day_of=END)
+
+
 def maintain_sessions(
     events: DataFrame,
     spec: FactSpec,
@@ -22,28 +27,34 @@ def maintain_sessions(
     event_id: str,
     gap: timedelta = DEFAULT_GAP,
     every: str | None = None,
+    replace: bool = False,
 ) -> StreamingQuery:
-    """Keep ``table``, partitioned by the month of the session's start, equal to the sessions of all events so far.
+    """Keep a :func:`sessions_table` equal to the sessions of all events so far.
 
-    Open sessions are stored like closed ones. Any session may later be extended or united with another.
+    Open sessions are stored like closed ones. Any session may later be extended or united with another, but only
+    those of a batch's own entities are merged again.
     """
 
+    def combine(stored: DataFrame, spans: DataFrame) -> DataFrame:
+        return merge_spans(stored.select(spans.columns).union(spans), spec, gap)
+
     def apply(batch: DataFrame, change: Change) -> None:
         with first_deliveries(batch, table, event_id, spec.time, change) as fresh:
             spans = event_spans(fresh, spec, gap)
             if change.version == 0:
                 table.replace(merge_spans(spans, spec, gap), change)
             else:
-                table.rewrite(
-                    _months_in_reach(table, spans, gap),
-                    lambda stored: merge_spans(stored.select(spans.columns).union(spans), spec, gap),
-                    change,
-                )
+                table.merge(spans, combine, change, keys=spec.keys, also=_months_in_reach(table, fresh, spec, gap))
 
-    return start_batches(attributable(events, spec).select(event_id, *spec.keys, spec.time), table, apply, every)
+    usable = attributable(events, spec).select(event_id, *spec.keys, spec.time)
+    return start_batches(usable, table, apply, every, replace)
 
 
-def _months_in_reach(table: Table, spans: DataFrame, gap: timedelta) -> Partitions:
-    """The spans' months, and those in which a stored session began that may come within ``gap`` of them."""
-    months = table.partitions_of(spans)
-    return months | table.partitions_where(touches_months(START, END, months, margin_days=gap.days + 1))
+def _months_in_reach(table: Table, events: DataFrame, spec: FactSpec, gap: timedelta) -> Partitions:
+    """The months in which a stored session of the events' entities began that may come within ``gap`` of them.
+
+    Later months are pruned as partitions, and row groups of earlier ones by the last day of their sessions.
+    """
+    near = touches_months(DERIVED_MONTH, DERIVED_DAY, months_of(events, spec.time), margin_days=gap.days + 1)
+    entities = events.select(*spec.keys).distinct()
+    return table.partitions_of(table.recover().read(where=near).join(entities, list(spec.keys), "semi"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -56,6 +57,17 @@ def write_source(data_dir: Path, name: str, rows: Iterable[Mapping | Sequence])
     return str(data_dir)
 
 
+def land(data_dir: Path, feed: str, rows: Iterable[Mapping | Sequence], modified: int | None = None) -> str:
+    """Add one file to a feed's folder, perhaps with an earlier time of change, and return the data folder."""
+    folder = data_dir / f"{feed}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(feed, rows), file)
+    if modified is not None:
+        os.utime(file, (modified, modified))
+    return str(data_dir)
+
+
 def trip(vendor_id: int | None, pickup: str | None, fare: float | None = 10.0, **more) -> dict:
     """A trip that was delivered on its pickup day, unless ``more`` says otherwise."""
     time = datetime.fromisoformat(pickup) if pickup else None

@@ -9,7 +9,7 @@ import pytest
 
 from monthfold import Table
 
-STEPS = ["staged", "noted", "half published", "published"]
+STEPS = ["staged", "noted", "half published", "published", "one emptied", "one about to move"]
 
 
 @contextmanager
@@ -18,11 +18,11 @@ def stopped_at(step: str, table_name: str) -> Iterator[None]:
     save_manifest = Table._save_manifest
 
     def save_or_stop(table: Table, manifest) -> None:
-        is_noting = manifest.staged_path is not None
-        is_finishing = table.exists() and table._load_manifest().staged_path is not None
-        if table.name != table_name or not (is_finishing if step == "published" else is_noting):
+        was_noted = table.exists() and table._load_manifest().staged_path is not None
+        moment = {"published": (True, False), "one emptied": (True, True), "one about to move": (True, True)}
+        if table.name != table_name or (was_noted, manifest.staged_path is not None) != moment.get(step, (False, True)):
             return save_manifest(table, manifest)
-        if step in ("noted", "half published"):
+        if step in ("noted", "half published", "one about to move"):
             save_manifest(table, manifest)
         if step == "half published":
             for value in table.partitions_of(table.spark.read.parquet(manifest.staged_path)):

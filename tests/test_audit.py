@@ -54,6 +54,18 @@ def test_a_relative_tolerance_forgives_only_rounding(spark):
     assert [found[n] for n in range(len(pairs))] == ["match"] * 2 + ["mismatch"] * 4
 
 
+def test_the_allowance_grows_with_amounts_that_cancel_out(spark):
+    def trips(*fares_by_vendor):
+        return [trip(n, "2019-02-01", fare) for n, fares in enumerate(fares_by_vendor) for fare in fares]
+
+    sound = trips([1e9, -1e9], [1e9, -1e9], [INF, 1.0])
+    assert statuses(spark, sound, sound, trips([2.0, 0.0], [2.01, 0.0], [1e308, 1.0])) == {
+        0: "match",
+        1: "mismatch",
+        2: "mismatch",
+    }
+
+
 def test_reconcile_compares_every_measure(spark):
     sound = [trip(vendor_id, "2019-02-01") for vendor_id in range(len(TRIPS.measures))]
     damaged = [{**row, measure.source: 1} for row, measure in zip(sound, TRIPS.measures)]

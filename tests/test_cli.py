@@ -8,7 +8,8 @@ import pytest
 
 from monthfold import plans
 from monthfold.cli import main
-from tests.rows import trip, write_source
+from monthfold.presets import CAMEL_CASE_TRIPS, TRIPS
+from tests.rows import frame, trip, write_source
 
 
 def test_help_lists_every_job(capsys):
@@ -31,3 +32,26 @@ def test_a_report_reads_the_table_that_an_earlier_command_built(spark, tmp_path,
 
     main(["drill_down_month", *warehouse, "--vendor-id=7", "--month=2021-05-01", "--output", output])
     assert [row.trip_date for row in spark.read.parquet(output).collect()] == [date(2021, 5, 31)]
+
+    main(["drill_down_month", *warehouse, "--vendor-id=7", "--month=2021-06-01", "--days=slots", f"--output={output}2"])
+    assert sorted(row.trip_date for row in spark.read.parquet(f"{output}2").collect())[::30] == [
+        date(2021, 5, 31),
+        date(2021, 6, 30),
+    ]
+
+
+def test_one_command_loads_and_checks_published_files(spark, tmp_path):
+    folder, output = tmp_path / "yellow cabs", str(tmp_path / "totals")
+    trips = frame(spark, "trips", [trip(7, "2021-05-31")]).select(TRIPS.sources).toDF(*CAMEL_CASE_TRIPS.sources)
+    older = trips.withColumnRenamed("tpepPickupDateTime", "lpepPickup")
+    older.write.parquet(str(folder / "older"))
+    older.selectExpr("*", "0.5D AS improvementSurcharge", "'x' AS remark").write.parquet(str(folder / "recent"))
+
+    command = ["load_published_files", f"--data={folder}", "--options", "recursiveFileLookup=true"]
+    command += [f"--warehouse={tmp_path / 'tables'}", "--database=published"]
+    with pytest.raises(ValueError, match="no column.*tpepPickupDateTime"):
+        main(command)
+    main([*command, "--columns", "pickup_datetime=lpepPickup", "--output", output])
+    assert spark.read.parquet(output).first()[:9] == ("7", date(2021, 5, 1), 2, 0.5, 1, 2, 0, 0.0, 20.0)
+    assert spark.sql("SELECT count(*), count(remark) FROM published.trips").first() == (2, 1)
+    assert spark.sql("SELECT total_fareAmount FROM published.fact_vendor_daily_activity").collect() == [(20.0,)]

@@ -110,7 +110,8 @@ def test_a_stopped_rebuild_resumes_after_its_last_table(spark, data_dir, tmp_pat
     replace, written = Table.replace, []
 
     def stop_once_at_daily(table, *arguments, **options):
-        written.append(table.name)
+        if not table.name.endswith("_deliveries"):
+            written.append(table.name)
         if written == ["trips", "fact_vendor_daily_activity"]:
             raise RuntimeError("stopped on purpose")
         return replace(table, *arguments, **options)
@@ -156,3 +157,9 @@ def test_checked_load_names_missing_and_mistyped_columns(spark, data_dir, tmp_pa
     trips.write.parquet(str(tmp_path / "trips.parquet"))
     with pytest.raises(ValueError, match="vendor_id: expected bigint, found string; extra: .* no such column"):
         plans.compact_validated_trips(spark, str(tmp_path))
+
+
+def test_a_step_can_be_shown_for_one_vendor_and_month(spark, data_dir):
+    grid = plans.dense_day_grid(spark, data_dir, vendor_id=2, month=date(2019, 9, 1)).collect()
+    assert len(grid) == 31
+    assert {row.reverse_day_index: row.trip_count for row in grid if row.trip_count} == {0: 2, 13: 2, 21: 2, 29: 2}

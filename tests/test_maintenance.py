@@ -10,7 +10,8 @@ from monthfold import plans
 from monthfold.plans.sql import expected_results
 from monthfold.presets import TRIPS
 from tests.compare import assert_matches_sql
-from tests.rows import filled_slots, trip, write_source
+from tests.costs import costs
+from tests.rows import filled_slots, land, trip, write_source
 from tests.stops import stopped_at
 
 LATE = {"delivered_on": date(2020, 6, 1)}
@@ -51,8 +52,8 @@ def data_dir(tmp_path):
         ("append_nightly_slots", "fact_vendor_fares_nightly"),
         ("merge_late_trips", "fact_vendor_activity_merged"),
         ("upsert_day_restatements", "fact_vendor_fares_restated"),
-        ("backfill_month", "fact_vendor_fares"),
-        ("expire_old_days", "fact_vendor_fares"),
+        ("backfill_month", "fact_vendor_fares_backfilled"),
+        ("expire_old_days", "fact_vendor_fares_retained"),
         ("add_metric_array", "fact_vendor_activity"),
     ],
 )
@@ -97,18 +98,18 @@ def test_expiry_needs_no_trips_and_removes_the_files(spark, warehouse, data_dir,
     plans.expire_old_days(spark, data_dir, warehouse, keep_from=date(2019, 1, 1))
     table = plans.expire_old_days(spark, "no source is needed", warehouse, keep_from=date(2020, 3, 31))
     assert counts_by_row(table) == {(1, date(2020, 3, 1)): {0: 1}, (2, date(2020, 4, 1)): {28: 1}}
-    assert not list(tmp_path.glob("warehouse/fact_vendor_fares/activity_month=2019*/*.parquet"))
+    assert not list(tmp_path.glob("warehouse/fact_vendor_fares_retained/activity_month=2019*/*.parquet"))
 
 
 def test_the_main_fact_table_takes_one_kind_of_change_after_another(spark, warehouse, tmp_path):
-    known = [row for row in TRIP_ROWS if row["vendor_id"]]
-    early = write_source(tmp_path / "early", "trips", [row for row in known if row["delivered_on"] < date(2020, 4, 1)])
-    everything = write_source(tmp_path / "everything", "trips", known)
+    rows = TRIP_ROWS + [trip(None, day) for day in ("2019-02-20", "2019-09-05", "2020-03-01")]
+    early = write_source(tmp_path / "early", "trips", [row for row in rows if row["delivered_on"] < date(2020, 4, 1)])
+    everything = write_source(tmp_path / "everything", "trips", rows)
     plans.add_metric_array(spark, early, warehouse)
     for job in (plans.append_nightly_slots, plans.backfill_month, plans.expire_old_days):
         table = job(spark, everything, warehouse, existing_table="fact_vendor_activity")
 
-    retained = [row for row in known if row["pickup_datetime"] >= datetime(2019, 2, 15)]
+    retained = [row for row in rows if row["pickup_datetime"] >= datetime(2019, 2, 15)]
     expected = expected_results()["add_metric_array"]
     assert_matches_sql(table.drop("last_load_date"), expected, write_source(tmp_path / "retained", "trips", retained))
 
@@ -134,3 +135,63 @@ def test_corrections_are_refused_for_arrays_they_do_not_state(spark, warehouse,
     plans.build_compact_fact(spark, data_dir, warehouse)
     with pytest.raises(ValueError, match="only trips and fares"):
         plans.upsert_day_restatements(spark, data_dir, warehouse, existing_table="fact_vendor_activity")
+
+
+def test_files_are_merged_once_under_whatever_path(spark, warehouse, tmp_path):
+    def merge_equals_rebuild(folder: str) -> None:
+        table = plans.merge_late_trips(spark, folder, warehouse, existing_table="fact_vendor_activity")
+        assert_matches_sql(table.select(TRIPS.columns), expected_results()["build_compact_fact"], feed)
+
+    feed, late = tmp_path / "feed", [trip(1, "2019-09-30", **LATE)] * 2 + [trip(None, "2019-05-05", **LATE)]
+    plans.build_compact_fact(spark, land(feed, "trips", TRIP_ROWS), warehouse)
+    merge_equals_rebuild(str(feed))
+    with stopped_at("staged", "fact_vendor_activity"):
+        merge_equals_rebuild(land(feed, "trips", late))
+    merge_equals_rebuild(land(feed, "trips", late))
+    merge_equals_rebuild(land(tmp_path / "moved", "trips", late[::-1]))
+
+
+def test_a_rebuild_forgets_the_files_that_it_lacks(spark, warehouse, data_dir, tmp_path):
+    delivery = land(tmp_path / "delivery", "trips", [trip(9, "2019-09-30", **LATE)])
+    for _ in range(2):
+        plans.build_compact_fact(spark, data_dir, warehouse)
+        table = plans.merge_late_trips(spark, delivery, warehouse, existing_table="fact_vendor_activity")
+        assert counts_by_row(table)[9, date(2019, 9, 1)] == {0: 1}
+
+
+def test_the_nightly_load_reads_the_raw_table_to_which_files_are_appended_once(spark, warehouse, tmp_path):
+    plans.ingest_trips(spark, land(tmp_path, "trips", TRIP_ROWS[:8]), warehouse)
+    data_dir = land(tmp_path, "trips", TRIP_ROWS[8:])
+    with pytest.raises(ValueError, match="append them first"):
+        plans.append_nightly_slots(spark, data_dir, warehouse)
+    with stopped_at("noted", "trips"):
+        plans.ingest_trips(spark, data_dir, warehouse, append=True)
+    assert plans.ingest_trips(spark, data_dir, warehouse, append=True).count() == len(TRIP_ROWS)
+    table = plans.append_nightly_slots(spark, "no source is needed", warehouse)
+    assert_matches_sql(table, expected_results()["append_nightly_slots"], data_dir)
+
+
+def test_a_backfill_scans_only_its_month_of_the_raw_table(spark, warehouse, tmp_path):
+    days = [date(2018, 1, 1) + timedelta(days=number) for number in range(730)]
+    data_dir = write_source(tmp_path, "trips", [trip(1, str(day)) for day in days] * 20)
+    spark.conf.set("parquet.block.row.count.limit", "200")
+    try:
+        plans.ingest_trips(spark, data_dir, warehouse)
+    finally:
+        spark.conf.unset("parquet.block.row.count.limit")
+    plans.build_compact_fact(spark, data_dir, warehouse)
+    with costs(spark) as cost:
+        table = plans.backfill_month(spark, "no source is needed", warehouse, existing_table="fact_vendor_activity")
+    assert 600 <= cost["inputRecords"] <= 1000
+    assert_matches_sql(table, expected_results()["build_compact_fact"], data_dir)
+
+
+def test_backfill_and_expiry_keep_their_own_tables(spark, warehouse, data_dir):
+    for name in ("backfill_month", "expire_old_days"):
+        assert_matches_sql(getattr(plans, name)(spark, data_dir, warehouse), expected_results()[name], data_dir)
+
+
+def test_a_backfill_keeps_the_unknown_vendors_values_where_the_table_does(spark, warehouse, data_dir):
+    before = counts_by_row(plans.compact_from_daily_fact(spark, data_dir, warehouse))
+    table = plans.backfill_month(spark, data_dir, warehouse, date(2020, 4, 1), "fact_vendor_activity_converted")
+    assert counts_by_row(table) == before and before[None, date(2020, 4, 1)] == {28: 1}

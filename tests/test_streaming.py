@@ -4,29 +4,20 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from monthfold import Warehouse, plans
 from monthfold.plans.sql import expected_results
+from monthfold.streaming import outages, sessions
 from tests.compare import assert_matches_sql
-from tests.rows import arrow_table, trip
+from tests.rows import land, trip
 from tests.stops import stopped_at
 
 RECEIVED = datetime(2020, 5, 1)
 
 
-def land(data_dir: Path, feed: str, rows: list) -> str:
-    """Add one file to a feed's folder."""
-    folder = data_dir / f"{feed}.parquet"
-    folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(feed, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
-    return str(data_dir)
-
-
 def shuffled_feed(feed: str) -> list:
     """Events around a month's end, with nulls, a far future and copies, in random order."""
     rng, rows = random.Random(11), []
@@ -97,8 +88,8 @@ def test_a_late_hit_unites_a_session_that_began_months_ago(spark, warehouse, tmp
 def test_late_readings_split_and_cancel_outages(spark, warehouse, tmp_path):
     def outages_after(*days: str | None) -> list:
         rows = [(0, 1, day and datetime.fromisoformat(day), None, None, None, RECEIVED) for day in days]
-        outages = plans.stream_device_outages(spark, land(tmp_path, "device_readings", rows), warehouse)
-        return sorted((str(row.first_silent_date), row.silent_days) for row in outages.collect())
+        found = plans.stream_device_outages(spark, land(tmp_path, "device_readings", rows), warehouse)
+        return sorted((str(row.first_silent_date), row.silent_days) for row in found.collect())
 
     assert outages_after("2020-01-27", "2020-02-05") == [("2020-01-28", 8)]
     assert outages_after("2020-02-01") == [("2020-01-28", 4), ("2020-02-02", 3)]
@@ -110,8 +101,8 @@ def test_outages_are_right_after_every_batch(spark, warehouse, tmp_path):
     for first_day, days in [(40, 20), (70, 10), (0, 25), (20, 70), (31, 2), (150, 5)]:
         times = (datetime(2020, 1, 1) + timedelta(days=first_day + rng.randrange(days)) for _ in range(300))
         data_dir = land(tmp_path, "device_readings", [(0, rng.randrange(120), time) for time in times])
-        outages = plans.stream_device_outages(spark, data_dir, warehouse)
-        assert_matches_sql(outages, expected_results()["stream_device_outages"], data_dir)
+        found = plans.stream_device_outages(spark, data_dir, warehouse)
+        assert_matches_sql(found, expected_results()["stream_device_outages"], data_dir)
 
 
 @pytest.mark.parametrize(
@@ -135,3 +126,72 @@ def test_a_stream_refuses_to_add_to_a_table_that_was_rebuilt(spark, warehouse, t
     plans.build_daily_fact(spark, data_dir, warehouse)
     with pytest.raises(StreamingQueryException, match="count events twice"):
         plans.stream_daily_fact(spark, data_dir, warehouse)
+
+
+@pytest.mark.parametrize(
+    ("name", "feed"),
+    [
+        ("stream_ingest_trips", "trips"),
+        ("stream_daily_fact", "trips"),
+        ("stream_compact_fact", "trips"),
+        ("stream_compact_telemetry", "device_readings"),
+        ("stream_device_outages", "device_readings"),
+        ("stream_web_sessions", "web_hits"),
+    ],
+)
+def test_a_file_dated_1970_counts_after_a_fresh_one(spark, warehouse, tmp_path, name, feed):
+    job, rows = getattr(plans, name), shuffled_feed(feed)
+    job(spark, land(tmp_path, feed, rows[::2]), warehouse)
+    table = job(spark, land(tmp_path, feed, rows[1::2], modified=0), warehouse)
+    assert_matches_sql(table, expected_results()[name], tmp_path)
+
+
+def test_a_new_stream_replaces_a_table_only_when_asked(spark, warehouse, tmp_path):
+    plans.build_compact_fact(spark, land(tmp_path / "history", "trips", [trip(1, "2019-01-01")]), warehouse)
+    data_dir = land(tmp_path / "feed", "trips", [trip(2, "2020-01-01")])
+    with pytest.raises(RuntimeError, match="not written by this stream"):
+        plans.stream_compact_fact(spark, data_dir, warehouse)
+    assert [row.vendor_id for row in spark.table(warehouse.name_of("fact_vendor_activity")).collect()] == [1]
+    replaced = plans.stream_compact_fact(spark, data_dir, warehouse, replace=True)
+    assert [row.vendor_id for row in replaced.collect()] == [2]
+
+
+def test_a_stream_keeps_an_added_array_current(spark, warehouse, tmp_path):
+    def deliver(*vendors: int) -> str:
+        return land(tmp_path, "trips", [trip(vendor, "2020-01-05", improvement_surcharge=0.25) for vendor in vendors])
+
+    plans.stream_compact_fact(spark, deliver(1, 2), warehouse)
+    with pytest.raises(Exception, match="out of step"):
+        plans.add_metric_array(spark, deliver(1), warehouse)
+    for job in (plans.stream_compact_fact, plans.add_metric_array):
+        job(spark, str(tmp_path), warehouse)
+    table = plans.stream_compact_fact(spark, deliver(2, 3), warehouse)
+    assert_matches_sql(table, expected_results()["add_metric_array"], tmp_path)
+    with pytest.raises(ValueError, match="a stream feeds"):
+        plans.merge_late_trips(spark, str(tmp_path), warehouse, existing_table="fact_vendor_activity")
+
+
+@pytest.mark.parametrize(
+    ("name", "feed", "module", "windowed"),
+    [
+        ("stream_web_sessions", "web_hits", sessions, "merge_spans"),
+        ("stream_device_outages", "device_readings", outages, "silences"),
+    ],
+)
+def test_unrelated_history_stays_out_of_a_batchs_windows(spark, tmp_path, monkeypatch, name, feed, module, windowed):
+    def event(entity: int, day: int) -> tuple:
+        return entity * 100 + day, *(["a.example"] if feed == "web_hits" else []), entity, datetime(2020, 1, day)
+
+    def counting(rows, *arguments, **options):
+        sizes.append(rows.count())
+        return original(rows, *arguments, **options)
+
+    original, sizes = getattr(module, windowed), []
+    monkeypatch.setattr(module, windowed, counting)
+    for entities in (5, 50):
+        folder = tmp_path / str(entities)
+        warehouse = Warehouse(spark, str(folder / "warehouse"))
+        for rows in ([event(entity, day) for entity in range(entities) for day in (1, 10, 20)], [event(1, 5)]):
+            table = getattr(plans, name)(spark, land(folder, feed, rows), warehouse)
+        assert_matches_sql(table, expected_results()[name], folder)
+    assert sizes[1] == sizes[3] < 10

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthfold import Change, Warehouse, plans
+from monthfold.sources import tables
 from monthfold.sources.folders import checkpoint_root, materialize
+from tests.costs import costs
 from tests.rows import frame, trip, write_source
 from tests.stops import STEPS, stopped_at
 
@@ -42,6 +44,60 @@ def test_a_second_load_leaves_nothing_of_the_first(spark, warehouse, tmp_path):
     assert [folder.name for folder in (tmp_path / "warehouse" / "trips").glob("year=*")] == ["year=2019"]
 
 
+@pytest.mark.parametrize(
+    ("job", "name"), [(plans.ingest_trips, "trips"), (plans.build_compact_fact, "fact_vendor_activity")]
+)
+def test_a_load_that_fails_leaves_the_old_table_readable(spark, warehouse, tmp_path, job, name):
+    before = job(spark, write_source(tmp_path / "first", "trips", [trip(1, "2019-01-01")]), warehouse).collect()
+    folder = tmp_path / "second" / "trips.parquet"
+    frame(spark, "trips", [trip(2, "2019-01-01")]).write.parquet(str(folder))
+    # Deliberately corrupted, for this test.
+    (folder / "z.parquet").write_bytes(b"PAR1 cut short")
+    with pytest.raises(Exception, match="z.parquet"):
+        job(spark, str(folder.parent), warehouse)
+    assert spark.table(warehouse.name_of(name)).select(before[0].__fields__).collect() == before
+
+
+def test_a_replacement_that_fails_while_it_is_written_changes_nothing(table, tmp_path):
+    failing = table.read().withColumn("trips", F.expr("if(trips = 2, raise_error('failed on purpose'), 0L)"))
+    with pytest.raises(Exception, match="failed on purpose"):
+        table.replace(failing, gather=False)
+    assert set(table.read().collect()) == ROWS
+    assert not list(tmp_path.glob("warehouse/_staging/*"))
+
+
+def test_a_stopped_replacement_is_finished_with_its_new_columns(spark, table):
+    with stopped_at("one emptied", "totals"):
+        table.replace(frame(spark, "vendor_id string, activity_month date", [("x", MARCH), ("y", None)]))
+    assert set(table.recover().read().collect()) == {("x", MARCH), ("y", None)}
+
+
+def test_a_small_merge_shuffles_only_its_own_rows_and_writes_the_month_once(spark, warehouse):
+    stored = spark.range(5000).selectExpr("id AS vendor_id", f"DATE '{JANUARY}' AS activity_month", "1L AS trips")
+    table, computed = warehouse.table("totals").replace(stored), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    delta = frame(spark, SCHEMA, [(1, JANUARY, 10), (None, JANUARY, 5)]).mapInArrow(counted, SCHEMA)
+    with costs(spark) as cost:
+        table.merge(delta, add_trips, keys=["vendor_id", "activity_month"])
+    assert computed.value == 2 and cost["shuffleWriteRecords"] < 20 and cost["outputRecords"] == 5001 + 2
+    assert table.read().agg(F.count("*"), F.sum("trips")).first() == (5001, 5015)
+
+
+@pytest.mark.parametrize("broadcast_keys", [100, 0], ids=["narrow", "too large to broadcast"])
+def test_many_merges_leave_few_files(spark, table, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(tables, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(tables, "SPARE_FILES", 1)
+    for vendor_id in (None, 2, 3, None):
+        table.merge(frame(spark, SCHEMA, [(vendor_id, None, 1)]), add_trips, keys=["vendor_id", "activity_month"])
+        assert len(list(tmp_path.glob("warehouse/totals/*DEFAULT*/*.parquet"))) <= 2
+    assert set(table.read([None]).collect()) == {(None, None, 5), (2, None, 1), (3, None, 1)}
+
+
 def test_further_source_columns_pass_through(spark, tmp_path):
     frame(spark, "trips", [trip(1, "2019-01-01")]).withColumn("odd name.1", F.lit(7)).write.parquet(
         str(tmp_path / "trips.parquet")
