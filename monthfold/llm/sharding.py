@@ -96,9 +96,9 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 def _number_rows(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
     """Each ``row`` with its ``number``, and the row count. Ranges count their own rows; only totals are collected."""
     keys = [F.col("row")[name] for name in order_by]
-    # The last key lets a range end among equal rows, however many there are.
-    ranges = rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("arrival"))
-    ordered = ranges.repartitionByRange(*keys, "arrival").sortWithinPartitions(*keys)
+    # The last key lets a range end among equal rows, and is the same when a task is run again.
+    ranges = rows.select(F.struct("*").alias("row"), F.spark_partition_id().alias("origin"))
+    ordered = ranges.repartitionByRange(*keys, "origin").sortWithinPartitions(*keys)
     counted = materialize(
         ordered.select("row", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("serial"))
     )
