@@ -77,11 +77,6 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inlined into a lambda, it would be computed per element."""
-    return F.transform(F.array(value), body)[0]
-
-
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that writes a DataFrame to shared scratch space and reads it back, until the block ends.

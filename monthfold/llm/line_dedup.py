@@ -7,7 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.llm.documents import KEY, WHITE_SPACE, join_findings, keyed, let, scratch_tables, wrapped
+from monthfold.functions.arrays import let
+from monthfold.llm.documents import KEY, WHITE_SPACE, join_findings, keyed, scratch_tables, wrapped
 from monthfold.operators.joins import join_hot_keys
 from monthfold.sources.folders import materialize
 

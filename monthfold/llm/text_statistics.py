@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from monthfold.llm.documents import WHITE_SPACE, let
+from monthfold.functions.arrays import let
+from monthfold.llm.documents import WHITE_SPACE
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -13,7 +14,8 @@ REPEAT_WINDOW = 5
 # Words this short are mostly articles and the like, in which lists of keywords are poor.
 SHORT_WORD = 3
 
-# Each ratio's numerator and denominator among the counts.
+# Each ratio's numerator and denominator. None drifts with a text's length, as the share of distinct words would:
+# a rule learned from short junk must not reject long prose.
 RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
@@ -22,7 +24,7 @@ RATIOS = {
     "digit_share": ("n_digits", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
     "short_word_share": ("n_short_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "stutter_share": ("n_stutters", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
 }
@@ -32,8 +34,8 @@ def text_counts(text: Column) -> Column:
     """A struct of counts over the whole of a text, which must not be null.
 
     ``word_chars`` counts the code points in words, ``n_lines`` the lines with a word, and ``n_dup_lines`` those
-    of them that equal an earlier line. ``n_repeat_words`` counts the words in runs of five that the text holds
-    more than once, the first included.
+    of them that equal an earlier line. ``n_stutters`` counts the words that equal the one before, and
+    ``n_repeat_words`` those in runs of five that the text holds more than once, the first included.
     """
 
     def count(words: Column, lines: Column, chars: Column, non_letters: Column) -> Column:
@@ -48,7 +50,7 @@ def text_counts(text: Column) -> Column:
             "n_digits": _characters(non_letters, r"\p{Nd}"),
             "n_capitals": _characters(chars, r"\p{Lu}"),
             "n_short_words": F.size(F.filter(words, lambda word: F.length(word) <= SHORT_WORD)),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 

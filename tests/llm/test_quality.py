@@ -75,6 +75,15 @@ def test_learned_rules_hold_on_unseen_documents(spark, data_root):
     assert kept[1] > 0.99 and kept[0] < 0.2, (kept, rules.describe())
 
 
+def test_a_rule_against_stuttering_spares_long_texts_with_few_distinct_words(spark):
+    stuttering = [(number, " ".join(f"{word} {word}" for word in prose(number, 15))) for number in range(30)]
+    labelled = stuttering + [(number, text(number, 30)) for number in range(30, 60)]
+    labels = spark.createDataFrame([(number, int(number >= 30)) for number, _ in labelled], "doc_id long, quality int")
+    docs = documents(spark, [*labelled, (60, " ".join(random.Random(0).choices(prose("few", 900), k=9000)))])
+    kept = drop_low_quality(docs, learn_quality_rules(docs, labels))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(30, 61))
+
+
 def test_empty_tables_and_unusable_labels_give_no_rules(spark):
     labels = spark.createDataFrame([(905, None), (None, 0), (906, 0), (906, 1), (0, 7)], "doc_id long, quality int")
     assert learn_quality_rules(documents(spark, odd_docs()), labels) == DecisionList()
