@@ -14,10 +14,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.llm.documents import KEY, Store, join_findings, keyed, scratch_tables, text_or_empty, wrapped
+from monthfold.llm.documents import KEY, join_findings, keyed, scratch_tables, text_or_empty, wrapped
 from monthfold.llm.tiling import greedy_tiles
 from monthfold.llm.words import covered, list_array, split_terms, text_slices, window_hashes
 from monthfold.operators.joins import join_hot_keys
@@ -38,37 +38,38 @@ _OVERLAPS = """
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5, long_tile: int = 20
 ) -> DataFrame:
     """A row for every input row: ``doc_id``, ``contaminated``, ``n_items`` and the evidence for the best item.
 
     ``benchmark`` has ``item_id`` and ``text``. Texts are compared as terms, so case, punctuation and spacing do
     not matter. A document gives an item away if tiles of at least ``min_match`` terms cover ``min_coverage`` of
-    the item. ``n_items`` counts the distinct such texts. ``item_id``, ``coverage`` and ``tiles``, in term
-    positions, describe the best covered, the least id among equals; for a clean document they are null.
+    the item or, however long the item is, if one tile has ``long_tile`` terms. ``n_items`` counts the distinct such
+    items. ``item_id``, ``coverage`` and ``tiles``, in term positions, describe the best covered, the least id among
+    equals; for a clean document they are null.
 
     Texts with fewer than ``min_match`` terms, null and empty ones among them, match nothing. Each row is judged by
     itself, so null and repeated ids do not matter. Other columns are ignored. With an empty benchmark all
     documents are clean, and an empty table gives an empty result.
     """
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "item"))
-    overlaps = _overlaps(docs, benchmark, min_match, min_coverage)
+    overlaps = _overlaps(docs, benchmark, min_match, min_coverage, long_tile)
     findings = materialize(overlaps.groupBy(KEY).agg(F.count("*").alias("n_items"), best.alias("best")))
     judged = keyed(docs).join(findings, KEY, "left")
     return judged.selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "nvl(n_items, 0) AS n_items", "best.*")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5, long_tile: int = 20
 ) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, with all their columns."""
-    leaks = materialize(_overlaps(docs, benchmark, min_match, min_coverage).select(KEY).distinct())
+    leaks = materialize(_overlaps(docs, benchmark, min_match, min_coverage, long_tile).select(KEY).distinct())
     return join_findings(wrapped(docs), leaks, "anti").select("row.*")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("a match needs at least one term, and the coverage must be above 0 and at most 1")
+def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float, long_tile: int) -> DataFrame:
+    if not 0 < min_match <= long_tile or not 0 < min_coverage <= 1:
+        raise ValueError("min_match must be from 1 to long_tile, and min_coverage above 0 and at most 1")
     with scratch_tables(docs.sparkSession) as store:
         distinct = benchmark.groupBy(F.make_valid_utf8(text_or_empty()).alias("text"))
         texts = distinct.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("text"))
@@ -82,15 +83,17 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverag
         suspects = store(keyed(docs, repair=True).drop("doc_id").mapInArrow(scan, schema).dropDuplicates(KEY))
 
         probes = suspects.select(*KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
-        index = _seed_index(seeds, min_match, min_coverage, store)
+        required = F.least(F.ceil(F.col("size") * min_coverage - 1e-7), F.lit(long_tile))
+        index = store(_seed_index(seeds, min_match, required))
         shared = join_hot_keys(probes, index, "seed", spread_by=KEY, lookup_rows=seed_count)
         pairs = shared.groupBy(*KEY, "item", "needed").agg(F.sum("reach").alias("reach")).where("reach >= needed")
         candidates = pairs.join(suspects.drop("seeds"), KEY).join(items.drop("seeds"), "item")
         tiled = candidates.mapInArrow(partial(_tile, min_match=min_match), _OVERLAPS)
-        return materialize(tiled.where(F.col("coverage") >= min_coverage).join(texts.drop("text"), "item"))
+        leaks = tiled.where((F.col("coverage") >= min_coverage) | (F.array_max("tiles.length") >= long_tile))
+        return materialize(leaks.join(texts.drop("text"), "item"))
 
 
-def _seed_index(seeds: DataFrame, min_match: int, min_coverage: float, store: Store) -> DataFrame:
+def _seed_index(seeds: DataFrame, min_match: int, required: Column) -> DataFrame:
     """By ``seed`` and ``item``: the most terms that the seed can ``reach``, and how many are ``needed`` in all.
 
     Seeds of a template would pair every document that has them with every item. They are left out and taken as
@@ -100,11 +103,10 @@ def _seed_index(seeds: DataFrame, min_match: int, min_coverage: float, store: St
     marked = seeds.join(usage, "seed")
     terms = F.when(F.col("template"), F.sequence("start", F.col("start") + min_match - 1))
     granted = marked.groupBy("item").agg(F.size(F.array_distinct(F.flatten(F.collect_list(terms)))).alias("granted"))
-    required = F.ceil(F.col("size") * min_coverage - 1e-7)
     spared = F.col("granted") < required
     needed = F.when(spared, required - F.col("granted")).otherwise(required)
     indexed = marked.join(granted, "item").where(~(spared & F.col("template")))
-    return store(indexed.groupBy("seed", "item", needed.alias("needed")).agg((F.count("*") * min_match).alias("reach")))
+    return indexed.groupBy("seed", "item", needed.alias("needed")).agg((F.count("*") * min_match).alias("reach"))
 
 
 def _bloom_filter(seeds: DataFrame, seed_count: int) -> Broadcast:

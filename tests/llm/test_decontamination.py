@@ -63,6 +63,13 @@ def test_reordered_and_reformatted_items_are_caught_with_their_tiles(spark):
     )
 
 
+def test_a_long_quotation_counts_however_long_the_item_is(spark):
+    item = prose("essay", 200)
+    docs = documents(spark, [(1, " ".join(item[50:70])), (2, " ".join(item[50:69] + item[100:119]))])
+    flagged = flag_contaminated(docs, benchmark(spark, [(1, " ".join(item))]))
+    assert bag(flagged, "doc_id", "coverage") == bag([(1, 0.1), (2, None)])
+
+
 @pytest.mark.parametrize("large", [False, True], ids=["small benchmark", "beyond filter and broadcast"])
 def test_filters_lose_no_pair(spark, monkeypatch, large):
     if large:
