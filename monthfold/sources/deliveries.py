@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.sql import identifier, stack
-from monthfold.sources.folders import set_aside
 from monthfold.sources.tables import Change, Table
 
 DELIVERIES = "deliveries"
@@ -39,9 +38,9 @@ class Deliveries:
         self._ledger = table.warehouse.table(f"{table.name}_{DELIVERIES}", partition_by="turn")
 
     def known(self) -> DataFrame | None:
-        """The fingerprints of the table's files, or None if it was built without noting any."""
+        """The table's files, or None if it was built without noting any."""
         version = self._table.applied_version(DELIVERIES)
-        return None if version is None else self._ledger.recover().read([str(version % 2)]).select(_FINGERPRINT)
+        return None if version is None else self._listed(version)
 
     def change_to(self, files: DataFrame | None) -> Change | None:
         """The change under which to store rows after which the table holds exactly these files."""
@@ -49,7 +48,7 @@ class Deliveries:
             return None
         last = self._table.applied_version(DELIVERIES)
         version = 0 if last is None else last + 1
-        listed = files.select(*_FINGERPRINT, F.lit(version % 2).alias("turn"))
+        listed = files.select("path", *_FINGERPRINT, F.lit(version % 2).alias("turn"))
         if self._ledger.exists():
             self._ledger.rewrite([str(version % 2)], lambda _: listed)
         else:
@@ -58,10 +57,15 @@ class Deliveries:
 
     def take_in(self, events: DataFrame, columns: Sequence[str], store: Callable[[DataFrame, Change], object]) -> Table:
         """Call ``store`` with the events of the scanned files that are new to the table, if there are any."""
-        known = self.known()
-        offered = file_fingerprints(events, columns)
-        with set_aside(offered if known is None else offered.join(known, _FINGERPRINT, "anti")) as new:
-            if not new.isEmpty():
-                change = self.change_to(new if known is None else stack(known, new))
-                store(events.join(new, events.metadataColumn("_metadata")["file_path"] == new["path"], "semi"), change)
+        files = file_fingerprints(events, columns)
+        if (known := self.known()) is not None:
+            # Only the new files keep their paths in the list.
+            files = stack(files.join(known, _FINGERPRINT, "anti"), known.drop("path")).hint("rebalance")
+        change = self.change_to(files)
+        new = self._listed(change.version).where(F.isnotnull("path"))
+        if not new.isEmpty():
+            store(events.join(new, events.metadataColumn("_metadata")["file_path"] == new["path"], "semi"), change)
         return self._table.recover()
+
+    def _listed(self, version: int) -> DataFrame:
+        return self._ledger.recover().read([str(version % 2)]).drop("turn")

@@ -1,8 +1,8 @@
 """Stored tables: ordinary partitioned Spark tables that can be changed safely, a few months at a time.
 
 Plain files have no transactions, and a job that overwrites a table loses it if it fails half way. So new rows
-are first written aside, then noted in the table's manifest, and only then moved in, each partition after Spark
-has emptied it. A stop before the note changes nothing; after it, the next writer finishes the move.
+are first written aside, then noted in the table's manifest, and only then moved in, once Spark has emptied
+their partitions. A stop before the note changes nothing; after it, the next writer finishes the move.
 Each table must have one writer at a time.
 """
 
@@ -14,6 +14,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -50,6 +51,7 @@ BROADCAST_KEYS = 500_000
 # Partitions are gathered into new files once they have more than their size calls for and this many each.
 FILE_BYTES = 32 * 1024**2
 SPARE_FILES = 4
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 Partitions = Collection[str | None]
 
@@ -336,18 +338,30 @@ class Table:
     def _publish(self, manifest: _Manifest) -> str:
         """Move the staged partitions into the table, and return its new revision. This can be repeated."""
         staged = self._partition_folders(manifest.staged_path)
-        for value in {*staged, *manifest.to_empty}:
-            if value in manifest.to_empty:
+        if manifest.to_empty:
+            self._empty_folders([staged[value] for value in manifest.to_empty if value in staged])
+            for value in set(manifest.to_empty).difference(staged):
                 self._entry.empty_partition(value)
-                # Noted before any new file arrives, so that none is ever taken for an old one.
-                manifest.to_empty.remove(value)
-                self._save_manifest(manifest)
-            if value in staged:
-                move_files(self.spark, f"{manifest.staged_path}/{staged[value]}", f"{self.path}/{staged[value]}")
+            # Noted before any new file arrives, so that none is ever taken for an old one.
+            manifest.to_empty = []
+            self._save_manifest(manifest)
+        for folder in staged.values():
+            move_files(self.spark, f"{manifest.staged_path}/{folder}", f"{self.path}/{folder}")
         finished = _Manifest(manifest.schema, manifest.layout, manifest.applied)
         self._save_manifest(finished)
         return finished.revision
 
+    def _empty_folders(self, folders: Sequence[str]) -> None:
+        """Let Spark overwrite these partitions with no rows. Addressed by path, they can be done side by side."""
+        no_rows = self.spark.range(0).withColumn(self.partition_by, F.lit(0))
+
+        def overwrite(folder: str) -> None:
+            writer = no_rows.write.options(partitionOverwriteMode="static", **_NO_SUCCESS_FILE)
+            writer.parquet(f"{self.path}/{folder}", mode="overwrite", partitionBy=self.partition_by)
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(overwrite, folders))
+
     def _open(self) -> _Manifest:
         """The manifest, after making sure that this session sees the files it speaks of, whoever wrote them."""
         manifest = self._load_manifest()

@@ -8,8 +8,9 @@ from contextlib import contextmanager
 import pytest
 
 from monthfold import Table
+from monthfold.sources.folders import move_files
 
-STEPS = ["staged", "noted", "half published", "published", "one emptied", "one about to move"]
+STEPS = ["staged", "noted", "half published", "published", "emptied", "half moved"]
 
 
 @contextmanager
@@ -19,14 +20,17 @@ def stopped_at(step: str, table_name: str) -> Iterator[None]:
 
     def save_or_stop(table: Table, manifest) -> None:
         was_noted = table.exists() and table._load_manifest().staged_path is not None
-        moment = {"published": (True, False), "one emptied": (True, True), "one about to move": (True, True)}
+        moment = {"published": (True, False), "emptied": (True, True), "half moved": (True, True)}
         if table.name != table_name or (was_noted, manifest.staged_path is not None) != moment.get(step, (False, True)):
             return save_manifest(table, manifest)
-        if step in ("noted", "half published", "one about to move"):
+        if step in ("noted", "half published", "half moved"):
             save_manifest(table, manifest)
         if step == "half published":
             for value in table.partitions_of(table.spark.read.parquet(manifest.staged_path)):
                 table._entry.empty_partition(value)
+        if step == "half moved":
+            folder, *_ = table._partition_folders(manifest.staged_path).values()
+            move_files(table.spark, f"{manifest.staged_path}/{folder}", f"{table.path}/{folder}")
         raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):

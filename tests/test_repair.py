@@ -76,7 +76,7 @@ def test_a_stopped_repair_from_a_streamed_table_ends_like_a_rebuild(spark, wareh
     def repair() -> dict:
         return actions(plans.repair_stale_facts(spark, NO_SOURCE, warehouse, raw_table="streamed_trips"))
 
-    with stopped_at("one about to move", "fact_vendor_daily_activity"):
+    with stopped_at("half moved", "fact_vendor_daily_activity"):
         repair()
     assert repair() == {(1, 9): "updated", (5, 2): "deleted", (6, 3): "inserted"}
     _, daily, compact = FactTables.of(warehouse, TRIPS)

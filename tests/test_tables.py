@@ -67,7 +67,7 @@ def test_a_replacement_that_fails_while_it_is_written_changes_nothing(table, tmp
 
 
 def test_a_stopped_replacement_is_finished_with_its_new_columns(spark, table):
-    with stopped_at("one emptied", "totals"):
+    with stopped_at("emptied", "totals"):
         table.replace(frame(spark, "vendor_id string, activity_month date", [("x", MARCH), ("y", None)]))
     assert set(table.recover().read().collect()) == {("x", MARCH), ("y", None)}
 
