@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from monthfold.llm.alignment import link_similar
 from monthfold.llm.components import connected_components
-from monthfold.llm.documents import KEY, Store, join_findings, keyed, scratch_tables, wrapped
+from monthfold.llm.documents import KEY, Store, join_findings, keyed, scratch_tables, sift, wrapped
 from monthfold.llm.order_minhash import SKETCHED, OrderMinHash
 from monthfold.sources.folders import materialize
 
@@ -87,9 +87,9 @@ class _Search:
 
     def components(self, nodes: DataFrame) -> DataFrame:
         members = self._cell_members(nodes)
+        fetched = join_findings(self.texts, self.store(members.select("node", *KEY).distinct()), "inner")
         # Of repeated rows one is enough.
-        wanted = members.select("node", *KEY).distinct()
-        texts = self.store(self.texts.join(wanted, KEY).groupBy("node").agg(F.first("text").alias("text")))
+        texts = self.store(fetched.groupBy("node").agg(F.first("text").alias("text")))
 
         # One member in eight also visits a second block, which ties a cell's blocks together.
         home, visit = _draw("home", F.col("blocks")), _draw("visit", F.col("blocks"))
@@ -108,7 +108,8 @@ class _Search:
         """Each ``node`` with every ``cell`` in which it may have a partner, and that cell's number of ``blocks``."""
         entries = nodes.select("node", F.explode("sketch").alias("entry"))
         buckets = entries.groupBy("entry").agg(F.count("*").alias("holders"), F.min("node").alias("cell"))
-        shared = entries.join(self.store(buckets.where("holders > 1")), "entry").groupBy("node")
+        buckets = self.store(buckets.where("holders > 1"))
+        shared = sift(entries, buckets, ["entry"])[0].join(buckets, "entry").groupBy("node")
         ranked = shared.agg(F.sort_array(F.collect_list(F.struct("holders", "entry", "cell"))).alias("buckets"))
         # Of the buckets that two similar nodes share, the rarest is followed by at least this many in both.
         spare = self.sketcher.min_agreement(self.threshold) - 1
