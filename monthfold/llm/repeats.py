@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from monthfold.llm.documents import KEY
-from monthfold.llm.words import flat_bytes, run_starts, text_slices
+from monthfold.llm.words import flat_bytes, packed, run_starts, text_slices
 
 # ``check`` extends the fingerprint to 96 bits where a false repeat would change the result.
 OCCURRENCE = np.dtype(
@@ -82,8 +82,8 @@ def find_repeats(texts: DataFrame, scan: Callable[[pa.RecordBatch], np.ndarray],
             settled, unsettled = records.compress(repeated), records.compress(travelling)
             home = (unsettled["fingerprint"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             salt = (chunk["key_id"][0] ^ chunk["key_hash"][0]) % buckets
-            yield _packed(unsettled, home, settled=False)
-            yield _packed(settled, (np.arange(len(settled)) // 1024 + salt) % buckets, settled=True)
+            yield _parcels(unsettled, home, settled=False)
+            yield _parcels(settled, (np.arange(len(settled)) // 1024 + salt) % buckets, settled=True)
 
     def resolve(bucket: pa.Table) -> pa.Table:
         data, offsets = flat_bytes(bucket["records"].combine_chunks())
@@ -95,8 +95,8 @@ def find_repeats(texts: DataFrame, scan: Callable[[pa.RecordBatch], np.ndarray],
         return pa.table(columns | {"fingerprint": found["fingerprint"].astype(np.int64)})
 
     # A task that is run again must cut the same chunks, or buckets would mix two ways of settling them.
-    packed = texts.sortWithinPartitions(KEY).mapInArrow(scatter, "bucket long, settled boolean, records binary")
-    return packed.groupBy("bucket").applyInArrow(resolve, "key_id long, key_hash long, position int, fingerprint long")
+    parcels = texts.sortWithinPartitions(KEY).mapInArrow(scatter, "bucket long, settled boolean, records binary")
+    return parcels.groupBy("bucket").applyInArrow(resolve, "key_id long, key_hash long, position int, fingerprint long")
 
 
 def _grouped(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,13 +107,13 @@ def _grouped(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return records, first | run_starts(records["check"])
 
 
-def _packed(records: np.ndarray, buckets: np.ndarray, *, settled: bool) -> pa.RecordBatch:
+def _parcels(records: np.ndarray, buckets: np.ndarray, *, settled: bool) -> pa.RecordBatch:
     """One row for each run of records that go to the same bucket."""
     starts = np.flatnonzero(run_starts(buckets))
     return pa.record_batch(
         {
             "bucket": buckets[starts].astype(np.int64),
             "settled": np.full(len(starts), settled),
-            "records": pa.array([run.tobytes() for run in np.split(records, starts)[1:]], pa.binary()),
+            "records": packed(records, np.append(starts, len(records))),
         }
     )

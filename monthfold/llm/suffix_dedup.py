@@ -40,6 +40,7 @@ from monthfold.llm.words import (
     marked_spans,
     mix,
     offsets_of,
+    packed,
     run_starts,
     span_hashes,
     text_slices,
@@ -152,23 +153,24 @@ class _Search:
             buckets = (suffixes["route"] % np.uint64(self.buckets * SUFFIX_BUCKETS_PER_BUCKET)).astype(np.int64)
             order, common = sort_strings(suffixes["forwards"], suffixes["head"]["after"], buckets)
             suffixes, buckets = suffixes.take(order), buckets[order]
-            suffixes["head"]["common"] = common
-            starts = np.flatnonzero(run_starts(buckets))
-            runs = np.split(suffixes, starts[1:])
+            heads, starts = suffixes["head"], np.flatnonzero(run_starts(buckets))
+            heads["common"], bounds = common, np.append(starts, len(heads))
+            tails = front_code(suffixes["forwards"], heads["after"], common)
             yield pa.record_batch(
                 {
                     "bucket": buckets[starts],
-                    "heads": [run["head"].tobytes() for run in runs],
-                    "tails": [front_code(run["forwards"], run["head"]["after"], run["head"]["common"]) for run in runs],
-                    "backwards": [np.ascontiguousarray(run["backwards"]).tobytes() for run in runs],
+                    "heads": packed(heads, bounds),
+                    "tails": packed(tails, offsets_of(heads["after"] - common)[bounds]),
+                    "backwards": packed(suffixes["backwards"], bounds),
                 }
             )
 
     def merge(self, bucket: pa.Table) -> pa.Table:
-        runs = [np.frombuffer(heads, _HEAD) for heads in bucket["heads"].to_pylist()]
-        tails = bucket["tails"].to_pylist()
-        order, common = merge_runs([read_run(tail, run["after"], run["common"]) for run, tail in zip(runs, tails)])
-        heads = np.concatenate(runs).take(order)
+        data, offsets = flat_bytes(bucket["heads"].combine_chunks())
+        heads = data.view(_HEAD)
+        runs = zip(np.split(heads, offsets[1:-1] // _HEAD.itemsize), bucket["tails"].to_pylist())
+        order, common = merge_runs([read_run(tails, run["after"], run["common"]) for run, tails in runs])
+        heads = heads.take(order)
         backwards = flat_bytes(bucket["backwards"].combine_chunks())[0].reshape(len(heads), self.reach - 1)[order]
         back_order, back_common = sort_strings(backwards, heads["before"], np.cumsum(common < self.seed))
 

@@ -24,10 +24,10 @@ def sort_strings(strings: np.ndarray, lengths: np.ndarray, groups: np.ndarray) -
     return order, common
 
 
-def front_code(strings: np.ndarray, lengths: np.ndarray, common: np.ndarray) -> bytes:
+def front_code(strings: np.ndarray, lengths: np.ndarray, common: np.ndarray) -> np.ndarray:
     """What is left of sorted strings without the prefix that each has in ``common`` with its predecessor."""
     columns = np.arange(strings.shape[1])
-    return strings[(columns >= common[:, None]) & (columns < lengths[:, None])].tobytes()
+    return strings[(columns >= common[:, None]) & (columns < lengths[:, None])]
 
 
 def read_run(tails: bytes, lengths: np.ndarray, common: np.ndarray) -> Iterator[tuple[int, bytes]]:

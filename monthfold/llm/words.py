@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -70,6 +71,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def packed(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the records between each two bounds, as one binary value."""
+    width = records.itemsize * math.prod(records.shape[1:])
+    return binary_array(np.ascontiguousarray(records).reshape(-1).view(np.uint8), bounds * width)
+
+
 def flat_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The elements of all lists, and the row of each. A null list is empty."""
     counts = pc.list_value_length(lists).fill_null(0).to_numpy()

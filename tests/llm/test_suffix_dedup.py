@@ -34,7 +34,7 @@ def coded_run(strings):
     lengths = np.array([len(string) for string in strings], int)
     order, common = sort_strings(matrix, lengths, np.zeros(len(strings), int))
     assert [strings[index] for index in order] == sorted(strings)
-    return read_run(front_code(matrix[order], lengths[order], common), lengths[order], common)
+    return read_run(front_code(matrix[order], lengths[order], common).tobytes(), lengths[order], common)
 
 
 @given(st.lists(st.lists(STRINGS, max_size=8), min_size=1, max_size=9))
