@@ -142,7 +142,10 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
             for vendor, parent in parents.items()
         ],
         "dim_zone": [(zone, "Zone", rng.choice([None, "North", "north"])) for zone in (LOWEST_ID, 1, 2, 3, 4, 50)],
-        "dim_device": [(device, None, rng.choice([None, "K1", "k1"])) for device in (HIGHEST_ID, 1, 2, 3, 50)],
+        "dim_device": [
+            (device, vendor, rng.choice([None, "K1", "k1"]))
+            for device, vendor in {HIGHEST_ID: 2, 1: 99, 2: 2, 3: None, 50: 1}.items()
+        ],
         "vendor_tiers": [(n, rng.choice(IDS), _day(rng), rng.choice([None, "gold", "Gold", ""])) for n in range(120)],
         "device_faults": [(n, rng.choice(IDS), _day(rng)) for n in range(30)],
         "day_restatements": _with_copies(rng, restatements),
