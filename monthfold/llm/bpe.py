@@ -29,7 +29,7 @@ from monthfold.llm.words import binary_array, flat_bytes, is_space, list_array,
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Each distinct word in this much text is encoded only once.
 ENCODE_SLICE_BYTES = 8 << 20
-DECODE_SLICE_TOKENS = 1 << 18
+SLICE_TOKENS = 1 << 18
 WORDS_PER_CALL = 2_000
 FIRST_WINDOW_TOKENS = 64
 
@@ -39,12 +39,15 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def encode(docs: DataFrame, tokenizer_path: str | None = None, leaf_bytes: int = 32_768) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str | None = None, leaf_bytes: int = 32_768, *, decoded: bool = False
+) -> DataFrame:
     """A row for every input row: ``doc_id`` and ``ids``, the tokens of its whole text.
 
     They equal what the tokenizers library gives without added special tokens, truncation or padding, whatever
     ``leaf_bytes`` is. Only texts longer than that are shuffled. ``tokenizer_path`` is a local JSON file of a
-    byte-level BPE tokenizer, which executors need not have.
+    byte-level BPE tokenizer, which executors need not have. With ``decoded``, the same tasks also add the
+    ``text`` that :func:`decode` gives, which saves each a second Python worker.
 
     Null and empty texts have no tokens, and invalid UTF-8 is read as U+FFFD. Null and repeated ids are passed
     through. Other columns are ignored, and an empty table gives an empty result.
@@ -52,20 +55,28 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, leaf_bytes: int =
     if leaf_bytes < 8:
         raise ValueError("a leaf must have room for two characters, which is 8 bytes")
     coder = _Coder(docs.sparkSession, _load(tokenizer_path))
+    result = "ids array<int>, text string" if decoded else "ids array<int>"
+
+    def finish(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.append_column("text", _spell(coder.spellings, rows["ids"]).view(pa.string())) if decoded else rows
+
+    def encode_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(finish, coder.encode_rows(batches))
+
+    def join_leaves(parts: pa.Table) -> pa.Table:
+        ids = coder.concatenate([part.values.to_numpy() for part in parts.sort_by("start")["ids"]])
+        row = parts.select(["doc_id", "copies"]).to_batches()[0].slice(0, 1)
+        return pa.table(finish(row.append_column("ids", list_array(ids, [0, len(ids)]))))
+
     rows, is_long = keyed(docs, repair=True), F.octet_length("text") > leaf_bytes
-    short = rows.where(~is_long).select("doc_id", "text").mapInArrow(coder.encode_rows, "doc_id long, ids array<int>")
+    short = rows.where(~is_long).select("doc_id", "text").mapInArrow(encode_whole, f"doc_id long, {result}")
 
     leaf = "doc_id long, key_id long, key_hash long, start long"
     leaves = rows.where(is_long).mapInArrow(partial(_leaves, leaf_bytes=leaf_bytes), f"{leaf}, text string")
     spread = leaves.groupBy("doc_id", *KEY, "start", "text").agg(F.count("*").alias("copies"))
     encoded = spread.mapInArrow(coder.encode_rows, f"{leaf}, copies long, ids array<int>")
-
-    def join_leaves(parts: pa.Table) -> pa.Table:
-        ids = coder.concatenate([part.values.to_numpy() for part in parts.sort_by("start")["ids"]])
-        return parts.select(["doc_id", "copies"]).slice(0, 1).append_column("ids", list_array(ids, [0, len(ids)]))
-
-    joined = encoded.groupBy(KEY).applyInArrow(join_leaves, "doc_id long, copies long, ids array<int>")
-    return short.union(joined.select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies"))).drop("col"))
+    joined = encoded.groupBy(KEY).applyInArrow(join_leaves, f"doc_id long, copies long, {result}")
+    return short.union(joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(short.columns))
 
 
 def decode(tokens: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -77,17 +88,23 @@ def decode(tokens: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
     @F.arrow_udf("binary")
     def spell(ids: pa.Array) -> pa.Array:
-        batch = pa.record_batch({"ids": ids, "count": pc.list_value_length(ids).fill_null(0)})
-        texts = [pa.array([], pa.binary())]
-        for part in sized_slices(batch, batch["count"].to_numpy(), DECODE_SLICE_TOKENS):
-            flat = part["ids"].flatten().fill_null(-1).to_numpy()
-            data, offsets = flat_bytes(spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(spellings)))))
-            texts.append(binary_array(data, offsets[offsets_of(part["count"].to_numpy())]))
-        return pa.concat_arrays(texts)
+        texts = (_spell(spellings, part["ids"]) for part in _token_slices(pa.record_batch({"ids": ids})))
+        return pa.concat_arrays([pa.array([], pa.binary()), *texts])
 
     return tokens.withColumn("text", F.make_valid_utf8(spell("ids").cast("string")))
 
 
+def _token_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return sized_slices(batch, pc.list_value_length(batch["ids"]).fill_null(0).to_numpy(), SLICE_TOKENS)
+
+
+def _spell(spellings: pa.Array, ids: pa.Array) -> pa.Array:
+    """The bytes of each list of ids."""
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    data, offsets = flat_bytes(spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(spellings)))))
+    return binary_array(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
+
+
 def _load(path: str | None) -> Tokenizer:
     tokenizer = Tokenizer.from_file(str(path or default_tokenizer_path()))
     tokenizer.no_truncation()
@@ -148,6 +165,10 @@ class _Coder:
         added = tokenizer.get_added_tokens_decoder().values()
         self._margin = max((len(token.content.encode()) for token in added), default=0) + 16
 
+    @property
+    def spellings(self) -> pa.Array:
+        return self._shared.value[1]
+
     @property
     def _tokenizer(self) -> Tokenizer:
         if self._parsed is None:
@@ -157,12 +178,8 @@ class _Coder:
     def encode_rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Put ``ids`` in place of ``text``."""
         for batch in text_slices(batches, ENCODE_SLICE_BYTES):
-            data, offsets = flat_bytes(batch["text"])
-            cuts = _certain_cuts(data, offsets)
-            words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
-            tokens = self._encode_words(words.dictionary).take(words.indices)
-            ids = list_array(tokens.values, tokens.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
-            yield batch.drop_columns("text").append_column("ids", ids)
+            yield from _token_slices(batch.drop_columns("text").append_column("ids", self._encode_texts(batch["text"])))
+            pa.default_memory_pool().release_unused()
 
     def concatenate(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         """The tokens of a text, from those of its consecutive pieces."""
@@ -177,7 +194,7 @@ class _Coder:
 
     def _mend(self, ids: np.ndarray, seam: int, reach: int) -> np.ndarray | None:
         """Encode ``reach`` tokens on each side of the seam again, and splice them in if both sides agree."""
-        spellings = self._shared.value[1]
+        spellings = self.spellings
         start, end = max(seam - reach, 0), min(seam + reach, len(ids))
         while _continues_character(spellings[ids[start]].as_py()[0]):
             start -= 1
@@ -200,6 +217,13 @@ class _Coder:
             return None
         return np.concatenate([ids[: start + first[0]], new[first[1] : last[1]], ids[start + last[0] :]])
 
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(texts)
+        cuts = _certain_cuts(data, offsets)
+        words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        tokens = self._encode_words(words.dictionary).take(words.indices)
+        return list_array(tokens.values, tokens.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for start in range(0, len(words), WORDS_PER_CALL):

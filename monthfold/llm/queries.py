@@ -80,7 +80,7 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of them and of the decoded text."""
-    decoded = bpe.decode(bpe.encode(read_source(spark, data_dir, "documents")))
+    decoded = bpe.encode(read_source(spark, data_dir, "documents"), decoded=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
