@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from monthfold.functions.arrays import let
 from monthfold.llm.documents import WHITE_SPACE
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Java's white space is that of ASCII alone.
+WORD = r"\S+"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 # Words this short are mostly articles and the like, in which lists of keywords are poor.
@@ -35,7 +36,8 @@ def text_counts(text: Column) -> Column:
 
     ``word_chars`` counts the code points in words, ``n_lines`` the lines with a word, and ``n_dup_lines`` those
     of them that equal an earlier line. ``n_stutters`` counts the words that equal the one before, and
-    ``n_repeat_words`` those in runs of five that the text holds more than once, the first included.
+    ``n_repeat_words`` those in runs of five that the text holds more than once, the first included. Runs are
+    compared by a 64-bit hash.
     """
 
     def count(words: Column, lines: Column, chars: Column, non_letters: Column) -> Column:
@@ -78,8 +80,8 @@ def _characters(text: Column, character_class: str) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+    def window_hash(word: Column, start: Column) -> Column:
+        return F.xxhash64(word, *(words[start + step] for step in range(1, REPEAT_WINDOW)))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
@@ -98,5 +100,5 @@ def _repeat_words(words: Column) -> Column:
         repeats = let(let(F.sort_array(numbered), repeated_starts), words_covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
+    windows = F.transform(F.slice(words, 1, F.size(words) - REPEAT_WINDOW + 1), window_hash)
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
