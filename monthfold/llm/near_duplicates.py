@@ -6,7 +6,7 @@
 3. The texts of a cell meet in one task, which links them without listing pairs. A large cell is cut into
    overlapping blocks, and the links are closed into components.
 4. Members of a large cell that are still outside its main component are compared with all its blocks, so
-   cutting a cell loses no link.
+   cutting a cell loses no link. Those with too many shingles of their own to match anything are spared that.
 """
 
 from __future__ import annotations
@@ -100,8 +100,9 @@ class _Search:
         cut = members.where("blocks > 1")
         if cut.isEmpty():
             return components
-        placed = cut.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        links = self._links(self._straggler_tiles(self.store(placed)), texts)
+        placed = self._viable(cut, texts).join(components, "node", "left")
+        placed = self.store(placed.select("cell", "node", "weight", F.coalesce("root", "node").alias("root")))
+        links = self._links(self._straggler_tiles(placed), texts)
         return connected_components(components.union(links), self.store)
 
     def _cell_members(self, nodes: DataFrame) -> DataFrame:
@@ -115,28 +116,38 @@ class _Search:
         spare = self.sketcher.min_agreement(self.threshold) - 1
         rarest = F.slice("buckets.cell", 1, F.greatest(F.size("buckets") - spare, F.lit(0)))
         cells = ranked.select("node", F.explode(F.array_distinct(rarest)).alias("cell"))
-        weights = nodes.select("node", *KEY, F.greatest("size", F.lit(MIN_WEIGHT)).alias("weight"))
+        weights = nodes.select("node", *KEY, "size", F.greatest("size", F.lit(MIN_WEIGHT)).alias("weight"))
         members = self.store(cells.join(weights, "node"))
         blocks = self._blocks(F.sum("weight")).alias("blocks")
         sizes = members.groupBy("cell").agg(F.count("*").alias("members"), blocks)
         return self.store(members.join(self.store(sizes.where("members > 1")), "cell"))
 
+    def _viable(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members that could be similar to their cell's shortest, if it had every shingle that any other has."""
+        labels = texts.join(members, "node", "semi").mapInArrow(self.sketcher.label_rows, "node long, label long")
+        holders = labels.groupBy("label").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        own = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
+        shortest = self.store(members.groupBy("cell").agg(F.min("size").alias("shortest")))
+        shared = F.col("size") - F.coalesce("own", F.lit(0))
+        best = shared / (F.col("size") + F.greatest("shortest", shared) - shared)
+        return members.join(shortest, "cell").join(own, "node", "left").where(best >= self.threshold - 1e-7)
+
     def _straggler_tiles(self, placed: DataFrame) -> DataFrame:
         """Tiles in which each member outside its cell's main component meets every other member."""
         parts = placed.groupBy("cell", "root").agg(F.sum("weight").alias("weight"))
-        cells = parts.groupBy("cell").agg(F.max(F.struct("weight", "root")).alias("main"), F.sum("weight").alias("sum"))
-        plans = cells.where("sum > main.weight").select(
-            "cell",
-            F.col("main.root").alias("main"),
-            self._blocks(F.col("main.weight")).alias("inner"),
-            self._blocks(F.col("sum") - F.col("main.weight")).alias("outer"),
+        mains = self.store(parts.groupBy("cell").agg(F.max(F.struct("weight", "root"))["root"].alias("main")))
+        # Cells with the same main component hold mostly the same nodes, so they become one, named after it.
+        merged = placed.join(mains, "cell").selectExpr("main AS cell", "node", "weight", "root = main AS linked")
+        members, linked, inner, outer = self.store(merged.distinct()), F.col("linked"), F.col("inner"), F.col("outer")
+        plans = members.groupBy("cell").agg(
+            self._blocks(F.sum(F.when(linked, F.col("weight")))).alias("inner"),
+            self._blocks(F.sum(F.when(~linked, F.col("weight")))).alias("outer"),
         )
         # Stragglers fill the first ``outer`` blocks. A tile is one of these with itself or any later block.
-        linked, inner, outer = F.col("root") == F.col("main"), F.col("inner"), F.col("outer")
         block = F.when(linked, outer + _draw("inner", inner)).otherwise(_draw("outer", outer))
         partners = F.sequence(F.lit(0), F.when(linked, outer).otherwise(outer + inner) - 1)
-        dealt = placed.join(self.store(plans), "cell").select(
-            "node", "cell", linked.alias("linked"), block.alias("block"), F.explode(partners).alias("partner")
+        dealt = members.join(self.store(plans.where(outer > 0)), "cell").select(
+            "node", "cell", "linked", block.alias("block"), F.explode(partners).alias("partner")
         )
         tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
         return dealt.select("node", "cell", tile.alias("tile"), "linked")

@@ -70,6 +70,13 @@ class OrderMinHash:
             }
             yield pa.record_batch({name: batch[name] for name in ("doc_id", "key_id", "key_hash")} | columns)
 
+    def label_rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row of ``node`` and ``label`` for each labelled shingle of each text."""
+        for batch in text_slices(batches):
+            labels = [labelled(sequence) for sequence in self.shingles(batch["text"])]
+            nodes = np.repeat(batch["node"].to_numpy(), [len(own) for own in labels])
+            yield pa.record_batch({"node": nodes, "label": np.concatenate(labels).view(np.int64)})
+
     def _words_and_shingles(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words = split_words(pc.utf8_lower(texts))
         hashes, overhang = words.hashes(), self.shingle_words - 1
