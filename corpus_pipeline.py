@@ -17,6 +17,8 @@ from monthfold.llm.quality import drop_low_quality, learn_quality_rules
 from monthfold.sources.files import read_source
 from monthfold.sources.folders import materialize
 
+ARROW_BATCH_SIZE = "3m"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed rules, or those learned from the quality labels, reject. Null and empty texts go."""
@@ -40,7 +42,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``ids``, their number ``n_tokens``, and the ``text`` that they decode to. A null text is empty."""
+    """Each row's ``ids``, their number ``n_tokens``, and the ``text`` that they decode to. A null text is empty.
+
+    Earlier stages have filled the executors' heaps, so this one leaves the session with small Arrow batches, which
+    need less memory beside them.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_SIZE)
     decoded = bpe.encode(docs, decoded=True)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
 
