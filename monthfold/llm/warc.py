@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from monthfold.functions.sql import stack
+from monthfold.llm.documents import sift
 from monthfold.llm.warc_format import (
     FIELDS_TYPE,
     HTTP_TYPE,
@@ -47,6 +49,8 @@ PAGE_ID_FIELD = "page-id"
 NO_URL = "about:blank"
 BATCH_RECORDS = 1_000
 BATCH_BYTES = 8 << 20
+# Towards the limit of a broadcast, a URL counts as one row for every so many bytes.
+URL_BYTES_PER_ROW = 128
 
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+://(?:[^/?#@]*@)?([^/?#]*))?([^#]*)")
 
@@ -81,9 +85,8 @@ def write_archives(
     by_payload = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     counted = by_payload.agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "url")).alias("original"))
     originals = materialize(counted.where("copies > 1").drop("copies"))
-    paired = join_hot_keys(
-        rows, originals, "digest", spread_by=["page_id", "url"], how="left", lookup_rows=originals.count()
-    )
+    size = originals.agg(F.sum(F.ceil(F.length("original.url") / URL_BYTES_PER_ROW))).first()[0] or 0
+    paired = join_hot_keys(rows, originals, "digest", spread_by=["page_id", "url"], how="left", lookup_rows=size)
     revisited = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original.url"))
 
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -109,18 +112,23 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row for each response or revisit: ``capture_id``, ``response``, ``request`` and ``metadata``.
 
     Records belong together if one names the other in WARC-Concurrent-To, in either direction and in whatever
-    files they lie, or if both name the same third. Metadata may also hang on the request. A capture without a
-    request has null, with several the least; ``metadata`` lists all, perhaps none. Records repeated under one id
-    count once. Records of other types, and those that lead to no response, are part of no capture.
+    files they lie, or if both name the same third. Metadata may also hang on the request. A third or a request
+    that several captures share tells none of them apart and passes nothing on, so there are never more links
+    than the archives spell out.
+
+    A capture without a request has null, with several the least; ``metadata`` lists all, perhaps none. Records
+    repeated under one id count once. Records of other types, and those that lead to no response, are part of no
+    capture.
     """
     columns = StructType.fromDDL(RECORDS).names
     kind = F.when(F.col("record_type") == "revisit", "response").otherwise(F.col("record_type")).alias("kind")
-    names = F.array_union(F.array("record_id"), F.coalesce("concurrent_to", F.array())).alias("names")
-    usable = records.where(F.col("record_id").isNotNull()).select(kind, names, F.struct(*columns).alias("record"))
+    usable = records.where(F.col("record_id").isNotNull()).select(kind, F.struct(*columns).alias("record"))
     stored = materialize(usable.where(F.col("kind").isin("response", "request", "metadata")))
+    own_id, cited_name = F.col("record.record_id"), F.explode("record.concurrent_to").alias("name")
 
-    def named(of_kind: str) -> DataFrame:
-        return stored.where(F.col("kind") == of_kind).select("kind", "record", F.explode("names").alias("name"))
+    def citing(of_kind: str, handles: DataFrame) -> DataFrame:
+        rows = stored.where(F.col("kind") == of_kind).select("*", own_id.alias("citer"), cited_name)
+        return join_hot_keys(rows, _sole_captures(handles), "name", spread_by=["citer"]).drop("name", "citer")
 
     def only(of_kind: str) -> Column:
         return F.when(F.col("kind") == of_kind, F.col("record"))
@@ -128,12 +136,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     def is_first(record: Column, index: Column) -> Column:
         return F.array_position("metadata.record_id", record["record_id"]) == index + 1
 
-    own_id = F.col("record.record_id")
-    handles = named("response").select("name", own_id.alias("capture_id"))
-    requests = named("request").join(handles, "name").drop("name")
-    metadata = named("metadata").join(handles.union(requests.select(own_id, "capture_id")), "name").drop("name")
-    responses = stored.where("kind = 'response'").select("kind", "record", own_id.alias("capture_id"))
-    captures = responses.union(requests).union(metadata).groupBy("capture_id")
+    responses = stored.where("kind = 'response'").withColumn("capture_id", own_id)
+    citations = responses.select(cited_name, "capture_id")
+    citable, _ = sift(stored.where("kind != 'response'").withColumn("name", own_id), citations, ["name"])
+    distinct = citable.groupBy("name", "kind").agg(F.min("record").alias("record"))
+    cited = join_hot_keys(citations, distinct, "name", spread_by=["capture_id"]).drop("name")
+
+    handles = citations.union(responses.select(own_id, "capture_id"))
+    attached = materialize(stack(cited, citing("request", handles)))
+    metadata = citing("metadata", handles.union(attached.where("kind = 'request'").select(own_id, "capture_id")))
+    captures = stack(responses, attached, metadata).groupBy("capture_id")
     nested = captures.agg(
         F.min(only("response")).alias("response"),
         F.min(only("request")).alias("request"),
@@ -153,16 +165,26 @@ def read_pages(spark: SparkSession, folder: str, payloads: bool = True) -> DataF
     page_id = F.get(notes, 0)["value"].try_cast("long").alias("page_id")
     content = [f"response.{name}" for name in ("record_type", "payload_digest", "payload_bytes", "payload")]
     captures = assemble_captures(read_records(spark, folder, payloads))
-    pages = materialize(captures.select(page_id, F.col("response.target_uri").alias("url"), *content))
+    pages = materialize(captures.select("capture_id", page_id, F.col("response.target_uri").alias("url"), *content))
 
     responses, revisits = pages.where("record_type = 'response'"), pages.where("record_type = 'revisit'")
+    revisited, _ = sift(responses, revisits, ["payload_digest"])
     latest = F.max(F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload")).alias("original")
-    originals = materialize(responses.groupBy("payload_digest").agg(latest).select("payload_digest", "original.*"))
-    resolved = revisits.drop("payload_bytes", "payload").join(originals, "payload_digest", "left")
+    originals = materialize(revisited.groupBy("payload_digest").agg(latest).select("payload_digest", "original.*"))
+    # Payloads are far larger in memory than in their files, so they are never broadcast.
+    bare, lookup = revisits.drop("payload_bytes", "payload"), originals.hint("merge")
+    resolved = join_hot_keys(bare, lookup, "payload_digest", spread_by=["capture_id"], how="left")
     columns = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
     return resolved.unionByName(responses, allowMissingColumns=True).select(columns)
 
 
+def _sole_captures(handles: DataFrame) -> DataFrame:
+    """Each ``name`` with the one capture it stands for: the response that bears it, else the only one tied to it."""
+    name, least = F.col("name"), F.min("capture_id")
+    sole = F.when(F.bool_or(name == F.col("capture_id")), name).when(least == F.max("capture_id"), least)
+    return handles.groupBy("name").agg(sole.alias("capture_id")).where(F.isnotnull("capture_id"))
+
+
 def _locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Hadoop leaves the characters of a path as they are, whereas pyarrow expects them escaped."""
     return arrow_fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from monthfold.llm import queries, warc
 from monthfold.operators import joins
+from tests.costs import costs
 from tests.llm.samples import bag
 
 # All pages and archives here are made up for the tests, some of them deliberately malformed.
@@ -98,6 +99,26 @@ def test_transactions_are_assembled_across_files_and_in_both_directions(spark, t
     assert (response.http_status, response["fields"], response.payload) == (404, [("Server", "x")], b"body")
 
 
+def test_a_name_that_all_records_cite_pairs_none_of_them(spark, tmp_path):
+    count, content = 400, [record("request", "shared-ask")] * 400
+    for number in range(count):
+        content += [
+            record("response", f"page{number}", "crawl", *["shared-ask"] * (number % 2)),
+            record("metadata", f"note{number}", f"page{number}", "crawl", "shared-ask"),
+        ]
+        content += [record("request", f"ask{number}", f"page{number}", "crawl")] * (1 - number % 2)
+    (tmp_path / "crawl.warc").write_bytes(b"".join(content))
+
+    with costs(spark) as spent:
+        captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
+        found = bag(captures, "capture_id", "request.record_id", "metadata.record_id")
+    assert found == bag(
+        (f"<page{number}>", "<shared-ask>" if number % 2 else f"<ask{number}>", [f"<note{number}>"])
+        for number in range(count)
+    )
+    assert spent["shuffleWriteRecords"] < 20 * len(content)
+
+
 @pytest.mark.parametrize("content", [record("response", "a", block=b"whole body")[:-9], b"not a record\r\n"])
 def test_a_damaged_archive_is_named(spark, tmp_path, content):
     (tmp_path / "damaged.warc").write_bytes(content)
