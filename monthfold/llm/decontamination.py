@@ -2,7 +2,8 @@
 
 A *seed* is a run of ``min_match`` terms. One scan keeps of each document only the stretches whose seeds pass a
 Bloom filter of the benchmark's; no tile can lie anywhere else. Their seeds are joined with the items', and the
-pairs that share enough are tiled greedily. The search shuffles no whole text and never collects the benchmark.
+pairs that share enough are tiled greedily, each on the seeds it shares. The work is dealt out by document, so an
+item that very many quote overloads no task. The search shuffles no whole text and never collects the benchmark.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthfold.llm.documents import KEY, join_findings, keyed, scratch_tables, text_or_empty, wrapped
-from monthfold.llm.tiling import greedy_tiles
-from monthfold.llm.words import covered, list_array, split_terms, text_slices, window_hashes
+from monthfold.llm.tiling import Tile, greedy_tiles
+from monthfold.llm.words import covered, flat_lists, list_array, ranks_within, split_terms, text_slices, window_hashes
 from monthfold.operators.joins import join_hot_keys
 from monthfold.sources.folders import materialize
 
@@ -29,10 +30,12 @@ MAX_FILTER_WORDS = 1 << 22
 _BIT_SHIFTS, _WORD_SHIFT = (6, 12, 18), 24
 # A seed in more items than this is part of their template.
 TEMPLATE_ITEMS = 16
+# A document meets this many of its candidate items in one row, and further ones in further rows.
+ITEMS_PER_ROW = 1_000
 
 _TILE = pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("length", pa.int32())])
 _OVERLAPS = """
-    key_id long, key_hash long, item long, coverage double,
+    key_id long, key_hash long, {item}, coverage double,
     tiles array<struct<item_start: int, doc_start: int, length: int>>
 """
 
@@ -73,8 +76,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverag
     with scratch_tables(docs.sparkSession) as store:
         distinct = benchmark.groupBy(F.make_valid_utf8(text_or_empty()).alias("text"))
         texts = distinct.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("text"))
-        schema = "item long, item_terms array<long>, seeds array<long>"
-        items = store(texts.select("item", "text").mapInArrow(partial(_item_terms, width=min_match), schema))
+        item = f"item long, item_id {texts.schema['item_id'].dataType.simpleString()}"
+        schema = f"{item}, item_terms array<long>, seeds array<long>"
+        items = store(texts.mapInArrow(partial(_item_terms, width=min_match), schema).where(F.size("seeds") > 0))
         seeds = items.select("item", F.size("item_terms").alias("size"), F.posexplode("seeds").alias("start", "seed"))
         seed_count = seeds.count()
 
@@ -87,10 +91,19 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverag
         index = store(_seed_index(seeds, min_match, required))
         shared = join_hot_keys(probes, index, "seed", spread_by=KEY, lookup_rows=seed_count)
         pairs = shared.groupBy(*KEY, "item", "needed").agg(F.sum("reach").alias("reach")).where("reach >= needed")
-        candidates = pairs.join(suspects.drop("seeds"), KEY).join(items.drop("seeds"), "item")
-        tiled = candidates.mapInArrow(partial(_tile, min_match=min_match), _OVERLAPS)
-        leaks = tiled.where((F.col("coverage") >= min_coverage) | (F.array_max("tiles.length") >= long_tile))
-        return materialize(leaks.join(texts.drop("text"), "item"))
+        quoted = _items_by_document(store(pairs.select(*KEY, "item")), items.drop("seeds"), seed_count)
+        candidates = quoted.join(suspects.drop("seeds").hint("merge"), KEY)
+        tiled = candidates.mapInArrow(partial(_tile, min_match=min_match), _OVERLAPS.format(item=item))
+        gives_away = (F.col("coverage") >= min_coverage) | (F.array_max("tiles.length") >= long_tile)
+        return materialize(tiled.where(gives_away))
+
+
+def _items_by_document(pairs: DataFrame, items: DataFrame, seed_count: int) -> DataFrame:
+    """Each document's key with lists of its candidate ``items``. The number of seeds measures the benchmark."""
+    quoted = join_hot_keys(pairs, items, "item", spread_by=KEY, lookup_rows=seed_count)
+    block = F.ceil(F.row_number().over(Window.partitionBy(KEY).orderBy("item")) / ITEMS_PER_ROW)
+    blocks = quoted.withColumn("block", block).groupBy(*KEY, "block")
+    return blocks.agg(F.collect_list(F.struct(items.columns)).alias("items")).drop("block")
 
 
 def _seed_index(seeds: DataFrame, min_match: int, required: Column) -> DataFrame:
@@ -133,6 +146,7 @@ def _item_terms(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Re
         yield pa.record_batch(
             {
                 "item": batch["item"],
+                "item_id": batch["item_id"],
                 "item_terms": list_array(hashes.view(np.int64), terms.bounds),
                 "seeds": list_array(seeds.view(np.int64), np.searchsorted(rows, np.arange(batch.num_rows + 1))),
             }
@@ -162,14 +176,40 @@ def _stretches(batches: Iterable[pa.RecordBatch], width: int, bloom: Broadcast)
 def _tile(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         coverages, evidence = [], []
-        for pair in zip(batch["item_terms"], batch["terms"], batch["places"]):
-            item, terms, places = (column.values.to_numpy().tolist() for column in pair)
-            text, origins = _with_gaps(terms, places)
-            tiles = sorted(greedy_tiles(item, text, min_match))
-            coverages.append(sum(tile.length for tile in tiles) / len(item))
-            evidence.append([(here, origins[there], length) for here, there, length in tiles])
-        columns = {"coverage": pa.array(coverages, pa.float64()), "tiles": pa.array(evidence, pa.list_(_TILE))}
-        yield pa.record_batch({name: batch[name] for name in (*KEY, "item")} | columns)
+        for candidates, terms, places in zip(batch["items"], batch["terms"], batch["places"]):
+            document = _Suspect(terms.values.to_numpy(), places.values.to_numpy(), min_match)
+            for item in candidates.values.field("item_terms"):
+                evidence.append(document.tiles(item.values.to_numpy()))
+                coverages.append(sum(tile.length for tile in evidence[-1]) / len(item))
+        items, rows = flat_lists(batch["items"])
+        yield pa.record_batch(
+            {name: batch[name].take(rows) for name in KEY}
+            | {name: items.field(name) for name in ("item", "item_id")}
+            | {"coverage": pa.array(coverages, pa.float64()), "tiles": pa.array(evidence, pa.list_(_TILE))}
+        )
+
+
+class _Suspect:
+    """A document's stretches, indexed by seed, so that an item costs only what it shares with them."""
+
+    def __init__(self, terms: np.ndarray, places: np.ndarray, width: int) -> None:
+        self._terms, self._places, self._width = terms, places, width
+        seeds = self._seeds_of(terms)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: np.ndarray) -> list[Tile]:
+        """The item's tiles in its own order, with their places in the whole document."""
+        wanted = np.unique(self._seeds_of(item))
+        low, high = (np.searchsorted(self._seeds, wanted, side) for side in ("left", "right"))
+        starts = self._starts[np.repeat(low, high - low) + ranks_within(high - low)]
+        shared = np.unique(starts[:, None] + np.arange(self._width))
+        text, origins = _with_gaps(self._terms[shared].tolist(), self._places[shared].tolist())
+        tiles = greedy_tiles(item.tolist(), text, self._width)
+        return sorted(Tile(here, origins[there], length) for here, there, length in tiles)
+
+    def _seeds_of(self, terms: np.ndarray) -> np.ndarray:
+        return window_hashes(terms.view(np.uint64), np.arange(len(terms) - self._width + 1), self._width)
 
 
 def _with_gaps(terms: list[int], places: list[int]) -> tuple[list[int | None], list[int]]:

@@ -93,6 +93,19 @@ def test_filters_lose_no_pair(spark, monkeypatch, large):
     assert len(set(expected)) > 3
 
 
+def test_a_page_that_holds_the_whole_benchmark_is_tiled_against_every_item(spark):
+    items = [(f"question {number:04d}", text(number, 30)) for number in range(3 * decontamination.ITEMS_PER_ROW + 1)]
+    docs = documents(spark, [(1, "\n".join(body for _, body in reversed(items))), (2, items[7][1]), (3, "clean")])
+    flagged = flag_contaminated(docs, spark.createDataFrame(items, "item_id string, text string"))
+    assert bag(flagged, "doc_id", "n_items", "item_id", "tiles") == bag(
+        [
+            (1, len(items), "question 0000", [(0, 30 * (len(items) - 1), 30)]),
+            (2, 1, "question 0007", [(0, 0, 30)]),
+            (3, 0, None, None),
+        ]
+    )
+
+
 def test_odd_rows_are_dropped_or_kept_with_all_columns(spark):
     clean = [(*doc, *CLASHING) for doc in odd_docs() if text("shared", 60) not in (doc[1] or "")]
     assert bag(drop_contaminated(documents(spark, odd_docs()), benchmark(spark, ITEMS))) == bag(clean)
