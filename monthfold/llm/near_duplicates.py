@@ -21,6 +21,7 @@ from monthfold.llm.alignment import link_similar
 from monthfold.llm.components import connected_components
 from monthfold.llm.documents import KEY, Store, join_findings, keyed, scratch_tables, sift, wrapped
 from monthfold.llm.order_minhash import SKETCHED, OrderMinHash
+from monthfold.operators.joins import join_hot_keys
 from monthfold.sources.folders import materialize
 
 # In a block, a text counts as at least this many shingles, which bounds the number of texts too.
@@ -71,8 +72,9 @@ def _classes(docs: DataFrame, threshold: float, sketcher: OrderMinHash, block_sh
         components = _Search(rows.drop("doc_id"), threshold, sketcher, block_shingles, store).components(nodes)
         rooted = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
         rooted = store(rooted.select("wording", "rank", "root"))
-        leaders = store(rooted.groupBy("root").agg(F.min("rank").alias("leader")))
-        led = sketched.join(rooted.join(leaders, "root").select("wording", "leader"), "wording")
+        leaders = rooted.groupBy("root").agg(F.min("rank").alias("leader"))
+        by_wording = join_hot_keys(rooted, leaders, "root", spread_by=["wording"]).select("wording", "leader")
+        led = join_hot_keys(sketched, by_wording, "wording", spread_by=["node"])
         verdict = ["leader.doc_id AS class_id", "node != leader.node AS is_duplicate"]
         return materialize(led.selectExpr("doc_id", *KEY, *verdict))
 
@@ -120,24 +122,24 @@ class _Search:
         members = self.store(cells.join(weights, "node"))
         blocks = self._blocks(F.sum("weight")).alias("blocks")
         sizes = members.groupBy("cell").agg(F.count("*").alias("members"), blocks)
-        return self.store(members.join(self.store(sizes.where("members > 1")), "cell"))
+        return self.store(self._with_cell(members, sizes.where("members > 1")))
 
     def _viable(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The members that could be similar to their cell's shortest, if it had every shingle that any other has."""
         labels = texts.join(members, "node", "semi").mapInArrow(self.sketcher.label_rows, "node long, label long")
         holders = labels.groupBy("label").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
         own = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
-        shortest = self.store(members.groupBy("cell").agg(F.min("size").alias("shortest")))
+        shortest = members.groupBy("cell").agg(F.min("size").alias("shortest"))
         shared = F.col("size") - F.coalesce("own", F.lit(0))
         best = shared / (F.col("size") + F.greatest("shortest", shared) - shared)
-        return members.join(shortest, "cell").join(own, "node", "left").where(best >= self.threshold - 1e-7)
+        return self._with_cell(members, shortest).join(own, "node", "left").where(best >= self.threshold - 1e-7)
 
     def _straggler_tiles(self, placed: DataFrame) -> DataFrame:
         """Tiles in which each member outside its cell's main component meets every other member."""
         parts = placed.groupBy("cell", "root").agg(F.sum("weight").alias("weight"))
-        mains = self.store(parts.groupBy("cell").agg(F.max(F.struct("weight", "root"))["root"].alias("main")))
+        mains = parts.groupBy("cell").agg(F.max(F.struct("weight", "root"))["root"].alias("main"))
         # Cells with the same main component hold mostly the same nodes, so they become one, named after it.
-        merged = placed.join(mains, "cell").selectExpr("main AS cell", "node", "weight", "root = main AS linked")
+        merged = self._with_cell(placed, mains).selectExpr("main AS cell", "node", "weight", "root = main AS linked")
         members, linked, inner, outer = self.store(merged.distinct()), F.col("linked"), F.col("inner"), F.col("outer")
         plans = members.groupBy("cell").agg(
             self._blocks(F.sum(F.when(linked, F.col("weight")))).alias("inner"),
@@ -146,7 +148,7 @@ class _Search:
         # Stragglers fill the first ``outer`` blocks. A tile is one of these with itself or any later block.
         block = F.when(linked, outer + _draw("inner", inner)).otherwise(_draw("outer", outer))
         partners = F.sequence(F.lit(0), F.when(linked, outer).otherwise(outer + inner) - 1)
-        dealt = members.join(self.store(plans.where(outer > 0)), "cell").select(
+        dealt = self._with_cell(members, plans.where(outer > 0)).select(
             "node", "cell", "linked", block.alias("block"), F.explode(partners).alias("partner")
         )
         tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
@@ -165,6 +167,11 @@ class _Search:
 
         return tiles.join(texts, "node").groupBy("cell", "tile").applyInArrow(link, "node long, root long")
 
+    def _with_cell(self, members: DataFrame, cells: DataFrame) -> DataFrame:
+        """Give members the figures of their cell, which may hold a good part of them all."""
+        cells = self.store(cells)
+        return join_hot_keys(members, cells, "cell", spread_by=["node"], lookup_rows=cells.count())
+
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_shingles)
 
