@@ -17,6 +17,7 @@ from monthfold.llm.quality import drop_low_quality, learn_quality_rules
 from monthfold.sources.files import read_source
 from monthfold.sources.folders import materialize
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_SIZE = "3m"
 
 
@@ -45,9 +46,9 @@ def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Each row's ``ids``, their number ``n_tokens``, and the ``text`` that they decode to. A null text is empty.
 
     Earlier stages have filled the executors' heaps, so this one leaves the session with small Arrow batches, which
-    need less memory beside them.
+    need less memory beside them. :func:`run` restores the size once the result is written.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_SIZE)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
     decoded = bpe.encode(docs, decoded=True)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
 
@@ -66,7 +67,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     All stages but the last pass on every column, whatever its name. An empty table stays empty.
     """
-    docs = read_source(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, batch_size = read_source(spark, sf_dir, "documents"), spark.conf.get(ARROW_BATCH_SETTING)
+    try:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, batch_size)
     return docs

@@ -47,6 +47,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.n_tokens == len(row.ids) > 0 for row in encoded)
 
 
-def test_empty_tables_pass_through(spark, tmp_path):
+def test_empty_tables_pass_through_and_the_session_keeps_its_batch_size(spark, tmp_path):
+    spark.conf.unset(corpus_pipeline.ARROW_BATCH_SETTING)
+    batch_size = spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING)
     result = corpus_pipeline.run(spark, write_data(spark, tmp_path, [], [], []))
     assert result.columns == ["doc_id", "n_tokens", "ids", "text"] and result.count() == 0
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == batch_size
