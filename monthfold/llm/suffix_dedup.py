@@ -41,6 +41,7 @@ from monthfold.llm.words import (
     mix,
     offsets_of,
     packed,
+    ranks_within,
     run_starts,
     span_hashes,
     text_slices,
@@ -227,11 +228,19 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _spread_copies(suffixes: np.ndarray) -> None:
-    """Of many equal crowded contexts, let one keep its route. The others prove each other repeated anywhere."""
+    """Of four or more equal crowded contexts, let two keep their route. The others prove each other repeated anywhere.
+
+    Neither bucket may get just one, which would not be found repeated. Contexts are compared on each side of
+    their anchor, because equal routes are not enough: several anchors of a short text have all of it as context.
+    """
     crowded = np.flatnonzero(suffixes["head"]["crowded"])
-    routes = suffixes["route"][crowded]
-    _, first, group, copies = np.unique(routes, return_index=True, return_inverse=True, return_counts=True)
-    spare = crowded[(copies[group] > 2) & (first[group] != np.arange(len(crowded)))]
+    group = suffixes["route"][crowded]
+    for side, extent in (("forwards", "after"), ("backwards", "before")):
+        lengths = suffixes["head"][extent][crowded]
+        order, common = sort_strings(suffixes[side][crowded], lengths, group)
+        crowded, group = crowded[order], np.cumsum(run_starts(group[order]) | (common < lengths[order]))
+    copies = np.bincount(group)
+    spare = crowded[(copies[group] >= 4) & (ranks_within(copies) >= 2)]
     salt = suffixes["head"][:1]
     suffixes["route"][spare] ^= mix((salt["key_id"] ^ salt["key_hash"] ^ salt["position"]).astype(np.uint64))
     suffixes["head"]["crowded"][spare] = False

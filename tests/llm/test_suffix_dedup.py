@@ -29,6 +29,11 @@ def brute_force(docs, length):
         yield doc_id, len(data), runs(np.flatnonzero(removed).tolist()), bytes(np.frombuffer(data, "u1")[~removed])
 
 
+def letters(seed, count):
+    """Made-up text of exactly ``count`` bytes."""
+    return "".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=count))
+
+
 def coded_run(strings):
     matrix = np.array([list(string.ljust(6, b"?")) for string in strings], np.uint8).reshape(len(strings), 6)
     lengths = np.array([len(string) for string in strings], int)
@@ -76,6 +81,23 @@ def test_crowded_seeds_are_split_without_changing_the_result(spark, small_bucket
     assert 10 < sum(bool(row[2]) for row in expected) < 140
 
 
+@pytest.mark.parametrize("copies", [3, 4, 5])
+def test_every_copy_loses_its_crowded_header_and_footer(spark, copies):
+    header, footer = letters("header", 170), letters("footer", 170)
+    bodies = [f"{mark}{letters(mark, 300)}{mark}" for mark in "ABCDEFGHIJKLMNOPQRST"] + [letters("body", 300)] * copies
+    docs = [(number, header + body + footer) for number, body in enumerate(bodies)]
+    expected = bag(brute_force(docs, 200))
+    assert bag(remove_repeated_bytes(documents(spark, docs, partitions=1), max_group=10)) == expected
+    assert Counter(row[2] for row in expected) == {(): 20, ((0, 640),): copies}
+
+
+def test_crowded_anchors_of_one_short_text_are_not_copies_of_each_other(spark):
+    docs = list(enumerate(letters(case, 200 + 2 * case) for case in range(50) for _ in range(2 + case % 4)))
+    expected = bag(brute_force(docs, 200))
+    assert bag(remove_repeated_bytes(documents(spark, docs, partitions=1), max_group=1)) == expected
+    assert not any(row[3] for row in expected)
+
+
 @pytest.mark.parametrize("length", [3, 20])
 def test_other_lengths(spark, length):
     chance = random.Random(length)
