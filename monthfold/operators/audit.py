@@ -6,7 +6,7 @@ number of tables in one shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,6 +34,7 @@ def reconcile(
     spec: FactSpec,
     tolerance: float = TOLERANCE,
     relative_tolerance: float = RELATIVE_TOLERANCE,
+    raw_sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Compare every metric of every entity-day across the three tables.
 
@@ -42,7 +43,10 @@ def reconcile(
     differ or any sum differs by more than its allowance, and else ``match``. The allowance is ``tolerance`` plus
     ``relative_tolerance`` times the sum of the day's absolute finite raw values. A null sum counts as 0; NaN and
     each infinity equal only themselves.
+
+    ``raw_sums`` names further values of the raw rows, whose sums per day are returned too but not compared.
     """
+    raw_sums = raw_sums or {}
     in_raw, in_daily, in_compact = counts = [f"{side}_{spec.count.label}" for side in SIDES]
     status = (
         F.when(F.isnull(in_compact), "missing")
@@ -50,18 +54,21 @@ def reconcile(
         .when(F.col("differs"), "mismatch")
         .otherwise("match")
     )
-    days = compare_days(compact, daily, true_days(raw, spec, relative_tolerance), spec, tolerance)
-    return days.select(*spec.keys, spec.date, *counts, status.alias("status"))
+    truth = true_days(raw, spec, relative_tolerance, [F.sum(value).alias(name) for name, value in raw_sums.items()])
+    days = compare_days(compact, daily, truth, spec, tolerance, carried=raw_sums)
+    return days.select(*spec.keys, spec.date, *counts, status.alias("status"), *raw_sums)
 
 
-def true_days(raw: DataFrame, spec: FactSpec, relative_tolerance: float = RELATIVE_TOLERANCE) -> DataFrame:
-    """The daily fact of the raw events, with how far the order of addition may move each sum."""
+def true_days(
+    raw: DataFrame, spec: FactSpec, relative_tolerance: float = RELATIVE_TOLERANCE, also: Collection[Column] = ()
+) -> DataFrame:
+    """The daily fact of the raw events, how far the order of addition may move each sum, and aggregates ``also``."""
 
     def leeway(measure: Metric) -> Column:
         size = f"abs(double({identifier(measure.source)}))"
         return named(f"sum(if({size} < double('inf'), {size} * {relative_tolerance:.17e}, 0))", _leeway(measure))
 
-    return daily_rollup(raw, spec, *map(leeway, spec.measures))
+    return daily_rollup(raw, spec, *map(leeway, spec.measures), *also)
 
 
 def _leeway(measure: Metric) -> str:
@@ -69,9 +76,17 @@ def _leeway(measure: Metric) -> str:
 
 
 def compare_days(
-    compact: DataFrame, daily: DataFrame, truth: DataFrame, spec: FactSpec, tolerance: float = TOLERANCE
+    compact: DataFrame,
+    daily: DataFrame,
+    truth: DataFrame,
+    spec: FactSpec,
+    tolerance: float = TOLERANCE,
+    carried: Collection[str] = (),
 ) -> DataFrame:
-    """Per entity-day: its count in :func:`true_days` and in both facts, and whether it ``differs`` where present."""
+    """Per entity-day: its count in :func:`true_days` and in both facts, and whether it ``differs`` where present.
+
+    The figures ``carried`` of ``truth`` are passed on.
+    """
     day = [*spec.keys, spec.date]
 
     def side(name: str, rows: DataFrame, columns: list[str], *also: str) -> DataFrame:
@@ -91,14 +106,15 @@ def compare_days(
 
     as_daily = [metric.daily for metric in spec.metrics]
     stacked = stack(
-        side("raw", truth, as_daily, *map(_leeway, spec.measures)),
+        side("raw", truth, as_daily, *map(_leeway, spec.measures), *carried),
         side("daily", daily, as_daily),
         side("compact", expand(compact, spec), [metric.name for metric in spec.metrics]),
     )
     stored_twice = "count(*) > bit_count(bit_or(shiftleft(1, _side)))"
+    verdict = named(" OR ".join([stored_twice, *map(differs, spec.metrics)]), "differs")
     # A sound table has a day only once, so there is nothing to combine before the shuffle.
     days = stacked.repartition(*day).groupBy(day)
-    return days.agg(*map(count_in, SIDES), named(" OR ".join([stored_twice, *map(differs, spec.metrics)]), "differs"))
+    return days.agg(*map(count_in, SIDES), verdict, *(F.sum(name).alias(name) for name in carried))
 
 
 def trace_month(compact: DataFrame, daily: DataFrame, raw: DataFrame, spec: FactSpec, month: date) -> DataFrame:
@@ -134,6 +150,20 @@ def unexplained(report: DataFrame, spec: FactSpec) -> DataFrame:
     return report.where(F.col("status") != expected)
 
 
+def fold_matches(report: DataFrame, spec: FactSpec) -> DataFrame:
+    """Shorten a report of :func:`reconcile`: an entity's matching days are added up under the first of their month.
+
+    All other days keep their own rows. ``daily_rows`` counts the days of a row that the daily table has.
+    """
+    day = F.when(F.col("status") == "match", month_of(spec.date)).otherwise(F.col(spec.date))
+    figures = report.drop(*spec.keys, spec.date, "status").columns
+    # The tasks that compare the tables hold wide rows of every day, so the adding up is left to others.
+    days = report.withColumn(spec.date, day).repartition(*spec.keys, spec.date)
+    return days.groupBy(*spec.keys, spec.date, "status").agg(
+        *(F.sum(name).alias(name) for name in figures), F.count(f"daily_{spec.count.label}").alias("daily_rows")
+    )
+
+
 def layout_faults(spec: FactSpec) -> dict[str, Column]:
     """For each rule of the layout, whether a compact row breaks it."""
     arrays = [F.col(name) for name in spec.columns[len(spec.row_keys) :]]
@@ -191,14 +221,14 @@ def control_totals(compact: DataFrame, daily: DataFrame, raw: DataFrame, spec: F
     return totals.withColumn(f"lost_{spec.count.label}", F.col("raw_rows") - F.col(in_compact))
 
 
-def entity_totals(
-    compact: DataFrame, daily: DataFrame, raw: DataFrame, spec: FactSpec, raw_sums: Mapping[str, Column]
-) -> DataFrame:
-    """Per entity and month: its raw rows and ``raw_sums`` over them, its daily rows, and its compact row's totals."""
-    one, further = F.lit(1), [value.alias(name) for name, value in raw_sums.items()]
+def entity_totals(compact: DataFrame, report: DataFrame, spec: FactSpec, raw_sums: Collection[str]) -> DataFrame:
+    """Per entity and month: its raw rows and ``raw_sums`` over them, its daily rows, and its compact row's totals.
+
+    The figures of the raw and the daily table are taken from a ``report`` of :func:`fold_matches`.
+    """
+    raw_rows = F.col(f"raw_{spec.count.label}").alias("raw_rows")
     stacked = stack(
-        raw.select(*spec.keys, month_of(spec.time).alias(MONTH), one.alias("raw_rows"), *further),
-        daily.select(*spec.keys, month_of(spec.date).alias(MONTH), one.alias("daily_rows")),
+        report.select(*spec.keys, month_of(spec.date).alias(MONTH), raw_rows, *raw_sums, "daily_rows"),
         monthly_totals(compact, spec),
     )
     sums = (named(f"coalesce(sum({identifier(name)}), 0)", name) for name in stacked.columns[len(spec.row_keys) :])

@@ -85,10 +85,14 @@ def rebuild(
     return tables
 
 
-def verify(tables: FactTables, spec: FactSpec) -> None:
-    """Raise if the stored tables disagree on any metric of any day."""
-    raw, daily, compact = (table.read() for table in tables)
-    report = audit.reconcile(compact, daily, raw, spec)
+def verify(tables: FactTables, spec: FactSpec, report: DataFrame | None = None) -> None:
+    """Raise if the stored tables disagree on any metric of any day.
+
+    A caller that has reconciled them already passes that ``report``, so that they are not read again.
+    """
+    if report is None:
+        raw, daily, compact = (table.read() for table in tables)
+        report = audit.reconcile(compact, daily, raw, spec)
     if examples := audit.unexplained(report, spec).orderBy(*spec.keys, spec.date).head(5):
         raise RuntimeError(f"the tables disagree, for example on {examples}")
 

@@ -13,6 +13,7 @@ from monthfold.operators.sessions import compact_sessions
 from monthfold.presets import PUBLISHED_COLUMNS, READINGS, SITE_HITS, SURCHARGE, TRIP_FARES, TRIPS
 from monthfold.sources.deliveries import Deliveries, file_fingerprints
 from monthfold.sources.files import read_source, scan_parquet, source_path
+from monthfold.sources.folders import materialize
 from monthfold.sources.schemas import FEED_SCHEMAS, require_columns
 from monthfold.sources.tables import Warehouse
 
@@ -121,10 +122,13 @@ def load_published_files(
         raise ValueError(f"the files have no column {missing}; say what they call these among {trips.columns}")
 
     tables = rebuild(warehouse or Warehouse(spark), trips, spec, run_id)
-    verify(tables, spec)
     raw, daily, compact = (table.read() for table in tables)
     surcharge = F.col(names[SURCHARGE.source]) if names[SURCHARGE.source] in raw.columns else F.lit(None)
-    totals = audit.entity_totals(compact, daily, raw, spec, {"raw_surcharge": surcharge.cast("double")})
+    raw_sums = {"raw_surcharge": surcharge.cast("double")}
+    # One pass over the raw and the daily table serves both the check and the totals.
+    report = materialize(audit.fold_matches(audit.reconcile(compact, daily, raw, spec, raw_sums=raw_sums), spec))
+    verify(tables, spec, report)
+    totals = audit.entity_totals(compact, report, spec, raw_sums)
     return totals.select(F.col(spec.key).cast("string").alias("vendor_code"), *totals.columns[1:])
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from monthfold import Table, Warehouse, plans
 from monthfold.operators import lookup, rebuild
 from monthfold.plans.sql import expected_results
-from monthfold.presets import CAMEL_CASE_TRIPS, TRIPS
+from monthfold.presets import CAMEL_CASE_TRIPS, PUBLISHED_COLUMNS, TRIPS
 from monthfold.sources.files import read_source
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.costs import costs
 from tests.rows import frame, physical_plan, trip, write_source
 
 TRIP_ROWS = [
@@ -134,6 +135,46 @@ def test_a_rebuild_fails_if_the_tables_disagree(spark, data_dir, monkeypatch):
         plans.rebuild_all_tables(spark, data_dir)
 
 
+def publish(spark, folder, rows) -> str:
+    frame(spark, "trips", rows).withColumnsRenamed(PUBLISHED_COLUMNS).write.parquet(str(folder / "published"))
+    return str(folder / "published")
+
+
+def test_published_totals_need_no_pass_of_their_own_over_the_trips(spark, tmp_path):
+    rows = [
+        *[trip(2, "2019-09-01", improvement_surcharge=0.25)] * 500,
+        trip(2, "2019-09-30", None),
+        trip(2, "2019-10-01", -4.0, improvement_surcharge=-0.5),
+        trip(2, None, improvement_surcharge=1.0),
+        trip(None, "2019-09-01", improvement_surcharge=2.0),
+        trip(None, "2019-09-02"),
+        *[trip(None, None)] * 2,
+    ]
+    folder = publish(spark, tmp_path, rows)
+    with costs(spark) as spent:
+        totals = plans.load_published_files(spark, folder).collect()
+    assert {row[:2]: (*row[2:6], row.fare_amount) for row in totals} == {
+        ("2", date(2019, 9, 1)): (501, 125.0, 2, 501, 5000.0),
+        ("2", date(2019, 10, 1)): (1, -0.5, 1, 1, -4.0),
+        ("2", None): (1, 1.0, 1, 0, 0.0),
+        (None, date(2019, 9, 1)): (2, 2.0, 2, 0, 0.0),
+        (None, None): (2, 0.0, 1, 0, 0.0),
+    }
+    # To store the trips, to sum their days, and to check the facts against them.
+    assert spent["inputRecords"] // len(rows) == 3
+
+
+def test_published_files_may_be_empty(spark, tmp_path):
+    assert plans.load_published_files(spark, publish(spark, tmp_path, [])).collect() == []
+
+
+def test_a_published_load_names_the_day_on_which_the_tables_disagree(spark, tmp_path, monkeypatch):
+    roll_up = rebuild.daily_rollup
+    monkeypatch.setattr(rebuild, "daily_rollup", lambda raw, spec: roll_up(raw, spec).where("day(trip_date) != 17"))
+    with pytest.raises(RuntimeError, match=r"disagree.*vendorID=2, trip_date=datetime.date\(2019, 9, 17\)"):
+        plans.load_published_files(spark, publish(spark, tmp_path, TRIP_ROWS))
+
+
 def test_checked_load_accounts_for_every_trip(spark, warehouse, tmp_path):
     sound = trip(1, "2019-03-05")
     rows = [
