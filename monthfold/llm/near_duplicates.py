@@ -89,22 +89,22 @@ class _Search:
 
     def components(self, nodes: DataFrame) -> DataFrame:
         members = self._cell_members(nodes)
-        fetched = join_findings(self.texts, self.store(members.select("node", *KEY).distinct()), "inner")
-        # Of repeated rows one is enough.
-        texts = self.store(fetched.groupBy("node").agg(F.first("text").alias("text")))
+        texts = self._member_texts(members)
 
         # One member in eight also visits a second block, which ties a cell's blocks together.
         home, visit = _draw("home", F.col("blocks")), _draw("visit", F.col("blocks"))
         blocks = F.array_distinct(F.array(home, F.when(_draw("visitor", F.lit(8)) == 0, visit).otherwise(home)))
-        tiles = members.select("node", "cell", F.explode(blocks).alias("tile"), F.lit(False).alias("linked"))
-        components = connected_components(self._links(tiles, texts), self.store)
+        in_cells = texts.select("node", "text", F.inline("cells"))
+        tiles = in_cells.select("node", "text", "cell", F.explode(blocks).alias("tile"), F.lit(False).alias("linked"))
+        components = connected_components(self._links(tiles), self.store)
 
         cut = members.where("blocks > 1")
         if cut.isEmpty():
             return components
-        placed = self._viable(cut, texts).join(components, "node", "left")
+        cut_texts = texts.where("in_cut_cell").select("node", "text")
+        placed = self._viable(cut, cut_texts).join(components, "node", "left")
         placed = self.store(placed.select("cell", "node", "weight", F.coalesce("root", "node").alias("root")))
-        links = self._links(self._straggler_tiles(placed), texts)
+        links = self._links(self._straggler_tiles(placed).join(cut_texts, "node"))
         return connected_components(components.union(links), self.store)
 
     def _cell_members(self, nodes: DataFrame) -> DataFrame:
@@ -124,9 +124,21 @@ class _Search:
         sizes = members.groupBy("cell").agg(F.count("*").alias("members"), blocks)
         return self.store(self._with_cell(members, sizes.where("members > 1")))
 
-    def _viable(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+    def _member_texts(self, members: DataFrame) -> DataFrame:
+        """Each member's ``text`` beside its ``cells``, so that no further join has to shuffle the text to find them.
+
+        A node is in at most as many cells as its sketch has entries.
+        """
+        wanted = members.groupBy("node", *KEY).agg(
+            F.collect_list(F.struct("cell", "blocks")).alias("cells"),
+            F.bool_or(F.col("blocks") > 1).alias("in_cut_cell"),
+        )
+        # Of repeated rows one is enough, and the join has already brought them together.
+        return self.store(join_findings(self.texts, self.store(wanted), "inner").dropDuplicates(KEY).drop(*KEY))
+
+    def _viable(self, members: DataFrame, their_texts: DataFrame) -> DataFrame:
         """The members that could be similar to their cell's shortest, if it had every shingle that any other has."""
-        labels = texts.join(members, "node", "semi").mapInArrow(self.sketcher.label_rows, "node long, label long")
+        labels = their_texts.mapInArrow(self.sketcher.label_rows, "node long, label long")
         holders = labels.groupBy("label").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
         own = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
         shortest = members.groupBy("cell").agg(F.min("size").alias("shortest"))
@@ -154,8 +166,8 @@ class _Search:
         tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
         return dealt.select("node", "cell", tile.alias("tile"), "linked")
 
-    def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        """At most one link for each member of each tile."""
+    def _links(self, tiles: DataFrame) -> DataFrame:
+        """At most one link for each member of each tile. The members come with their ``text``."""
         sketcher, threshold = self.sketcher, self.threshold
 
         def link(tile: pa.Table) -> pa.Table:
@@ -165,7 +177,7 @@ class _Search:
             news = (roots != nodes) & ~linked
             return pa.table({"node": nodes[news], "root": roots[news]})
 
-        return tiles.join(texts, "node").groupBy("cell", "tile").applyInArrow(link, "node long, root long")
+        return tiles.groupBy("cell", "tile").applyInArrow(link, "node long, root long")
 
     def _with_cell(self, members: DataFrame, cells: DataFrame) -> DataFrame:
         """Give members the figures of their cell, which may hold a good part of them all."""

@@ -17,6 +17,7 @@ from monthfold.llm.components import connected_components
 from monthfold.llm.documents import scratch_tables
 from monthfold.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from monthfold.llm.order_minhash import OrderMinHash
+from tests.costs import costs
 from tests.llm.samples import CLASHING, bag, documents, odd_docs, prose, read_docs, text
 
 SEQUENCES = st.lists(st.integers(0, 3), min_size=1, max_size=60)
@@ -105,6 +106,30 @@ def test_one_row_of_each_class_stays_and_reordered_texts_are_no_copies(spark):
     assert bag(drop_near_duplicates(documents(spark, going + staying))) == bag((*doc, *CLASHING) for doc in staying)
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    """Join as in a corpus of which no table is small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_candidate_texts_are_shuffled_and_only_twice(spark, tmp_path, no_automatic_broadcasts):
+    # Made-up words of random digits, so long that their texts outweigh all else and do not compress.
+    chance = random.Random(0)
+    heavy = [" ".join(chance.randbytes(500).hex() for _ in range(100)) for _ in range(40)]
+    pairs = list(enumerate((body + ending for body in heavy[:10] for ending in ("", " more")), start=100))
+    alone = list(enumerate(heavy[10:], start=200))
+    cut_cell = [(number, f"{text('family', 70)} {number}") for number in range(20)]
+    light = [*cut_cell, *cut_cell[:3], (None, cut_cell[0][1]), (1, text("same id", 70)), (50, None), (None, "")]
+    documents(spark, pairs + alone + light).write.parquet(folder := str(tmp_path / "documents"))
+    with costs(spark) as spent:
+        classes = near_duplicate_classes(spark.read.parquet(folder), block_shingles=4_000)
+    expected = [(doc_id, doc_id // 2 * 2) for doc_id, _ in pairs] + [(doc_id, doc_id) for doc_id, _ in alone]
+    assert bag(classes, "doc_id", "class_id") == bag([*expected, *brute_force(light)])
+    assert spent["shuffleWriteBytes"] < 3 * sum(len(body) for _, body in pairs)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*itertools.pairwise(path), *((200, leaf) for leaf in range(100, 130)), (7, 7), (300, 300)]
