audit_trip_quality: shuffle whole rows only if they may repeat

Symptom: The audit shuffled 201 MB for 66 MB of trips.
Evidence: 193 MB came from grouping all 3 million rows by every column to count repeats, although 2,984,270 of them are distinct.
Fix: A first pass shuffles only row hashes and puts the repeated ones in the existing Bloom filter of bounded size, now shared through operators.joins. Rows that pass it are still compared in every column; the rest are counted where they are read.
Effect: at 1 GB of input CPU 307 -> 344 s, shuffle 2.16 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.32 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 1049 -> 940 s, shuffle 13.47 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 7.94 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 872 -> 571 MB; with hot keys, at 1 GB of input CPU 247 -> 320 s, shuffle 2.12 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.31 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -8,7 +8,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthfold.functions.sql import named, stack
+from monthfold.functions.sql import stack
+from monthfold.operators.joins import SIEVE_WORDS, bloom_filter
 from monthfold.sources.folders import set_aside
 
 # Findings travel back to their rows under this key. It is never null, and tells apart texts that share an id.
@@ -16,9 +17,6 @@ KEY = ["key_id", "key_hash"]
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# The most 64-bit words in the filter of :func:`sift`.
-SIEVE_WORDS = 1 << 19
-
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -55,11 +53,7 @@ def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFra
     count = wanted.count()
     if count > 32 * SIEVE_WORDS:
         return rows, rows.limit(0)
-    hashed = f"xxhash64({', '.join(on)})"
-    word = f"pmod(shiftright({hashed}, 12), {min(count // 2 + 1, SIEVE_WORDS)})"
-    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
-    sieve = F.broadcast(wanted.groupBy(named(word, "_word")).agg(named(f"bit_or({bits})", "_bits")))
-    passes = F.expr(f"_word = {word} AND ~_bits & {bits} = 0")
+    sieve, passes = bloom_filter(wanted, on, min(count // 2 + 1, SIEVE_WORDS))
     return rows.join(sieve, passes, "semi"), rows.join(sieve, passes, "anti")
 
 

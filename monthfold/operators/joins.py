@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.functions.sql import all_of
+from monthfold.functions.sql import all_of, named
 from monthfold.spec import FactSpec
 
 BROADCAST_ROWS = 50_000
 SALTS = 1024
+# The most 64-bit words in a Bloom filter.
+SIEVE_WORDS = 1 << 19
 
 
 def join_dimension(compact: DataFrame, spec: FactSpec, dimension: DataFrame) -> DataFrame:
@@ -55,3 +57,16 @@ def join_hot_keys(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
     copies = salted.select(on, "_salt").distinct().join(lookup, on)
     return salted.join(copies, [on, "_salt"], how).drop("_salt")
+
+
+def bloom_filter(wanted: DataFrame, on: Sequence[str], words: int = SIEVE_WORDS) -> tuple[DataFrame, Column]:
+    """A broadcast table of at most ``words`` rows, however large ``wanted`` is, and the condition to join it on.
+
+    A row that agrees with one of ``wanted`` in the columns ``on`` finds exactly one partner. Others find one only by
+    chance, which grows as the filter fills.
+    """
+    hashed = f"xxhash64({', '.join(on)})"
+    word = f"pmod(shiftright({hashed}, 12), {words})"
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
+    sieve = F.broadcast(wanted.groupBy(named(word, "_word")).agg(named(f"bit_or({bits})", "_bits")))
+    return sieve, F.expr(f"_word = {word} AND ~_bits & {bits} = 0")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.dates import day_of, month_of
 from monthfold.functions.sql import identifier, none_null
+from monthfold.operators.joins import bloom_filter
 from monthfold.presets import TRIPS
 
 FIRST_PLAUSIBLE_DAY = date(2009, 1, 1)
@@ -44,7 +45,11 @@ def accepted_trips(trips: DataFrame) -> DataFrame:
 
 
 def quality_report(trips: DataFrame) -> DataFrame:
-    """Per vendor and delivery month, the rows that the facts would lose or be distorted by."""
+    """Per vendor and delivery month, the rows that the facts would lose or be distorted by.
+
+    A first pass shuffles only a hash of each row. In the second, the rows whose hash may repeat are compared in all
+    their columns, and the others are just counted where they are read. A hash alone never makes a row a repeat.
+    """
     problems = {
         "null_pickups": F.col(TRIPS.time).isNull(),
         "stray_pickups": is_stray(),
@@ -52,12 +57,18 @@ def quality_report(trips: DataFrame) -> DataFrame:
         "negative_totals": F.col("total_amount") < 0,
         "null_measures": ~none_null(*(measure.source for measure in TRIPS.measures)),
     }
-    copies = F.col("_copies")
-    distinct_rows = trips.groupBy([identifier(name) for name in trips.columns]).agg(F.count("*").alias("_copies"))
-    return distinct_rows.groupBy(TRIPS.key, month_of(DELIVERED).alias("delivery_month")).agg(
-        F.sum(copies).alias("row_count"),
-        *(F.sum(F.when(applies, copies).otherwise(0)).alias(name) for name, applies in problems.items()),
-        F.sum(copies - 1).alias("repeated_rows"),
+    columns = [identifier(name) for name in trips.columns]
+    hashed = trips.withColumn("_hash", F.xxhash64(*columns))
+    sieve, may_repeat = bloom_filter(hashed.groupBy("_hash").count().where("count > 1"), ["_hash"])
+    month, suspect = month_of(DELIVERED).alias("delivery_month"), F.when(may_repeat, F.struct(*columns))
+    counted = (
+        hashed.join(sieve, may_repeat, "left")
+        .groupBy(TRIPS.key, month, suspect.alias("_suspect"))
+        .agg(F.count("*").alias("row_count"), *(F.count_if(applies).alias(name) for name, applies in problems.items()))
+    )
+    return counted.groupBy(TRIPS.key, "delivery_month").agg(
+        *(F.sum(name).alias(name) for name in ("row_count", *problems)),
+        F.sum(F.when(F.isnotnull("_suspect"), F.col("row_count") - 1).otherwise(0)).alias("repeated_rows"),
     )
 
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from monthfold import compact_monthly, daily_rollup, reconcile
-from monthfold.operators import audit
+from monthfold.operators import audit, joins, trip_rules
 from monthfold.presets import TRIP_FARES, TRIPS
+from tests.costs import costs
 from tests.rows import frame, trip
 
 NAN, INF = float("nan"), float("inf")
@@ -99,6 +102,41 @@ def test_layout_check_counts_each_broken_rule(spark):
     assert broken == [[rule] if rule else [] for rule in rows]
 
 
+def test_quality_report_does_not_shuffle_the_rows_that_come_once(spark):
+    # Made-up notes of random digits, which do not compress.
+    chance = random.Random(0)
+    rows = [trip(1, "2019-02-01", trip_note=chance.randbytes(250).hex()) for _ in range(2000)]
+    with costs(spark) as spent:
+        (month,) = trip_rules.quality_report(frame(spark, "trips", rows + rows[:10])).collect()
+    assert (month.row_count, month.repeated_rows) == (2010, 10)
+    assert spent["shuffleWriteBytes"] < sum(len(row["trip_note"]) for row in rows) / 10
+
+
+@pytest.mark.parametrize("words", [joins.SIEVE_WORDS, 1], ids=["roomy filter", "full filter"])
+def test_quality_report_compares_rows_exactly(spark, monkeypatch, words):
+    monkeypatch.setattr(trip_rules, "bloom_filter", partial(joins.bloom_filter, words=words))
+    rows = [
+        # Spark's hashes skip nulls, so these two different rows have the same one.
+        trip(1, "2019-02-01", extra=0.5),
+        trip(1, "2019-02-01", mta_tax=0.5),
+        *(trip(2, "2019-02-01", fare) for fare in (0.0, -0.0, NAN, -NAN, None, None)),
+        *(trip(3, "2019-02-01", trip_note=note) for note in (None, "", " ")),
+        *(trip(4, "2019-02-01", total_amount=-1.0, delivered_on=date(2019, 2, day)) for day in (5, 5, 6)),
+        *(trip(5, "2019-02-01", float(number % 300)) for number in range(500)),
+        *[trip(None, None, None)] * 3,
+    ]
+    report = trip_rules.quality_report(frame(spark, "trips", rows))
+    assert {row.vendor_id: row[2:] for row in report.collect()} == {
+        1: (2, 0, 0, 0, 0, 2, 0),
+        2: (6, 0, 0, 0, 0, 6, 3),
+        3: (3, 0, 0, 0, 0, 3, 0),
+        4: (3, 0, 0, 3, 3, 3, 1),
+        5: (500, 0, 0, 0, 0, 500, 200),
+        None: (3, 3, 0, 0, 0, 3, 2),
+    }
+    assert trip_rules.quality_report(frame(spark, "trips", [])).collect() == []
+
+
 @pytest.fixture(scope="module")
 def many_months(spark):
     days = [f"2019-{month:02}-{day:02}" for month in range(1, 11) for day in (1, 9)]
